@@ -1,0 +1,72 @@
+"""Starting streaming queries, and replaying a stored table through them."""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from playlens.storage.keyed_table import KeyedTable
+from playlens.storage.scratch import scratch_path, write_table
+
+# The ids of all plays ever seen outgrow any heap, so state goes to RocksDB unless the session has
+# chosen otherwise, and a batch uploads only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
+
+    A batch is a set of whole files. A table that has too few is first copied into more.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = scratch_path(spark, "replay")
+        table = write_table(table.repartition(batches), path)
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start or resume a query. It polls every ``interval``, or stops once it has caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    # The first start fixes the number of state partitions for good.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_DEFAULTS | partitions):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def into_table(
+    updates: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that calls ``apply(batch, version)`` for each batch that ``table`` does not have."""
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.version():
+            apply(batch, batch_id)
+        else:
+            # The table has this batch from before a crash, but the stream's state does not yet.
+            batch.write.format("noop").mode("append").save()
+
+    return updates.writeStream.outputMode("update").foreachBatch(apply_once)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings just long enough for a starting query to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
