@@ -60,9 +60,11 @@ def top_with_ties(rows: DataFrame, k: int, count: str, within: Sequence[str] = (
     """
     levels = rows.groupBy(*within, count).agg(F.count("*").alias("_tied"))
     so_far = F.sum("_tied").over(Window.partitionBy(*within).orderBy(F.desc(count)))
+    level = F.struct(*within, count).alias("_level")
     places = (
         top_rows(levels, k, [F.desc(count)], within)
-        .select(*within, count, (so_far - F.col("_tied") + 1).alias("place"))
+        .select(level, (so_far - F.col("_tied") + 1).alias("place"))
         .where(F.col("place") <= k)
     )
-    return rows.join(places, [*within, count]).select(*rows.columns, F.col("place").cast("int"))
+    placed = rows.select("*", level).join(places, "_level")
+    return placed.select(*rows.columns, F.col("place").cast("int"))

@@ -28,7 +28,7 @@ def in_chunks(matrix: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LengthBands:
-    """Cells for dot products: the longest vectors first, each band twice the size of the last.
+    """Cells for dot products: bands of similar length, the longest vectors first.
 
     High dot products need long vectors, so most queries are settled within the first few bands.
     """
@@ -37,9 +37,9 @@ class LengthBands:
 
     @classmethod
     def fit(cls, candidates: DataFrame, size: int, dimension: int, cell_rows: int) -> "LengthBands":
-        """Bands whose first holds about ``cell_rows`` of the ``size`` candidates."""
+        """Bands that start at about ``cell_rows`` of the ``size`` candidates and then widen."""
         first = min(max(cell_rows / size, 2 * _QUANTILE_ERROR), 0.5)
-        shorter = [1 - first * 2**band for band in range(math.ceil(-math.log2(first)))]
+        shorter = [1 - first * band**2 for band in range(1, math.ceil(first**-0.5))]
         lengths = candidates.select(F.sqrt(dot("vector", "vector", dimension)).alias("length"))
         return cls(np.unique(lengths.approxQuantile("length", shorter, _QUANTILE_ERROR))[::-1])
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import to_matrix
@@ -25,6 +25,7 @@ from playlens.storage.scratch import literal_table, materialize
 TASK_ROWS = 100_000
 _TASK_VALUES = 4_000_000
 _CELLS_PER_TASK = 16
+_OPENING_CELLS = 3
 _TRIAL_QUERIES = 400
 
 
@@ -45,7 +46,7 @@ def top_matches(
     """Each query's exact ``k`` best candidates, apart from ``excluded`` ``(query_id, match_id)``.
 
     Candidates that fit one task are copied to every task. More are divided into cells. A query
-    then visits its most promising cell, and afterwards only those cells whose bound reaches the
+    then visits its few most promising cells, and afterwards only those whose bound reaches the
     k-th best score found there.
     """
     size, dimension, task_rows = _measure(candidates, task_rows)
@@ -59,19 +60,20 @@ def top_matches(
         candidates = _without_spare_copies(candidates, k)
     index = _index(candidates, metric, size, dimension, math.ceil(task_rows / _CELLS_PER_TASK))
 
-    def search(visits: DataFrame) -> DataFrame:
+    def search(routes: DataFrame, cells: Column) -> DataFrame:
+        visits = _visits(routes, cells)
         return score_visits(visits, index.candidates, index.sizes, k, metric, task_rows, excluded)
 
-    first_visits = _visits(queries.withColumn("floor", F.lit(-math.inf)), index, limit=1)
-    first = materialize(keep_best(search(first_visits), k))
+    opening = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, _OPENING_CELLS)
+    first = materialize(keep_best(search(opening, F.col("cells")), k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
-    unsettled = (
-        first_visits.select("query_id", "vector", F.col("cell").alias("visited"))
+    informed = (
+        opening.select("query_id", "vector", F.col("cells").alias("visited"))
         .join(floors, "query_id", "left")
         .fillna({"floor": -math.inf})
     )
-    further = _visits(unsettled, index).where(F.col("cell") != F.col("visited")).drop("visited")
-    return keep_best(first.unionByName(search(further)), k)
+    further = search(_routes(informed, index), F.array_except("cells", "visited"))
+    return keep_best(first.unionByName(further), k)
 
 
 def near_matches(
@@ -96,7 +98,8 @@ def near_matches(
         candidates = _without_spare_copies(candidates, k)
     index = _index(candidates, metric, size, dimension, max(2 * math.isqrt(size), 4 * k))
     limit = _cells_for_recall(trial, index, k, metric, recall)
-    visits = _visits(queries.withColumn("floor", F.lit(-math.inf)), index, limit)
+    routes = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, limit)
+    visits = _visits(routes, F.col("cells"))
     return keep_best(score_visits(visits, index.candidates, index.sizes, k, metric, task_rows), k)
 
 
@@ -133,8 +136,8 @@ def _ranked_cells(
     return filled[order], np.take_along_axis(bounds, order, axis=1)
 
 
-def _visits(queries: DataFrame, index: _Index, limit: int | None = None) -> DataFrame:
-    """A row per query and each of its first ``limit`` cells whose bound reaches its ``floor``."""
+def _routes(queries: DataFrame, index: _Index, limit: int | None = None) -> DataFrame:
+    """Add each query's ``cells``: those of its first ``limit`` whose bound reaches its ``floor``."""
     cells, filled = index.cells, np.array(sorted(index.sizes), np.int32)
 
     @F.arrow_udf("array<int>")
@@ -147,8 +150,11 @@ def _visits(queries: DataFrame, index: _Index, limit: int | None = None) -> Data
             lists.append(pa.ListArray.from_arrays(offsets, ranked[:, :limit][reached]))
         return pa.concat_arrays(lists)
 
-    routed = materialize(queries.withColumn("cell", cells_to_visit("vector", "floor")))
-    return routed.withColumn("cell", F.explode("cell"))
+    return materialize(queries.withColumn("cells", cells_to_visit("vector", "floor")))
+
+
+def _visits(routes: DataFrame, cells: Column) -> DataFrame:
+    return routes.select("query_id", "vector", "floor", F.explode(cells).alias("cell"))
 
 
 def _cells_for_recall(trial: pa.Table, index: _Index, k: int, metric: Metric, recall: float) -> int:

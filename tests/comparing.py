@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,11 @@ def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in order])
 
 
+def vectors_by_id(factors: DataFrame) -> dict[int, np.ndarray]:
+    """The ``features`` of a table whose first column is the id."""
+    return {row[0]: np.array(row.features) for row in factors.collect()}
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
