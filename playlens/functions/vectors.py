@@ -15,10 +15,13 @@ def dot(left: str, right: str, length: int) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a float64 matrix."""
+    """A non-empty Arrow column of equally long lists, or strings of bytes, as a float64 matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8)
+    else:
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.astype(np.float64).reshape(len(vectors), -1)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playlens.functions.transforms import Transform
 from playlens.operators import catalog, images, labels
+from playlens.session import default_settings
 from playlens.sources.catalog_files import open_catalog
-from playlens.sources.image_folder import open_images
+from playlens.sources.image_folder import SMALL_FILE_SETTINGS, open_images
 from playlens.storage.scratch import materialize, write_table
 
 
@@ -25,7 +26,8 @@ def write_images(spark: SparkSession, image_path: str, output: str) -> DataFrame
     bitmaps = open_images(spark, image_path).withColumns(
         {"decoded": F.col("pixels").isNotNull(), "stored_channels": F.col("channels")}
     )
-    return write_table(images.measure_images(bitmaps).drop("shape", "tensor"), output)
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        return write_table(images.measure_images(bitmaps).drop("shape", "tensor"), output)
 
 
 def write_datasets(
@@ -45,10 +47,12 @@ def write_datasets(
         "dataset", "row_idx", "image_id", "target", catalog.image_file_name().alias("file_name")
     )
     pictures = images.measure_images(images.with_status(open_images(spark, image_path)), transforms)
-    if strict:
-        pictures = materialize(pictures)
-    samples = images.attach_images(records, pictures, "file_name", "error" if strict else "keep")
-    return write_table(samples.drop("file_name"), output, "dataset")
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        if strict:
+            samples = images.attach_images(records, materialize(pictures), "file_name", "error")
+        else:
+            samples = images.attach_images(records, pictures, "file_name", "keep")
+        return write_table(samples.drop("file_name"), output, "dataset")
 
 
 def read_label_dictionary(

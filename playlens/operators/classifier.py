@@ -50,15 +50,15 @@ class Discriminant(NamedTuple):
 
 
 def image_features(bitmaps: DataFrame) -> DataFrame:
-    """``(image_id, features)`` for whole bitmaps: sums of four probes in every grid cell."""
+    """``(image_id, features)`` for whole bitmaps: a byte per grid cell and colour."""
     probe = resize(2 * _GRID[0], 2 * _GRID[1])
 
-    def cell_sums(image: np.ndarray) -> np.ndarray:
-        probes = probe(image).astype(np.int16)
+    def cell_means(image: np.ndarray) -> bytes:
+        probes = probe(image).astype(np.uint16)
         rows = probes[0::2] + probes[1::2]
-        return (rows[:, 0::2] + rows[:, 1::2]).ravel()
+        return ((rows[:, 0::2] + rows[:, 1::2]) // 4).astype(np.uint8).tobytes()
 
-    features = of_image(cell_sums, "array<smallint>").alias("features")
+    features = of_image(cell_means, "binary").alias("features")
     return whole_bitmaps(bitmaps).select("image_id", features)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.songs import with_user_and_song
+from playlens.operators.songs import pair_play_counts
 from playlens.operators.splits import train_test_split
 from playlens.operators.user_totals import first_deliveries
 from playlens.plans.training import read_ratings
@@ -60,8 +60,7 @@ def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_count_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new songs per user learned from play counts alone, marking those that were held out."""
-    plays = with_user_and_song(read_table(spark, data_dir, "plays")).select(*PAIR)
-    train, test = train_test_split(plays, key=PAIR)
+    train, test = train_test_split(pair_play_counts(read_table(spark, data_dir, "plays")), key=PAIR)
     return mark_held_out(serving.recommend(fit_from_play_counts(train), heard=train), test)
 
 

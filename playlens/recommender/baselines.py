@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlens.recommender.evaluation import root_mean_square_error
 from playlens.recommender.model import PAIR
-from playlens.storage.scratch import materialize
+from playlens.storage.scratch import materialize, materialize_all
 
 
 def _totals(ratings: DataFrame, *key: str) -> DataFrame:
@@ -20,7 +20,7 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     All three are scored on the rows that the recommender can score, so the errors compare.
     """
     mean = F.col("rating_sum") / F.col("rating_count")
-    users, songs = (materialize(_totals(train, key)) for key in PAIR)
+    users, songs = materialize_all(*[_totals(train, key) for key in PAIR])
     overall = songs.agg(F.sum("rating_sum") / F.sum("rating_count")).scalar()
     predictors = ["global_mean", "user_mean", "song_mean"]
     return (
@@ -37,31 +37,37 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def fit_offsets(
-    ratings: DataFrame, sweeps: int = 5, reg_param: float = 0.01
+    ratings: DataFrame, sweeps: int = 5, reg_param: float = 0.01, broadcast_ids: int = 1_000_000
 ) -> tuple[DataFrame, DataFrame]:
     """Users and songs with their ``rating_count`` and ``adjusted_rating``.
 
     A rating is modelled as the overall mean plus an offset for the user and one for the song. Each
     sweep refits all songs and then all users to what the other side leaves unexplained. The
     adjusted rating is the mean plus the offset: a song's quality net of who happened to rate it.
+
+    All sweeps form one plan. A side with at most ``broadcast_ids`` ids is broadcast; otherwise
+    the pairs are shuffled by that id once, and every sweep reuses the shuffle.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be positive")
     pairs = materialize(_totals(ratings, *PAIR))
     count = F.sum("rating_count")
-    mean = F.lit(pairs.agg(F.sum("rating_sum") / count).first()[0]).cast("double")
+    sizes = [F.approx_count_distinct(key).alias(key) for key in PAIR]
+    overall = pairs.agg((F.sum("rating_sum") / count).alias("mean"), *sizes).first()
+    mean = F.lit(overall["mean"]).cast("double")
+    residual = F.col("rating_sum") - F.col("rating_count") * (mean + F.col("offset"))
+    fit = count.alias("rating_count"), (F.sum(residual) / ((1 + reg_param) * count)).alias("offset")
 
-    def refit(key: str, explained: DataFrame) -> DataFrame:
-        residual = F.col("rating_sum") - F.col("rating_count") * (mean + F.col("offset"))
-        offset = F.sum(residual) / ((1 + reg_param) * count)
-        fitted = explained.groupBy(key).agg(count.alias("rating_count"), offset.alias("offset"))
-        return materialize(fitted)
+    def with_offsets(fitted: DataFrame, key: str) -> DataFrame:
+        # Adaptive execution splits a join's hot key only if both sides are shuffled for the join.
+        strategy = "broadcast" if overall[key] <= broadcast_ids else "rebalance"
+        return pairs.join(fitted.select(key, "offset").hint(strategy), key)
 
-    by_users = pairs.withColumn("offset", F.lit(0.0))
+    explained = pairs.withColumn("offset", F.lit(0.0))
     for _ in range(sweeps):
-        songs = refit("song_id", by_users)
-        users = refit("user_id", pairs.join(songs.drop("rating_count"), "song_id"))
-        by_users = pairs.join(users.drop("rating_count"), "user_id")
+        songs = explained.groupBy("song_id").agg(*fit)
+        users = with_offsets(songs, "song_id").groupBy("user_id").agg(*fit)
+        explained = with_offsets(users, "user_id")
 
     adjusted = (mean + F.col("offset")).alias("adjusted_rating")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlens.recommender.model import PAIR, FactorModel, drop_cold_start, predict_ratings
 from playlens.recommender.serving import LIST_LENGTH, best_songs
-from playlens.storage.scratch import materialize
+from playlens.storage.scratch import materialize, materialize_all
 
 # The numbers of training ratings from which a user counts as a medium and as a heavy rater.
 MEDIUM_RATER, HEAVY_RATER = 10, 100
@@ -59,9 +59,8 @@ def error_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) ->
 
 def cold_start_summary(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows, users and songs by whether training has their user, their song, both or neither."""
-    for key in PAIR:
-        known = materialize(train.select(key).distinct()).withColumn(f"known_{key}", F.lit(True))
-        test = test.join(known, key, "left")
+    for key, known in zip(PAIR, materialize_all(*[train.select(key).distinct() for key in PAIR])):
+        test = test.join(known.withColumn(f"known_{key}", F.lit(True)), key, "left")
     user, song = F.col("known_user_id"), F.col("known_song_id")
     status = (
         F.when(user & song, "scored")

@@ -14,62 +14,74 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import from_matrix, to_matrix
 from playlens.recommender.model import PAIR, Settings
-from playlens.storage.scratch import materialize
+from playlens.storage.scratch import materialize, materialize_all
 
-# A user or song with more pairs than this is summed in several shards.
-SHARD_PAIRS = 50_000
+# One side's factors are broadcast while they number at most this many values.
+BROADCAST_VALUES = 10_000_000
 
 
 def alternate(
-    ratings: DataFrame, settings: Settings, shard_pairs: int = SHARD_PAIRS
+    ratings: DataFrame, settings: Settings, broadcast_values: int = BROADCAST_VALUES
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the stored users and songs, as ``refit`` gives them, after each iteration."""
-    pairs = weighted_pairs(ratings, settings, shard_pairs)
-    users = materialize(_starting_users(pairs, settings))
+    """Yield the stored users and songs, as ``refit`` gives them, after each iteration.
+
+    The pairs are stored twice, sorted by either id first. A sort's range partitions are *slices*
+    of even size that keep an ordinary id's pairs together and spread a crowded one's.
+    """
+    pairs = materialize(weighted_pairs(ratings, settings))
+    orders = {"user_id": PAIR, "song_id": PAIR[::-1]}
+    sliced = [pairs.orderBy(*by).withColumn("slice", F.spark_partition_id()) for by in orders.values()]
+    by_key = dict(zip(orders, materialize_all(*sliced)))
+    sizes = pairs.agg(*[F.approx_count_distinct(key).alias(key) for key in PAIR]).first()
+
+    def step(key: str, fixed: DataFrame) -> DataFrame:
+        other = orders[key][1]
+        fixed = fixed.select(other, "features")
+        if sizes[other] * settings.rank <= broadcast_values:
+            joined = by_key[key].join(F.broadcast(fixed), other)
+        else:
+            # Sums are several times wider than pairs, so undo the join's shuffle before summing.
+            joined = by_key[key].join(fixed, other).repartition("slice", key)
+        return materialize(_fit(key, joined, fixed, settings))
+
+    users = _starting_users(by_key["user_id"], settings)
     for _ in range(settings.max_iter):
-        songs = materialize(refit("song_id", pairs, users, settings))
-        users = materialize(refit("user_id", pairs, songs, settings))
+        songs = step("song_id", users)
+        users = step("user_id", songs)
         yield users, songs
 
 
-def weighted_pairs(
-    ratings: DataFrame, settings: Settings, shard_pairs: int = SHARD_PAIRS
-) -> DataFrame:
-    """Fold repeated ratings into one stored row per user and song, and shard the crowded ids."""
+def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
+    """Fold repeated ratings into one row per user and song."""
     rating = F.col("rating").cast("double")
     # Implicit feedback as in Hu, Koren and Volinsky (2008): a preference of 1 held with a
-    # confidence of 1 + rating. The 1 that every pair has, present or not, is added in `refit`.
+    # confidence of 1 + rating. The 1 that every pair has, present or not, is added in `_fit`.
     weight, target = (rating, 1 + rating) if settings.implicit else (F.lit(1.0), rating)
-    stored = materialize(
-        ratings.groupBy(*PAIR).agg(
-            F.count("*").alias("rating_count"),
-            F.sum(weight).alias("weight"),
-            F.sum(target).alias("target"),
-            F.sum(target if settings.implicit else rating * rating).alias("energy"),
-        )
+    return ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("rating_count"),
+        F.sum(weight).alias("weight"),
+        F.sum(target).alias("target"),
+        F.sum(target if settings.implicit else rating * rating).alias("energy"),
     )
-    pairs = stored
-    for key, other in (PAIR, PAIR[::-1]):
-        shards = stored.groupBy(key).agg(F.ceil(F.count("*") / shard_pairs).alias("shards"))
-        pairs = (
-            pairs.join(materialize(shards.where(F.col("shards") > 1)), key, "left")
-            .withColumn(f"{key}_shard", F.pmod(F.xxhash64(other), F.col("shards")))
-            .drop("shards")
-        )
-    return pairs
-
-
-def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
+
+
+def refit(key: str, ratings: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
     """The best factors for every ``key``, given the ``fixed`` factors of the other side.
 
     Besides ``features``, a row has the ``rating_count`` used, and the ``squared_error`` and
     regularisation ``penalty`` that it leaves, which the normal equations give without another pass.
     """
     (other,) = set(PAIR) - {key}
-    factors = [f"f{i}" for i in range(settings.rank)]
-    products = [f"f{i} * f{j}" for i, j in zip(*np.triu_indices(settings.rank))]
-    unpacked = [f"double(features[{i}]) AS f{i}" for i in range(settings.rank)]
-    terms = [f"weight * {p}" for p in products] + [f"target * {f}" for f in factors] + ["energy"]
+    joined = weighted_pairs(ratings, settings).join(fixed.select(other, "features"), other)
+    return _fit(key, joined, fixed, settings)
+
+
+def _fit(key: str, joined: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
+    rank, reg_param = settings.rank, settings.reg_param
+    unpacked = [f"nvl(double(features[{i}]), 0) AS f{i}" for i in range(rank)]
+    products = [f"f{i} * f{j}" for i, j in zip(*np.triu_indices(rank))]
+    terms = [f"weight * {p}" for p in products] + [f"target * f{i}" for i in range(rank)]
+    sums = ", ".join(f"sum({term})" for term in (*terms, "energy"))
 
     background = np.zeros(len(products))
     if settings.implicit:
@@ -78,19 +90,12 @@ def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> D
 
     @F.arrow_udf("features array<float>, squared_error double, penalty double")
     def solve(sums: pa.Array, counts: pa.Array) -> pa.Array:
-        ridge = settings.reg_param * counts.to_numpy()
-        return _solve(to_matrix(sums), background, ridge, settings.rank)
+        return _solve(to_matrix(sums), background, reg_param * counts.to_numpy(), rank)
 
     return (
-        pairs.join(fixed.select(other, "features"), other)
-        # Sums are several times wider than pairs, so gather a key's pairs before summing them.
-        .repartition(key, f"{key}_shard")
-        .selectExpr("*", *unpacked)
+        joined.selectExpr("*", *unpacked)
         .groupBy(key)
-        .agg(
-            F.sum("rating_count").alias("rating_count"),
-            F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums"),
-        )
+        .agg(F.expr("sum(rating_count) AS rating_count"), F.expr(f"array({sums}) AS sums"))
         .select(key, "rating_count", solve("sums", "rating_count").alias("fit"))
         .select(key, "rating_count", "fit.*")
     )
@@ -98,11 +103,9 @@ def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> D
 
 def _starting_users(pairs: DataFrame, settings: Settings) -> DataFrame:
     """A constant first factor, which picks up each song's mean, and noise hashed from the id."""
-    noise = [
-        F.xxhash64("user_id", F.lit(settings.seed), F.lit(i)) * (0.1 / 2**63)
-        for i in range(1, settings.rank)
-    ]
-    return pairs.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0), *noise))
+    noise = [f"xxhash64(user_id, {settings.seed}, {i}) / 1e20" for i in range(1, settings.rank)]
+    features = F.expr(f"array({', '.join(['1d', *noise])})").cast("array<float>")
+    return pairs.select("user_id").distinct().withColumn("features", features)
 
 
 def _solve(sums: np.ndarray, background: np.ndarray, ridge: np.ndarray, rank: int) -> pa.Array:

@@ -3,23 +3,21 @@
 Ratings are divided by a hash of user and song, so repeats of a pair never straddle two sides.
 """
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playlens.operators.splits import BUCKETS, bucket
 from playlens.recommender.evaluation import holdout_error
 from playlens.recommender.model import PAIR, FactorModel, Settings
 from playlens.recommender.training import fit_recommender
+from playlens.session import concurrently
 from playlens.storage.scratch import literal_table, materialize
 
 GRID = tuple(Settings(rank=rank, reg_param=reg) for rank in (5, 10) for reg in (0.01, 0.1))
 
 _ERRORS = "scored_rows bigint, baseline_rmse double, rmse double"
-_CONCURRENT_FITS = 5
 
 
 def tune(
@@ -37,7 +35,7 @@ def tune(
     bucketed = materialize(ratings.withColumn("bucket", bucket(PAIR)))
     train = bucketed.where(F.col("bucket") < train_percent)
     validation = bucketed.where((F.col("bucket") - train_percent).between(0, validation_percent - 1))
-    trials = _concurrently(spark, lambda settings: _trial(train, validation, settings), grid)
+    trials = concurrently(spark, lambda settings: _trial(train, validation, settings), grid)
     best, _ = min(trials, key=lambda trial: trial[1].rmse or 0)
     rows = [
         (model.settings.rank, model.settings.reg_param, *errors, model is best)
@@ -58,17 +56,10 @@ def cross_validate(ratings: DataFrame, folds: int = 5, settings: Settings = Sett
         model, errors = _trial(folded.where(~held_out), folded.where(held_out), settings)
         return fold, model.rating_count, total - model.rating_count, *errors
 
-    rows = _concurrently(spark, evaluate, range(folds))
+    rows = concurrently(spark, evaluate, range(folds))
     return literal_table(spark, rows, f"fold int, train_rows bigint, test_rows bigint, {_ERRORS}")
 
 
 def _trial(train: DataFrame, test: DataFrame, settings: Settings) -> tuple[FactorModel, Row]:
     model = fit_recommender(train, settings)
     return model, holdout_error(model, test).first()
-
-
-def _concurrently(spark: SparkSession, function: Callable, arguments: Sequence) -> list:
-    """One fit leaves executors idle at the end of each of its many stages; several fill the gaps."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(function), a) for a in arguments]
-        return [call.result() for call in calls]

@@ -47,7 +47,7 @@ def recommend(
     """
     factors = model.users
     if users is not None:
-        factors = materialize(factors.join(users.select("user_id").distinct(), "user_id"))
+        factors = factors.join(users.select("user_id").distinct(), "user_id")
     return best_songs(factors, model.songs, k, heard)
 
 

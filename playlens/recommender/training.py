@@ -9,13 +9,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.operators.songs import pair_play_counts
-from playlens.recommender.least_squares import alternate, refit, weighted_pairs
+from playlens.recommender.least_squares import alternate, refit
 from playlens.recommender.model import PAIR, FactorModel, Settings
-from playlens.storage.scratch import literal_table, materialize
+from playlens.storage.scratch import literal_table, materialize, materialize_all
 
-# MLlib holds all ratings of a block of users or songs in one task's memory.
-MAX_BLOCK_RATINGS = 2_000_000
+# MLlib holds all ratings of a block of users or songs in one task: at this size, a few hundred MB.
+# An average block is given a quarter of it, which leaves room for ordinary hits.
+MAX_BLOCK_RATINGS = 8_000_000
 _MAX_INT = 2**31 - 1
 # Beyond this size a rating makes MLlib's normal equations numerically singular.
 _MAX_RATING = 10_000
@@ -37,7 +37,7 @@ def fit_recommender(
         F.max(F.abs(F.col("rating").cast("double"))),
     ).first()
     spark = ratings.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * count / max_block_ratings))
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(4 * count / max_block_ratings))
     if not count:
         sides = [literal_table(spark, [], f"{key} bigint, features array<float>") for key in PAIR]
     elif (
@@ -52,13 +52,13 @@ def fit_recommender(
     return FactorModel(users, songs, settings, count, mean)
 
 
-def fit_from_play_counts(plays: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Learn from how often each user played each song, rated or not.
+def fit_from_play_counts(counts: DataFrame, settings: Settings = Settings()) -> FactorModel:
+    """Learn from each user's ``play_count`` of each song, rated or not, as implicit feedback.
 
     Confidence grows with the logarithm of the count, so one song left on repeat rules nothing.
     """
-    evidence = pair_play_counts(plays).select(*PAIR, F.log1p("play_count").alias("rating"))
-    return fit_recommender(materialize(evidence), replace(settings, implicit=True))
+    evidence = counts.select(*PAIR, F.log1p("play_count").alias("rating"))
+    return fit_recommender(evidence, replace(settings, implicit=True))
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     This is one least-squares step against the song factors; the model itself is only read.
     """
     newcomers = ratings.join(model.users, "user_id", "left_anti")
-    fitted = refit("user_id", weighted_pairs(newcomers, model.settings), model.songs, model.settings)
+    fitted = refit("user_id", newcomers, model.songs, model.settings)
     return materialize(fitted.select("user_id", "rating_count", "features"))
 
 
@@ -113,7 +113,7 @@ def _fit_with_mllib(ratings: DataFrame, settings: Settings, blocks: int) -> list
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(ratings)
-    return [
-        materialize(factors.select(F.col("id").cast("bigint").alias(key), "features"))
-        for key, factors in zip(PAIR, (fitted.userFactors, fitted.itemFactors))
-    ]
+    return materialize_all(
+        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
+        fitted.itemFactors.selectExpr("bigint(id) AS song_id", "features"),
+    )

@@ -1,7 +1,7 @@
 """Finding each query's best candidates without forming the pairs.
 
 Queries are ``(query_id, vector)`` and candidates ``(match_id, vector)``, with unique ids and
-equally long vectors. Both are read more than once, so they should be stored tables. Matches are
+equally long vectors. Candidates are read more than once, so they should be stored. Matches are
 ``(query_id, place, match_id, score)``, best first and ties to the smaller id.
 """
 
@@ -18,7 +18,7 @@ from playlens.functions.vectors import to_matrix
 from playlens.operators.ordering import top_rows
 from playlens.search.cells import Cells, LengthBands, Neighbourhoods, hashed_sample, in_chunks
 from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches, loosened
-from playlens.search.visits import count_by_cell, keep_best, score_visits
+from playlens.search.visits import count_by_cell, keep_best, score_broadcast, score_visits
 from playlens.storage.scratch import literal_table, materialize
 
 # A task holds at most this many queries and as many candidates, and of long vectors fewer.
@@ -45,7 +45,7 @@ def top_matches(
 ) -> DataFrame:
     """Each query's exact ``k`` best candidates, apart from ``excluded`` ``(query_id, match_id)``.
 
-    Candidates that fit one task are copied to every task. More are divided into cells. A query
+    Candidates that fit one task are broadcast. More are divided into cells. A query
     then visits its few most promising cells, and afterwards only those whose bound reaches the
     k-th best score found there.
     """
@@ -53,8 +53,7 @@ def top_matches(
     if not size:
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
     if size <= task_rows:
-        visits, block = (rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates))
-        return score_visits(visits, block, {0: size}, k, metric, task_rows, excluded)
+        return score_broadcast(queries, candidates, k, metric, excluded)
 
     if excluded is None:
         candidates = _without_spare_copies(candidates, k)

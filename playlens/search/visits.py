@@ -1,6 +1,7 @@
-"""Bringing queries and the cells that they visit together in tasks of bounded size."""
+"""Bringing queries and the candidates that they visit together in tasks of bounded size."""
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,30 @@ def keep_best(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, k, [F.desc("score"), "match_id"], within=["query_id"])
 
 
+def score_broadcast(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    metric: Metric,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """Each query's best ``k`` matches among candidates that are known to fit one task."""
+    context = queries.sparkSession.sparkContext
+    block = context.broadcast(candidates.toArrow())
+    # Scoring costs far more than a query's few bytes suggest, so do not let size decide the tasks.
+    tasks = max(context.defaultParallelism, len(queries.inputFiles()) // 2)
+    queries = queries.repartition(tasks, "query_id")
+    if excluded is not None:
+        relevant = excluded.join(F.broadcast(candidates.select("match_id")), "match_id")
+        queries = _with_exclusions(queries, relevant, ["query_id"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best_matches(pa.table(batch), block.value, k, metric).to_batches()
+
+    return queries.mapInArrow(score, MATCH_SCHEMA)
+
+
 def score_visits(
     visits: DataFrame,
     candidates: DataFrame,
@@ -58,13 +83,8 @@ def score_visits(
     candidates = candidates.join(layout, "cell").withColumn("shard", _part("match_id", "shards"))
     visits = visits.join(layout, "cell").withColumn("shard", _every_part("shards"))
     if excluded is not None:
-        slot = ["query_id", "cell", "shard"]
-        lists = (
-            excluded.join(candidates.select("match_id", "cell", "shard"), "match_id")
-            .groupBy(*slot)
-            .agg(F.collect_set("match_id").alias("excluded"))
-        )
-        visits = visits.join(lists.hint("merge"), slot, "left")
+        relevant = excluded.join(candidates.select("match_id", "cell", "shard"), "match_id")
+        visits = _with_exclusions(visits, relevant, ["query_id", "cell", "shard"])
 
     def by_task(rows: DataFrame, lane: Column):
         task = F.col("first") + F.col("shard") * F.col("lanes") + F.col("lane")
@@ -80,6 +100,12 @@ def score_visits(
     return lanes.cogroup(by_task(candidates, _every_part("lanes"))).applyInArrow(score, MATCH_SCHEMA)
 
 
+def _with_exclusions(queries: DataFrame, pairs: DataFrame, key: list[str]) -> DataFrame:
+    """Add the list of ``excluded`` ids; it is never longer than one task's candidates."""
+    lists = pairs.groupBy(*key).agg(F.collect_set("match_id").alias("excluded"))
+    return queries.join(lists.hint("merge"), key, "left")
+
+
 def _part(id_column: str, parts: str) -> Column:
     return F.pmod(F.hash(id_column), F.col(parts))
 

@@ -27,6 +27,13 @@ _PNG_START = b"\x89PNG\r\n\x1a\n"
 
 _MAX_NAME_LENGTH = 200
 
+# Settings for a job that decodes many small files. By default a task takes only a few dozen files,
+# and the image source generates code anew for each, which takes longer than decoding it.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
 
 def open_images(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
     """Decode a folder of images, or a Parquet table of its files; ``names`` picks out a few."""
@@ -71,9 +78,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         [row.folder for row in folders], format="image", recursiveFileLookup=True
     )
     hex_name = F.replace(F.substring_index("image.origin", ".files/", -1), F.lit("/"), F.lit(""))
-    # Spark would give each task a few dozen small files, however many there are.
-    tasks = max(spark.sparkContext.defaultParallelism, len(folders))
-    bitmaps = _bitmaps(images.coalesce(tasks), F.unhex(hex_name).cast("string"))
+    bitmaps = _bitmaps(images, F.unhex(hex_name).cast("string"))
     return bitmaps.unionByName(files.where(~complete).select("file_name"), allowMissingColumns=True)
 
 

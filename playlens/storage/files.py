@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +25,24 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> str:
-    """Create a new folder that goes away when this process ends, and return its full URI."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def _new_folder(spark: SparkSession, parent: str):
+    file_system, location = _resolve(spark, f"{parent}/playlens-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    return file_system, file_system.makeQualified(location)
+
+
+def folder_for_this_run(spark: SparkSession, parent: str) -> str:
+    """The URI of a folder newly made under ``parent``, which goes away when the process ends."""
+    file_system, location = _new_folder(spark, parent)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return location.toString()
+
+
+@contextmanager
+def folder_for_this_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The URI of a folder newly made under ``parent``, which goes away when the block ends."""
+    file_system, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)

@@ -1,16 +1,17 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playlens.storage.files import make_transient_folder
+from playlens.session import concurrently, is_local
+from playlens.storage.files import folder_for_this_block, folder_for_this_run
 
 _run_folders: dict[str, str] = {}
 
@@ -21,18 +22,22 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playlens-"))
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own part of the shared folder."""
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        _run_folders[shared] = make_transient_folder(spark, f"{shared}/playlens-{uuid.uuid4().hex}")
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+        _run_folders[shared] = folder_for_this_run(spark, shared)
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this run's own part of the shared folder, which ends with the process."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -53,6 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, materialize, frames)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, read back through the session ``spark``."""
+    with folder_for_this_block(spark, _run_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as part of the plan. Unlike a plain list, they need no Python task to be read."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -17,7 +17,7 @@ from playlens.operators.ordering import top_rows, top_with_ties
 from playlens.operators.user_totals import first_deliveries
 from playlens.recommender.model import PAIR, FactorModel, complete_ratings, predict_ratings
 from playlens.storage.keyed_table import KeyedTable
-from playlens.storage.scratch import scratch_path
+from playlens.storage.scratch import stored_briefly
 from playlens.streaming import runner
 
 
@@ -50,16 +50,6 @@ class FeedJob(ABC):
         """The state of things after the last finished batch."""
         return self.table.read()
 
-    def _at_rest(self, batch: DataFrame) -> DataFrame:
-        """Store a batch and reopen it outside the stream.
-
-        It can then be read twice without rerunning the stateful operators, and joined under
-        adaptive execution, which a stateful stream's own session has switched off.
-        """
-        path = scratch_path(self.spark, "batch")
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
-
 
 class SongPlayCounts(FeedJob):
     """Every song's ``play_count``, and which songs are the ``most_played``."""
@@ -107,14 +97,15 @@ class DailyChart(FeedJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Counts only grow, so a song that was not charted and was not just played stays out."""
-        contenders = (
-            self._at_rest(batch)
-            .unionByName(self.table.read().drop("place"))
-            .groupBy(*self.key)
-            .agg(F.max("play_count").alias("play_count"))
-        )
-        chart = top_with_ties(contenders, self.size, "play_count", within=["play_date"])
-        self.table.replace(chart, version)
+        # The ranking reads its input twice, which must not run the stateful operators twice.
+        with stored_briefly(batch, self.spark) as changed:
+            contenders = (
+                changed.unionByName(self.table.read().drop("place"))
+                .groupBy(*self.key)
+                .agg(F.max("play_count").alias("play_count"))
+            )
+            chart = top_with_ties(contenders, self.size, "play_count", within=["play_date"])
+            self.table.replace(chart, version)
 
 
 class LatestRatings(FeedJob):
@@ -154,17 +145,22 @@ class PredictionError(FeedJob):
         return first_deliveries(timed).select(day, *PAIR, "rating")
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        # A stateful stream's own session has no adaptive execution to split a hit song's join.
+        with stored_briefly(batch, self.spark) as ratings:
+            additions = self._additions(ratings)
+            sums = [F.sum(name).alias(name) for name in additions.drop("play_date").columns]
+            days = additions.unionByName(self.table.read()).groupBy("play_date").agg(*sums)
+            self.table.replace(days, version)
+
+    def _additions(self, ratings: DataFrame) -> DataFrame:
         rating, scored = F.col("rating").cast("double"), F.col("prediction").isNotNull()
-        additions = predict_ratings(self.model, self._at_rest(batch)).select(
+        return predict_ratings(self.model, ratings).select(
             "play_date",
             F.lit(1).alias("rated_rows"),
             scored.cast("int").alias("scored_rows"),
             F.when(scored, (rating - self.model.mean_rating) ** 2).alias("baseline_squares"),
             ((rating - F.col("prediction")) ** 2).alias("model_squares"),
         )
-        sums = [F.sum(name).alias(name) for name in additions.columns[1:]]
-        days = additions.unionByName(self.table.read()).groupBy("play_date").agg(*sums)
-        self.table.replace(days, version)
 
     def result(self) -> DataFrame:
         return self.table.read().select(

@@ -1,23 +1,25 @@
 """Starting streaming queries, and replaying a stored table through them."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playlens.session import default_settings, is_local
 from playlens.storage.keyed_table import KeyedTable
-from playlens.storage.scratch import scratch_path, write_table
+from playlens.storage.scratch import scratch_path
 
 # The ids of all plays ever seen outgrow any heap, so state goes to RocksDB unless the session has
-# chosen otherwise, and a batch uploads only its changes.
+# chosen otherwise. A batch uploads only its changes, and spends no lookups on counting the rows.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_FILE_ROWS = 40_000
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
@@ -28,9 +30,12 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
-        table = write_table(table.repartition(batches), path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        batch_rows = table.count() / batches
+        readers = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_FILE_ROWS)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / readers)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    batch_files = max(round(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(path)
 
 
 def start(
@@ -38,9 +43,11 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a query. It polls every ``interval``, or stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # The first start fixes the number of state partitions for good.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_DEFAULTS | partitions):
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Streams cannot coalesce partitions, and each one opens and commits a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -57,16 +64,3 @@ def into_table(
             batch.write.format("noop").mode("append").save()
 
     return updates.writeStream.outputMode("update").foreachBatch(apply_once)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings just long enough for a starting query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from playlens.plans import training as plans
 from playlens.recommender import training
 from playlens.recommender.evaluation import holdout_error
-from playlens.recommender.least_squares import alternate, refit, weighted_pairs
+from playlens.recommender.least_squares import alternate, refit
 from playlens.recommender.model import FactorModel, Settings, drop_cold_start, predict_ratings
 from playlens.recommender.training import convergence, fit_recommender, fold_in_users
 from playlens.sources.tables import SCHEMAS
@@ -23,18 +23,29 @@ def model(ratings):
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_sharded_refit_reproduces_mllibs_last_step(ratings, implicit):
+def test_a_refit_reproduces_mllibs_last_step(ratings, implicit):
     settings = Settings(rank=4, max_iter=2, reg_param=0.1, implicit=implicit)
     positive = ratings.where(F.col("rating") > 0)
     fitted = fit_recommender(positive, settings)
-    pairs = weighted_pairs(positive, settings, shard_pairs=8)
-    assert pairs.agg(F.max("user_id_shard")).first()[0] > 2
-    users = vectors_by_id(refit("user_id", pairs, fitted.songs, settings))
+    users = vectors_by_id(refit("user_id", positive, fitted.songs, settings))
     expected = vectors_by_id(fitted.users)
     assert users.keys() == expected.keys()
     assert all(users[user] == pytest.approx(expected[user], abs=1e-4) for user in users)
 
 
+def test_shuffled_factors_and_many_slices_give_the_same_model(ratings, configure):
+    [(broadcast, _)] = alternate(ratings, Settings(max_iter=1))
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "40",
+        }
+    )
+    [(shuffled, _)] = alternate(ratings, Settings(max_iter=1), broadcast_values=0)
+    assert_same_rows(shuffled, broadcast)
+
+
 def test_a_hot_song_is_kept_away_from_mllib(spark, monkeypatch):
     monkeypatch.setattr(training, "ALS", None)
     planted = [(u, s, 5 if u % 2 == s % 2 else 1) for u in range(60) for s in range(40)]
