@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]++"
 PADDING = r"[\x00-\x20]*+"
 _QUOTED = r'(?:"[^"]*+")++'
+_FIELD = f"{_QUOTED}|[^,]*+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -25,7 +26,17 @@ def exact_integer(text: Column, data_type: str) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line of any width, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_QUOTED}|[^,]*+),"), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def leading_csv_numerals(line: Column, count: int) -> Column:
+    """The sign and digits in each of a CSV line's first fields; empty where it holds anything else.
+
+    A line of nothing but digits and commas, as nearly all are, is simply split.
+    """
+    patterns = [rf'\A(?>(?:{_FIELD}),){{{skip}}}("?)({INTEGER})\1(?:,|\z)' for skip in range(count)]
+    extracted = F.array(*[F.regexp_extract(line, pattern, 2) for pattern in patterns])
+    return F.when(matches(line, "[0-9,]*+"), F.split(line, ",", count + 1)).otherwise(extracted)
 
 
 def unquote(field: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.operators.songs import with_user_and_song
 from playlens.recommender.evaluation import root_mean_square_error
 from playlens.recommender.model import PAIR
 from playlens.storage.scratch import materialize, materialize_all
@@ -50,7 +51,8 @@ def fit_offsets(
     """
     if sweeps < 1:
         raise ValueError("sweeps must be positive")
-    pairs = materialize(_totals(ratings, *PAIR))
+    # Each join would infer its own null checks, and scans that differ cannot share a shuffle.
+    pairs = with_user_and_song(materialize(_totals(ratings, *PAIR)))
     count = F.sum("rating_count")
     sizes = [F.approx_count_distinct(key).alias(key) for key in PAIR]
     overall = pairs.agg((F.sum("rating_sum") / count).alias("mean"), *sizes).first()

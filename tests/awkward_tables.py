@@ -22,7 +22,7 @@ LOG_LINES = [
     *['"16","10","4"', '"1,7",10,4', '17,"1""0",4', '18,10,""', "19;10;4", "20,10,\t3", "21,10,,3"],
     *["22,10,4\x7f", "23,10,4\u00a0", "24,10,★", "25,10,1e1", "26,10,-", "#27,10,4", '28,"\\",4'],
     "29,10," + "0" * 40 + "2",
-    "30,10,4 " * 2000,
+    "30,10,4 " * 12_000,
     *[f"31,{song},{MAX_INT}" for song in range(10)],
     *[f"200,{song},{MAX_INT}" for song in range(10)],
 ]
