@@ -1,4 +1,4 @@
-"""The ``playlens`` command. Master, memory and ``spark.checkpoint.dir`` come from Spark's settings."""
+"""The ``playlens`` command. It takes master, memory and shared folder from Spark's own settings."""
 
 import argparse
 import pkgutil
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.errors import BadInputError
 from playlens.functions import transforms
-from playlens.jobs import catalog, play_log
+from playlens.jobs import catalog, classification, play_log
 from playlens.operators import words
 from playlens.operators.splits import SEED
 from playlens.recommender import serving
@@ -95,6 +95,13 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(drawn, args.output)
 
 
+def _classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Classify the test images of stored catalog and bitmap tables, and report the accuracy."""
+    records = read_table_at(spark, args.catalog, "catalog_rows")
+    bitmaps = read_table_at(spark, args.bitmaps, "image_bitmaps")
+    return classification.write_classification(records, bitmaps, args.output).accuracy
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from files that arrive in a folder; resumes on the same --output."""
 
@@ -187,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_labels, "catalog", strict=True)
     command(_preview, "catalog", "images", seeded=True)
+    command(_classify, "catalog", "bitmaps")
 
     option = command(_stream)
     option("job", choices=["log-ingest", "image-samples", "prediction-error", *_FEED_JOBS])

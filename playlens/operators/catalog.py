@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.errors import fail_on_any
 from playlens.functions.keys import seeded_hash
 from playlens.operators.ordering import top_rows, with_position
+from playlens.storage.scratch import materialize
 
 SPLITS = (
     "train",
@@ -88,7 +89,7 @@ def sample_rows(numbered: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
         .select("split", "size", F.posexplode(F.array_repeat(F.lit(0), n)).alias("draw", "_"))
         .select("split", "draw", (seeded_hash(seed, "draw") % F.col("size")).alias("row_idx"))
     )
-    return numbered.join(draws, ["split", "row_idx"])
+    return numbered.join(materialize(draws), ["split", "row_idx"])
 
 
 def as_merged(catalog: DataFrame, merges: Mapping[str, Sequence[str]] = MERGES) -> DataFrame:
@@ -112,7 +113,7 @@ def merge_splits(catalog: DataFrame, merges: Mapping[str, Sequence[str]] = MERGE
 
 
 def as_datasets(catalog: DataFrame) -> DataFrame:
-    """Add ``dataset`` and ``target``: every split by article type, and ``<split>_cat`` by category."""
+    """Add ``dataset`` and ``target``: each split by article type, ``<split>_cat`` by category."""
     split = F.col("split")
     by_type = F.struct(split.alias("dataset"), F.col("article_type_id").alias("target"))
     by_category = F.struct(

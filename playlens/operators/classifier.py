@@ -144,6 +144,18 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def confusions(predictions: DataFrame) -> DataFrame:
+    """Each wrong ``(target, predicted)`` pair of a scenario, and its share of the true class."""
+    mistakes = (
+        predictions.where(F.col("predicted") != F.col("target"))
+        .groupBy("scenario", "target", "predicted")
+        .agg(F.count("*").alias("row_count"))
+    )
+    share = (F.col("row_count") / F.col("labelled_rows")).alias("class_share")
+    sized = mistakes.join(accuracy(predictions, "target"), ["scenario", "target"])
+    return sized.select(*mistakes.columns, share)
+
+
 def _by_scenario(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
     for scenario in rows["scenario"].unique():
         yield scenario.as_py(), rows.filter(pc.equal(rows["scenario"], scenario))

@@ -1,6 +1,6 @@
 """Finding look-alike images by the distance between their thumbnails."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.pixels import of_image
@@ -9,7 +9,7 @@ from playlens.operators.catalog import in_splits
 from playlens.operators.images import whole_bitmaps
 from playlens.search.matching import near_matches, top_matches
 from playlens.search.scoring import Metric
-from playlens.storage.scratch import materialize
+from playlens.storage.scratch import materialize, materialize_all
 
 
 def thumbnails(bitmaps: DataFrame, height: int = 8, width: int = 6) -> DataFrame:
@@ -50,3 +50,37 @@ def similar_images(
         F.col("match_id").alias("match_image_id"),
         (-F.col("score")).cast("bigint").alias("distance"),
     )
+
+
+def match_precision(
+    matches: DataFrame,
+    catalog: DataFrame,
+    query_split: str = "merged_test",
+    candidate_split: str = "merged_support",
+) -> DataFrame:
+    """Per ``place``, the share of matches that have the query's article type, and its category.
+
+    An image carries the labels of its first row in its split. Unknown labels count neither way.
+    """
+
+    def labels(split: str, key: str, name: str) -> DataFrame:
+        first = F.min_by(F.struct("article_type_id", "category_id"), "row_id").alias(name)
+        return in_splits(catalog, split).groupBy(F.col("image_id").alias(key)).agg(first)
+
+    def agreement(column: str) -> Column:
+        return F.avg((F.col("wanted")[column] == F.col("found")[column]).cast("int"))
+
+    wanted, found = materialize_all(
+        labels(query_split, "image_id", "wanted"),
+        labels(candidate_split, "match_image_id", "found"),
+    )
+    return (
+        matches.join(wanted, "image_id")
+        .join(found, "match_image_id")
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("match_count"),
+            agreement("article_type_id").alias("type_precision"),
+            agreement("category_id").alias("category_precision"),
+        )
+    )

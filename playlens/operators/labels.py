@@ -15,7 +15,7 @@ LABEL_SOURCES = {"train": MAIN_CLASSES, "new_test": NEW_CLASSES}
 
 
 def label_names(catalog: DataFrame, ids: Iterable[int] | None = None) -> DataFrame:
-    """``(split, label_id, label_name, source_row_id)`` for each split's classes, or just ``ids``."""
+    """``(split, label_id, label_name, source_row_id)`` for each split's classes or ``ids``."""
     classified = catalog.where(F.col("article_type_id").isNotNull())
     if ids is not None:
         classified = filter_classes(classified, ids)

@@ -29,8 +29,9 @@ def catalog_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATALOG_FILES_LOAD_SQL = r"""
 WITH cut AS (
-    SELECT *, [nullif(if(regexp_full_match(f, '"(?:[^"]|"")*"'), replace(f[2:-2], '""', '"'), f), '')
-               FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    SELECT *,
+           [nullif(if(regexp_full_match(f, '"(?:[^"]|"")*"'), replace(f[2:-2], '""', '"'), f), '')
+            FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM catalog_lines),
 records AS (
     SELECT *, first(fields) OVER in_file AS header, row_number() OVER in_file - 2 AS row_idx,
@@ -46,9 +47,9 @@ FROM records WHERE row_idx >= 0
 """
 
 
-def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_dictionary(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every class's name: main classes from the training file, new ones from the new test file."""
-    return jobs.read_label_dictionary(spark, table_path(data_dir, "catalog_lines"))
+    return jobs.read_label_dictionary(spark, table_path(data_dir, "catalog_lines"), strict)
 
 
 LABEL_DICTIONARY_SQL = f"""
@@ -85,11 +86,11 @@ FROM numbered WHERE row_idx < 5
 """
 
 
-def catalog_take_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_take_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The record at each position that ``position_requests`` asks for, if there is one."""
     records = catalog.select_target(_rows(spark, data_dir))
     numbered = catalog.with_row_idx(records.select("row_id", "split", "image_id", "target"))
-    taken = catalog.take_rows(numbered, read_table(spark, data_dir, "position_requests"))
+    taken = catalog.take_rows(numbered, read_table(spark, data_dir, "position_requests"), strict)
     return taken.select("request_id", "split", "row_idx", "found", "row_id", "image_id", "target")
 
 
@@ -101,10 +102,12 @@ FROM position_requests LEFT JOIN numbered USING (split, row_idx)
 """
 
 
-def catalog_category_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_category_targets(
+    spark: SparkSession, data_dir: str, target: str = "category_id"
+) -> DataFrame:
     """The main test and support splits with the category, not the article type, as target."""
     records = catalog.in_splits(_rows(spark, data_dir), *catalog.CATEGORY_SPLITS)
-    relabelled = catalog.select_target(records, "category_id")
+    relabelled = catalog.select_target(records, target)
     numbered = catalog.with_row_idx(relabelled.select("row_id", "split", "image_id", "target"))
     return numbered.select("row_id", "split", "row_idx", "image_id", "target")
 

@@ -1,41 +1,56 @@
-"""Queries that learn to classify the pictures of ``catalog_rows``."""
+"""Queries that learn to classify the pictures of ``catalog_rows``.
+
+Each stores its predictions together with a report of their accuracy on the test split.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.jobs import classification as jobs
 from playlens.operators.catalog import filter_classes
-from playlens.operators.classifier import Scenario, accuracy, classify
+from playlens.operators.classifier import Scenario, confusions
 from playlens.plans.images import read_catalog_and_bitmaps
-
-TRAINED = {"train": Scenario("train", "main_test")}
-FROM_SUPPORT = {
-    "main": Scenario("main_support", "main_test"),
-    "new": Scenario("new_support", "new_test"),
-    "merged": Scenario("merged_support", "merged_test"),
-    "category": Scenario("main_support", "main_test", target="category_id"),
-}
+from playlens.storage.scratch import scratch_path
 
 _AS_ARTICLE_TYPES = {"target": "article_type_id", "predicted": "predicted_type_id"}
 
 
+def _classified(
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Mapping[str, Scenario],
+    classes: Iterable[int] | None = None,
+) -> jobs.Classification:
+    catalog, bitmaps = read_catalog_and_bitmaps(spark, data_dir)
+    if classes is not None:
+        catalog = filter_classes(catalog, classes)
+    return jobs.write_classification(catalog, bitmaps, scratch_path(spark, "classes"), scenarios)
+
+
 def article_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article type of every main test image, predicted by a model of the training split."""
-    predictions = classify(*read_catalog_and_bitmaps(spark, data_dir), TRAINED)
+    predictions = _classified(spark, data_dir, jobs.FULLY_TRAINED).predictions
     return predictions.drop("scenario", "confidence").withColumnsRenamed(_AS_ARTICLE_TYPES)
 
 
 def support_set_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test images classified from a small support set: main, new and all classes, and categories."""
-    predictions = classify(*read_catalog_and_bitmaps(spark, data_dir), FROM_SUPPORT)
+    """Test images classified from small support sets: main, new and all classes, and categories."""
+    predictions = _classified(spark, data_dir, jobs.FROM_SUPPORT).predictions
     return predictions.select("scenario", "row_id", "target", "predicted")
 
 
 def first_ten_classes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions, with their confidence, of a model trained and applied on classes 0 to 9 only."""
-    catalog, bitmaps = read_catalog_and_bitmaps(spark, data_dir)
-    predictions = classify(filter_classes(catalog, range(10)), bitmaps, TRAINED)
+    predictions = _classified(spark, data_dir, jobs.FULLY_TRAINED, range(10)).predictions
     return predictions.drop("scenario").withColumnsRenamed(_AS_ARTICLE_TYPES)
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy of the fully trained classifier and of each support-set scenario."""
-    return accuracy(classify(*read_catalog_and_bitmaps(spark, data_dir), TRAINED | FROM_SUPPORT))
+    return _classified(spark, data_dir, jobs.SCENARIOS).accuracy
+
+
+def classifier_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes each classifier mistakes for which, to find look-alikes and wrong labels."""
+    return confusions(_classified(spark, data_dir, jobs.SCENARIOS).predictions)

@@ -84,11 +84,12 @@ SELECT image_id, height, width, unhex(digits) AS rgb FROM rgb_forms
 """
 
 
-def samples_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def samples_transform(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every record's image cropped to a square, resized to 8 by 8 and scaled to a tensor."""
     catalog, bitmaps = read_catalog_and_bitmaps(spark, data_dir)
     chain = [centre_square, resize(8, 8), to_tensor]
-    samples = images.make_samples(select_target(catalog), bitmaps, chain, on_missing="drop")
+    on_missing = "error" if strict else "drop"
+    samples = images.make_samples(select_target(catalog), bitmaps, chain, on_missing)
     return samples.select("row_id", "split", "target", "tensor")
 
 
@@ -130,3 +131,22 @@ FROM pairs QUALIFY place <= 5
 def catalog_image_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near support images for each merged test image, comparing only a part of the pairs."""
     return image_search.similar_images(*read_catalog_and_bitmaps(spark, data_dir), exact=False)
+
+
+def image_search_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the image search finds the same kind of product, by the place of the match."""
+    catalog, bitmaps = read_catalog_and_bitmaps(spark, data_dir)
+    return image_search.match_precision(image_search.similar_images(catalog, bitmaps), catalog)
+
+
+IMAGE_SEARCH_PRECISION_SQL = f"""
+WITH firsts AS (
+    FROM catalog_rows QUALIFY row_number() OVER (PARTITION BY split, image_id ORDER BY row_id) = 1)
+SELECT place, count(*) AS match_count,
+       avg((q.article_type_id = c.article_type_id)::INT) AS type_precision,
+       avg((q.category_id = c.category_id)::INT) AS category_precision
+FROM ({CATALOG_IMAGE_SEARCH_SQL}) AS matches
+JOIN firsts AS q ON q.split = 'merged_test' AND q.image_id = matches.image_id
+JOIN firsts AS c ON c.split = 'merged_support' AND c.image_id = match_image_id
+GROUP BY place
+"""

@@ -8,7 +8,7 @@ from playlens.operators.splits import train_test_split
 from playlens.operators.user_totals import first_deliveries
 from playlens.plans.training import read_ratings
 from playlens.recommender import serving
-from playlens.recommender.evaluation import mark_held_out
+from playlens.recommender.evaluation import exposure, mark_held_out
 from playlens.recommender.model import PAIR, FactorModel, complete_ratings
 from playlens.recommender.training import fit_from_play_counts, fit_recommender, fold_in_users
 from playlens.sources.tables import read_table
@@ -48,6 +48,11 @@ def recommend_unheard_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.recommend(_model(spark, data_dir), heard=read_table(spark, data_dir, "plays"))
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the lists go to well-rated songs or to barely rated ones, by rating count."""
+    return exposure(serving.recommend(_model(spark, data_dir)), read_ratings(spark, data_dir))
+
+
 def song_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known song, the ten users who are predicted to rate it highest."""
     return serving.song_audiences(_model(spark, data_dir))

@@ -37,7 +37,7 @@ def holdout_error(model: FactorModel, test: DataFrame) -> DataFrame:
 
 
 def error_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """``holdout_error`` for ``all`` users and for the ``light``, ``medium`` and ``heavy`` raters."""
+    """``holdout_error`` for ``all`` users and for ``light``, ``medium`` and ``heavy`` raters."""
     activity = F.col("count")
     segments = {
         "all": F.lit(True),
@@ -58,7 +58,7 @@ def error_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) ->
 
 
 def cold_start_summary(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Test rows, users and songs by whether training has their user, their song, both or neither."""
+    """Test rows, users and songs by whether training has the user, the song, both or neither."""
     for key, known in zip(PAIR, materialize_all(*[train.select(key).distinct() for key in PAIR])):
         test = test.join(known.withColumn(f"known_{key}", F.lit(True)), key, "left")
     user, song = F.col("known_user_id"), F.col("known_song_id")
@@ -82,6 +82,25 @@ def mark_held_out(lists: DataFrame, test: DataFrame) -> DataFrame:
     return marked.select(*lists.columns, F.col("held_out").isNotNull().alias("held_out"))
 
 
+def exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How the lists' entries spread over songs with at least 1, 10, 100 and so on ratings.
+
+    A weakly regularised model gives barely rated songs extreme factors, which then crowd the lists.
+    """
+    counts = ratings.groupBy("song_id").count()
+    listed = lists.groupBy("song_id").agg(F.count("*").alias("entries"))
+    power_of_ten = F.rpad(F.lit("1"), F.length(F.col("count").cast("string")), F.lit("0"))
+    return (
+        counts.join(listed, "song_id", "left")
+        .groupBy(power_of_ten.cast("bigint").alias("min_ratings"))
+        .agg(
+            F.count("*").alias("song_count"),
+            F.count("entries").alias("listed_songs"),
+            F.coalesce(F.sum("entries"), F.lit(0)).alias("list_entries"),
+        )
+    )
+
+
 def ranking_quality(
     model: FactorModel, train: DataFrame, test: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -30,7 +30,8 @@ def alternate(
     """
     pairs = materialize(weighted_pairs(ratings, settings))
     orders = {"user_id": PAIR, "song_id": PAIR[::-1]}
-    sliced = [pairs.orderBy(*by).withColumn("slice", F.spark_partition_id()) for by in orders.values()]
+    slice_id = F.spark_partition_id()
+    sliced = [pairs.orderBy(*order).withColumn("slice", slice_id) for order in orders.values()]
     by_key = dict(zip(orders, materialize_all(*sliced)))
     sizes = pairs.agg(*[F.approx_count_distinct(key).alias(key) for key in PAIR]).first()
 
@@ -65,15 +66,14 @@ def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def refit(key: str, ratings: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
+def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
     """The best factors for every ``key``, given the ``fixed`` factors of the other side.
 
     Besides ``features``, a row has the ``rating_count`` used, and the ``squared_error`` and
     regularisation ``penalty`` that it leaves, which the normal equations give without another pass.
     """
     (other,) = set(PAIR) - {key}
-    joined = weighted_pairs(ratings, settings).join(fixed.select(other, "features"), other)
-    return _fit(key, joined, fixed, settings)
+    return _fit(key, pairs.join(fixed.select(other, "features"), other), fixed, settings)
 
 
 def _fit(key: str, joined: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:

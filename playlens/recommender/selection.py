@@ -34,7 +34,8 @@ def tune(
     spark = ratings.sparkSession
     bucketed = materialize(ratings.withColumn("bucket", bucket(PAIR)))
     train = bucketed.where(F.col("bucket") < train_percent)
-    validation = bucketed.where((F.col("bucket") - train_percent).between(0, validation_percent - 1))
+    last_bucket = train_percent + validation_percent - 1
+    validation = bucketed.where(F.col("bucket").between(train_percent, last_bucket))
     trials = concurrently(spark, lambda settings: _trial(train, validation, settings), grid)
     best, _ = min(trials, key=lambda trial: trial[1].rmse or 0)
     rows = [
@@ -45,7 +46,9 @@ def tune(
     return literal_table(spark, rows, schema), best
 
 
-def cross_validate(ratings: DataFrame, folds: int = 5, settings: Settings = Settings()) -> DataFrame:
+def cross_validate(
+    ratings: DataFrame, folds: int = 5, settings: Settings = Settings()
+) -> DataFrame:
     """The error on each ``fold`` of a model fitted to the others."""
     spark = ratings.sparkSession
     folded = materialize(ratings.withColumn("fold", F.floor(bucket(PAIR) * folds / BUCKETS)))

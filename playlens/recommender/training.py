@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.recommender.least_squares import alternate, refit
+from playlens.recommender.least_squares import alternate, refit, weighted_pairs
 from playlens.recommender.model import PAIR, FactorModel, Settings
 from playlens.storage.scratch import literal_table, materialize, materialize_all
 
@@ -66,7 +66,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
     This is one least-squares step against the song factors; the model itself is only read.
     """
-    newcomers = ratings.join(model.users, "user_id", "left_anti")
+    newcomers = weighted_pairs(ratings, model.settings).join(model.users, "user_id", "left_anti")
     fitted = refit("user_id", newcomers, model.songs, model.settings)
     return materialize(fitted.select("user_id", "rating_count", "features"))
 

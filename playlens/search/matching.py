@@ -45,9 +45,9 @@ def top_matches(
 ) -> DataFrame:
     """Each query's exact ``k`` best candidates, apart from ``excluded`` ``(query_id, match_id)``.
 
-    Candidates that fit one task are broadcast. More are divided into cells. A query
-    then visits its few most promising cells, and afterwards only those whose bound reaches the
-    k-th best score found there.
+    Candidates that fit one task are broadcast. More are divided into cells. A query then visits
+    its few most promising cells, and afterwards only those whose bound reaches its ``floor``, the
+    k-th best score found so far.
     """
     size, dimension, task_rows = _measure(candidates, task_rows)
     if not size:
@@ -136,7 +136,7 @@ def _ranked_cells(
 
 
 def _routes(queries: DataFrame, index: _Index, limit: int | None = None) -> DataFrame:
-    """Add each query's ``cells``: those of its first ``limit`` whose bound reaches its ``floor``."""
+    """Add ``cells``: those of a query's first ``limit`` whose bound reaches its ``floor``."""
     cells, filled = index.cells, np.array(sorted(index.sizes), np.int32)
 
     @F.arrow_udf("array<int>")

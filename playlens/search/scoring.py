@@ -10,8 +10,9 @@ from playlens.functions.vectors import to_matrix
 
 MATCH_SCHEMA = "query_id bigint, place int, match_id bigint, score double"
 
-# Scores held at a time: few enough to stay in the processor's cache.
+# Queries are scored in tiles of about this many scores, but no fewer rows than BLAS does well on.
 _TILE = 1 << 18
+_TILE_ROWS = 64
 # How many of the longest candidates are scored first, to rule out the short ones.
 _LEADERS = 256
 
@@ -68,7 +69,7 @@ class _Scorer:
             least = needed[pending[0]]
             columns = np.flatnonzero(self.squares >= least) if least else slice(None)
             count = len(self.ids[columns])
-            rows, pending = np.split(pending, [max(32, _TILE // max(count, 1))])
+            rows, pending = np.split(pending, [max(_TILE_ROWS, _TILE // max(count, 1))])
             yield self._top(rows, columns)
 
     def _squares_needed(self) -> np.ndarray:
@@ -82,7 +83,7 @@ class _Scorer:
         leaders = np.sort(np.argpartition(self.squares, -_LEADERS)[-_LEADERS:])
         everyone = np.arange(len(self.queries))
         tiles = np.array_split(everyone, 1 + len(everyone) * _LEADERS // _TILE)
-        reached = np.concatenate([self._kth(self._scores(rows, leaders)) for rows in tiles])
+        reached = np.concatenate([self._assured(self._scores(rows, leaders)) for rows in tiles])
         floors = np.maximum(self.floors, loosened(reached)).clip(min=0)
         return floors**2 / np.where(self.query_squares > 0, self.query_squares, np.inf)
 
@@ -96,17 +97,22 @@ class _Scorer:
             scores[lists.value_parent_indices().to_numpy()[present], slots[present]] = -np.inf
         return scores
 
-    def _kth(self, scores: np.ndarray) -> np.ndarray:
-        if scores.shape[1] < self.k:
-            return np.full(len(scores), -np.inf)
-        return np.partition(scores, -self.k, axis=1)[:, -self.k]
+    def _assured(self, scores: np.ndarray) -> np.ndarray:
+        """Per row, a score that k columns reach: the k-th best of the maxima of column groups."""
+        rows, width = scores.shape
+        if width < self.k:
+            return np.full(rows, -np.inf)
+        groups = min(width, 32 * self.k)
+        maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
+        return np.partition(maxima, -self.k, axis=1)[:, -self.k]
 
     def _top(self, rows: np.ndarray, columns: np.ndarray | slice) -> tuple[np.ndarray, ...]:
         scores = self._scores(rows, columns)
         lowest = np.finfo(scores.dtype).min
-        bar = np.maximum(self._kth(scores), self.floors[rows]).clip(min=lowest)[:, None]
+        bar = np.maximum(self._assured(scores), self.floors[rows]).clip(min=lowest)[:, None]
         chosen = scores >= bar
         if np.count_nonzero(chosen) > 4 * self.k * len(rows):
+            # Of a crowd that ties at the bar, only the first k by id can be listed.
             tied = scores == bar
             chosen &= ~tied | (tied.cumsum(axis=1) <= self.k)
         row, column = np.divmod(np.flatnonzero(chosen), max(scores.shape[1], 1))

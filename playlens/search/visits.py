@@ -96,8 +96,9 @@ def score_visits(
     def score(lane: pa.Table, shard: pa.Table) -> pa.Table:
         return best_matches(lane, shard, k, metric)
 
-    lanes = by_task(visits, _part("query_id", "lanes"))
-    return lanes.cogroup(by_task(candidates, _every_part("lanes"))).applyInArrow(score, MATCH_SCHEMA)
+    visitors = by_task(visits, _part("query_id", "lanes"))
+    shard_copies = by_task(candidates, _every_part("lanes"))
+    return visitors.cogroup(shard_copies).applyInArrow(score, MATCH_SCHEMA)
 
 
 def _with_exclusions(queries: DataFrame, pairs: DataFrame, key: list[str]) -> DataFrame:

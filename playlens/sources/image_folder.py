@@ -9,6 +9,7 @@ import textwrap
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -105,7 +106,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
     Names are written in hex: as they stand they could be hidden, illegal or lead out of the folder.
     """
     uri = f"{root}/{uuid.uuid4().hex}.files"
-    store, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    store, folder = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
     made = set()
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):

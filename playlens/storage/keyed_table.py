@@ -49,7 +49,7 @@ class KeyedTable:
         return (self._winners(stored) if len(folders) > 1 else stored).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once, at a cost that follows their size."""
+        """Insert or replace ``rows``, which hold each key once, without rewriting the others."""
         self._write(rows, _CHANGES, version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Small tables full of nulls, repeats, extreme values and damage. All of it is made up for tests."""
+"""Small tables of nulls, repeats, extreme values and damage. All of it is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -41,7 +41,10 @@ CATALOG_FILES = {
         ",,,",
         "1,0,Shirts,0,x,surplus",
     ],
-    "new_test.csv": ['blurb,"imageId",categoryId,articleTypeName,articleTypeId', '"a,b",6,2,Hats,39'],
+    "new_test.csv": [
+        'blurb,"imageId",categoryId,articleTypeName,articleTypeId',
+        '"a,b",6,2,Hats,39',
+    ],
     "main_test.csv": ["imageId,articleTypeId,articleTypeName,categoryId", "2,39,Caps,4", "99,1,B,"],
     "main_support.csv": ["imageId,articletypeid,categoryId", "7,1,5", "8"],
     "new_support.csv": ["imageId,articleTypeId,articleTypeName,categoryId"],

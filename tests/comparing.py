@@ -48,7 +48,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert _close(actual_row, expected_row), f"{actual_row} is not {expected_row}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} of {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:

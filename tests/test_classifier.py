@@ -1,7 +1,10 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlens.jobs.classification import FROM_SUPPORT, FULLY_TRAINED, SCENARIOS
 from playlens.operators.classifier import SHRINKAGE, classify, fit_classifiers
 from playlens.plans import classification as plans
 from playlens.plans.images import RGB_FORMS_SQL, read_catalog_and_bitmaps
@@ -17,26 +20,36 @@ def samples(data_dir, split, target="article_type_id"):
 def test_held_out_accuracy(spark, data_dir):
     scores = {row[0]: row[-1] for row in rows_of(plans.classifier_accuracy(spark, data_dir))}
     assert scores.pop("train") > 0.75
-    assert set(scores) == set(plans.FROM_SUPPORT)
+    assert set(scores) == set(FROM_SUPPORT)
     assert min(scores.values()) > 0.5
 
 
 def test_every_test_sample_gets_a_training_class(spark, any_dir):
     predictions = plans.article_type_classifier(spark, any_dir).toArrow()
-    assert rows_of(predictions.select(["row_id", "article_type_id"])) == samples(any_dir, "main_test")
+    labels = predictions.select(["row_id", "article_type_id"])
+    assert rows_of(labels) == samples(any_dir, "main_test")
     classes = {target for _, target in samples(any_dir, "train")} - {None}
     assert set(predictions["predicted_type_id"].to_pylist()) <= classes
 
 
 def test_every_scenario_predicts_from_its_own_support_set(spark, any_dir):
     predictions = rows_of(plans.support_set_classification(spark, any_dir))
-    for name, (support, test, target) in plans.FROM_SUPPORT.items():
+    for name, (support, test, target) in FROM_SUPPORT.items():
         own = [row for row in predictions if row[0] == name]
         assert [row[1:3] for row in own] == samples(any_dir, test, target)
         classes = {label for _, label in samples(any_dir, support, target)} - {None}
         assert {row[3] for row in own} <= classes
 
 
+def test_confusions_account_for_every_mistake(spark, any_dir):
+    predictions = classify(*read_catalog_and_bitmaps(spark, any_dir), SCENARIOS).dropna()
+    outcomes = rows_of(predictions.select("scenario", "target", "predicted"))
+    sizes = Counter(outcome[:2] for outcome in outcomes)
+    mistakes = Counter(outcome for outcome in outcomes if outcome[1] != outcome[2])
+    expected = [(*mistake, n, n / sizes[mistake[:2]]) for mistake, n in mistakes.items()]
+    assert rows_of(plans.classifier_confusions(spark, any_dir)) == expected
+
+
 def test_the_ten_class_model_keeps_to_its_classes(spark, data_dir):
     found = plans.first_ten_classes_model(spark, data_dir).toPandas()
     expected = [row for row, target in samples(data_dir, "main_test") if target in range(10)]
@@ -50,14 +63,14 @@ def test_predictions_ignore_test_labels_and_partitioning(spark, tiny_dir):
     label = F.when(F.col("split") == "train", F.col("article_type_id"))
     blind = catalog.withColumn("article_type_id", label)
     assert_same_rows(
-        classify(catalog, bitmaps, plans.TRAINED).drop("target"),
-        classify(blind, bitmaps.repartition(5), plans.TRAINED).drop("target"),
+        classify(catalog, bitmaps, FULLY_TRAINED).drop("target"),
+        classify(blind, bitmaps.repartition(5), FULLY_TRAINED).drop("target"),
     )
 
 
 def test_without_labelled_samples_nothing_is_predicted(spark, tiny_dir):
     catalog, bitmaps = read_catalog_and_bitmaps(spark, tiny_dir)
-    predictions = classify(catalog.where("split != 'train'"), bitmaps, plans.TRAINED)
+    predictions = classify(catalog.where("split != 'train'"), bitmaps, FULLY_TRAINED)
     assert rows_of(predictions.select("predicted", "confidence").distinct()) == [(None, None)]
 
 

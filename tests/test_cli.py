@@ -67,7 +67,8 @@ def test_from_a_raw_log_to_recommendations(spark, run, log):
 
 def test_datasets_take_a_chain_of_transforms(spark, run, awkward_dir):
     inputs = [table_path(awkward_dir, name) for name in ("catalog_lines", "image_files")]
-    chain = [f"--transform={step}" for step in ("centre_square", "2x5", "numpy:flipud", "to_tensor")]
+    steps = ("centre_square", "2x5", "numpy:flipud", "to_tensor")
+    chain = [f"--transform={step}" for step in steps]
     samples = spark.read.parquet(run("datasets", *inputs, *chain)).where("status = 'ok'")
     assert rows_of(samples.select("shape").distinct()) == [([3, 2, 5],)]
 
@@ -88,6 +89,12 @@ def test_commands_write_their_tables(spark, run, awkward_dir, command, tables, r
     assert spark.read.parquet(run(command, *inputs)).count() == rows
 
 
+def test_classifying_stores_predictions_and_accuracy(spark, run, tiny_dir):
+    output = run("classify", *[table_path(tiny_dir, t) for t in ("catalog_rows", "image_bitmaps")])
+    right = spark.read.parquet(f"{output}/predictions").where("target = predicted").count()
+    assert spark.read.parquet(f"{output}/accuracy").toPandas().correct_rows.sum() == right > 0
+
+
 def test_a_query_is_shown_without_an_output(spark, awkward_dir, capsys):
     main(["query", "catalog.catalog_split_sizes", awkward_dir])
     assert "merged_support" in capsys.readouterr().out

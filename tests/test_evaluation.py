@@ -50,7 +50,8 @@ def test_error_by_activity(spark, data_dir, ratings):
         "medium": test[activity.between(10, 99)],
     }
     found = rows_of(plans.holdout_rmse(spark, data_dir))
-    assert [row[:3] for row in found] == [(n, *baseline(train, rows)) for n, rows in segments.items()]
+    expected = [(name, *baseline(train, rows)) for name, rows in segments.items()]
+    assert [row[:3] for row in found] == expected
     assert found[0][3] < 0.8 * found[0][2]
 
 

@@ -165,7 +165,9 @@ def test_callers_transforms_run_in_order_and_may_write_in_place(make_samples):
     assert (sample.shape, sample.rgb) == ([6, 8, 3], expected.tobytes())
 
 
-@pytest.mark.parametrize(("image_id", "status"), [(2, "corrupt"), (3, "missing"), (None, "missing")])
+@pytest.mark.parametrize(
+    ("image_id", "status"), [(2, "corrupt"), (3, "missing"), (None, "missing")]
+)
 def test_an_unusable_image_fails_or_is_dropped_or_kept(make_samples, image_id, status):
     with pytest.raises(BadInputError, match=status):
         make_samples(image_id)

@@ -49,7 +49,7 @@ def test_the_random_split_keeps_every_row_and_draws_each_alone(spark, data_dir):
     for key in ("user_id", "song_id", "rating"):
         for _, sides in frame.groupby(key).side:
             if len(sides) >= 1000:
-                assert abs((sides == "train").sum() - 0.8 * len(sides)) < 2.5 * math.sqrt(len(sides))
+                assert abs((sides == "train").mean() - 0.8) < 2.5 / math.sqrt(len(sides))
 
 
 def test_the_sides_are_disjoint_and_follow_weights_and_seed(spark):

@@ -88,7 +88,8 @@ def test_exclusions_may_cover_any_share_of_the_candidates(spark, frames, metric,
     excluded = {(int(q), int(m)) for q, _, m, _ in brute_force(queries, candidates, 30, metric)}
     excluded |= {(query_ids[0], match) for match in match_ids}
     excluded |= {(query_ids[1], match) for match in match_ids[3:]} | {(query_ids[2], 1), (1, 1)}
-    pairs = spark.createDataFrame([*excluded, *excluded, (None, None)], "query_id long, match_id long")
+    rows = [*excluded, *excluded, (None, None)]
+    pairs = spark.createDataFrame(rows, "query_id bigint, match_id bigint")
     found = top_matches(*frames(queries, candidates), 7, metric, pairs, task_rows)
     assert rows_of(found) == brute_force(queries, candidates, 7, metric, excluded)
 

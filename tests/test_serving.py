@@ -56,6 +56,16 @@ def test_played_songs_are_left_out_rated_or_not(spark, any_dir, factors):
     assert_best_lists(rows_of(plans.recommend_unheard_songs(spark, any_dir)), *factors, played)
 
 
+def test_exposure_groups_the_lists_by_rating_count(spark, any_dir, factors):
+    counts = Counter(song for _, song, _ in rows_of(read_ratings(spark, any_dir)))
+    entries = Counter(row[2] for row in rows_of(plans.recommend_all_users(spark, any_dir)))
+    bands = defaultdict(list)
+    for song, count in counts.items():
+        bands[10 ** int(np.log10(count))].append(entries[song])
+    expected = [(band, len(n), np.count_nonzero(n), sum(n)) for band, n in sorted(bands.items())]
+    assert rows_of(plans.recommendation_exposure(spark, any_dir)) == expected
+
+
 def test_songs_get_their_best_users(spark, any_dir, factors):
     assert_best_lists(rows_of(plans.song_audiences(spark, any_dir)), *factors[::-1])
 
@@ -116,8 +126,8 @@ def test_a_song_with_zero_factors_has_similarity_zero(spark, empty_dir):
 
 def test_new_users_get_lists_from_their_first_ratings(spark, any_dir, factors):
     users, songs = factors
-    feed = set(rows_of(read_table(spark, any_dir, "play_feed").dropna(subset=["user_id", "rating"])))
-    used = Counter(user for _, user, song, _, _ in feed if user not in users and song in songs)
+    feed = set(rows_of(read_table(spark, any_dir, "play_feed").drop("played_at").dropna()))
+    used = Counter(user for _, user, song, _ in feed if user not in users and song in songs)
     found = rows_of(plans.new_user_fold_in(spark, any_dir))
     expected = [(user, place, count) for user, count in used.items() for place in range(1, 11)]
     assert [row[:3] for row in found] == sorted(expected)

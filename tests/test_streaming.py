@@ -99,7 +99,7 @@ def test_prediction_error_survives_restarts(spark, awkward_dir, interrupted, arr
 def test_the_model_beats_the_mean_on_the_feed(spark, data_dir):
     days = plans.stream_prediction_error(spark, data_dir).toPandas()
     assert (days.scored_rows <= days.rated_rows).all()
-    assert (days.scored_rows * days.rmse**2).sum() < (days.scored_rows * days.baseline_rmse**2).sum()
+    assert (days.scored_rows * (days.rmse**2 - days.baseline_rmse**2)).sum() < 0
 
 
 def test_log_files_are_ingested_once(spark, awkward_dir, interrupted, inbox):

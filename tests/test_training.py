@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from playlens.plans import training as plans
 from playlens.recommender import training
 from playlens.recommender.evaluation import holdout_error
-from playlens.recommender.least_squares import alternate, refit
+from playlens.recommender.least_squares import alternate, refit, weighted_pairs
 from playlens.recommender.model import FactorModel, Settings, drop_cold_start, predict_ratings
 from playlens.recommender.training import convergence, fit_recommender, fold_in_users
 from playlens.sources.tables import SCHEMAS
@@ -27,7 +27,8 @@ def test_a_refit_reproduces_mllibs_last_step(ratings, implicit):
     settings = Settings(rank=4, max_iter=2, reg_param=0.1, implicit=implicit)
     positive = ratings.where(F.col("rating") > 0)
     fitted = fit_recommender(positive, settings)
-    users = vectors_by_id(refit("user_id", positive, fitted.songs, settings))
+    pairs = weighted_pairs(positive, settings)
+    users = vectors_by_id(refit("user_id", pairs, fitted.songs, settings))
     expected = vectors_by_id(fitted.users)
     assert users.keys() == expected.keys()
     assert all(users[user] == pytest.approx(expected[user], abs=1e-4) for user in users)
@@ -113,7 +114,8 @@ def test_the_trace_equals_the_errors_of_the_factors(spark, awkward_dir):
 
 
 def test_training_converges(spark, data_dir):
-    iterations, _, errors, objectives = zip(*rows_of(plans.recommender_convergence(spark, data_dir)))
+    trace = rows_of(plans.recommender_convergence(spark, data_dir))
+    iterations, _, errors, objectives = zip(*trace)
     spread = plans.read_ratings(spark, data_dir).agg(F.stddev("rating")).first()[0]
     assert iterations == (1, 2, 3, 4, 5)
     assert list(objectives) == sorted(objectives, reverse=True)
