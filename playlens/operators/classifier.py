@@ -211,7 +211,8 @@ def _predict(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[p
                 classes, weights, offsets = models.value[scenario]
                 scores = to_matrix(rows["features"]) @ weights + offsets
                 odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-                predicted = pa.array(classes[scores.argmax(axis=1)])
+                # The first of the likeliest classes, so that rounding noise never breaks a tie.
+                predicted = pa.array(classes[np.isclose(odds, 1).argmax(axis=1)])
                 confidence = pa.array(1 / odds.sum(axis=1))
             rows = rows.drop_columns("features").append_column("predicted", predicted)
             yield rows.append_column("confidence", confidence)

@@ -31,12 +31,13 @@ CATALOG_FILES_LOAD_SQL = r"""
 WITH cut AS (
     SELECT *,
            [nullif(if(regexp_full_match(f, '"(?:[^"]|"")*"'), replace(f[2:-2], '""', '"'), f), '')
-            FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+            FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields,
+           line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
     FROM catalog_lines),
 records AS (
     SELECT *, first(fields) OVER in_file AS header, row_number() OVER in_file - 2 AS row_idx,
            [if(regexp_full_match(f, '[+-]?[0-9]+'), f, NULL) FOR f IN fields] AS digits
-    FROM cut WHERE NOT regexp_full_match(line, '[\x00-\x20]*')
+    FROM cut WHERE is_header OR NOT regexp_full_match(line, '[\x00-\x20]*')
     WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id))
 SELECT regexp_replace(file_name, '\.csv$', '') AS split, row_idx,
        TRY_CAST(digits[list_position(header, 'imageId')] AS BIGINT) AS image_id,

@@ -8,14 +8,13 @@ from playlens.plans.training import saved_model
 from playlens.sources.tables import SCHEMAS, read_table, table_path
 from playlens.storage.scratch import scratch_path
 from playlens.streaming import ingest, play_feed
-from playlens.streaming.runner import replay
+from playlens.streaming.job import StreamJob
 
 _DELIVERED_SQL = "(SELECT DISTINCT * FROM play_feed)"
 
 
-def _backfill(job: play_feed.FeedJob | ingest.IngestJob, data_dir: str, table: str) -> DataFrame:
-    job.start(replay(job.spark, table_path(data_dir, table), SCHEMAS[table])).awaitTermination()
-    return job.result()
+def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    return job.backfill(table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_play_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,9 +61,12 @@ def fit_offsets(
     fit = count.alias("rating_count"), (F.sum(residual) / ((1 + reg_param) * count)).alias("offset")
 
     def with_offsets(fitted: DataFrame, key: str) -> DataFrame:
-        # Adaptive execution splits a join's hot key only if both sides are shuffled for the join.
-        strategy = "broadcast" if overall[key] <= broadcast_ids else "rebalance"
-        return pairs.join(fitted.select(key, "offset").hint(strategy), key)
+        offsets = fitted.select(key, "offset")
+        if overall[key] <= broadcast_ids:
+            return pairs.join(F.broadcast(offsets), key)
+        # Adaptive execution splits a join's hot key only if both sides are shuffled for the join,
+        # so the offsets must not arrive partitioned by the key.
+        return pairs.join(offsets.repartition(F.xxhash64(key)), key)
 
     explained = pairs.withColumn("offset", F.lit(0.0))
     for _ in range(sweeps):

@@ -37,7 +37,6 @@ def score_broadcast(
     block = context.broadcast(candidates.toArrow())
     # Scoring costs far more than a query's few bytes suggest, so do not let size decide the tasks.
     tasks = max(context.defaultParallelism, len(queries.inputFiles()) // 2)
-    queries = queries.repartition(tasks, "query_id")
     if excluded is not None:
         relevant = excluded.join(F.broadcast(candidates.select("match_id")), "match_id")
         queries = _with_exclusions(queries, relevant, ["query_id"])
@@ -46,7 +45,7 @@ def score_broadcast(
         for batch in batches:
             yield from best_matches(pa.table(batch), block.value, k, metric).to_batches()
 
-    return queries.mapInArrow(score, MATCH_SCHEMA)
+    return queries.repartition(tasks, "query_id").mapInArrow(score, MATCH_SCHEMA)
 
 
 def score_visits(

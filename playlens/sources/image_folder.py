@@ -7,8 +7,9 @@ with nulls for the bitmap.
 
 import textwrap
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -64,25 +65,35 @@ def read_images(spark: SparkSession, folder: str, names: Sequence[str] | None =
     )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, files_per_scan: int = 1_000_000) -> DataFrame:
     """``file_name`` and bitmap of every ``.jpg`` row of a ``(file_name, content)`` table.
 
-    Spark's decoder reads only files, so the executors unpack the rows into the shared folder.
-    Just the names of their subfolders are collected, one per task.
+    Spark's decoder reads only files, so each task unpacks its rows into a subfolder of the shared
+    folder, and just the subfolders' names are collected. A scan holds the listing of all its files
+    in memory, so more than ``files_per_scan`` are decoded and stored one part after the other.
     """
     spark = files.sparkSession
     files = files.select("file_name", "content").where(F.col("file_name").endswith(IMAGE_SUFFIX))
     complete = _looks_complete(F.col("content"))
     unpack = partial(_unpack, root=scratch_path(spark, "images"))
-    folders = files.where(complete).mapInArrow(unpack, "folder string").collect()
-    images = spark.read.load(
-        [row.folder for row in folders], format="image", recursiveFileLookup=True
-    )
-    hex_name = F.replace(F.substring_index("image.origin", ".files/", -1), F.lit("/"), F.lit(""))
-    bitmaps = _bitmaps(images, F.unhex(hex_name).cast("string"))
+    unpacked = files.where(complete).mapInArrow(unpack, "folder string, files bigint").collect()
+
+    parts, files_so_far = defaultdict(list), 0
+    for folder, count in unpacked:
+        parts[files_so_far // files_per_scan].append(folder)
+        files_so_far += count
+    *earlier, last = parts.values() or [[]]
+    decoded = [materialize(_decode_unpacked(spark, folders)) for folders in earlier]
+    bitmaps = reduce(DataFrame.union, decoded, _decode_unpacked(spark, last))
     return bitmaps.unionByName(files.where(~complete).select("file_name"), allowMissingColumns=True)
 
 
+def _decode_unpacked(spark: SparkSession, folders: list[str]) -> DataFrame:
+    images = spark.read.load(folders, format="image", recursiveFileLookup=True)
+    hex_name = F.replace(F.substring_index("image.origin", ".files/", -1), F.lit("/"), F.lit(""))
+    return _bitmaps(images, F.unhex(hex_name).cast("string"))
+
+
 def _looks_complete(content: Column) -> Column:
     """Spark's decoder would also take other formats, and pads a cut-off JPEG with grey."""
     jpeg = F.startswith(content, F.lit(_JPEG_START)) & F.contains(content, F.lit(_JPEG_END))
@@ -107,8 +118,9 @@ def _unpack(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
     """
     uri = f"{root}/{uuid.uuid4().hex}.files"
     store, folder = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-    made = set()
+    made, count = set(), 0
     for batch in batches:
+        count += len(batch)
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             parts = textwrap.wrap(name.encode().hex(), _MAX_NAME_LENGTH)
             parent = "/".join([folder, *parts[:-1]])
@@ -117,5 +129,5 @@ def _unpack(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
                 made.add(parent)
             with store.open_output_stream(f"{parent}/{parts[-1]}", compression=None) as file:
                 file.write(content.as_buffer())
-    if made:
-        yield pa.record_batch({"folder": [uri]})
+    if count:
+        yield pa.record_batch({"folder": [uri], "files": [count]})

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the entries that match a glob, last name first."""
     file_system, location = _resolve(spark, pattern)

@@ -4,18 +4,18 @@ Each job writes one table, partitioned by ``status``, through Spark's file sink.
 quarantined rows are therefore committed together, exactly once, from a single pass over the input.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from playlens.functions.parsing import is_blank
 from playlens.operators.catalog import select_target
 from playlens.operators.images import measure_images, with_status
 from playlens.operators.log_lines import with_csv_reading
-from playlens.streaming import runner
+from playlens.streaming.job import StreamJob
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -24,30 +24,23 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000
     return files.select("_metadata.file_name", F.col("value").alias("line"))
 
 
-class IngestJob(ABC):
+class IngestJob(StreamJob):
     """Sorts the rows of a stream by ``status`` and appends them to the table in its folder."""
 
     schema: str
     partition_by: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
-        self.path = f"{folder}/table"
-
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Consume ``arrivals`` every ``interval``, or just what has arrived by now."""
-        rows = self.triage(arrivals).select(*StructType.fromDDL(self.schema).names)
-        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
-        writer = writer.option("path", self.path)
-        return runner.start(arrivals.sparkSession, writer, self.checkpoint, interval)
-
     @abstractmethod
     def triage(self, arrivals: DataFrame) -> DataFrame:
         """The table's rows for the arriving ones."""
 
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        rows = self.triage(arrivals).select(*StructType.fromDDL(self.schema).names)
+        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        return writer.option("path", self.table_path)
+
     def _stored(self, status: str | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self.spark.read.schema(self.schema).parquet(self.table_path)
         return rows.where(F.col("status") == status) if status else rows
 
 

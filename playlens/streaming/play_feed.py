@@ -1,15 +1,14 @@
 """Tables kept current from a feed of plays.
 
-Plays may arrive out of order, more than once and arbitrarily late, so there is no watermark. Each
-job owns a folder with its table and its checkpoint; started again on that folder, it resumes. A
+Plays may arrive out of order, more than once and arbitrarily late, so there is no watermark. A
 batch's id becomes the table's version, so a batch that is run twice is applied once.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from playlens.functions.keys import utc_date
 from playlens.operators import raters, songs
@@ -18,10 +17,10 @@ from playlens.operators.user_totals import first_deliveries
 from playlens.recommender.model import PAIR, FactorModel, complete_ratings, predict_ratings
 from playlens.storage.keyed_table import KeyedTable
 from playlens.storage.scratch import stored_briefly
-from playlens.streaming import runner
+from playlens.streaming.job import StreamJob
 
 
-class FeedJob(ABC):
+class FeedJob(StreamJob):
     """Turns a stream of plays into updates, and applies each batch of updates to a table."""
 
     schema: str
@@ -29,14 +28,8 @@ class FeedJob(ABC):
     precedence: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.precedence)
-
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Consume ``feed`` every ``interval``, or just what has arrived by now."""
-        writer = runner.into_table(self.updates(feed), self.table, self.apply)
-        return runner.start(feed.sparkSession, writer, self.checkpoint, interval)
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, self.table_path, self.schema, self.key, self.precedence)
 
     @abstractmethod
     def updates(self, feed: DataFrame) -> DataFrame:
@@ -46,10 +39,23 @@ class FeedJob(ABC):
         """Write one batch of updates to the table."""
         self.table.upsert(batch, version)
 
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        writer = self.updates(arrivals).writeStream.outputMode("update")
+        return writer.foreachBatch(self._apply_once)
+
     def result(self) -> DataFrame:
-        """The state of things after the last finished batch."""
         return self.table.read()
 
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        version = self.table.version()
+        if batch_id > version:
+            self.apply(batch, batch_id)
+        elif batch_id == version:
+            # The table has this batch from before a crash, but the stream's state does not yet.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{self.checkpoint_path} does not belong to {self.table_path}")
+
 
 class SongPlayCounts(FeedJob):
     """Every song's ``play_count``, and which songs are the ``most_played``."""

@@ -1,8 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from playlens.session import temporary_settings
 from tests import awkward_tables
 
 
@@ -26,19 +28,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -26,7 +26,8 @@ def measures(image):
 
 @pytest.fixture
 def image_folder(tmp_path):
-    (tmp_path / "images").mkdir()
+    (tmp_path / "images" / "thumbnails").mkdir(parents=True)
+    (tmp_path / "images" / "thumbnails" / "1.jpg").write_bytes(png(picture(9)))
     for name, content in TABLES["image_files"]:
         (tmp_path / "images" / name).write_bytes(content)
     return str(tmp_path / "images")
@@ -85,6 +86,11 @@ def test_packed_file_names_are_never_used_as_paths(spark):
     ]
 
 
+def test_decoding_in_parts_gives_the_same_bitmaps(spark):
+    files = spark.createDataFrame(TABLES["image_files"], SCHEMAS["image_files"]).repartition(4)
+    assert_same_rows(decode_files(files, files_per_scan=1), decode_files(files))
+
+
 def test_datasets_pair_each_record_with_its_image(spark, awkward_dir):
     expected = []
     for split, row_idx, image_id, article_type, _, category in rows_of(

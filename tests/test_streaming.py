@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playlens.functions.keys import utc_date
@@ -14,7 +15,6 @@ from playlens.recommender.model import Settings, predict_ratings
 from playlens.recommender.training import fit_recommender
 from playlens.sources.tables import SCHEMAS, read_table, table_path
 from playlens.streaming import ingest, play_feed
-from playlens.streaming.runner import replay
 from tests.awkward_tables import TABLES, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -132,10 +132,27 @@ def test_images_become_samples_once(spark, awkward_dir, interrupted, arriving):
     assert_matches_sql(job.quarantine(), awkward_dir, f"FROM image_bitmaps ANTI JOIN {whole}")
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_alone(spark, tiny_dir, tmp_path):
+def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, tiny_dir, tmp_path):
     settings = dict(spark.conf.getAll)
     job = play_feed.SongPlayCounts(spark, str(tmp_path))
-    feed = replay(spark, table_path(tiny_dir, "play_feed"), SCHEMAS["play_feed"], batches=4)
-    job.start(feed).awaitTermination()
+    job.backfill(table_path(tiny_dir, "play_feed"), SCHEMAS["play_feed"], batches=4)
     assert job.table.version() == 3
     assert spark.conf.getAll == settings
+
+
+def test_a_backfill_of_a_folder_goes_on_with_later_files(spark, awkward_dir, inbox, tmp_path):
+    job = play_feed.SongPlayCounts(spark, str(tmp_path / "job"))
+    for numbers in ((0, 1, 2), (3,)):
+        for number in numbers:
+            write_rows(inbox / f"{number}.parquet", "play_feed", TABLES["play_feed"][number::4])
+        counts = job.backfill(str(inbox), SCHEMAS["play_feed"])
+    assert_matches_sql(counts, awkward_dir, plans.STREAM_SONG_PLAY_COUNTS_SQL)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, arriving, tmp_path):
+    job = play_feed.SongPlayCounts(spark, str(tmp_path / "job"))
+    job.table.upsert(job.table.read(), version=5)
+    stream, deliveries = arriving("play_feed")
+    deliveries[0]()
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        job.start(stream).awaitTermination()

@@ -92,8 +92,9 @@ def test_factors_cover_every_user_and_song_and_fit_the_ratings(spark, any_dir, d
         assert np.sqrt((errors**2).mean()) < 0.6 * known.rating.std()
 
 
-def test_absurd_ratings_still_give_finite_factors(spark):
-    rows = [(user, song, 2**31 - 1 if user < 2 else 3) for user in range(4) for song in range(3)]
+@pytest.mark.parametrize("rating", [0, -10_000, 2**31 - 1])
+def test_absurd_ratings_still_give_finite_factors(spark, rating):
+    rows = [(user, song, rating if user < 2 else 3) for user in range(4) for song in range(3)]
     fitted = fit_recommender(spark.createDataFrame(rows, SCHEMAS["plays"]), Settings(max_iter=2))
     assert np.isfinite([row.features for row in fitted.factors().collect()]).all()
 
