@@ -6,12 +6,14 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+import playlens
 from playlens.errors import BadInputError
 from playlens.functions import transforms
 from playlens.jobs import catalog, classification, play_log
-from playlens.operators import words
+from playlens.operators import catalog_audit, words
 from playlens.operators.splits import SEED
 from playlens.recommender import serving
 from playlens.recommender.model import FactorModel, Settings, complete_ratings
@@ -32,7 +34,8 @@ _FEED_JOBS = {
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer every question about a play log in one table."""
-    return play_log.write_report(spark, args.log, args.output, args.strict, args.seed)
+    report = play_log.write_report(spark, args.log, args.output, args.strict, args.seed)
+    return report.orderBy(report["place"].isNotNull(), "metric", "subject_id", "place")
 
 
 def _load_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,6 +80,12 @@ def _decode_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return catalog.write_images(spark, args.images, args.output)
 
 
+def _store_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a catalog and its images as the tables that the queries read, and show their faults."""
+    tables = catalog.write_stored_tables(spark, args.catalog, args.images, args.output)
+    return catalog_audit.image_problems(*tables)
+
+
 def _datasets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Pair each catalog record with its image and target, by dataset."""
     return catalog.write_datasets(
@@ -152,7 +161,7 @@ class _Parser(argparse.ArgumentParser):
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = _Parser(prog="playlens", description=__doc__)
+    parser = _Parser(prog="playlens", description=playlens.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *inputs: str, strict: bool = False, seeded: bool = False):
@@ -184,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load_catalog, "catalog")
     command(_decode_images, "images")
+    command(_store_catalog, "catalog", "images")
     option = command(_datasets, "catalog", "images", strict=True)
     option(
         "--transform",
@@ -217,6 +227,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.output = args.output or scratch_path(spark, "output")
     try:
         result = args.run(spark, args)
-    except BadInputError as error:
+    except (BadInputError, AnalysisException) as error:
         sys.exit(f"playlens: {error}")
     result.drop("rgb", "tensor").show(_ROWS_SHOWN, truncate=60)

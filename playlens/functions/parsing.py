@@ -45,6 +45,11 @@ def unquote(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(matches(field, _QUOTED), inner).otherwise(field))
 
 
+def file_name_of(uri: Column | str) -> Column:
+    """The unescaped last part of a file's URI."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def fields_of(record: Column) -> Column:
     """Spread a struct into columns, computing it once per row.
 

@@ -4,7 +4,7 @@ Decoders leave one grey channel, or blue-green-red, or blue-green-red-alpha. Eve
 works on the RGB form: a ``height x width x 3`` array of bytes with red first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ BITMAP_COLUMNS = ("height", "width", "channels", "pixels")
 
 # For each number of stored channels, where red, green and blue are found.
 _RGB_CHANNELS = {1: [0, 0, 0], 3: [2, 1, 0], 4: [2, 1, 0]}
+# Spark bounds the size of a batch of inputs, but a transform may enlarge them a thousandfold.
+_IMAGES_AT_ONCE = 128
 
 
 def is_whole() -> Column:
@@ -39,8 +41,10 @@ def of_image(function: Callable[[np.ndarray], object], returns: str) -> Column:
         return function(stored.take(_RGB_CHANNELS[stored.shape[2]], axis=2))
 
     @F.arrow_udf(spark_type)
-    def of_images(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
-        results = map(of_bitmap, heights.to_pylist(), widths.to_pylist(), pixels.to_pylist())
-        return pa.array(list(results), arrow_type)
+    def of_images(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for start in range(0, len(columns[0]), _IMAGES_AT_ONCE):
+                part = [column.slice(start, _IMAGES_AT_ONCE).to_pylist() for column in columns]
+                yield pa.array(list(map(of_bitmap, *part)), arrow_type)
 
     return of_images("height", "width", F.when(is_whole(), F.col("pixels")))

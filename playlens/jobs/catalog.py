@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.parsing import exact_integer
+from playlens.functions.pixels import BITMAP_COLUMNS
 from playlens.functions.transforms import Transform
 from playlens.operators import catalog, images, labels
+from playlens.operators.ordering import with_position
 from playlens.session import default_settings
 from playlens.sources.catalog_files import open_catalog
-from playlens.sources.image_folder import SMALL_FILE_SETTINGS, open_images
+from playlens.sources.image_folder import DECODING_SETTINGS, open_images
+from playlens.sources.tables import table_path
 from playlens.storage.scratch import materialize, write_table
 
 
@@ -26,7 +30,7 @@ def write_images(spark: SparkSession, image_path: str, output: str) -> DataFrame
     bitmaps = open_images(spark, image_path).withColumns(
         {"decoded": F.col("pixels").isNotNull(), "stored_channels": F.col("channels")}
     )
-    with default_settings(spark, SMALL_FILE_SETTINGS):
+    with default_settings(spark, DECODING_SETTINGS):
         return write_table(images.measure_images(bitmaps).drop("shape", "tensor"), output)
 
 
@@ -47,7 +51,7 @@ def write_datasets(
         "dataset", "row_idx", "image_id", "target", catalog.image_file_name().alias("file_name")
     )
     pictures = images.measure_images(images.with_status(open_images(spark, image_path)), transforms)
-    with default_settings(spark, SMALL_FILE_SETTINGS):
+    with default_settings(spark, DECODING_SETTINGS):
         if strict:
             samples = images.attach_images(records, materialize(pictures), "file_name", "error")
         else:
@@ -55,6 +59,28 @@ def write_datasets(
         return write_table(samples.drop("file_name"), output, "dataset")
 
 
+def write_stored_tables(
+    spark: SparkSession, catalog_path: str, image_path: str, data_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``catalog_rows`` and ``image_bitmaps`` to a data folder, for the queries that read them.
+
+    Only files named ``<image_id>.jpg`` become bitmaps. One that does not decode has sizes of -1.
+    """
+    records = open_catalog(spark, catalog_path).withColumnRenamed("row_id", "line_id")
+    fields = records.drop("line_id").columns
+    rows = with_position(records, "row_id", ["split", "line_id"]).select("row_id", *fields)
+    stored_rows = write_table(rows, table_path(data_dir, "catalog_rows"))
+    bitmaps = (
+        open_images(spark, image_path)
+        .withColumn("image_id", exact_integer(F.substring_index("file_name", ".", 1), "bigint"))
+        .where(F.col("file_name") == catalog.image_file_name())
+        .select("image_id", *BITMAP_COLUMNS)
+        .fillna(-1)
+    )
+    with default_settings(spark, DECODING_SETTINGS):
+        return stored_rows, write_table(bitmaps, table_path(data_dir, "image_bitmaps"))
+
+
 def read_label_dictionary(
     spark: SparkSession, catalog_path: str, strict: bool = False
 ) -> DataFrame:

@@ -30,7 +30,9 @@ from playlens.storage.scratch import materialize
 # An image is described by the mean colour of each cell of a grid with these rows and columns.
 _GRID = (12, 9)
 SHRINKAGE = 0.3
-MAX_CLASSES = 20_000
+# The sums that are collected: a row for each class and each feature of every scenario.
+_MAX_MOMENT_ROWS = 20_000
+_ROWS_AT_ONCE = 1024
 
 
 class Scenario(NamedTuple):
@@ -109,10 +111,10 @@ def fit_classifiers(samples: DataFrame, shrinkage: float = SHRINKAGE) -> dict[st
             F.sum("size").alias("size"),
             vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
         )
-        .limit(MAX_CLASSES + 1)
+        .limit(_MAX_MOMENT_ROWS + 1)
         .toArrow()
     )
-    if len(moments) > MAX_CLASSES:
+    if len(moments) > _MAX_MOMENT_ROWS:
         raise ValueError("too many classes for a model that every task holds; is the target an id?")
     return {
         scenario: _discriminant(rows.sort_by("index"), shrinkage)
@@ -125,6 +127,7 @@ def apply_classifiers(models: Mapping[str, Discriminant], samples: DataFrame) ->
     schema = samples.drop("features").withColumns(
         {"predicted": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")}
     )
+    # Plain tuples, because a broadcast value's class would have to be importable on executors.
     shared = samples.sparkSession.sparkContext.broadcast(
         {scenario: tuple(model) for scenario, model in models.items()}
     )
@@ -204,15 +207,19 @@ def _discriminant(moments: pa.Table, shrinkage: float) -> Discriminant:
 
 
 def _predict(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for scenario, rows in _by_scenario(batch):
+    for part in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE)):
+        for scenario, rows in _by_scenario(part):
             predicted, confidence = pa.nulls(len(rows), "int32"), pa.nulls(len(rows), "float64")
             if scenario in models.value:
-                classes, weights, offsets = models.value[scenario]
-                scores = to_matrix(rows["features"]) @ weights + offsets
-                odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-                # The first of the likeliest classes, so that rounding noise never breaks a tie.
-                predicted = pa.array(classes[np.isclose(odds, 1).argmax(axis=1)])
-                confidence = pa.array(1 / odds.sum(axis=1))
+                predicted, confidence = _likeliest(rows["features"], *models.value[scenario])
             rows = rows.drop_columns("features").append_column("predicted", predicted)
             yield rows.append_column("confidence", confidence)
+
+
+def _likeliest(
+    features: pa.Array, classes: np.ndarray, weights: np.ndarray, offsets: np.ndarray
+) -> tuple[pa.Array, pa.Array]:
+    scores = to_matrix(features) @ weights + offsets
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    # The first of the likeliest classes, so that rounding noise never breaks a tie.
+    return pa.array(classes[np.isclose(odds, 1).argmax(axis=1)]), pa.array(1 / odds.sum(axis=1))

@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,9 @@ _CHUNK = 1024
 _QUANTILE_ERROR = 1e-4
 
 
-def hashed_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen evenly and the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(id_column), id_column).limit(size)
+def hashed_sample(rows: DataFrame, id_column: str, size: int) -> pa.Table:
+    """Collect at most ``size`` rows, chosen evenly."""
+    return rows.orderBy(F.xxhash64(id_column), id_column).limit(size).toArrow()
 
 
 def in_chunks(matrix: np.ndarray) -> list[np.ndarray]:
@@ -65,8 +66,10 @@ class Neighbourhoods:
     ) -> "Neighbourhoods":
         """Cells of about ``cell_rows`` candidates, learned from a sample of bounded size."""
         count = min(math.ceil(size / cell_rows), MAX_CELLS)
-        sample = hashed_sample(candidates, "match_id", count * _SAMPLE_PER_CELL)
-        points = to_matrix(sample.toArrow()["vector"])
+        wanted = count * _SAMPLE_PER_CELL
+        # Without thinning, every partition would send a whole sample to the one task that merges.
+        thinned = candidates.sample(min(2 * wanted / size, 1.0), seed=0)
+        points = to_matrix(hashed_sample(thinned, "match_id", wanted)["vector"])
         centres = points[:count]
         for _ in range(_LLOYD_STEPS):
             homes = cls(centres).assign(points)

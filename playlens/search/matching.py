@@ -52,11 +52,11 @@ def top_matches(
     size, dimension, task_rows = _measure(candidates, task_rows)
     if not size:
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
+    if size > task_rows and excluded is None:
+        candidates, size = _without_spare_copies(candidates, k)
     if size <= task_rows:
         return score_broadcast(queries, candidates, k, metric, excluded)
 
-    if excluded is None:
-        candidates = _without_spare_copies(candidates, k)
     index = _index(candidates, metric, size, dimension, math.ceil(task_rows / _CELLS_PER_TASK))
 
     def search(routes: DataFrame, cells: Column) -> DataFrame:
@@ -90,11 +90,11 @@ def near_matches(
     ``recall`` of those answers.
     """
     size, dimension, task_rows = _measure(candidates, task_rows)
-    trial = hashed_sample(queries, "query_id", _TRIAL_QUERIES).toArrow()
+    trial = hashed_sample(queries, "query_id", _TRIAL_QUERIES)
     if not size or not len(trial):
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
     if size > task_rows:
-        candidates = _without_spare_copies(candidates, k)
+        candidates, size = _without_spare_copies(candidates, k)
     index = _index(candidates, metric, size, dimension, max(2 * math.isqrt(size), 4 * k))
     limit = _cells_for_recall(trial, index, k, metric, recall)
     routes = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, limit)
@@ -103,13 +103,15 @@ def near_matches(
 
 
 def _measure(candidates: DataFrame, task_rows: int) -> tuple[int, int, int]:
+    """The number of candidates, the length of their vectors, and how many of them fit a task."""
     size, dimension = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     return size, dimension, min(task_rows, _TASK_VALUES // (dimension or 1))
 
 
-def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
+def _without_spare_copies(candidates: DataFrame, k: int) -> tuple[DataFrame, int]:
     """Of equal vectors only the ``k`` smallest ids can ever be listed, and no cell divides them."""
-    return materialize(top_rows(candidates, k, ["match_id"], within=["vector"]).drop("place"))
+    kept = materialize(top_rows(candidates, k, ["match_id"], within=["vector"]).drop("place"))
+    return kept, kept.count()
 
 
 def _index(

@@ -17,10 +17,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.parsing import file_name_of
 from playlens.operators.catalog import IMAGE_SUFFIX
 from playlens.sources.tables import is_packed, read_table_at
 from playlens.storage.files import exists
-from playlens.storage.scratch import materialize, scratch_path
+from playlens.storage.scratch import literal_table, materialize, scratch_path
 
 # The bytes with which JPEG and PNG files begin, and the marker that ends a JPEG's pixels.
 _JPEG_START = b"\xff\xd8\xff"
@@ -31,9 +32,11 @@ _MAX_NAME_LENGTH = 200
 
 # Settings for a job that decodes many small files. By default a task takes only a few dozen files,
 # and the image source generates code anew for each, which takes longer than decoding it.
-SMALL_FILE_SETTINGS = {
+# Rows that hold images are also too large to be read back by the thousand.
+DECODING_SETTINGS = {
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
@@ -50,16 +53,19 @@ def read_images(spark: SparkSession, folder: str, names: Sequence[str] | None =
     paths = [folder]
     if names is not None:
         paths = [f"{folder}/{name}" for name in set(names) if exists(spark, f"{folder}/{name}")]
-    # The DataFrame file sources skip empty files, which would then pass for missing ones.
-    contents = spark.sparkContext.binaryFiles(",".join(paths)) if paths else []
+    contents, images = (
+        spark.read.load(paths, format=source, pathGlobFilter=f"*{IMAGE_SUFFIX}")
+        for source in ("binaryFile", "image")
+    )
+    # A scan lists empty files but gives no row for them, so they would pass for missing ones.
+    listed = literal_table(spark, [(uri,) for uri in contents.inputFiles()], "uri string")
+    complete = contents.where(_looks_complete(F.col("content")))
     rejected = materialize(
-        spark.createDataFrame(contents, "path string, content binary")
-        .where(F.col("path").endswith(IMAGE_SUFFIX) & ~_looks_complete(F.col("content")))
-        .select(F.substring_index("path", "/", -1).alias("file_name"))
+        listed.select(file_name_of("uri").alias("file_name")).subtract(
+            complete.select(file_name_of("_metadata.file_name"))
+        )
     )
-    images = spark.read.load(paths, format="image", pathGlobFilter=f"*{IMAGE_SUFFIX}")
-    escaped_name = F.substring_index("image.origin", "/", -1)
-    bitmaps = _bitmaps(images, F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))))
+    bitmaps = _bitmaps(images, file_name_of("image.origin"))
     return bitmaps.join(rejected, "file_name", "left_anti").unionByName(
         rejected, allowMissingColumns=True
     )
@@ -82,6 +88,7 @@ def decode_files(files: DataFrame, files_per_scan: int = 1_000_000) -> DataFrame
     for folder, count in unpacked:
         parts[files_so_far // files_per_scan].append(folder)
         files_so_far += count
+    # The last part can stay lazy.
     *earlier, last = parts.values() or [[]]
     decoded = [materialize(_decode_unpacked(spark, folders)) for folders in earlier]
     bitmaps = reduce(DataFrame.union, decoded, _decode_unpacked(spark, last))

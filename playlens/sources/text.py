@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.parsing import file_name_of
 from playlens.sources.tables import is_packed, read_table_at
 
 
@@ -17,7 +18,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("sequence"),
     )
     return spark.read.text(path).select(
-        line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("line")
+        line_id.alias("line_id"),
+        file_name_of("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
     )
 
 

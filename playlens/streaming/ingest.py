@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from playlens.functions.parsing import is_blank
+from playlens.functions.parsing import file_name_of, is_blank
 from playlens.operators.catalog import select_target
 from playlens.operators.images import measure_images, with_status
 from playlens.operators.log_lines import with_csv_reading
@@ -21,7 +21,7 @@ from playlens.streaming.job import StreamJob
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """``(file_name, line)`` for the text files that are put into ``folder``."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return files.select("_metadata.file_name", F.col("value").alias("line"))
+    return files.select(file_name_of("_metadata.file_name"), "value").toDF("file_name", "line")
 
 
 class IngestJob(StreamJob):

@@ -16,6 +16,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # The tables are tiny, so nearly all time goes into building and compiling plans.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.default.parallelism", "3")
         # Far from UTC, so that a date taken in the session's zone shows up as a failure.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

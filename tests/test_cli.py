@@ -6,9 +6,10 @@ import pytest
 
 import playlens
 from playlens.cli import main
+from playlens.plans.catalog import CATALOG_FILES_LOAD_SQL
 from playlens.sources.tables import table_path
-from tests.awkward_tables import TABLES, write_rows
-from tests.comparing import rows_of
+from tests.awkward_tables import PICTURES, TABLES, write_rows
+from tests.comparing import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -95,6 +96,21 @@ def test_classifying_stores_predictions_and_accuracy(spark, run, tiny_dir):
     assert spark.read.parquet(f"{output}/accuracy").toPandas().correct_rows.sum() == right > 0
 
 
+def test_a_stored_catalog_serves_the_ready_made_queries(spark, run, awkward_dir):
+    inputs = [table_path(awkward_dir, name) for name in ("catalog_lines", "image_files")]
+    tables = run("store-catalog", *inputs, output="tables")
+    images = spark.read.parquet(run("query", "images.bitmaps_to_rgb", tables, output="rgb"))
+    assert rows_of(images)[0] == (1, 3, 4, PICTURES["1.jpg"].tobytes())
+    assert images.count() == len(PICTURES)
+    head = spark.read.parquet(run("query", "catalog.catalog_head", tables, output="head"))
+    assert_matches_sql(head, awkward_dir, f"FROM ({CATALOG_FILES_LOAD_SQL}) WHERE row_idx < 5")
+
+
+def test_a_missing_input_is_reported_without_a_traceback(run, tmp_path):
+    with pytest.raises(SystemExit, match="nowhere"):
+        run("report", tmp_path / "nowhere")
+
+
 def test_a_query_is_shown_without_an_output(spark, awkward_dir, capsys):
     main(["query", "catalog.catalog_split_sizes", awkward_dir])
     assert "merged_support" in capsys.readouterr().out
