@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import dot, to_matrix
+from playlens.search.scoring import Metric
 
 MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 24
@@ -35,12 +37,15 @@ class LengthBands:
     """
 
     edges: np.ndarray
+    # An exact search opens with one wide band, within which a task prunes by length on its own.
+    cells_per_task: ClassVar[int] = 2
+    opening_cells: ClassVar[int] = 1
 
     @classmethod
     def fit(cls, candidates: DataFrame, size: int, dimension: int, cell_rows: int) -> "LengthBands":
-        """Bands that start at about ``cell_rows`` of the ``size`` candidates and then widen."""
-        first = min(max(cell_rows / size, 2 * _QUANTILE_ERROR), 0.5)
-        shorter = [1 - first * band**2 for band in range(1, math.ceil(first**-0.5))]
+        """Bands of about ``cell_rows`` of the ``size`` candidates."""
+        count = min(max(math.ceil(size / cell_rows), 2), MAX_CELLS)
+        shorter = [band / count for band in range(1, count)]
         lengths = candidates.select(F.sqrt(dot("vector", "vector", dimension)).alias("length"))
         return cls(np.unique(lengths.approxQuantile("length", shorter, _QUANTILE_ERROR))[::-1])
 
@@ -59,6 +64,9 @@ class Neighbourhoods:
     """Cells for distances: every vector belongs to the nearest of some k-means centres."""
 
     centres: np.ndarray
+    # An exact search opens with a few small cells, since a query may lie at the edge of its own.
+    cells_per_task: ClassVar[int] = 16
+    opening_cells: ClassVar[int] = 3
 
     @classmethod
     def fit(
@@ -98,3 +106,4 @@ class Neighbourhoods:
 
 
 Cells = LengthBands | Neighbourhoods
+CELLS_FOR = {Metric.DOT: LengthBands, Metric.DISTANCE: Neighbourhoods}

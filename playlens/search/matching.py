@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import to_matrix
 from playlens.operators.ordering import top_rows
-from playlens.search.cells import Cells, LengthBands, Neighbourhoods, hashed_sample, in_chunks
+from playlens.search.cells import CELLS_FOR, Cells, hashed_sample, in_chunks
 from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches, loosened
 from playlens.search.visits import count_by_cell, keep_best, score_broadcast, score_visits
 from playlens.storage.scratch import literal_table, materialize
@@ -24,8 +24,6 @@ from playlens.storage.scratch import literal_table, materialize
 # A task holds at most this many queries and as many candidates, and of long vectors fewer.
 TASK_ROWS = 100_000
 _TASK_VALUES = 4_000_000
-_CELLS_PER_TASK = 16
-_OPENING_CELLS = 3
 _TRIAL_QUERIES = 400
 
 
@@ -57,13 +55,15 @@ def top_matches(
     if size <= task_rows:
         return score_broadcast(queries, candidates, k, metric, excluded)
 
-    index = _index(candidates, metric, size, dimension, math.ceil(task_rows / _CELLS_PER_TASK))
+    cell_rows = math.ceil(task_rows / CELLS_FOR[metric].cells_per_task)
+    index = _index(candidates, metric, size, dimension, cell_rows)
 
     def search(routes: DataFrame, cells: Column) -> DataFrame:
         visits = _visits(routes, cells)
         return score_visits(visits, index.candidates, index.sizes, k, metric, task_rows, excluded)
 
-    opening = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, _OPENING_CELLS)
+    uninformed = queries.withColumn("floor", F.lit(-math.inf))
+    opening = _routes(uninformed, index, index.cells.opening_cells)
     first = materialize(keep_best(search(opening, F.col("cells")), k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
     informed = (
@@ -117,8 +117,7 @@ def _without_spare_copies(candidates: DataFrame, k: int) -> tuple[DataFrame, int
 def _index(
     candidates: DataFrame, metric: Metric, size: int, dimension: int, cell_rows: int
 ) -> _Index:
-    kind = LengthBands if metric is Metric.DOT else Neighbourhoods
-    cells = kind.fit(candidates, size, dimension, cell_rows)
+    cells = CELLS_FOR[metric].fit(candidates, size, dimension, cell_rows)
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
