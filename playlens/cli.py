@@ -18,6 +18,7 @@ from playlens.operators.splits import SEED
 from playlens.recommender import serving
 from playlens.recommender.model import FactorModel, Settings, complete_ratings
 from playlens.recommender.training import fit_recommender
+from playlens.session import session_builder
 from playlens.sources.tables import SCHEMAS, read_table_at
 from playlens.sources.text import open_text
 from playlens.storage.scratch import scratch_path, write_table
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result. Bad usage or input exits with status 1."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     args.output = args.output or scratch_path(spark, "output")
     try:
         result = args.run(spark, args)

@@ -8,6 +8,8 @@ from playlens.recommender.evaluation import root_mean_square_error
 from playlens.recommender.model import PAIR
 from playlens.storage.scratch import materialize, materialize_all
 
+_SWEEPS_PER_PLAN = 5
+
 
 def _totals(ratings: DataFrame, *key: str) -> DataFrame:
     return ratings.groupBy(*key).agg(
@@ -46,8 +48,8 @@ def fit_offsets(
     sweep refits all songs and then all users to what the other side leaves unexplained. The
     adjusted rating is the mean plus the offset: a song's quality net of who happened to rate it.
 
-    All sweeps form one plan. A side with at most ``broadcast_ids`` ids is broadcast; otherwise
-    the pairs are shuffled by that id once, and every sweep reuses the shuffle.
+    A side with at most ``broadcast_ids`` ids is broadcast. Otherwise the pairs are shuffled by that
+    id, and since the lineage is cut only every few sweeps, those sweeps share the shuffle.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be positive")
@@ -69,8 +71,10 @@ def fit_offsets(
         return pairs.join(offsets.repartition(F.xxhash64(key)), key)
 
     explained = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
         songs = explained.groupBy("song_id").agg(*fit)
+        if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
+            songs = materialize(songs)
         users = with_offsets(songs, "song_id").groupBy("user_id").agg(*fit)
         explained = with_offsets(users, "user_id")
 

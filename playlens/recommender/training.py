@@ -1,4 +1,4 @@
-"""Fitting the recommender. Ratings are ``(user_id, song_id, rating)`` rows without nulls."""
+"""Fitting the recommender. Ratings are ``(user_id, song_id, rating)`` rows."""
 
 import math
 from collections import deque
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.recommender.least_squares import alternate, refit, weighted_pairs
-from playlens.recommender.model import PAIR, FactorModel, Settings
+from playlens.recommender.model import PAIR, FactorModel, Settings, complete_ratings
 from playlens.storage.scratch import literal_table, materialize, materialize_all
 
 # MLlib holds all ratings of a block of users or songs in one task: at this size, a few hundred MB.
@@ -24,11 +24,12 @@ _MAX_RATING = 10_000
 def fit_recommender(
     ratings: DataFrame, settings: Settings = Settings(), max_block_ratings: int = MAX_BLOCK_RATINGS
 ) -> FactorModel:
-    """Factorise the ratings by alternating least squares; repeated ratings count each time.
+    """Factorise the ratings that have no null by alternating least squares; repeats count.
 
     MLlib does the work when it safely can. Ids beyond 32 bits, absurd ratings, or a user or song
     that would overload its block send the job to ``least_squares``, which fits the same model.
     """
+    ratings = complete_ratings(ratings)
     count, mean, lowest_id, highest_id, largest_rating = ratings.agg(
         F.count("*"),
         F.avg("rating"),
@@ -66,7 +67,8 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
     This is one least-squares step against the song factors; the model itself is only read.
     """
-    newcomers = weighted_pairs(ratings, model.settings).join(model.users, "user_id", "left_anti")
+    pairs = weighted_pairs(complete_ratings(ratings), model.settings)
+    newcomers = pairs.join(model.users, "user_id", "left_anti")
     fitted = refit("user_id", newcomers, model.songs, model.settings)
     return materialize(fitted.select("user_id", "rating_count", "features"))
 
@@ -76,11 +78,12 @@ def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFram
 
     ``objective`` is what training minimises: squared error plus penalty, per rating.
     """
+    iterations = alternate(complete_ratings(ratings), settings)
     steps = [
         users.unionByName(songs.select("penalty"), allowMissingColumns=True).select(
             F.lit(iteration).alias("iteration"), "rating_count", "squared_error", "penalty"
         )
-        for iteration, (users, songs) in enumerate(alternate(ratings, settings), start=1)
+        for iteration, (users, songs) in enumerate(iterations, start=1)
     ]
     count, error = F.sum("rating_count"), F.sum("squared_error")
     return (

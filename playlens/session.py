@@ -1,4 +1,4 @@
-"""Getting the most out of the caller's Spark session without changing it for good."""
+"""Starting a Spark session, and making the most of a caller's without changing it for good."""
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,6 +11,20 @@ from pyspark.sql import SparkSession
 _CONCURRENT_JOBS = 5
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit these jobs. They also run in any other session."""
+    return (
+        SparkSession.builder.appName("playlens")
+        .config("spark.ui.enabled", "false")
+        # Split a join's hot key even where that costs one more shuffle.
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Iterative jobs run the same stages again and again; keep their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        # Recording where each expression was written takes a dozen calls to the JVM apiece.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -9,7 +9,7 @@ from playlens.operators import images, songs
 from playlens.operators.ordering import with_position
 from playlens.plans import catalog, play_log, plays, recommendations, training, words
 from playlens.plans.images import catalog_image_audit
-from playlens.recommender.baselines import fit_offsets
+from playlens.recommender import baselines
 from playlens.recommender.model import FactorModel, Settings, predict_ratings, stacked
 from playlens.storage.scratch import materialize
 from tests.comparing import assert_matches_sql
@@ -117,12 +117,20 @@ def test_one_group_is_numbered_by_many_tasks(hot_plays):
     assert largest_share(with_position(hot_plays, "n", ["user_id", "song_id"], ["rating"])) < 0.25
 
 
-def test_offsets_without_broadcasts_split_hot_keys_and_reuse_shuffles(hot_plays, plan_of):
-    plan = plan_of(fit_offsets(hot_plays, sweeps=2, broadcast_ids=0)[0])
-    assert plan.count("skew=true") == plan.count("Join") == 3
-    assert "ReusedExchange" in plan
+def test_offsets_split_hot_keys_and_reuse_shuffles(hot_plays, plan_of, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(baselines, "materialize", store)
+    users, _ = baselines.fit_offsets(hot_plays, sweeps=3, broadcast_ids=0)
+    plan = plan_of(stored[-1]) + plan_of(users)
+    assert plan.count("skew=true") == plan.count("Join") == 5
+    assert plan.count("ReusedExchange") == 2
 
 
 def test_offsets_are_the_same_without_broadcasts(spark, awkward_dir):
-    offsets = fit_offsets(training.read_ratings(spark, awkward_dir), broadcast_ids=0)
+    offsets = baselines.fit_offsets(training.read_ratings(spark, awkward_dir), broadcast_ids=0)
     assert_matches_sql(stacked(*offsets), awkward_dir, training.RATING_BIAS_MODEL_SQL)

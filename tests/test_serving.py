@@ -3,7 +3,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from playlens.plans import recommendations as plans
 from playlens.plans.training import read_ratings
