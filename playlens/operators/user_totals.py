@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.deliveries import first_deliveries
 from playlens.operators.raters import user_avg_ratings, user_rating_totals
 from playlens.storage.keyed_table import KeyedTable
 
 _TOTALS = ("play_count", "rating_count", "rating_sum")
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``play_id`` once. In a stream every id stays in the state: copies may be any age."""
-    return feed.dropDuplicates(["play_id"])
-
-
 class UserTotals:
     """A stored table of totals, beside a ledger of the delivered plays that it includes.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.deliveries import first_deliveries
 from playlens.operators.songs import pair_play_counts
 from playlens.operators.splits import train_test_split
-from playlens.operators.user_totals import first_deliveries
 from playlens.plans.training import read_ratings
 from playlens.recommender import serving
 from playlens.recommender.evaluation import exposure, mark_held_out

@@ -109,10 +109,13 @@ def ranking_quality(
     Both lists leave out the user's own training songs. Users count if they rate on both sides.
     """
     # Popularity is a model with one factor: 1 for every user, the rating count for every song.
-    popularity = train.groupBy("song_id").agg(F.array(F.count("*")).alias("features"))
+    popularity, tested = materialize_all(
+        train.groupBy("song_id").agg(F.array(F.count("*")).alias("features")),
+        model.users.join(test.select("user_id").distinct(), "user_id"),
+    )
     rankers = {
-        "popular": (model.users.withColumn("features", F.array(F.lit(1))), materialize(popularity)),
-        "model": (model.users, model.songs),
+        "popular": (tested.withColumn("features", F.array(F.lit(1))), popularity),
+        "model": (tested, model.songs),
     }
     mentions = test.select(*PAIR, F.lit("test").alias("source"))
     for name, (users, songs) in rankers.items():
@@ -124,7 +127,7 @@ def ranking_quality(
         .where("test")
         .groupBy("user_id")
         .agg(F.count("*").alias("test_songs"), *[F.count_if(name).alias(name) for name in rankers])
-        .join(model.users, "user_id", "left_semi")
+        .join(tested, "user_id", "left_semi")
     )
     measures = [
         F.avg(F.col(name) / possible).alias(f"{name}_{measure}")

@@ -97,6 +97,10 @@ def near_matches(
         candidates, size = _without_spare_copies(candidates, k)
     index = _index(candidates, metric, size, dimension, max(2 * math.isqrt(size), 4 * k))
     limit = _cells_for_recall(trial, index, k, metric, recall)
+    if metric is Metric.DOT:
+        # Every query would visit the same bands, so those are simply a shorter list of candidates.
+        shortlist = index.candidates.where(F.col("cell") <= sorted(index.sizes)[limit - 1])
+        return top_matches(queries, shortlist.drop("cell"), k, metric, task_rows=task_rows)
     routes = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, limit)
     visits = _visits(routes, F.col("cells"))
     return keep_best(score_visits(visits, index.candidates, index.sizes, k, metric, task_rows), k)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playlens.functions.keys import utc_date
 from playlens.operators import raters, songs
+from playlens.operators.deliveries import first_deliveries
 from playlens.operators.ordering import top_rows, top_with_ties
-from playlens.operators.user_totals import first_deliveries
 from playlens.recommender.model import PAIR, FactorModel, complete_ratings, predict_ratings
 from playlens.storage.keyed_table import KeyedTable
 from playlens.storage.scratch import stored_briefly

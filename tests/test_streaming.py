@@ -73,6 +73,17 @@ def test_feed_jobs_survive_restarts(spark, awkward_dir, interrupted, arriving, k
     assert job.table.version() == 2
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, arriving, tmp_path):
+    stream, [deliver] = arriving("play_feed", [[(1, 1, 10, None, None)] * 30_000])
+    deliver()
+    job = play_feed.SongPlayCounts(spark, str(tmp_path / "job"))
+    query = job.start(stream)
+    query.awaitTermination()
+    metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+    assert 0 < sum(counts.get("numDroppedDuplicateRows", 0) for counts in metrics) < 10
+    assert rows_of(job.result()) == [(10, 1, True)]
+
+
 def test_a_late_play_brings_a_song_back_into_an_old_chart(spark, interrupted, arriving):
     monday, friday = (datetime(2024, 3, day, 23, tzinfo=timezone.utc) for day in (4, 8))
     on_time = [(1, 1, 10, None, monday), (2, 1, 10, None, monday), (3, 1, 20, None, monday)]
