@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,24 +30,29 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
-def _new_folder(spark: SparkSession, parent: str):
-    file_system, location = _resolve(spark, f"{parent}/playlens-{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
-    return file_system, file_system.makeQualified(location)
+class OwnFolder:
+    """A folder newly made under ``parent``: the only kind of path that the library removes.
 
+    As a context manager it gives the folder's URI and removes the folder when the block ends.
+    """
 
-def folder_for_this_run(spark: SparkSession, parent: str) -> str:
-    """The URI of a folder newly made under ``parent``, which goes away when the process ends."""
-    file_system, location = _new_folder(spark, parent)
-    file_system.deleteOnExit(location)
-    return location.toString()
+    def __init__(self, spark: SparkSession, parent: str):
+        self._file_system, location = _resolve(spark, f"{parent}/playlens-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(location)
+        self._location = self._file_system.makeQualified(location)
+        self.uri: str = self._location.toString()
 
+    def remove(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._file_system.delete(self._location, True)
 
-@contextmanager
-def folder_for_this_block(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The URI of a folder newly made under ``parent``, which goes away when the block ends."""
-    file_system, location = _new_folder(spark, parent)
-    try:
-        yield location.toString()
-    finally:
-        file_system.delete(location, True)
+    def until_exit(self) -> str:
+        """Have the folder removed when the process ends, and return its URI."""
+        self._file_system.deleteOnExit(self._location)
+        return self.uri
+
+    def __enter__(self) -> str:
+        return self.uri
+
+    def __exit__(self, *_) -> None:
+        self.remove()

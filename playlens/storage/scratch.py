@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playlens.session import concurrently, is_local
-from playlens.storage.files import folder_for_this_block, folder_for_this_run
+from playlens.session import concurrently, default_settings, is_local
+from playlens.storage.files import OwnFolder
 
 _run_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,14 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playlens-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        _run_folders[shared] = folder_for_this_run(spark, shared)
+        _run_folders[shared] = OwnFolder(spark, shared).until_exit()
     return _run_folders[shared]
 
 
@@ -40,6 +43,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in this run's own part of the shared folder, which can be removed early."""
+    return OwnFolder(spark, _run_folder(spark))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -47,7 +55,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
     This cuts the lineage and pins anything random. It also prepares the lookup side of a join:
@@ -55,7 +63,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     side, and shuffles a large one afresh, which lets adaptive execution split hot keys. It can do
     neither when the lookup side comes straight out of an aggregate.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = scratch_folder(rows.sparkSession)
+    stored = write_table(rows, f"{folder.uri}/rows", *partition_by)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again; ignore others."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``materialize`` for the steps of one job, whose tables are removed when the block ends.
+
+    Within the block a step's shuffle files go as soon as the step is stored, so the job needs
+    disk for its largest step and not for the sum of them.
+    """
+    tables = []
+
+    def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+        tables.append(table := materialize(rows, *partition_by))
+        return table
+
+    try:
+        with default_settings(spark, _DROP_FINISHED_SHUFFLES):
+            yield store
+    finally:
+        release(*tables)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -66,7 +104,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def stored_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, read back through the session ``spark``."""
-    with folder_for_this_block(spark, _run_folder(spark)) as folder:
+    with scratch_folder(spark) as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
