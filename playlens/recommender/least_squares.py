@@ -1,64 +1,43 @@
-"""Alternating least squares as joins and aggregates, for the cases that MLlib does not cover.
+"""Alternating least squares with one shuffle per half-step and no broadcast, at any size.
 
-The normal equations of a user or song are sums over its ratings, so any number of tasks can each
-add up a part. That lets this solver take a hit song with a third of all ratings, which MLlib would
-hand to one task. It also takes 64-bit ids, reports every iteration, and refits one side alone.
+Every user and every song has a *home*, one of many groups of bounded size, which holds its pairs.
+In a half-step each home refits its ids and sends their factors to the homes of the other side that
+need them. A *hot* id, with more pairs than a home should hold, leaves them with the other side,
+whose homes send it partial sums instead. Ids may use all 64 bits.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playlens.functions.vectors import from_matrix, to_matrix
 from playlens.recommender.model import PAIR, Settings
-from playlens.storage.scratch import materialize, materialize_all
+from playlens.recommender.normal_equations import FIT, add_up, solve
+from playlens.storage.scratch import materialize, release
 
-# One side's factors are broadcast while they number at most this many values.
-BROADCAST_VALUES = 10_000_000
-
-
-def alternate(
-    ratings: DataFrame, settings: Settings, broadcast_values: int = BROADCAST_VALUES
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the stored users and songs, as ``refit`` gives them, after each iteration.
-
-    The pairs are stored twice, sorted by either id first. A sort's range partitions are *slices*
-    of even size that keep an ordinary id's pairs together and spread a crowded one's.
-    """
-    pairs = materialize(weighted_pairs(ratings, settings))
-    orders = {"user_id": PAIR, "song_id": PAIR[::-1]}
-    slice_id = F.spark_partition_id()
-    sliced = [pairs.orderBy(*order).withColumn("slice", slice_id) for order in orders.values()]
-    by_key = dict(zip(orders, materialize_all(*sliced)))
-    sizes = pairs.agg(*[F.approx_count_distinct(key).alias(key) for key in PAIR]).first()
-
-    def step(key: str, fixed: DataFrame) -> DataFrame:
-        other = orders[key][1]
-        fixed = fixed.select(other, "features")
-        if sizes[other] * settings.rank <= broadcast_values:
-            joined = by_key[key].join(F.broadcast(fixed), other)
-        else:
-            # Sums are several times wider than pairs, so undo the join's shuffle before summing.
-            joined = by_key[key].join(fixed, other).repartition("slice", key)
-        return materialize(_fit(key, joined, fixed, settings))
-
-    users = _starting_users(by_key["user_id"], settings)
-    for _ in range(settings.max_iter):
-        songs = step("song_id", users)
-        users = step("user_id", songs)
-        yield users, songs
+# A home holds about this many pairs, and fewer only to keep all cores busy.
+HOME_PAIRS = 1_000_000
+_FEWEST_PAIRS = 50_000
+_IDS_AT_ONCE = 8192
+# Factors or partial sums of ``id`` on their way to a ``home``, or without one, the id's result.
+_MAIL = f"home int, sender int, id bigint, sums array<double>, {FIT}"
 
 
 def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
     """Fold repeated ratings into one row per user and song."""
     rating = F.col("rating").cast("double")
     # Implicit feedback as in Hu, Koren and Volinsky (2008): a preference of 1 held with a
-    # confidence of 1 + rating. The 1 that every pair has, present or not, is added in `_fit`.
+    # confidence of 1 + rating. The 1 that every pair has, present or not, is the background.
     weight, target = (rating, 1 + rating) if settings.implicit else (F.lit(1.0), rating)
-    return ratings.groupBy(*PAIR).agg(
+    return ratings.groupBy(*[F.col(key).cast("bigint").alias(key) for key in PAIR]).agg(
         F.count("*").alias("rating_count"),
         F.sum(weight).alias("weight"),
         F.sum(target).alias("target"),
@@ -66,59 +45,155 @@ def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
-    """The best factors for every ``key``, given the ``fixed`` factors of the other side.
+def alternate(
+    pairs: DataFrame, settings: Settings, trace: bool = False, home_pairs: int = HOME_PAIRS
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield the stored users and songs with their ``FIT`` at the end, or after each iteration.
 
-    Besides ``features``, a row has the ``rating_count`` used, and the ``squared_error`` and
-    regularisation ``penalty`` that it leaves, which the normal equations give without another pass.
+    ``pairs`` are stored ``weighted_pairs``. Up to ten half-steps make one query, which shuffles
+    the pairs only once for each side. ``home_pairs`` changes the result by rounding alone.
     """
+    count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
+    homes = max(math.ceil(count / home_pairs), min(cores, count // _FEWEST_PAIRS), 1)
+    marked = _with_heat(pairs, count, home_pairs)
+    schema = to_arrow_schema(StructType.fromDDL(_MAIL))
+
+    def by_home(rows: DataFrame):
+        return rows.toDF(*rows.columns).repartitionById(homes, "home").groupBy("home")
+
+    held = {key: _held_pairs(marked, key, homes) for key in PAIR}
+    lent = held["song_id"].where("lent").select("other_home", "home", "other")
+    inbox, work = lent.toDF("home", "sender", "id").distinct(), _opening(settings, schema)
+    sides, superseded, steps = {}, [], 2 * settings.max_iter
+    for step in range(steps + 1):
+        key = PAIR[step % 2]
+        mail = by_home(held[key]).cogroup(by_home(inbox)).applyInArrow(work, _MAIL)
+        wanted = step > 0 and (trace or step >= steps - 1)
+        if wanted or settings.implicit or step % 10 == 9:
+            mail = materialize(mail)
+            release(*superseded)
+            superseded = [] if wanted else [mail]
+        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *schema.names[4:])
+        if wanted and key == "user_id":
+            yield sides["user_id"], sides["song_id"]
+        if step < steps:
+            inbox = mail.where("home IS NOT NULL").select(*schema.names[:4], "features")
+            work = _half_step(settings, _background(sides[key], settings), schema)
+
+
+def _with_heat(pairs: DataFrame, count: int, home_pairs: int) -> DataFrame:
+    """Add ``hot_user_id`` and ``hot_song_id``: whether that id has more than ``home_pairs``."""
+    marked = pairs.withColumns({f"hot_{key}": F.lit(False) for key in PAIR})
+    for key in PAIR if count > home_pairs else ():
+        hot = materialize(pairs.groupBy(key).count().where(F.col("count") > home_pairs))
+        marked = marked.join(hot, key, "left").withColumn(f"hot_{key}", F.isnotnull("count"))
+        marked = marked.drop("count")
+    return marked
+
+
+def _held_pairs(marked: DataFrame, key: str, homes: int) -> DataFrame:
+    """The pairs that the homes of ``key`` hold; a ``lent`` one is not held by the other side."""
     (other,) = set(PAIR) - {key}
-    return _fit(key, pairs.join(fixed.select(other, "features"), other), fixed, settings)
+    hot, other_hot = F.col(f"hot_{key}"), F.col(f"hot_{other}")
+    return marked.where(other_hot | ~hot).select(
+        F.col(key).alias("id"),
+        F.col(other).alias("other"),
+        F.pmod(F.hash(key), F.lit(homes)).alias("home"),
+        F.pmod(F.hash(other), F.lit(homes)).alias("other_home"),
+        (other_hot & ~hot).alias("lent"),
+        *("weight", "target", "energy", "rating_count"),
+    )
 
 
-def _fit(key: str, joined: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
-    rank, reg_param = settings.rank, settings.reg_param
-    unpacked = [f"nvl(double(features[{i}]), 0) AS f{i}" for i in range(rank)]
-    products = [f"f{i} * f{j}" for i, j in zip(*np.triu_indices(rank))]
-    terms = [f"weight * {p}" for p in products] + [f"target * f{i}" for i in range(rank)]
-    sums = ", ".join(f"sum({term})" for term in (*terms, "energy"))
+def _products(rank: int) -> list[str]:
+    return [f"double(features[{i}]) * features[{j}]" for i, j in zip(*np.triu_indices(rank))]
 
-    background = np.zeros(len(products))
-    if settings.implicit:
-        gram = fixed.selectExpr(*unpacked).selectExpr(*[f"nvl(sum({p}), 0)" for p in products])
-        background = np.array(gram.first())
 
-    @F.arrow_udf("features array<float>, squared_error double, penalty double")
-    def solve(sums: pa.Array, counts: pa.Array) -> pa.Array:
-        return _solve(to_matrix(sums), background, reg_param * counts.to_numpy(), rank)
+def _background(fixed: DataFrame, settings: Settings) -> np.ndarray | float:
+    """What all absent pairs together add to a Gram matrix."""
+    if not settings.implicit:
+        return 0.0
+    sums = [f"nvl(sum({product}), 0)" for product in _products(settings.rank)]
+    return np.array(fixed.selectExpr(*sums).first())
 
-    return (
-        joined.selectExpr("*", *unpacked)
-        .groupBy(key)
-        .agg(F.expr("sum(rating_count) AS rating_count"), F.expr(f"array({sums}) AS sums"))
-        .select(key, "rating_count", solve("sums", "rating_count").alias("fit"))
-        .select(key, "rating_count", "fit.*")
-    )
+
+def _opening(settings: Settings, schema: pa.Schema) -> Callable:
+    """Users start with a constant factor, which picks up each song's mean, and hashed noise."""
+
+    def start(pairs: pa.Table, borrowers: pa.Table) -> pa.Table:
+        ids = np.union1d(pairs["id"], borrowers["id"])
+        salts = np.random.default_rng(abs(settings.seed)).integers(0, 2**63, settings.rank)
+        noise = pd.util.hash_array((ids[:, None] ^ salts).ravel()).view(np.int64) / 1e20
+        features = noise.reshape(len(ids), -1).astype(np.float32)
+        features[:, 0] = 1
+        fitted = pa.table({"id": ids, "features": from_matrix(features)})
+        return _outbox(pairs, fitted, borrowers, schema)
+
+    return start
 
 
-def _starting_users(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """A constant first factor, which picks up each song's mean, and noise hashed from the id."""
-    noise = [f"xxhash64(user_id, {settings.seed}, {i}) / 1e20" for i in range(1, settings.rank)]
-    features = F.expr(f"array({', '.join(['1d', *noise])})").cast("array<float>")
-    return pairs.select("user_id").distinct().withColumn("features", features)
-
-
-def _solve(sums: np.ndarray, background: np.ndarray, ridge: np.ndarray, rank: int) -> pa.Array:
-    products, targets, energy = np.split(sums, [len(background), -1], axis=1)
-    gram, (i, j) = np.empty((len(sums), rank, rank)), np.triu_indices(rank)
-    gram[:, i, j] = gram[:, j, i] = products + background
-    # Beside ratings that are wildly off the scale, the ridge alone would be lost to rounding.
-    damping = np.maximum(ridge, 1e-13 * np.trace(gram, axis1=1, axis2=2))
-    solution = np.linalg.solve(gram + damping[:, None, None] * np.eye(rank), targets[..., None])
-    features = solution[..., 0].astype(np.float32)
-    x = features.astype(np.float64)
-    error = energy[:, 0] - 2 * (x * targets).sum(axis=1) + np.einsum("ni,nij,nj->n", x, gram, x)
-    return pa.StructArray.from_arrays(
-        [from_matrix(features), error.clip(min=0), ridge * (x * x).sum(axis=1)],
-        ["features", "squared_error", "penalty"],
+def _half_step(settings: Settings, background: np.ndarray | float, schema: pa.Schema) -> Callable:
+    def refit_home(pairs: pa.Table, inbox: pa.Table) -> pa.Table:
+        pairs, inbox = pairs.take(np.lexsort((pairs["other"], pairs["id"]))), inbox.sort_by("id")
+        factors, partials = (inbox.filter(inbox[name].is_valid()) for name in ("features", "sums"))
+        owners, helped = pairs["id"].to_numpy(), partials["id"].to_numpy()
+        ids, fits = np.union1d(owners, helped), []
+        known = pc.index_in(pairs["other"], factors["id"])
+        for start in range(0, len(ids), _IDS_AT_ONCE):
+            some = ids[start : start + _IDS_AT_ONCE]
+            own, sent = (_rows_of(some, column) for column in (owners, helped))
+            sums = np.zeros((len(some), len(_products(settings.rank)) + settings.rank + 2))
+            if own.start < own.stop:
+                present, starts = np.unique(owners[own], return_index=True)
+                features = to_matrix(factors["features"].take(known[own]))
+                sums[np.searchsorted(some, present)] = add_up(pairs[own], features, starts)
+            if sent.start < sent.stop:
+                places = np.searchsorted(some, helped[sent])
+                np.add.at(sums, places, to_matrix(partials["sums"][sent]))
+            fits.append(solve(sums, background, settings).append_column("id", pa.array(some)))
+        return _outbox(pairs, pa.concat_tables(fits), partials, schema)
+
+    return refit_home
+
+
+def _rows_of(ids: np.ndarray, ordered: np.ndarray) -> slice:
+    return slice(np.searchsorted(ordered, ids[0]), np.searchsorted(ordered, ids[-1], "right"))
+
+
+def _outbox(pairs: pa.Table, fitted: pa.Table, borrowers: pa.Table, schema: pa.Schema) -> pa.Table:
+    """A home's results, its factors for the homes that hold their pairs, and sums for hot ids."""
+
+    def features_of(rows: pa.Table) -> pa.ChunkedArray:
+        return fitted["features"].take(pc.index_in(rows["id"], fitted["id"]))
+
+    holders = pairs.select(["id", "other_home"]).filter(pc.invert(pairs["lent"]))
+    addresses = (holders, borrowers.select(["id", "sender"]))
+    letters = pa.concat_tables(pa.table(rows.columns, ["id", "home"]) for rows in addresses)
+    letters = letters.group_by(["id", "home"], use_threads=False).aggregate([])
+    mail = [schema.empty_table(), fitted, letters.append_column("features", features_of(letters))]
+    if len(lent := pairs.filter(pairs["lent"]).sort_by("other")):
+        starts = np.unique(lent["other"], return_index=True)[1]
+        sums = from_matrix(add_up(lent, to_matrix(features_of(lent)), starts))
+        heads = lent.select(["other", "other_home", "home"]).take(starts)
+        mail.append(heads.rename_columns(["id", "home", "sender"]).append_column("sums", sums))
+    return pa.concat_tables(mail, promote_options="default")
+
+
+def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
+    """The ``FIT`` of every ``key`` in a single half-step against the ``fixed`` other side."""
+    (other,) = set(PAIR) - {key}
+    terms = [f"weight * {product}" for product in _products(settings.rank)]
+    terms += [*(f"target * features[{i}]" for i in range(settings.rank)), "energy", "rating_count"]
+    background = _background(fixed, settings)
+
+    @F.arrow_udf(FIT)
+    def solved(sums: pa.Array) -> pa.Array:
+        return solve(to_matrix(sums), background, settings).to_struct_array().combine_chunks()
+
+    return (
+        pairs.join(fixed.select(other, "features"), other)
+        .groupBy(key)
+        .agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums"))
+        .select(key, solved("sums").alias("fit"))
+        .select(key, "fit.*")
     )

@@ -1,56 +1,30 @@
 """Fitting the recommender. Ratings are ``(user_id, song_id, rating)`` rows."""
 
-import math
-from collections import deque
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.recommender.least_squares import alternate, refit, weighted_pairs
+from playlens.recommender.least_squares import HOME_PAIRS, alternate, refit, weighted_pairs
 from playlens.recommender.model import PAIR, FactorModel, Settings, complete_ratings
-from playlens.storage.scratch import literal_table, materialize, materialize_all
-
-# MLlib holds all ratings of a block of users or songs in one task: at this size, a few hundred MB.
-# An average block is given a quarter of it, which leaves room for ordinary hits.
-MAX_BLOCK_RATINGS = 8_000_000
-_MAX_INT = 2**31 - 1
-# Beyond this size a rating makes MLlib's normal equations numerically singular.
-_MAX_RATING = 10_000
+from playlens.storage.scratch import materialize, release
 
 
 def fit_recommender(
-    ratings: DataFrame, settings: Settings = Settings(), max_block_ratings: int = MAX_BLOCK_RATINGS
+    ratings: DataFrame, settings: Settings = Settings(), home_pairs: int = HOME_PAIRS
 ) -> FactorModel:
     """Factorise the ratings that have no null by alternating least squares; repeats count.
 
-    MLlib does the work when it safely can. Ids beyond 32 bits, absurd ratings, or a user or song
-    that would overload its block send the job to ``least_squares``, which fits the same model.
+    The factors depend on the ratings and the settings, not on partitioning or cluster size.
     """
-    ratings = complete_ratings(ratings)
-    count, mean, lowest_id, highest_id, largest_rating = ratings.agg(
-        F.count("*"),
-        F.avg("rating"),
-        F.min(F.least(*PAIR)),
-        F.max(F.greatest(*PAIR)),
-        F.max(F.abs(F.col("rating").cast("double"))),
-    ).first()
-    spark = ratings.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(4 * count / max_block_ratings))
-    if not count:
-        sides = [literal_table(spark, [], f"{key} bigint, features array<float>") for key in PAIR]
-    elif (
-        max(-lowest_id, highest_id) <= _MAX_INT
-        and largest_rating <= _MAX_RATING
-        and (count <= max_block_ratings or _largest_block(ratings, blocks) <= max_block_ratings)
-    ):
-        sides = _fit_with_mllib(ratings, settings, blocks)
-    else:
-        sides = deque(alternate(ratings, settings), maxlen=1).pop()
+    pairs = materialize(weighted_pairs(complete_ratings(ratings), settings))
+    rating_sum = F.sum("weight" if settings.implicit else "target")
+    count, mean = pairs.agg(F.sum("rating_count"), rating_sum / F.sum("rating_count")).first()
+    [sides] = alternate(pairs, settings, home_pairs=home_pairs)
+    release(pairs)
     users, songs = (side.select(key, "features") for key, side in zip(PAIR, sides))
-    return FactorModel(users, songs, settings, count, mean)
+    return FactorModel(users, songs, settings, count or 0, mean)
 
 
 def fit_from_play_counts(counts: DataFrame, settings: Settings = Settings()) -> FactorModel:
@@ -78,13 +52,14 @@ def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFram
 
     ``objective`` is what training minimises: squared error plus penalty, per rating.
     """
-    iterations = alternate(complete_ratings(ratings), settings)
+    pairs = materialize(weighted_pairs(complete_ratings(ratings), settings))
     steps = [
         users.unionByName(songs.select("penalty"), allowMissingColumns=True).select(
             F.lit(iteration).alias("iteration"), "rating_count", "squared_error", "penalty"
         )
-        for iteration, (users, songs) in enumerate(iterations, start=1)
+        for iteration, (users, songs) in enumerate(alternate(pairs, settings, trace=True), start=1)
     ]
+    release(pairs)
     count, error = F.sum("rating_count"), F.sum("squared_error")
     return (
         reduce(DataFrame.unionByName, steps)
@@ -95,28 +70,3 @@ def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFram
             ((error + F.sum("penalty")) / count).alias("objective"),
         )
     )
-
-
-def _largest_block(ratings: DataFrame, blocks: int) -> int:
-    """MLlib assigns users, and songs, to blocks by their id modulo the number of blocks."""
-    homes = F.posexplode(F.array(*[F.pmod(key, F.lit(blocks)) for key in PAIR]))
-    loads = ratings.select(homes.alias("side", "block")).groupBy("side", "block").count()
-    return loads.agg(F.max("count")).first()[0]
-
-
-def _fit_with_mllib(ratings: DataFrame, settings: Settings, blocks: int) -> list[DataFrame]:
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        userCol="user_id",
-        itemCol="song_id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    return materialize_all(
-        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
-        fitted.itemFactors.selectExpr("bigint(id) AS song_id", "features"),
-    )

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playlens.plans import training as plans
-from playlens.recommender import training
+from playlens.recommender import least_squares
 from playlens.recommender.evaluation import holdout_error
 from playlens.recommender.least_squares import alternate, refit, weighted_pairs
 from playlens.recommender.model import FactorModel, Settings, drop_cold_start, predict_ratings
@@ -22,41 +23,60 @@ def model(ratings):
     return fit_recommender(ratings)
 
 
-@pytest.mark.parametrize("implicit", [False, True])
-def test_a_refit_reproduces_mllibs_last_step(ratings, implicit):
-    settings = Settings(rank=4, max_iter=2, reg_param=0.1, implicit=implicit)
-    positive = ratings.where(F.col("rating") > 0)
-    fitted = fit_recommender(positive, settings)
-    pairs = weighted_pairs(positive, settings)
-    users = vectors_by_id(refit("user_id", pairs, fitted.songs, settings))
-    expected = vectors_by_id(fitted.users)
-    assert users.keys() == expected.keys()
-    assert all(users[user] == pytest.approx(expected[user], abs=1e-4) for user in users)
-
-
-def test_shuffled_factors_and_many_slices_give_the_same_model(ratings, configure):
-    [(broadcast, _)] = alternate(ratings, Settings(max_iter=1))
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "40",
-        }
-    )
-    [(shuffled, _)] = alternate(ratings, Settings(max_iter=1), broadcast_values=0)
-    assert_same_rows(shuffled, broadcast)
+def assert_same_vectors(found, expected):
+    assert found.keys() == expected.keys()
+    assert all(found[key] == pytest.approx(expected[key], abs=1e-4) for key in found)
 
 
-def test_a_hot_song_is_kept_away_from_mllib(spark, monkeypatch):
-    monkeypatch.setattr(training, "ALS", None)
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_half_step_is_that_of_mllib(ratings, implicit):
+    settings = Settings(rank=4, max_iter=1, reg_param=0.1, implicit=implicit)
+    positive = ratings.where(F.col("rating") > 0)
+    oracle = ALS(rank=4, maxIter=2, regParam=0.1, implicitPrefs=implicit)
+    theirs = oracle.fit(positive.toDF("user", "item", "rating"))
+    ours = fit_recommender(positive, settings)
+    for users, songs in ((theirs.userFactors, theirs.itemFactors), (ours.users, ours.songs)):
+        fixed = songs.toDF("song_id", "features")
+        refitted = refit("user_id", weighted_pairs(positive, settings), fixed, settings)
+        assert_same_vectors(vectors_by_id(refitted), vectors_by_id(users))
+
+
+def test_partitioning_and_an_unrelated_row_change_no_factors(spark, ratings, model):
+    stranger = spark.createDataFrame([(3_000_000_000, -(2**62), 50_000)], SCHEMAS["plays"])
+    again = fit_recommender(ratings.union(stranger).repartition(7))
+    users = vectors_by_id(again.users.where("user_id != 3000000000"))
+    assert_same_vectors(users, vectors_by_id(model.users))
+    songs = vectors_by_id(again.songs.where("song_id >= 0"))
+    assert_same_vectors(songs, vectors_by_id(model.songs))
+
+
+def test_hot_users_and_songs_overload_no_home_and_change_nothing(spark, monkeypatch):
+    ordinary = [(u, s, 5 if u % 2 == s % 2 else 1) for u in range(40) for s in range(30)]
+    hit = [(user, 0, 1 + user % 5) for user in range(1200)]
+    addict = [(0, song, 1 + song % 4) for song in range(1200)]
+    train = spark.createDataFrame(ordinary + hit + addict, SCHEMAS["plays"])
+    settings = Settings(rank=3, max_iter=2, reg_param=0.1)
+    whole = fit_recommender(train, settings)
+    send = least_squares._outbox
+
+    def send_unless_overloaded(pairs, *others):
+        assert len(pairs) < 900
+        return send(pairs, *others)
+
+    monkeypatch.setattr(least_squares, "_outbox", send_unless_overloaded)
+    split = fit_recommender(train, settings, home_pairs=600)
+    assert_same_vectors(vectors_by_id(split.users), vectors_by_id(whole.users))
+    assert_same_vectors(vectors_by_id(split.songs), vectors_by_id(whole.songs))
+
+
+def test_a_long_run_recovers_planted_tastes(spark):
     planted = [(u, s, 5 if u % 2 == s % 2 else 1) for u in range(60) for s in range(40)]
     held_out = planted[::7]
-    hit = [(user, 0, 5) for user in range(100, 1300)]
     train, test = (
         spark.createDataFrame(rows, SCHEMAS["plays"])
-        for rows in (sorted(set(planted) - set(held_out)) + hit, held_out)
+        for rows in (sorted(set(planted) - set(held_out)), held_out)
     )
-    errors = holdout_error(fit_recommender(train, max_block_ratings=1000), test).first()
+    errors = holdout_error(fit_recommender(train, Settings(max_iter=7)), test).first()
     assert errors.scored_rows == len(held_out)
     assert errors.rmse < 0.5 * errors.baseline_rmse
 
@@ -103,7 +123,8 @@ def test_the_trace_equals_the_errors_of_the_factors(spark, awkward_dir):
     ratings, settings = plans.read_ratings(spark, awkward_dir), Settings(max_iter=2)
     known = ratings.toPandas()
     expected = []
-    for iteration, sides in enumerate(alternate(ratings, settings), start=1):
+    pairs = weighted_pairs(ratings, settings)
+    for iteration, sides in enumerate(alternate(pairs, settings, trace=True), start=1):
         users, songs = (
             np.array([vectors[key] for key in keys])
             for vectors, keys in zip(map(vectors_by_id, sides), (known.user_id, known.song_id))
