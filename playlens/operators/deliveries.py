@@ -7,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``play_id`` once. In a stream every id stays in the state: copies may be any age.
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """Each ``play_id`` once, with the named ``columns``.
 
+    In a stream every id stays in the state, since copies may be of any age.
     Spark drops a table's duplicates before the shuffle but a stream's only after it, so a stream
     is thinned first. A play that is redelivered without end would otherwise flood one task.
     """
+    feed = feed.select("play_id", *columns)
     if feed.isStreaming:
         feed = feed.mapInArrow(_without_nearby_copies, feed.schema)
     return feed.dropDuplicates(["play_id"])

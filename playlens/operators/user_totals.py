@@ -1,5 +1,7 @@
 """Per-user totals that absorb new plays without recounting the history."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,13 @@ class UserTotals:
             "action string",
             key=["user_id"],
         )
+        # No play is entered twice, so the ledger needs neither snapshots nor a choice among rows.
         self._ledger = KeyedTable(
             spark,
             f"{path}/ledger",
-            "play_id bigint, user_id bigint, rating int, merge_id bigint",
+            "play_id bigint, user_id bigint, rating int",
             key=["play_id"],
+            snapshot_interval=math.inf,
         )
 
     def create(self, history: DataFrame) -> None:
@@ -41,10 +45,13 @@ class UserTotals:
     def merge(self, feed: DataFrame) -> None:
         """Add the plays of ``feed`` that no earlier merge has added."""
         merge_id = max(self._ledger.version(), 0) + 1
-        unseen = first_deliveries(feed).join(self._ledger.read(), "play_id", "left_anti")
-        self._ledger.upsert(unseen.withColumn("merge_id", F.lit(merge_id)), merge_id)
+        # Ids rise with arrival, so Parquet's statistics skip most of the ledger.
+        span = F.col("play_id").between(*feed.agg(F.min("play_id"), F.max("play_id")).first())
+        entered = self._ledger.written_after(0).where(span)
+        unseen = first_deliveries(feed, "user_id", "rating").join(entered, "play_id", "left_anti")
+        self._ledger.upsert(unseen, merge_id)
 
-        pending = self._ledger.read().where(F.col("merge_id") > self._totals.version())
+        pending = self._ledger.written_after(self._totals.version())
         added, stored = user_rating_totals(pending), self._totals.read()
         merged = added.join(stored, "user_id", "left").select(
             "user_id",

@@ -72,8 +72,8 @@ def play_count_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten songs for each user whose first ratings came in ``play_feed``, without retraining."""
     model = _model(spark, data_dir)
-    ratings = first_deliveries(complete_ratings(read_table(spark, data_dir, "play_feed")))
-    newcomers = fold_in_users(model, ratings)
+    feed = complete_ratings(read_table(spark, data_dir, "play_feed"))
+    newcomers = fold_in_users(model, first_deliveries(feed, *PAIR, "rating"))
     used = F.col("rating_count").alias("ratings_used")
     lists = serving.best_songs(newcomers, model.songs).join(newcomers, "user_id")
     return lists.select("user_id", "place", used, "song_id", "score")

@@ -17,12 +17,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, without escapes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files under a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the entries that match a glob, last name first."""
     file_system, location = _resolve(spark, pattern)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     precedence: Sequence[str] = ()
-    snapshot_interval: int = 16
+    snapshot_interval: float = 16
 
     def version(self) -> int:
         """The version of the last successful write, or -1 before the first."""
@@ -48,6 +49,11 @@ class KeyedTable:
         stored = self._scan(folders)
         return (self._winners(stored) if len(folders) > 1 else stored).drop("_version")
 
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of the live writes after ``version`` as they were written, without a shuffle."""
+        writes = takewhile(lambda write: write.version > version, self._live_writes())
+        return self._scan([write.folder for write in writes]).drop("_version")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once, without rewriting the others."""
         self._write(rows, _CHANGES, version)

@@ -1,7 +1,7 @@
 """Appending arriving log files and images to tables, with the unusable rows set aside.
 
 Each job writes one table, partitioned by ``status``, through Spark's file sink. Good rows and
-quarantined rows are therefore committed together, exactly once, from a single pass over the input.
+quarantined rows are therefore committed together, exactly once.
 """
 
 from abc import abstractmethod
@@ -103,12 +103,11 @@ class SampleIngest(IngestJob):
         self.catalog = catalog
 
     def triage(self, arrivals: DataFrame) -> DataFrame:
-        corrupt = F.col("status") == "corrupt"
-        received = F.when(corrupt, F.struct("channels", "pixels"))
-        images = measure_images(with_status(arrivals).withColumn("received", received))
-        records = select_target(self.catalog).withColumn("status", F.lit("ok"))
-        paired = images.join(records, ["image_id", "status"], "left")
-        return paired.where(corrupt | F.col("row_id").isNotNull())
+        marked, whole = with_status(arrivals), F.col("status") == "ok"
+        # Only an inner join lets Spark split the catalog rows of a much-listed image.
+        samples = measure_images(marked.where(whole)).join(select_target(self.catalog), "image_id")
+        broken = marked.where(~whole).withColumn("received", F.struct("channels", "pixels"))
+        return samples.unionByName(broken, allowMissingColumns=True)
 
     def samples(self) -> DataFrame:
         """The samples with their ``rgb`` bytes and channel sums."""

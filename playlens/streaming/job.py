@@ -1,14 +1,15 @@
 """What all streaming jobs share: starting, resuming, and backfilling from a stored table."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlens.session import default_settings, temporary_settings
 from playlens.storage import files
-from playlens.storage.scratch import scratch_path
 
 # The ids of all plays ever seen outgrow any heap, so state goes to RocksDB unless the session has
 # chosen otherwise. A batch uploads only its changes, and spends no lookups on counting the rows.
@@ -30,6 +31,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.table_path = f"{folder}/table"
         self.checkpoint_path = f"{folder}/checkpoint"
+        self._pieces_path = f"{folder}/pieces"
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -50,25 +52,47 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def backfill(self, path: str, schema: str, batches: int = 3) -> DataFrame:
-        """Run a stored Parquet table through the job in about ``batches`` batches."""
+        """Run a stored Parquet table through the job in about ``batches`` batches.
+
+        A further call resumes where the last one stopped, and takes in files added since.
+        """
         # A stream cannot adapt its partitions as a batch query does, so size them for the table.
         needed = math.ceil(files.size(self.spark, path) / _BYTES_PER_PARTITION)
         partitions = max(self.spark.sparkContext.defaultParallelism, needed)
-        stream = _replay(self.spark, path, schema, batches)
+        stream = self._replay(path, schema, batches)
         with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = self.start(stream)
         query.awaitTermination()
         return self.result()
 
+    def _replay(self, path: str, schema: str, batches: int) -> DataFrame:
+        """A batch is a set of whole files, so the files of a table with too few are cut up.
+
+        The pieces stay in the job's folder, and the first run settles for good whether the stream
+        reads them or the table, because its checkpoint remembers files by their paths.
+        """
+        spark = self.spark
+        sources = spark.read.schema(schema).parquet(path).inputFiles()
+        too_few = 0 < len(sources) < max(batches, 2)
+        first_run = not files.exists(spark, self.checkpoint_path)
+        if files.exists(spark, self._pieces_path) or (first_run and too_few):
+            for source in sources:
+                self._cut_up(source, schema, batches / len(sources))
+            path = f"{self._pieces_path}/of-*"
+            sources = spark.read.schema(schema).parquet(path).inputFiles()
+        batch_files = max(round(len(sources) / batches), 1)
+        stream = spark.readStream.option("maxFilesPerTrigger", batch_files)
+        return stream.schema(schema).parquet(path)
 
-def _replay(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
-    """A batch is a set of whole files, so a table that has too few is first copied into more."""
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        path = scratch_path(spark, "replay")
-        batch_rows = table.count() / batches
-        readers = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_FILE_ROWS)
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / readers)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    batch_files = max(round(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+    def _cut_up(self, source: str, schema: str, batches: float) -> None:
+        """Copy a file once into enough pieces; they get their final name only when complete."""
+        target = f"{self._pieces_path}/of-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+        if files.exists(self.spark, target):
+            return
+        rows = self.spark.read.schema(schema).parquet(unquote(source))
+        batch_rows = rows.count() / batches
+        readers = min(self.spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_FILE_ROWS)
+        with files.OwnFolder(self.spark, self._pieces_path) as draft:
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / readers))
+            writer.parquet(f"{draft}/rows")
+            files.rename(self.spark, f"{draft}/rows", target)

@@ -64,7 +64,7 @@ class SongPlayCounts(FeedJob):
     key = ("song_id",)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return songs.song_play_counts(first_deliveries(songs.with_song(feed)))
+        return songs.song_play_counts(first_deliveries(songs.with_song(feed), "song_id"))
 
     def result(self) -> DataFrame:
         return songs.flag_most_played(self.table.read())
@@ -77,8 +77,8 @@ class RaterTotals(FeedJob):
     key = ("user_id",)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        totals = raters.user_rating_totals(first_deliveries(raters.rated_plays(feed)))
-        return totals.drop("play_count")
+        ratings = first_deliveries(raters.rated_plays(feed), "user_id", "rating")
+        return raters.user_rating_totals(ratings).drop("play_count")
 
     def result(self) -> DataFrame:
         averages = raters.user_avg_ratings(raters.active_raters(self.table.read()))
@@ -98,7 +98,8 @@ class DailyChart(FeedJob):
 
     def updates(self, feed: DataFrame) -> DataFrame:
         timed = songs.with_song(feed).where(F.col("played_at").isNotNull())
-        days = first_deliveries(timed).groupBy(utc_date("played_at").alias("play_date"), "song_id")
+        plays = first_deliveries(timed, "song_id", "played_at")
+        days = plays.groupBy(utc_date("played_at").alias("play_date"), "song_id")
         return days.agg(F.count("*").alias("play_count"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -148,7 +149,7 @@ class PredictionError(FeedJob):
     def updates(self, feed: DataFrame) -> DataFrame:
         timed = complete_ratings(feed).where(F.col("played_at").isNotNull())
         day = utc_date("played_at").alias("play_date")
-        return first_deliveries(timed).select(day, *PAIR, "rating")
+        return first_deliveries(timed, *PAIR, "rating", "played_at").select(day, *PAIR, "rating")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # A stateful stream's own session has no adaptive execution to split a hit song's join.

@@ -12,6 +12,7 @@ from playlens.plans.images import catalog_image_audit
 from playlens.recommender import baselines
 from playlens.recommender.model import FactorModel, Settings, predict_ratings, stacked
 from playlens.storage.scratch import materialize
+from playlens.streaming.ingest import SampleIngest
 from tests.comparing import assert_matches_sql
 
 ROWS = 120_000
@@ -113,6 +114,22 @@ def test_a_much_listed_image_is_split(spark, hot_plays):
     assert largest_share(images.make_samples(records, bitmaps, on_missing="keep")) < 0.15
 
 
+def test_a_much_listed_image_is_split_in_a_stream(spark, hot_plays, tmp_path):
+    bitmaps = spark.range(ROWS).selectExpr(
+        "id AS image_id", "1 height", "1 width", "if(id = 2, 2, 1) channels", "X'00' pixels"
+    )
+    bitmaps.write.parquet(str(tmp_path / "in"))
+    records = hot_plays.selectExpr(
+        "user_id AS row_id", "'train' AS split", "song_id AS image_id", "0 AS article_type_id"
+    )
+    job = SampleIngest(spark, str(tmp_path / "job"), records)
+    arrivals = spark.readStream.schema(bitmaps.schema).parquet(str(tmp_path / "in"))
+    job.start(arrivals).awaitTermination()
+    written = [row[1] for row in job.samples().groupBy(F.input_file_name()).count().collect()]
+    assert (sum(written), job.quarantine().count()) == (ROWS - 1, 1)
+    assert max(written) < 0.15 * ROWS
+
+
 def test_one_group_is_numbered_by_many_tasks(hot_plays):
     assert largest_share(with_position(hot_plays, "n", ["user_id", "song_id"], ["rating"])) < 0.25
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from playlens.storage.files import exists
 from playlens.storage.keyed_table import KeyedTable
-from playlens.storage.scratch import materialize, shared_folder, write_table
+from playlens.storage.scratch import materialize, release, shared_folder, workspace, write_table
 from tests.comparing import rows_of
 
 SCHEMA = "id int, value string"
@@ -68,6 +69,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    rows = spark.range(3, numPartitions=1)
+    tables = [write_table(rows, str(tmp_path / "out")), materialize(rows), materialize(rows)]
+    with workspace(spark) as store:
+        tables.append(store(rows))
+    release(*tables[:2])
+    assert [exists(spark, table.inputFiles()[0]) for table in tables] == [True, False, True, False]
+
+
+def test_a_local_session_needs_no_shared_folder_and_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:///")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -151,9 +151,39 @@ def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, ti
     assert spark.conf.getAll == settings
 
 
-def test_a_backfill_of_a_folder_goes_on_with_later_files(spark, awkward_dir, inbox, tmp_path):
+class StopsAfterOneBatch(play_feed.SongPlayCounts):
+    def apply(self, batch, version):
+        if version:
+            raise OSError("made-up outage")
+        super().apply(batch, version)
+
+
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_a_stopped_backfill_resumes(spark, awkward_dir, inbox, tmp_path, files):
+    for number in range(files):
+        write_rows(inbox / f"day {number}.parquet", "play_feed", TABLES["play_feed"][number::files])
+    folder, table = str(tmp_path / "job"), (str(inbox), SCHEMAS["play_feed"])
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        StopsAfterOneBatch(spark, folder).backfill(*table)
+    versions = []
+    for _ in range(2):
+        job = play_feed.SongPlayCounts(spark, folder)
+        assert_matches_sql(job.backfill(*table), awkward_dir, plans.STREAM_SONG_PLAY_COUNTS_SQL)
+        versions.append(job.table.version())
+    assert versions[0] == versions[1] > 0
+
+
+def test_a_second_backfill_appends_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        job = ingest.LogIngest(spark, str(tmp_path))
+        counts = job.backfill(table_path(awkward_dir, "play_lines"), SCHEMAS["play_lines"])
+        assert_matches_sql(counts, awkward_dir, plans.STREAM_PLAY_LOG_INGEST_SQL)
+
+
+@pytest.mark.parametrize("at_first", [1, 3])
+def test_a_backfill_goes_on_with_later_files(spark, awkward_dir, inbox, tmp_path, at_first):
     job = play_feed.SongPlayCounts(spark, str(tmp_path / "job"))
-    for numbers in ((0, 1, 2), (3,)):
+    for numbers in (range(at_first), range(at_first, 4)):
         for number in numbers:
             write_rows(inbox / f"{number}.parquet", "play_feed", TABLES["play_feed"][number::4])
         counts = job.backfill(str(inbox), SCHEMAS["play_feed"])
