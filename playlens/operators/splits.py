@@ -1,5 +1,6 @@
 """Dividing rows between training and testing."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,14 @@ def with_side(
     """Add ``side``: ``train`` or ``test``, in the proportion of ``weights``.
 
     Without a ``key`` each row is drawn on its own, and the outcome follows the partitioning. With
-    one, rows that share the key share a side in every run, and the shares are whole percents.
+    one, rows that share the key share a side in every run, and the shares must be whole percents.
     """
     train, test = weights
     if min(train, test) < 0 or train + test <= 0:
         raise ValueError(f"weights must be non-negative and not both zero, not {weights}")
     share = train / (train + test)
+    if key and not math.isclose(share * BUCKETS, round(share * BUCKETS), abs_tol=1e-9):
+        raise ValueError(f"the weights of a keyed split must make whole percents, not {weights}")
     trains = bucket(key, seed) < round(share * BUCKETS) if key else F.rand(seed) < share
     return rows.withColumn("side", F.when(trains, "train").otherwise("test"))
 
@@ -46,7 +49,8 @@ def train_test_split(
     """The two sides of ``with_side`` as datasets.
 
     The draw is stored, so the sides stay disjoint and complete however often tasks are rerun.
+    Each side has files of its own.
     """
-    drawn = materialize(with_side(rows, weights, seed, key))
+    drawn = materialize(with_side(rows, weights, seed, key), "side")
     trains = F.col("side") == "train"
     return drawn.where(trains).drop("side"), drawn.where(~trains).drop("side")

@@ -62,6 +62,12 @@ def test_the_sides_are_disjoint_and_follow_weights_and_seed(spark):
         train_test_split(rows, (1, -1))
 
 
+def test_a_keyed_split_refuses_weights_that_it_would_round(spark):
+    with pytest.raises(ValueError, match="whole percents"):
+        with_side(spark.range(5), (0.996, 0.004), key=["id"])
+    assert with_side(spark.range(5), (0.93, 0.07), key=["id"]).count() == 5
+
+
 def test_a_keyed_split_ignores_partitioning(spark):
     rows = spark.range(500)
     assert_same_rows(with_side(rows, key=["id"]), with_side(rows.repartition(3), key=["id"]))
@@ -95,6 +101,25 @@ def test_overlapping_feeds_count_each_play_once(totals, feed):
     assert rows_of(totals.read()) == MERGED
 
 
+def test_a_merge_neither_sorts_the_ledger_nor_adds_old_entries(totals, feed, monkeypatch, capsys):
+    for play in (1, 2):
+        totals.merge(feed.where(F.col("play_id") == play))
+    upsert, written = KeyedTable.upsert, []
+
+    def record(table, rows, version):
+        written.append(rows)
+        upsert(table, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    totals.merge(feed)
+    entries, sums = written
+    entries.explain()
+    assert "Window" not in capsys.readouterr().out
+    read = {file.split("/ledger/v")[1][:12] for file in sums.inputFiles() if "/ledger/v" in file}
+    assert read == {f"{3:012d}"}
+    assert rows_of(totals.read()) == [*MERGED[:2], (3, 2, 1, 5, 5.0, "updated")]
+
+
 def test_a_merge_that_stops_between_its_writes_loses_nothing(totals, feed, monkeypatch):
     upsert = KeyedTable.upsert
 
