@@ -11,10 +11,13 @@ from playlens.functions.transforms import Transform
 from playlens.operators import catalog, images, labels
 from playlens.operators.ordering import with_position
 from playlens.session import default_settings
-from playlens.sources.catalog_files import open_catalog
-from playlens.sources.image_folder import DECODING_SETTINGS, open_images
+from playlens.sources.catalog_files import open_catalog, open_records
+from playlens.sources.image_folder import open_images
 from playlens.sources.tables import table_path
-from playlens.storage.scratch import materialize, write_table
+from playlens.storage.scratch import materialize, release, write_table
+
+# Rows that hold images are too large to be read back by the thousand.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 def write_catalog(spark: SparkSession, catalog_path: str, output: str) -> DataFrame:
@@ -30,8 +33,7 @@ def write_images(spark: SparkSession, image_path: str, output: str) -> DataFrame
     bitmaps = open_images(spark, image_path).withColumns(
         {"decoded": F.col("pixels").isNotNull(), "stored_channels": F.col("channels")}
     )
-    with default_settings(spark, DECODING_SETTINGS):
-        return write_table(images.measure_images(bitmaps).drop("shape", "tensor"), output)
+    return write_table(images.measure_images(bitmaps).drop("shape", "tensor"), output)
 
 
 def write_datasets(
@@ -45,18 +47,53 @@ def write_datasets(
     """Write each dataset's samples, image and target, as a new table by ``dataset``.
 
     A record whose image is missing or corrupt keeps its row and says so in ``status``, or fails a
-    ``strict`` run before anything is written. Each image is decoded and transformed once.
+    ``strict`` run before anything is written. Only listed images are decoded, each once.
     """
     records = catalog.as_datasets(catalog.with_row_idx(open_catalog(spark, catalog_path))).select(
-        "dataset", "row_idx", "image_id", "target", catalog.image_file_name().alias("file_name")
+        "dataset", "row_idx", "image_id", "target"
     )
-    pictures = images.measure_images(images.with_status(open_images(spark, image_path)), transforms)
-    with default_settings(spark, DECODING_SETTINGS):
+    return _write_samples(records, image_path, transforms, strict, output, "dataset")
+
+
+def write_dataset(
+    spark: SparkSession,
+    csv_path: str,
+    image_path: str,
+    output: str,
+    target: str,
+    transforms: Sequence[Transform] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Write one CSV file's samples as a new table, with the text under the heading ``target``.
+
+    If the file has no such heading every target is null, or a ``strict`` run fails. Images are
+    treated as in ``write_datasets``.
+    """
+    records = open_records(spark, csv_path, {"target": target}, strict)
+    numbered = catalog.with_row_idx(records.select("split", "row_id", "image_id", "target"))
+    records = numbered.select("row_idx", "image_id", "target")
+    return _write_samples(records, image_path, transforms, strict, output)
+
+
+def _write_samples(
+    records: DataFrame,
+    image_path: str,
+    transforms: Sequence[Transform],
+    strict: bool,
+    output: str,
+    *partition_by: str,
+) -> DataFrame:
+    spark, on_missing = records.sparkSession, "error" if strict else "keep"
+    records = records.withColumn("file_name", catalog.image_file_name())
+    bitmaps = images.with_status(open_images(spark, image_path, wanted=records))
+    pictures = images.measure_images(bitmaps, transforms)
+    with default_settings(spark, _FEW_ROWS_AT_ONCE):
         if strict:
-            samples = images.attach_images(records, materialize(pictures), "file_name", "error")
-        else:
-            samples = images.attach_images(records, pictures, "file_name", "keep")
-        return write_table(samples.drop("file_name"), output, "dataset")
+            pictures = materialize(pictures)
+        samples = images.attach_images(records, pictures, "file_name", on_missing)
+        stored = write_table(samples.drop("file_name"), output, *partition_by)
+    release(pictures)
+    return stored
 
 
 def write_stored_tables(
@@ -77,8 +114,7 @@ def write_stored_tables(
         .select("image_id", *BITMAP_COLUMNS)
         .fillna(-1)
     )
-    with default_settings(spark, DECODING_SETTINGS):
-        return stored_rows, write_table(bitmaps, table_path(data_dir, "image_bitmaps"))
+    return stored_rows, write_table(bitmaps, table_path(data_dir, "image_bitmaps"))
 
 
 def read_label_dictionary(
@@ -101,8 +137,7 @@ def preview_samples(
     records = catalog.with_row_idx(open_catalog(spark, catalog_path, [split]))
     drawn = catalog.captions(catalog.select_target(catalog.sample_rows(records, n, seed)))
     drawn = materialize(catalog.image_paths(drawn, image_path))
-    names = [row.file_name for row in drawn.select("file_name").dropna().take(n)]
-    pictures = images.transform_images(images.with_status(open_images(spark, image_path, names)))
+    pictures = images.transform_images(images.with_status(open_images(spark, image_path, drawn)))
     return images.attach_images(drawn, pictures, "file_name", "keep").select(
         "draw", "row_idx", "image_id", "target", "caption", "height", "width", "rgb"
     )

@@ -45,6 +45,16 @@ def image_datasets_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_dataset_load(
+    spark: SparkSession, data_dir: str, file_name: str = "train.csv", target: str = "blurb"
+) -> DataFrame:
+    """One catalog file as a stored dataset with any column as target; returns it without pixels."""
+    lines, files = _raw_paths(data_dir)
+    output = scratch_path(spark, "dataset")
+    samples = jobs.write_dataset(spark, f"{lines}/{file_name}", files, output, target)
+    return samples.select("row_idx", "image_id", "target", "status", "height", "width", *_MEANS)
+
+
 def image_folder_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``.jpg`` file as a stored RGB image; returns their sizes and mean colours."""
     output = scratch_path(spark, "rgb-images")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.errors import fail_on_any
 from playlens.functions.parsing import csv_fields, exact_integer, is_blank, unquote
 from playlens.operators.catalog import SPLITS
 from playlens.sources.tables import is_packed, read_table_at
@@ -19,32 +20,38 @@ HEADINGS = {
     "article_type_name": "articleTypeName",
     "category_id": "categoryId",
 }
+Headings = Mapping[str, str] | None
 
 
-def parse_catalog(lines: DataFrame) -> DataFrame:
+def parse_catalog(lines: DataFrame, extra: Headings = None, strict: bool = False) -> DataFrame:
     """Turn ``(split, line_id, line)`` into catalog rows, whose ``row_id`` rises in file order.
 
     Spark's CSV reader holds all files of a scan to one header and forgets the order of rows, so
     each split's first line is joined to its other lines instead. Blank lines give no row. A field
-    that is empty, missing or not a number where one belongs is null.
+    that is empty, missing or not a number where one belongs is null. ``extra`` adds text columns
+    from further headings; a ``strict`` run fails unless every file has those.
     """
+    headings = HEADINGS | dict(extra or {})
     heading_names = F.transform(csv_fields(F.col("header.line")), unquote)
-    headers = (
+    headers = materialize(
         lines.groupBy("split")
         .agg(F.min(F.struct("line_id", "line")).alias("header"))
         .select(
             "split",
             F.col("header.line_id").alias("header_id"),
-            *[F.array_position(heading_names, text).alias(name) for name, text in HEADINGS.items()],
+            *[F.array_position(heading_names, text).alias(name) for name, text in headings.items()],
         )
     )
+    for name in extra if strict and extra else ():
+        lacking = headers.where(F.coalesce(name, F.lit(0)) == 0).select("split")
+        fail_on_any(lacking, f"no column has the heading {headings[name]!r}")
     fields = (
         lines.where(~is_blank(F.col("line")))
-        .join(materialize(headers), "split")
+        .join(headers, "split")
         .where(F.col("line_id") > F.col("header_id"))
         .withColumn("fields", csv_fields(F.col("line")))
-        .withColumns({name: F.get("fields", (F.col(name) - 1).cast("int")) for name in HEADINGS})
-        .withColumns({name: unquote(F.col(name)) for name in HEADINGS})
+        .withColumns({name: F.get("fields", (F.col(name) - 1).cast("int")) for name in headings})
+        .withColumns({name: unquote(F.col(name)) for name in headings})
     )
     return fields.select(
         F.col("line_id").alias("row_id"),
@@ -53,6 +60,7 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
         _number("article_type_id", "int"),
         "article_type_name",
         _number("category_id", "int"),
+        *(name for name in headings if name not in HEADINGS),
     )
 
 
@@ -60,23 +68,41 @@ def _number(name: str, data_type: str) -> Column:
     return exact_integer(F.col(name), data_type).alias(name)
 
 
-def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_splits(
+    spark: SparkSession, paths: Mapping[str, str], extra: Headings = None, strict: bool = False
+) -> DataFrame:
     """Read one CSV file per named split into one catalog."""
     files = [read_lines(spark, path).withColumn("split", F.lit(s)) for s, path in paths.items()]
     # Stored, because the header and the records must see the same line ids.
-    return parse_catalog(materialize(reduce(DataFrame.unionByName, files)))
+    return parse_catalog(materialize(reduce(DataFrame.unionByName, files)), extra, strict)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(
+    spark: SparkSession, path: str, extra: Headings = None, strict: bool = False
+) -> DataFrame:
     """Read a single CSV file as a split named after it."""
-    return read_splits(spark, {path.rpartition("/")[2].removesuffix(".csv"): path})
+    return read_splits(spark, {path.rpartition("/")[2].removesuffix(".csv"): path}, extra, strict)
 
 
-def open_catalog(spark: SparkSession, path: str, splits: Sequence[str] | None = None) -> DataFrame:
+def _packed_lines(spark: SparkSession, path: str, file_names: Sequence[str]) -> DataFrame:
+    lines = read_table_at(spark, path, "catalog_lines")
+    if file_names:
+        lines = lines.where(F.col("file_name").isin(*file_names))
+    return lines.withColumn("split", F.regexp_replace("file_name", r"\.csv\z", ""))
+
+
+def open_catalog(spark: SparkSession, path: str, splits: Sequence[str] = ()) -> DataFrame:
     """Read all or some splits from a folder of ``<split>.csv``, or a Parquet table of the lines."""
     if not is_packed(path):
         return read_splits(spark, {split: f"{path}/{split}.csv" for split in splits or SPLITS})
-    lines = read_table_at(spark, path, "catalog_lines")
-    if splits:
-        lines = lines.where(F.col("file_name").isin([f"{split}.csv" for split in splits]))
-    return parse_catalog(lines.withColumn("split", F.regexp_replace("file_name", r"\.csv\z", "")))
+    return parse_catalog(_packed_lines(spark, path, [f"{split}.csv" for split in splits]))
+
+
+def open_records(
+    spark: SparkSession, path: str, extra: Headings = None, strict: bool = False
+) -> DataFrame:
+    """Read one CSV file, which may lie in a packed table: ``lines.parquet/train.csv``."""
+    folder, _, file_name = path.rpartition("/")
+    if not is_packed(folder):
+        return read_catalog(spark, path, extra, strict)
+    return parse_catalog(_packed_lines(spark, folder, [file_name]), extra, strict)

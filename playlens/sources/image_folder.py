@@ -1,140 +1,80 @@
-"""Folders of ``.jpg`` files as tables of bitmaps, decoded on the executors by Spark's image source.
+"""Folders of ``.jpg`` files as tables of bitmaps, read and decoded on the executors.
 
 A bitmap is ``(height, width, channels, pixels)`` with grey, BGR or BGRA bytes. The content of a
 file, not its name, tells whether it is JPEG or PNG. A file that does not decode keeps its row,
-with nulls for the bitmap.
+with nulls for the bitmap. Given a table of ``wanted`` file names, only those files are decoded.
 """
 
-import textwrap
-import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.functions.parsing import file_name_of
+from playlens.errors import BadInputError
+from playlens.functions.decoding import decoded
+from playlens.functions.parsing import fields_of
 from playlens.operators.catalog import IMAGE_SUFFIX
-from playlens.sources.tables import is_packed, read_table_at
-from playlens.storage.files import exists
-from playlens.storage.scratch import literal_table, materialize, scratch_path
+from playlens.sources.tables import SCHEMAS, is_packed, read_table_at
+from playlens.storage.files import exists, qualified
+from playlens.storage.scratch import materialize
 
-# The bytes with which JPEG and PNG files begin, and the marker that ends a JPEG's pixels.
-_JPEG_START = b"\xff\xd8\xff"
-_JPEG_END = b"\xff\xd9"
-_PNG_START = b"\x89PNG\r\n\x1a\n"
+_FILES_PER_TASK = 2000
+_FILES_AT_ONCE = 64
 
-_MAX_NAME_LENGTH = 200
 
-# Settings for a job that decodes many small files. By default a task takes only a few dozen files,
-# and the image source generates code anew for each, which takes longer than decoding it.
-# Rows that hold images are also too large to be read back by the thousand.
-DECODING_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "32k",
-    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-}
-
-
-def open_images(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Decode a folder of images, or a Parquet table of its files; ``names`` picks out a few."""
+def open_images(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Decode a folder of images, or a Parquet table of its files."""
     if not is_packed(path):
-        return read_images(spark, path, names)
+        return read_images(spark, path, wanted)
     files = read_table_at(spark, path, "image_files")
-    return decode_files(files if names is None else files.where(F.col("file_name").isin(*names)))
-
-
-def read_images(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    """``file_name`` and bitmap of every ``.jpg`` file in ``folder``, or of the named ones."""
-    paths = [folder]
-    if names is not None:
-        paths = [f"{folder}/{name}" for name in set(names) if exists(spark, f"{folder}/{name}")]
-    contents, images = (
-        spark.read.load(paths, format=source, pathGlobFilter=f"*{IMAGE_SUFFIX}")
-        for source in ("binaryFile", "image")
-    )
-    # A scan lists empty files but gives no row for them, so they would pass for missing ones.
-    listed = literal_table(spark, [(uri,) for uri in contents.inputFiles()], "uri string")
-    complete = contents.where(_looks_complete(F.col("content")))
-    rejected = materialize(
-        listed.select(file_name_of("uri").alias("file_name")).subtract(
-            complete.select(file_name_of("_metadata.file_name"))
-        )
-    )
-    bitmaps = _bitmaps(images, file_name_of("image.origin"))
-    return bitmaps.join(rejected, "file_name", "left_anti").unionByName(
-        rejected, allowMissingColumns=True
-    )
-
-
-def decode_files(files: DataFrame, files_per_scan: int = 1_000_000) -> DataFrame:
-    """``file_name`` and bitmap of every ``.jpg`` row of a ``(file_name, content)`` table.
-
-    Spark's decoder reads only files, so each task unpacks its rows into a subfolder of the shared
-    folder, and just the subfolders' names are collected. A scan holds the listing of all its files
-    in memory, so more than ``files_per_scan`` are decoded and stored one part after the other.
-    """
-    spark = files.sparkSession
-    files = files.select("file_name", "content").where(F.col("file_name").endswith(IMAGE_SUFFIX))
-    complete = _looks_complete(F.col("content"))
-    unpack = partial(_unpack, root=scratch_path(spark, "images"))
-    unpacked = files.where(complete).mapInArrow(unpack, "folder string, files bigint").collect()
-
-    parts, files_so_far = defaultdict(list), 0
-    for folder, count in unpacked:
-        parts[files_so_far // files_per_scan].append(folder)
-        files_so_far += count
-    # The last part can stay lazy.
-    *earlier, last = parts.values() or [[]]
-    decoded = [materialize(_decode_unpacked(spark, folders)) for folders in earlier]
-    bitmaps = reduce(DataFrame.union, decoded, _decode_unpacked(spark, last))
-    return bitmaps.unionByName(files.where(~complete).select("file_name"), allowMissingColumns=True)
-
-
-def _decode_unpacked(spark: SparkSession, folders: list[str]) -> DataFrame:
-    images = spark.read.load(folders, format="image", recursiveFileLookup=True)
-    hex_name = F.replace(F.substring_index("image.origin", ".files/", -1), F.lit("/"), F.lit(""))
-    return _bitmaps(images, F.unhex(hex_name).cast("string"))
-
-
-def _looks_complete(content: Column) -> Column:
-    """Spark's decoder would also take other formats, and pads a cut-off JPEG with grey."""
-    jpeg = F.startswith(content, F.lit(_JPEG_START)) & F.contains(content, F.lit(_JPEG_END))
-    return jpeg | F.startswith(content, F.lit(_PNG_START))
-
-
-def _bitmaps(images: DataFrame, file_name: Column) -> DataFrame:
-    image = F.when(F.col("image.height") > 0, F.col("image"))
-    return images.select(
-        file_name.alias("file_name"),
-        image["height"].alias("height"),
-        image["width"].alias("width"),
-        image["nChannels"].alias("channels"),
-        image["data"].alias("pixels"),
-    )
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write a partition's files to a folder of this attempt's own, so a retry disturbs nothing.
-
-    Names are written in hex: as they stand they could be hidden, illegal or lead out of the folder.
+    if wanted is not None:
+        # Joined as bytes, so that a later join by name shuffles afresh and can split a hot name.
+        names = materialize(wanted.selectExpr("binary(file_name) AS name").distinct())
+        files = files.join(names, F.expr("binary(file_name) = name"), "left_semi")
+    return decode_files(files)
+
+
+def read_images(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """``file_name`` and bitmap of every ``.jpg`` file in ``folder``.
+
+    Tasks list and open the files themselves, each once. Spark's file sources would hold the whole
+    listing in one process, and skip empty files and names that begin with ``_`` or ``.``. With
+    ``wanted`` the folder is not listed at all.
     """
-    uri = f"{root}/{uuid.uuid4().hex}.files"
-    store, folder = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-    made, count = set(), 0
-    for batch in batches:
-        count += len(batch)
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            parts = textwrap.wrap(name.encode().hex(), _MAX_NAME_LENGTH)
-            parent = "/".join([folder, *parts[:-1]])
-            if parent not in made:
-                store.create_dir(parent)
-                made.add(parent)
-            with store.open_output_stream(f"{parent}/{parts[-1]}", compression=None) as file:
-                file.write(content.as_buffer())
-    if count:
-        yield pa.record_batch({"folder": [uri], "files": [count]})
+    if not exists(spark, folder):
+        raise BadInputError(f"no such image folder: {folder}")
+    uri = quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        names = (entry.base_name for entry in store.get_file_info(FileSelector(root)))
+        yield from pa.table({"file_name": pa.array(names, pa.string())}).to_batches(10_000)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for part in (p for batch in batches for p in pa.table(batch).to_batches(_FILES_AT_ONCE)):
+            paths = [f"{root}/{name}" for name in part["file_name"].to_pylist()]
+            if found := [entry for entry in store.get_file_info(paths) if entry.is_file]:
+                yield pa.RecordBatch.from_pylist([_file_row(store, entry) for entry in found])
+
+    if wanted is None:
+        wanted = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    name = F.col("file_name")
+    names = wanted.select(name).where(name.endswith(IMAGE_SUFFIX) & ~name.contains("/"))
+    names = materialize(names.distinct())
+    tasks = max(spark.sparkContext.defaultParallelism, names.count() // _FILES_PER_TASK)
+    return decode_files(names.repartition(tasks, name).mapInArrow(read, SCHEMAS["image_files"]))
+
+
+def _file_row(store: FileSystem, entry) -> dict:
+    with store.open_input_stream(entry.path, compression=None) as file:
+        return {"file_name": entry.base_name, "content": file.readall()}
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """``file_name`` and bitmap of every ``.jpg`` row of a ``(file_name, content)`` table."""
+    bitmap = fields_of(decoded(files.sparkSession, F.col("content")))
+    return files.where(F.col("file_name").endswith(IMAGE_SUFFIX)).select("file_name", bitmap)

@@ -9,7 +9,7 @@ from playlens.jobs import catalog as jobs
 from playlens.operators import images
 from playlens.plans import images as plans
 from playlens.plans.catalog import CATALOG_FILES_LOAD_SQL
-from playlens.sources.image_folder import decode_files, read_images
+from playlens.sources.image_folder import decode_files, open_images, read_images
 from playlens.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import DAMAGED_FILES, PICTURES, TABLES
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -50,8 +50,11 @@ def test_a_packed_folder_decodes_like_the_folder(spark, image_folder, awkward_di
 
 
 @pytest.mark.parametrize(("names", "found"), [(["1.jpg", "4.jpg", "99.jpg"], 2), ([], 0)])
-def test_only_the_named_files_are_read(spark, image_folder, names, found):
-    assert read_images(spark, image_folder, names).count() == found
+def test_only_the_wanted_files_are_decoded(spark, image_folder, awkward_dir, names, found):
+    rows = [(name,) for name in [*names, *names, None, "thumbnails/1.jpg"]]
+    wanted = spark.createDataFrame(rows, "file_name string")
+    for path in (image_folder, table_path(awkward_dir, "image_files")):
+        assert open_images(spark, path, wanted).count() == found
 
 
 def test_jpeg_decodes_closely_and_damage_is_noticed(spark):
@@ -86,9 +89,71 @@ def test_packed_file_names_are_never_used_as_paths(spark):
     ]
 
 
-def test_decoding_in_parts_gives_the_same_bitmaps(spark):
-    files = spark.createDataFrame(TABLES["image_files"], SCHEMAS["image_files"]).repartition(4)
-    assert_same_rows(decode_files(files, files_per_scan=1), decode_files(files))
+def with_thumbnail(jpeg, thumbnail):
+    exif = b"Exif\0\0" + thumbnail
+    return jpeg[:2] + b"\xff\xe1" + (len(exif) + 2).to_bytes(2, "big") + exif + jpeg[2:]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_file_decodes_if_and_only_if_all_its_pixels_are_there(spark, tmp_path, packed):
+    jpeg, lossless = encoded(spark, picture(0, 64, 48), "jpeg"), png(picture(0, 64, 48))
+    framed = with_thumbnail(jpeg, encoded(spark, picture(1), "jpeg"))
+    whole = {
+        "_2.jpg": jpeg,
+        ".3.jpg": jpeg,
+        "no-end.jpg": jpeg[:-2],
+        "framed.jpg": framed,
+        "framed-no-end.jpg": framed[:-2],
+        "trailing.jpg": jpeg + b"more",
+    }
+    # These files are cut off on purpose.
+    cut = {"framed-half.jpg": framed[:-1000], "nearly.jpg": jpeg[:-6], "png.jpg": lossless[:-40]}
+    files = whole | cut | {"no-end-png.jpg": lossless[:-12]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    table = spark.createDataFrame(list(files.items()), SCHEMAS["image_files"])
+    bitmaps = decode_files(table) if packed else read_images(spark, str(tmp_path))
+    found = dict(rows_of(bitmaps.select("file_name", "pixels")))
+    assert len(found["_2.jpg"]) == 64 * 48 * 3
+    assert found.pop("no-end-png.jpg") == picture(0, 64, 48)[:, :, ::-1].tobytes()
+    assert found == dict.fromkeys(whole, found["_2.jpg"]) | dict.fromkeys(cut)
+
+
+def test_a_missing_image_folder_is_refused(spark, tmp_path):
+    with pytest.raises(BadInputError, match="no such image folder"):
+        read_images(spark, str(tmp_path / "absent"))
+
+
+@pytest.fixture
+def csv_file(tmp_path):
+    lines = ["note,imageId", '"a, ""b""",1', " ", "NA,4", ",+1", " x ,abc", "é,99"]
+    (tmp_path / "own.csv").write_text("\n".join(lines), encoding="utf-8")
+    return str(tmp_path / "own.csv")
+
+
+def test_any_column_can_be_the_target(spark, csv_file, image_folder, tmp_path):
+    samples = jobs.write_dataset(spark, csv_file, image_folder, str(tmp_path / "out"), "note")
+    assert rows_of(samples.select("row_idx", "image_id", "target", "status", "rgb")) == [
+        (0, 1, 'a, "b"', "ok", PICTURES["1.jpg"].tobytes()),
+        (1, 4, "NA", "corrupt", None),
+        (2, 1, None, "ok", PICTURES["1.jpg"].tobytes()),
+        (3, None, " x ", "missing", None),
+        (4, 99, "é", "missing", None),
+    ]
+
+
+def test_an_unknown_heading_gives_nulls_or_fails(spark, csv_file, image_folder, tmp_path):
+    paths = csv_file, image_folder, str(tmp_path / "out")
+    for heading, complaint in (("Note", "heading 'Note'"), ("note", "no usable image")):
+        with pytest.raises(BadInputError, match=complaint):
+            jobs.write_dataset(spark, *paths, heading, strict=True)
+    assert rows_of(jobs.write_dataset(spark, *paths, "Note").select("target")) == [(None,)] * 5
+
+
+def test_one_dataset_agrees_with_the_nine(spark, any_dir):
+    own = plans.custom_dataset_load(spark, any_dir).drop("target")
+    train = plans.image_datasets_load(spark, any_dir).where("dataset = 'train'")
+    assert_same_rows(own, train.select(own.columns))
 
 
 def test_datasets_pair_each_record_with_its_image(spark, awkward_dir):
