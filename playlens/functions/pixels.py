@@ -7,6 +7,7 @@ works on the RGB form: a ``height x width x 3`` array of bytes with red first.
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,32 @@ def is_whole() -> Column:
     return F.coalesce(sound & (F.length("pixels") == size), F.lit(False))
 
 
+def bytes_of_images(function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The bytes that ``function`` makes of each whole bitmap, called on many images at once.
+
+    Images of one shape are stacked along a last axis, so a transform of rows and columns applies
+    to the stack as it does to one image. Use it on whole bitmaps only.
+    """
+
+    @F.arrow_udf("binary")
+    def of_stacks(
+        height: pa.Array, width: pa.Array, channels: pa.Array, pixels: pa.Array
+    ) -> pa.Array:
+        shapes = pd.DataFrame(np.column_stack([height, width, channels])).groupby([0, 1, 2]).indices
+        results = []
+        for shape, rows in shapes.items():
+            content = pixels.take(rows).buffers()[2]
+            stored = np.frombuffer(content, np.uint8, len(rows) * np.prod(shape))
+            stack = np.moveaxis(stored.reshape(-1, *shape)[..., _RGB_CHANNELS[shape[2]]], 0, -1)
+            made = np.moveaxis(function(stack), -1, 0).astype(np.uint8).tobytes()
+            each = pa.binary(len(made) // len(rows))
+            results.append(pa.Array.from_buffers(each, len(rows), [None, pa.py_buffer(made)]))
+        joined = pa.concat_arrays([result.cast(pa.binary()) for result in results])
+        return joined.take(np.argsort(np.concatenate(list(shapes.values()))))
+
+    return of_stacks(*BITMAP_COLUMNS)
+
+
 def of_image(function: Callable[[np.ndarray], object], returns: str) -> Column:
     """``function`` of each row's RGB form, computed on Arrow batches; null unless it is whole."""
     spark_type = DataType.fromDDL(returns)

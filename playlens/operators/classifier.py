@@ -1,38 +1,23 @@
-"""Image classification by shrunk linear discriminant analysis.
-
-A class is described by the mean of its images, and all classes share one covariance. Both come
-from sums, so training is a single pass however many images there are, the model's size depends
-only on the number of classes, and a class can be learned from a handful of examples.
+"""Image classification by linear discriminant analysis of a grid of mean colours.
 
 Several independent problems, each named by a ``scenario``, are trained and applied together.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.pixels import of_image
+from playlens.functions.pixels import bytes_of_images
 from playlens.functions.transforms import resize
-from playlens.functions.vectors import from_matrix, to_matrix
+from playlens.operators.discriminant import apply_classifiers, fit_classifiers
 from playlens.operators.images import whole_bitmaps
 from playlens.storage.scratch import materialize
 
 # An image is described by the mean colour of each cell of a grid with these rows and columns.
 _GRID = (12, 9)
-SHRINKAGE = 0.3
-# The sums that are collected: a row for each class and each feature of every scenario.
-_MAX_MOMENT_ROWS = 20_000
-_ROWS_AT_ONCE = 1024
 
 
 class Scenario(NamedTuple):
@@ -43,24 +28,16 @@ class Scenario(NamedTuple):
     target: str = "article_type_id"
 
 
-class Discriminant(NamedTuple):
-    """A trained classifier: ``features @ weights + offsets`` scores the ``classes``."""
-
-    classes: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-
-
 def image_features(bitmaps: DataFrame) -> DataFrame:
     """``(image_id, features)`` for whole bitmaps: a byte per grid cell and colour."""
     probe = resize(2 * _GRID[0], 2 * _GRID[1])
 
-    def cell_means(image: np.ndarray) -> bytes:
-        probes = probe(image).astype(np.uint16)
+    def cell_means(images: np.ndarray) -> np.ndarray:
+        probes = probe(images).astype(np.uint16)
         rows = probes[0::2] + probes[1::2]
-        return ((rows[:, 0::2] + rows[:, 1::2]) // 4).astype(np.uint8).tobytes()
+        return (rows[:, 0::2] + rows[:, 1::2]) // 4
 
-    features = of_image(cell_means, "binary").alias("features")
+    features = bytes_of_images(cell_means).alias("features")
     return whole_bitmaps(bitmaps).select("image_id", features)
 
 
@@ -88,52 +65,12 @@ def classify(
     samples = materialize(
         listed.where(F.size("roles") > 0).join(image_features(bitmaps).hint("merge"), "image_id")
     ).select(F.inline("roles"), "row_id", "image_id", "features")
-    models = fit_classifiers(samples.where("learns"))
-    return apply_classifiers(models, samples.where(~F.col("learns"))).select(
+    classes = fit_classifiers(samples.where("learns"))
+    return apply_classifiers(classes, samples.where(~F.col("learns"))).select(
         "scenario", "row_id", "image_id", "target", "predicted", "confidence"
     )
 
 
-def fit_classifiers(samples: DataFrame, shrinkage: float = SHRINKAGE) -> dict[str, Discriminant]:
-    """A model for each scenario that has labelled ``(scenario, target, features)`` rows.
-
-    ``shrinkage`` pulls the covariance towards a multiple of the identity; without it, there would
-    have to be many more images than features.
-    """
-    labelled = samples.where(F.col("target").isNotNull()).select("scenario", "target", "features")
-    moments = (
-        labelled.mapInArrow(
-            _partial_moments,
-            "scenario string, is_class boolean, index int, size bigint, sums array<double>",
-        )
-        .groupBy("scenario", "is_class", "index")
-        .agg(
-            F.sum("size").alias("size"),
-            vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
-        )
-        .limit(_MAX_MOMENT_ROWS + 1)
-        .toArrow()
-    )
-    if len(moments) > _MAX_MOMENT_ROWS:
-        raise ValueError("too many classes for a model that every task holds; is the target an id?")
-    return {
-        scenario: _discriminant(rows.sort_by("index"), shrinkage)
-        for scenario, rows in _by_scenario(moments)
-    }
-
-
-def apply_classifiers(models: Mapping[str, Discriminant], samples: DataFrame) -> DataFrame:
-    """Replace ``features`` by ``predicted`` and its probability; null where there is no model."""
-    schema = samples.drop("features").withColumns(
-        {"predicted": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")}
-    )
-    # Plain tuples, because a broadcast value's class would have to be importable on executors.
-    shared = samples.sparkSession.sparkContext.broadcast(
-        {scenario: tuple(model) for scenario, model in models.items()}
-    )
-    return samples.mapInArrow(partial(_predict, models=shared), schema.schema)
-
-
 def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     """Labelled samples, right predictions and their ratio, per scenario and any other columns."""
     return (
@@ -157,69 +94,3 @@ def confusions(predictions: DataFrame) -> DataFrame:
     share = (F.col("row_count") / F.col("labelled_rows")).alias("class_share")
     sized = mistakes.join(accuracy(predictions, "target"), ["scenario", "target"])
     return sized.select(*mistakes.columns, share)
-
-
-def _by_scenario(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
-    for scenario in rows["scenario"].unique():
-        yield scenario.as_py(), rows.filter(pc.equal(rows["scenario"], scenario))
-
-
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per scenario, a partition's feature sums by class and the rows of its Gram matrix."""
-    grams = defaultdict(float)
-    for batch in batches:
-        for scenario, rows in _by_scenario(batch):
-            rows = rows.sort_by("target")
-            features = to_matrix(rows["features"])
-            grams[scenario] += features.T @ features
-            classes, starts, sizes = np.unique(
-                rows["target"], return_index=True, return_counts=True
-            )
-            yield _moment_rows(scenario, True, classes, sizes, np.add.reduceat(features, starts))
-    for scenario, gram in grams.items():
-        yield _moment_rows(scenario, False, np.arange(len(gram)), np.zeros(len(gram), int), gram)
-
-
-def _moment_rows(scenario: str, is_class: bool, index, sizes, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "scenario": [scenario] * len(sums),
-            "is_class": [is_class] * len(sums),
-            "index": pa.array(index, pa.int32()),
-            "size": pa.array(sizes, pa.int64()),
-            "sums": from_matrix(sums),
-        }
-    )
-
-
-def _discriminant(moments: pa.Table, shrinkage: float) -> Discriminant:
-    is_class, sums = moments["is_class"].to_numpy(), to_matrix(moments["sums"])
-    sizes = moments["size"].to_numpy()[is_class]
-    means = sums[is_class] / sizes[:, None]
-    scatter = sums[~is_class] - means.T @ sums[is_class]
-    covariance = scatter / max(sizes.sum() - len(sizes), 1)
-    # The floor serves classes of one image each, which show no variation at all.
-    variance = max(covariance.diagonal().mean(), 1.0)
-    shrunk = (1 - shrinkage) * covariance + shrinkage * variance * np.eye(len(covariance))
-    weights = np.linalg.solve(shrunk, means.T)
-    offsets = np.log(sizes) - 0.5 * np.einsum("cf,fc->c", means, weights)
-    return Discriminant(moments["index"].to_numpy()[is_class], weights, offsets)
-
-
-def _predict(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE)):
-        for scenario, rows in _by_scenario(part):
-            predicted, confidence = pa.nulls(len(rows), "int32"), pa.nulls(len(rows), "float64")
-            if scenario in models.value:
-                predicted, confidence = _likeliest(rows["features"], *models.value[scenario])
-            rows = rows.drop_columns("features").append_column("predicted", predicted)
-            yield rows.append_column("confidence", confidence)
-
-
-def _likeliest(
-    features: pa.Array, classes: np.ndarray, weights: np.ndarray, offsets: np.ndarray
-) -> tuple[pa.Array, pa.Array]:
-    scores = to_matrix(features) @ weights + offsets
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    # The first of the likeliest classes, so that rounding noise never breaks a tie.
-    return pa.array(classes[np.isclose(odds, 1).argmax(axis=1)]), pa.array(1 / odds.sum(axis=1))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.errors import fail_on_any
-from playlens.functions.pixels import BITMAP_COLUMNS, is_whole, of_image
+from playlens.functions.pixels import BITMAP_COLUMNS, bytes_of_images, is_whole, of_image
 from playlens.functions.transforms import Transform
 
 COLOURS = ("red", "green", "blue")
@@ -42,7 +42,7 @@ def whole_bitmaps(bitmaps: DataFrame) -> DataFrame:
 
 def images_to_rgb(bitmaps: DataFrame) -> DataFrame:
     """Replace the pixels of whole bitmaps by ``rgb``: grey is repeated and alpha is dropped."""
-    rgb = of_image(np.ndarray.tobytes, "binary")
+    rgb = bytes_of_images(np.asarray)
     return whole_bitmaps(bitmaps).withColumn("rgb", rgb).drop("channels", "pixels")
 
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens.jobs.classification import FROM_SUPPORT, FULLY_TRAINED, SCENARIOS
-from playlens.operators.classifier import SHRINKAGE, classify, fit_classifiers
+from playlens.operators.classifier import classify
+from playlens.operators.discriminant import SHRINKAGE, apply_classifiers, fit_classifiers
 from playlens.plans import classification as plans
 from playlens.plans.images import RGB_FORMS_SQL, read_catalog_and_bitmaps
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -80,11 +81,31 @@ def test_sums_from_many_tasks_give_the_textbook_discriminant(spark):
     features = rng.integers(0, 50, (300, 6)) + targets[:, None]
     rows = [("s", int(target), row.tolist()) for target, row in zip(targets, features)]
     frame = spark.createDataFrame(rows, "scenario string, target int, features array<int>")
-    model = fit_classifiers(frame.repartition(7))["s"]
+    _, classes, weights, _ = zip(*rows_of(fit_classifiers(frame.repartition(7)).table))
 
-    means = np.array([features[targets == label].mean(axis=0) for label in model.classes])
-    residuals = features - means[np.searchsorted(model.classes, targets)]
+    means = np.array([features[targets == label].mean(axis=0) for label in classes])
+    residuals = features - means[np.searchsorted(classes, targets)]
     covariance = residuals.T @ residuals / (300 - 3)
     shrunk = (1 - SHRINKAGE) * covariance + SHRINKAGE * np.trace(covariance) / 6 * np.eye(6)
-    assert list(model.classes) == [-1, 4, 70]
-    assert shrunk @ model.weights == pytest.approx(means.T)
+    assert list(classes) == [-1, 4, 70]
+    assert np.array(weights) @ shrunk == pytest.approx(means)
+
+
+def one_sample_per_class(spark, count):
+    features = "array(id % 160, id DIV 160) AS features"
+    return spark.range(count).selectExpr("'s' AS scenario", "int(id) AS target", features)
+
+
+def test_any_number_of_classes_can_be_told_apart(spark):
+    known = one_sample_per_class(spark, 25_000)
+    found = rows_of(apply_classifiers(fit_classifiers(known), known.where("target % 50 = 0")))
+    assert [row[1:3] for row in found] == [(target, target) for target in range(0, 25_000, 50)]
+
+
+def test_blocks_of_classes_give_the_same_predictions_and_ties(spark):
+    known = one_sample_per_class(spark, 30)
+    twins = known.withColumn("target", F.col("target") + 100)
+    classes = fit_classifiers(known.union(twins))
+    together = apply_classifiers(classes, twins)
+    assert_same_rows(apply_classifiers(classes, twins, block_classes=7), together)
+    assert [row[2] for row in rows_of(together)] == list(range(30))
