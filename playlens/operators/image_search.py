@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.pixels import of_image
+from playlens.functions.pixels import bytes_of_images
 from playlens.functions.transforms import resize
 from playlens.operators.catalog import in_splits
 from playlens.operators.images import whole_bitmaps
@@ -13,9 +13,8 @@ from playlens.storage.scratch import materialize, materialize_all
 
 
 def thumbnails(bitmaps: DataFrame, height: int = 8, width: int = 6) -> DataFrame:
-    """``(image_id, vector)`` for whole bitmaps: the RGB values of a small copy."""
-    shrink = resize(height, width)
-    vector = of_image(lambda image: shrink(image).ravel().astype("int16"), "array<smallint>")
+    """``(image_id, vector)`` for whole bitmaps: the RGB bytes of a small copy."""
+    vector = bytes_of_images(resize(height, width))
     return whole_bitmaps(bitmaps).select("image_id", vector.alias("vector"))
 
 

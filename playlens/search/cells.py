@@ -1,22 +1,27 @@
-"""Dividing candidates into cells, so that a query need visit only those that can hold a match."""
+"""Dividing candidates into cells, so that a query need visit only those that can hold a match.
+
+Cells are learned on two levels: a few coarse groups from a small sample, and then the centres of
+each group in a task of its own. What the members of a cell reach at most, its *extents*, bounds
+the score of any query there.
+"""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.vectors import dot, to_matrix
+from playlens.functions.vectors import from_matrix, to_matrix
 from playlens.search.scoring import Metric
 
-MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 24
+_SAMPLE_PER_GROUP = 200
 _LLOYD_STEPS = 6
-_CHUNK = 1024
-_QUANTILE_ERROR = 1e-4
+_PRINCIPAL_AXES = 16
+_VALUES_AT_ONCE = 1 << 20
 
 
 def hashed_sample(rows: DataFrame, id_column: str, size: int) -> pa.Table:
@@ -24,39 +29,124 @@ def hashed_sample(rows: DataFrame, id_column: str, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64(id_column), id_column).limit(size).toArrow()
 
 
-def in_chunks(matrix: np.ndarray) -> list[np.ndarray]:
-    """Row blocks small enough to be compared with every cell at once."""
-    return np.split(matrix, range(_CHUNK, len(matrix), _CHUNK))
+def in_chunks(rows: int, cells: int) -> Iterator[slice]:
+    """Runs of rows small enough to be compared with every cell at once."""
+    step = max(_VALUES_AT_ONCE // cells, 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _squares(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    own = (vectors**2).sum(axis=1, keepdims=True)
+    return (own - 2 * vectors @ centres.T + (centres**2).sum(axis=1)).clip(min=0)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = in_chunks(len(vectors), len(centres))
+    return np.concatenate([_squares(vectors[part], centres).argmin(axis=1) for part in parts])
+
+
+def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+    centres = points[:count]
+    for _ in range(_LLOYD_STEPS):
+        homes = _nearest(points, centres)
+        sums, sizes = np.zeros_like(centres), np.bincount(homes, minlength=len(centres))
+        np.add.at(sums, homes, points)
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def _thinned(candidates: DataFrame, share: float) -> DataFrame:
+    return candidates.where(F.pmod(F.xxhash64("match_id"), F.lit(1 << 40)) < share * (1 << 40))
+
+
+def _coarse_sample(candidates: DataFrame, size: int, groups: int) -> np.ndarray:
+    wanted = groups * _SAMPLE_PER_GROUP
+    # Without thinning, every partition would send a whole sample to the one task that merges.
+    sample = hashed_sample(_thinned(candidates, 2 * wanted / size), "match_id", wanted)
+    return to_matrix(sample["vector"])
+
+
+def _fine_centres(
+    candidates: DataFrame, size: int, cells: int, group_of: Callable, space: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The groups, rising, and centres of about ``cells`` cells of the vectors times ``space``."""
+    share = min(cells * _SAMPLE_PER_CELL / size, 1.0)
+
+    @F.arrow_udf("int")
+    def group(vectors: pa.Array) -> pa.Array:
+        return pa.array(group_of(to_matrix(vectors)), pa.int32())
+
+    def divide(members: pa.Table) -> pa.Table:
+        points = to_matrix(members.sort_by("draw")["vector"]) @ space
+        centres = _k_means(points, max(round(len(points) * cells / (share * size)), 1))
+        columns = [members["group"][: len(centres)], np.arange(len(centres)), from_matrix(centres)]
+        return pa.table(columns, ["group", "number", "centre"])
+
+    found = (
+        _thinned(candidates, share)
+        .select(group("vector").alias("group"), F.xxhash64("match_id").alias("draw"), "vector")
+        .groupBy("group")
+        .applyInArrow(divide, "group int, number bigint, centre array<double>")
+        .toArrow()
+        .sort_by([("group", "ascending"), ("number", "ascending")])
+    )
+    return found["group"].to_numpy(), to_matrix(found["centre"])
 
 
 @dataclass(frozen=True)
-class LengthBands:
-    """Cells for dot products: bands of similar length, the longest vectors first.
+class Directions:
+    """Cells for dot products: bands of similar length, each divided by direction.
 
-    High dot products need long vectors, so most queries are settled within the first few bands.
+    The ``centres`` lie in coordinates along ``axes`` that stretch whatever queries weigh most.
     """
 
     edges: np.ndarray
-    # An exact search opens with one wide band, within which a task prunes by length on its own.
-    cells_per_task: ClassVar[int] = 2
-    opening_cells: ClassVar[int] = 1
+    bands: np.ndarray
+    centres: np.ndarray
+    axes: np.ndarray
 
     @classmethod
-    def fit(cls, candidates: DataFrame, size: int, dimension: int, cell_rows: int) -> "LengthBands":
-        """Bands of about ``cell_rows`` of the ``size`` candidates."""
-        count = min(max(math.ceil(size / cell_rows), 2), MAX_CELLS)
-        shorter = [band / count for band in range(1, count)]
-        lengths = candidates.select(F.sqrt(dot("vector", "vector", dimension)).alias("length"))
-        return cls(np.unique(lengths.approxQuantile("length", shorter, _QUANTILE_ERROR))[::-1])
+    def fit(cls, candidates: DataFrame, size: int, cells: int, trial: np.ndarray) -> "Directions":
+        """About ``cells`` cells for ``size`` candidates and for queries like those in ``trial``."""
+        count = math.isqrt(cells)
+        lengths = np.linalg.norm(_coarse_sample(candidates, size, count), axis=1)
+        edges = np.quantile(lengths, np.arange(1, count) / count)
+        weights, axes = np.linalg.eigh(trial.T @ trial / len(trial))
+        axes = axes * np.sqrt(weights.clip(min=1e-6 * (weights.max() or 1)))
+
+        def band_of(vectors):
+            return np.searchsorted(edges, np.linalg.norm(vectors, axis=1))
+
+        bands, centres = _fine_centres(candidates, size, cells, band_of, axes)
+        filled, bands = np.unique(bands, return_inverse=True)
+        return cls(edges[filled[:-1]], bands, centres, axes)
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        return np.searchsorted(-self.edges, -np.linalg.norm(vectors, axis=1), side="right")
-
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no candidate in the cell exceeds."""
-        capped = np.outer(np.linalg.norm(queries, axis=1), self.edges)
-        return np.c_[np.full(len(queries), np.inf), capped]
+        bands = np.searchsorted(self.edges, np.linalg.norm(vectors, axis=1))
+        cells = np.empty(len(vectors), np.int64)
+        for band in np.unique(bands):
+            own, members = np.flatnonzero(self.bands == band), bands == band
+            cells[members] = own[_nearest(vectors[members] @ self.axes, self.centres[own])]
+        return cells
+
+    def reach(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Per vector: its length, its distance from its centre, and its coordinates both ways."""
+        points = vectors @ self.axes
+        radii = np.linalg.norm(points - self.centres[cells], axis=1)
+        return np.c_[np.linalg.norm(vectors, axis=1), radii, points, -points]
+
+    def bounds(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """For each query and cell, a score that no member exceeds: by length, ball and box."""
+        points = np.linalg.solve(self.axes, queries.T).T
+        by_length = np.outer(np.linalg.norm(queries, axis=1), extents[:, 0])
+        by_ball = points @ self.centres.T + np.outer(np.linalg.norm(points, axis=1), extents[:, 1])
+        by_box = np.c_[points, -points].clip(min=0) @ extents[:, 2:].T
+        return np.minimum.reduce([by_length, by_ball, by_box])
+
+    def promise(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """For each query and cell, a number that is higher where good matches are likelier."""
+        return self.bounds(queries, extents)
 
 
 @dataclass(frozen=True)
@@ -64,46 +154,49 @@ class Neighbourhoods:
     """Cells for distances: every vector belongs to the nearest of some k-means centres."""
 
     centres: np.ndarray
-    # An exact search opens with a few small cells, since a query may lie at the edge of its own.
-    cells_per_task: ClassVar[int] = 16
-    opening_cells: ClassVar[int] = 3
+    axes: np.ndarray
 
     @classmethod
     def fit(
-        cls, candidates: DataFrame, size: int, dimension: int, cell_rows: int
+        cls, candidates: DataFrame, size: int, cells: int, trial: np.ndarray
     ) -> "Neighbourhoods":
-        """Cells of about ``cell_rows`` candidates, learned from a sample of bounded size."""
-        count = min(math.ceil(size / cell_rows), MAX_CELLS)
-        wanted = count * _SAMPLE_PER_CELL
-        # Without thinning, every partition would send a whole sample to the one task that merges.
-        thinned = candidates.sample(min(2 * wanted / size, 1.0), seed=0)
-        points = to_matrix(hashed_sample(thinned, "match_id", wanted)["vector"])
-        centres = points[:count]
-        for _ in range(_LLOYD_STEPS):
-            homes = cls(centres).assign(points)
-            sums, sizes = np.zeros((count, dimension)), np.bincount(homes, minlength=count)
-            np.add.at(sums, homes, points)
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        return cls(centres)
+        """About ``cells`` cells for ``size`` candidates, and the axes on which they vary most."""
+        count = math.isqrt(cells)
+        sample = _coarse_sample(candidates, size, count)
+        coarse, spread = _k_means(sample, count), np.r_[sample, trial] - sample.mean(axis=0)
+        _, centres = _fine_centres(
+            candidates, size, cells, lambda v: _nearest(v, coarse), np.eye(sample.shape[1])
+        )
+        return cls(centres, np.linalg.eigh(spread.T @ spread)[1][:, -_PRINCIPAL_AXES:])
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        return np.concatenate([self._squares(part).argmin(axis=1) for part in in_chunks(vectors)])
+        return _nearest(vectors, self.centres)
+
+    def reach(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Per vector: its distance from its centre, and its projection on the axes both ways."""
+        points = vectors @ self.axes
+        return np.c_[np.linalg.norm(vectors - self.centres[cells], axis=1), points, -points]
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no candidate in the cell exceeds.
+    def bounds(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """For each query and cell, a score that no member exceeds.
 
-        Another cell lies wholly beyond the plane halfway between its centre and the query's own.
+        The cell lies within a ball, within a box along the axes, and beyond the plane halfway
+        between its centre and the query's own.
         """
-        squares = self._squares(queries)
+        squares, points = _squares(queries, self.centres), queries @ self.axes
+        by_ball = (np.sqrt(squares) - extents[:, 0]).clip(min=0) ** 2
+        sides = zip(np.c_[points, -points].T, extents[:, 1:].T)
+        by_box = sum((place[:, None] - side).clip(min=0) ** 2 for place, side in sides)
         excess = squares - squares.min(axis=1, keepdims=True)
-        spans = self._squares(self.centres[squares.argmin(axis=1)])
-        return -(excess**2) / (4 * np.where(spans > 0, spans, np.inf))
+        spans = _squares(self.centres[squares.argmin(axis=1)], self.centres)
+        by_plane = excess**2 / (4 * np.where(spans > 0, spans, np.inf))
+        return -np.maximum.reduce([by_ball, by_box, by_plane])
 
-    def _squares(self, vectors: np.ndarray) -> np.ndarray:
-        own = (vectors**2).sum(axis=1, keepdims=True)
-        return own - 2 * vectors @ self.centres.T + (self.centres**2).sum(axis=1)
+    def promise(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """For each query and cell, a number that is higher where good matches are likelier."""
+        return -_squares(queries, self.centres)
 
 
-Cells = LengthBands | Neighbourhoods
-CELLS_FOR = {Metric.DOT: LengthBands, Metric.DISTANCE: Neighbourhoods}
+Cells = Directions | Neighbourhoods
+CELLS_FOR = {Metric.DOT: Directions, Metric.DISTANCE: Neighbourhoods}

@@ -1,25 +1,25 @@
 """Finding each query's best candidates without forming the pairs.
 
 Queries are ``(query_id, vector)`` and candidates ``(match_id, vector)``, with unique ids and
-equally long vectors. Candidates are read more than once, so they should be stored. Matches are
-``(query_id, place, match_id, score)``, best first and ties to the smaller id.
+equally long vectors of numbers or of bytes. Both are read more than once, so they should be stored.
+Matches are ``(query_id, place, match_id, score)``, best first and ties to the smaller id.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import to_matrix
 from playlens.operators.ordering import top_rows
-from playlens.search.cells import CELLS_FOR, Cells, hashed_sample, in_chunks
-from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches, loosened
-from playlens.search.visits import count_by_cell, keep_best, score_broadcast, score_visits
-from playlens.storage.scratch import literal_table, materialize
+from playlens.search.cells import hashed_sample
+from playlens.search.index import Index, build_index
+from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches
+from playlens.search.visits import keep_best, score_broadcast, score_visits
+from playlens.storage.scratch import literal_table, materialize, release
 
 # A task holds at most this many queries and as many candidates, and of long vectors fewer.
 TASK_ROWS = 100_000
@@ -27,12 +27,6 @@ _TASK_VALUES = 4_000_000
 _TRIAL_QUERIES = 400
 
 
-class _Index(NamedTuple):
-    cells: Cells
-    candidates: DataFrame
-    sizes: dict[int, int]
-
-
 def top_matches(
     queries: DataFrame,
     candidates: DataFrame,
@@ -47,32 +41,27 @@ def top_matches(
     its few most promising cells, and afterwards only those whose bound reaches its ``floor``, the
     k-th best score found so far.
     """
-    size, dimension, task_rows = _measure(candidates, task_rows)
+    size, task_rows = _measure(candidates, task_rows)
     if not size:
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
     if size > task_rows and excluded is None:
         candidates, size = _without_spare_copies(candidates, k)
     if size <= task_rows:
         return score_broadcast(queries, candidates, k, metric, excluded)
+    if not len(trial := hashed_sample(queries, "query_id", _TRIAL_QUERIES)):
+        return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
+    index, placed = build_index(candidates, size, metric, trial, k, task_rows)
 
-    cell_rows = math.ceil(task_rows / CELLS_FOR[metric].cells_per_task)
-    index = _index(candidates, metric, size, dimension, cell_rows)
-
-    def search(routes: DataFrame, cells: Column) -> DataFrame:
-        visits = _visits(routes, cells)
-        return score_visits(visits, index.candidates, index.sizes, k, metric, task_rows, excluded)
+    def search(routes: DataFrame) -> DataFrame:
+        return score_visits(routes, placed, index.bundle_sizes(), k, metric, task_rows, excluded)
 
-    uninformed = queries.withColumn("floor", F.lit(-math.inf))
-    opening = _routes(uninformed, index, index.cells.opening_cells)
-    first = materialize(keep_best(search(opening, F.col("cells")), k))
+    opening = materialize(index.best_routes(queries, 1 + math.isqrt(len(index.sizes)) // 2))
+    first = materialize(keep_best(search(opening), k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
-    informed = (
-        opening.select("query_id", "vector", F.col("cells").alias("visited"))
-        .join(floors, "query_id", "left")
-        .fillna({"floor": -math.inf})
-    )
-    further = search(_routes(informed, index), F.array_except("cells", "visited"))
-    return keep_best(first.unionByName(further), k)
+    informed = opening.drop("floor").join(floors, "query_id", "left").fillna({"floor": -math.inf})
+    further = materialize(index.further_routes(informed))
+    release(opening)
+    return keep_best(first.unionByName(search(further)), k)
 
 
 def near_matches(
@@ -89,27 +78,23 @@ def near_matches(
     are answered exactly, and every query visits as many cells as it takes to find the share
     ``recall`` of those answers.
     """
-    size, dimension, task_rows = _measure(candidates, task_rows)
+    size, task_rows = _measure(candidates, task_rows)
     trial = hashed_sample(queries, "query_id", _TRIAL_QUERIES)
     if not size or not len(trial):
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
-    if size > task_rows:
-        candidates, size = _without_spare_copies(candidates, k)
-    index = _index(candidates, metric, size, dimension, max(2 * math.isqrt(size), 4 * k))
-    limit = _cells_for_recall(trial, index, k, metric, recall)
-    if metric is Metric.DOT:
-        # Every query would visit the same bands, so those are simply a shorter list of candidates.
-        shortlist = index.candidates.where(F.col("cell") <= sorted(index.sizes)[limit - 1])
-        return top_matches(queries, shortlist.drop("cell"), k, metric, task_rows=task_rows)
-    routes = _routes(queries.withColumn("floor", F.lit(-math.inf)), index, limit)
-    visits = _visits(routes, F.col("cells"))
-    return keep_best(score_visits(visits, index.candidates, index.sizes, k, metric, task_rows), k)
+    distinct, size = _without_spare_copies(candidates, k)
+    index, placed = build_index(distinct, size, metric, trial, k, task_rows)
+    release(distinct)
+    cells = _cells_for_recall(trial, index, placed, k, metric, recall)
+    routes = materialize(index.best_routes(queries, cells))
+    return keep_best(score_visits(routes, placed, index.bundle_sizes(), k, metric, task_rows), k)
 
 
-def _measure(candidates: DataFrame, task_rows: int) -> tuple[int, int, int]:
-    """The number of candidates, the length of their vectors, and how many of them fit a task."""
-    size, dimension = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return size, dimension, min(task_rows, _TASK_VALUES // (dimension or 1))
+def _measure(candidates: DataFrame, task_rows: int) -> tuple[int, int]:
+    """The number of candidates, and how many of them fit a task."""
+    length = F.length if dict(candidates.dtypes)["vector"] == "binary" else F.size
+    size, dimension = candidates.agg(F.count("*"), F.max(length("vector"))).first()
+    return size, min(task_rows, _TASK_VALUES // (dimension or 1))
 
 
 def _without_spare_copies(candidates: DataFrame, k: int) -> tuple[DataFrame, int]:
@@ -118,50 +103,9 @@ def _without_spare_copies(candidates: DataFrame, k: int) -> tuple[DataFrame, int
     return kept, kept.count()
 
 
-def _index(
-    candidates: DataFrame, metric: Metric, size: int, dimension: int, cell_rows: int
-) -> _Index:
-    cells = CELLS_FOR[metric].fit(candidates, size, dimension, cell_rows)
-
-    @F.arrow_udf("int")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.assign(to_matrix(vectors)), pa.int32())
-
-    placed = materialize(candidates.withColumn("cell", cell_of("vector")))
-    return _Index(cells, placed, count_by_cell(placed))
-
-
-def _ranked_cells(
-    cells: Cells, filled: np.ndarray, queries: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the non-empty cells, most promising first, and their bounds."""
-    bounds = cells.bounds(queries)[:, filled]
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    return filled[order], np.take_along_axis(bounds, order, axis=1)
-
-
-def _routes(queries: DataFrame, index: _Index, limit: int | None = None) -> DataFrame:
-    """Add ``cells``: those of a query's first ``limit`` whose bound reaches its ``floor``."""
-    cells, filled = index.cells, np.array(sorted(index.sizes), np.int32)
-
-    @F.arrow_udf("array<int>")
-    def cells_to_visit(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        lists = []
-        for part, floor in zip(in_chunks(to_matrix(vectors)), in_chunks(floors.to_numpy())):
-            ranked, bounds = _ranked_cells(cells, filled, part)
-            reached = bounds[:, :limit] >= loosened(floor)[:, None]
-            offsets = np.r_[0, reached.sum(axis=1).cumsum()]
-            lists.append(pa.ListArray.from_arrays(offsets, ranked[:, :limit][reached]))
-        return pa.concat_arrays(lists)
-
-    return materialize(queries.withColumn("cells", cells_to_visit("vector", "floor")))
-
-
-def _visits(routes: DataFrame, cells: Column) -> DataFrame:
-    return routes.select("query_id", "vector", "floor", F.explode(cells).alias("cell"))
-
-
-def _cells_for_recall(trial: pa.Table, index: _Index, k: int, metric: Metric, recall: float) -> int:
+def _cells_for_recall(
+    trial: pa.Table, index: Index, placed: DataFrame, k: int, metric: Metric, recall: float
+) -> int:
     """How many cells the trial queries must visit to find the share ``recall`` of their matches."""
     numbered = pa.table({"query_id": np.arange(len(trial)), "vector": trial["vector"]})
 
@@ -169,10 +113,9 @@ def _cells_for_recall(trial: pa.Table, index: _Index, k: int, metric: Metric, re
         for batch in batches:
             candidates = pa.table(batch)
             matches = best_matches(numbered, candidates, k, metric)
-            yield from matches.join(candidates.drop_columns("vector"), "match_id").to_batches()
+            homes = candidates.select(["match_id", "cell"])
+            yield from matches.join(homes, "match_id").to_batches()
 
-    truth = keep_best(index.candidates.mapInArrow(answer, f"{MATCH_SCHEMA}, cell int"), k).toArrow()
-    filled = np.array(sorted(index.sizes))
-    ranked, _ = _ranked_cells(index.cells, filled, to_matrix(trial["vector"]))
-    found_at = ranked[truth["query_id"].to_numpy()] == truth["cell"].to_numpy()[:, None]
-    return int(np.quantile(found_at.argmax(axis=1), recall, method="higher")) + 1
+    truth = keep_best(placed.mapInArrow(answer, f"{MATCH_SCHEMA}, cell int"), k).toArrow()
+    turns = np.argsort(index.ranked(to_matrix(trial["vector"])), axis=1)
+    return int(np.quantile(turns[truth["query_id"], truth["cell"]], recall, method="higher")) + 1

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,6 @@ from playlens.storage.scratch import literal_table
 _MIN_TASK_SCORES = 500_000
 
 
-def count_by_cell(rows: DataFrame) -> dict[int, int]:
-    """The number of rows in each of the at most ``MAX_CELLS`` cells."""
-    return dict(rows.groupBy("cell").count().collect())
-
-
 def keep_best(matches: DataFrame, k: int) -> DataFrame:
     """Reduce the matches that several tasks found for a query to the best ``k`` overall."""
     return top_rows(matches, k, [F.desc("score"), "match_id"], within=["query_id"])
@@ -49,7 +45,7 @@ def score_broadcast(
 
 
 def score_visits(
-    visits: DataFrame,
+    routes: DataFrame,
     candidates: DataFrame,
     sizes: dict[int, int],
     k: int,
@@ -57,49 +53,68 @@ def score_visits(
     task_rows: int,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """The best ``k`` matches of each visiting query in each shard of the ``cell`` that it visits.
+    """The best ``k`` matches of each query in each cell on its ``route``.
 
-    A cell with more than ``task_rows`` candidates is cut into *shards*, and its visitors into
+    A bundle with more than ``task_rows`` candidates is cut into *shards*, and its visitors into
     *lanes* of at most that many. A task scores one lane against one shard, so neither a crowded
-    cell nor a popular one can swamp it, and only winners leave it.
+    bundle nor a popular one can swamp it, and only winners leave it.
     """
-    spark = visits.sparkSession
+    spark = routes.sparkSession
+    visits = routes.select("query_id", "vector", "floor", F.inline("route"))
     cores = spark.sparkContext.defaultParallelism
-    demand = {cell: count for cell, count in count_by_cell(visits).items() if cell in sizes}
-    scores = sum(count * sizes[cell] for cell, count in demand.items())
+    demand = dict(visits.groupBy("bundle").count().collect())
+    scores = sum(count * sizes[bundle] for bundle, count in demand.items())
     task_scores = max(scores / cores, _MIN_TASK_SCORES)
 
     cuts, tasks, shipped = [], 0, 0
-    for cell, count in sorted(demand.items()):
-        shards = math.ceil(sizes[cell] / task_rows)
-        lanes = math.ceil(max(count / task_rows, count * sizes[cell] / shards / task_scores))
-        cuts.append((cell, shards, lanes, tasks))
+    for bundle, count in sorted(demand.items()):
+        shards = math.ceil(sizes[bundle] / task_rows)
+        lanes = math.ceil(max(count / task_rows, count * sizes[bundle] / shards / task_scores))
+        cuts.append((bundle, shards, lanes, tasks))
         tasks += shards * lanes
-        shipped += count * shards + sizes[cell] * lanes
-    layout = F.broadcast(literal_table(spark, cuts, "cell int, shards int, lanes int, first int"))
+        shipped += count * shards + sizes[bundle] * lanes
+    layout = F.broadcast(literal_table(spark, cuts, "bundle int, shards int, lanes int, first int"))
     partitions = max(min(tasks, max(cores, shipped // task_rows)), 1)
 
-    candidates = candidates.join(layout, "cell").withColumn("shard", _part("match_id", "shards"))
-    visits = visits.join(layout, "cell").withColumn("shard", _every_part("shards"))
+    candidates = candidates.join(layout, "bundle").withColumn("shard", _part("match_id", "shards"))
+    visits = visits.join(layout, "bundle").withColumn("shard", _every_part("shards"))
     if excluded is not None:
-        relevant = excluded.join(candidates.select("match_id", "cell", "shard"), "match_id")
-        visits = _with_exclusions(visits, relevant, ["query_id", "cell", "shard"])
+        relevant = excluded.join(candidates.select("match_id", "bundle", "shard"), "match_id")
+        visits = _with_exclusions(visits, relevant, ["query_id", "bundle", "shard"])
 
     def by_task(rows: DataFrame, lane: Column):
         task = F.col("first") + F.col("shard") * F.col("lanes") + F.col("lane")
         rows = rows.withColumn("lane", lane).withColumn("task", task)
-        rows = rows.drop("cell", "shard", "shards", "lane", "lanes", "first")
+        rows = rows.drop("bundle", "shard", "shards", "lane", "lanes", "first")
         # New column identities let both sides of the cogroup come from one table.
         return rows.toDF(*rows.columns).repartitionById(partitions, "task").groupBy("task")
 
     def score(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        return best_matches(lane, shard, k, metric)
+        meetings = _by_cell(lane, shard) if len(lane) and len(shard) else ()
+        found = [best_matches(visitors, members, k, metric) for visitors, members in meetings]
+        return pa.concat_tables(found or [best_matches(lane[:0], shard[:0], k, metric)])
 
     visitors = by_task(visits, _part("query_id", "lanes"))
     shard_copies = by_task(candidates, _every_part("lanes"))
     return visitors.cogroup(shard_copies).applyInArrow(score, MATCH_SCHEMA)
 
 
+def _by_cell(lane: pa.Table, shard: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """For each cell of a shard, its visitors and its members."""
+
+    def rows_by_cell(cells, rows: np.ndarray) -> dict[int, np.ndarray]:
+        order = np.argsort(cells := cells.to_numpy(), kind="stable")
+        present, starts = np.unique(cells[order], return_index=True)
+        return dict(zip(present, np.split(rows[order], starts[1:])))
+
+    wanted = lane["cells"].combine_chunks()
+    visitors = rows_by_cell(wanted.flatten(), np.arange(len(lane)).repeat(wanted.value_lengths()))
+    lane, shard = lane.drop_columns("cells").combine_chunks(), shard.combine_chunks()
+    for cell, members in rows_by_cell(shard["cell"], np.arange(len(shard))).items():
+        if cell in visitors:
+            yield lane.take(visitors[cell]), shard.take(members)
+
+
 def _with_exclusions(queries: DataFrame, pairs: DataFrame, key: list[str]) -> DataFrame:
     """Add the list of ``excluded`` ids; it is never longer than one task's candidates."""
     lists = pairs.groupBy(*key).agg(F.collect_set("match_id").alias("excluded"))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from playlens.functions.vectors import from_matrix
 from playlens.search import visits
-from playlens.search.cells import LengthBands, Neighbourhoods
+from playlens.search.cells import Directions, Neighbourhoods
 from playlens.search.matching import near_matches, top_matches
 from playlens.search.scoring import Metric, best_matches
 from tests.comparing import rows_of
@@ -64,11 +64,16 @@ def test_scoring_within_a_task_matches_brute_force(seed, count, k, metric):
 @given(st.integers(0, 999))
 def test_no_candidate_scores_above_the_bound_of_its_cell(seed):
     queries, candidates = vectors(seed, 20), vectors(seed + 1, 200)
+    centres, axes = vectors(seed + 2, 9), np.linalg.qr(vectors(seed + 3, 4) + np.eye(4) / 7)[0]
+    bands = np.array([5.0, 20.0]), np.arange(9) // 3
     for metric, cells in (
-        (Metric.DOT, LengthBands(np.array([40.0, 20.0, 5.0, 0.0]))),
-        (Metric.DISTANCE, Neighbourhoods(vectors(seed + 2, 9))),
+        (Metric.DOT, Directions(*bands, centres, axes * [1, 2, 0.5, 3])),
+        (Metric.DISTANCE, Neighbourhoods(centres, axes[:, :2])),
     ):
-        bounds = cells.bounds(queries)[:, cells.assign(candidates)]
+        homes = cells.assign(candidates)
+        reach = cells.reach(candidates, homes)
+        extents = np.array([reach[homes == cell].max(axis=0, initial=-1e9) for cell in range(9)])
+        bounds = cells.bounds(queries, extents)[:, homes]
         assert (all_scores(queries, candidates, metric) <= bounds + 1e-9).all()
 
 
