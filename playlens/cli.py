@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import playlens
 from playlens.errors import BadInputError
 from playlens.functions import transforms
-from playlens.jobs import catalog, classification, play_log
+from playlens.jobs import catalog, classification, play_log, retraining
 from playlens.operators import catalog_audit, words
 from playlens.operators.splits import SEED
 from playlens.recommender import serving
@@ -64,6 +64,13 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return model.factors()
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain a saved model with a feed of new plays, and replace it if the new one is no worse."""
+    history = read_table_at(spark, args.plays, "plays")
+    feed = read_table_at(spark, args.feed, "play_feed")
+    return write_table(retraining.retrain(args.model, history, feed), args.output)
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the best songs for every user of a saved model."""
     heard = read_table_at(spark, args.heard, "plays") if args.heard else None
@@ -94,6 +101,13 @@ def _datasets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _dataset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pair each record of one CSV file with its image and the field under any heading."""
+    return catalog.write_dataset(
+        spark, args.csv, args.images, args.output, args.heading, args.transform, args.strict
+    )
+
+
 def _labels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the dictionary from class id to class name."""
     return write_table(catalog.read_label_dictionary(spark, args.catalog, args.strict), args.output)
@@ -188,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rank", type=int, default=Settings.rank)
     option("--max-iter", type=int, default=Settings.max_iter)
     option("--reg-param", type=float, default=Settings.reg_param)
+    command(_retrain, "model", "plays", "feed")
     option = command(_recommend, "model")
     option("--songs", type=int, default=serving.LIST_LENGTH, help="the length of each list")
     option("--heard", help="a table of plays whose songs are not recommended to their users")
@@ -195,14 +210,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_catalog, "catalog")
     command(_decode_images, "images")
     command(_store_catalog, "catalog", "images")
-    option = command(_datasets, "catalog", "images", strict=True)
-    option(
-        "--transform",
-        type=_transform,
-        action="append",
-        default=[],
-        help="centre_square, HEIGHTxWIDTH, to_tensor or module:function; repeat to chain",
-    )
+    for option in (
+        command(_datasets, "catalog", "images", strict=True),
+        command(_dataset, "csv", "images", "heading", strict=True),
+    ):
+        option(
+            "--transform",
+            type=_transform,
+            action="append",
+            default=[],
+            help="centre_square, HEIGHTxWIDTH, to_tensor or module:function; repeat to chain",
+        )
     command(_labels, "catalog", strict=True)
     command(_preview, "catalog", "images", seeded=True)
     command(_classify, "catalog", "bitmaps")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.jobs.retraining import retrain
 from playlens.operators.raters import rated_plays
 from playlens.operators.splits import train_test_split, with_side
 from playlens.recommender import baselines, evaluation, selection
@@ -63,6 +64,13 @@ def recommender_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(saved_model(spark, data_dir).factors(), ["kind", "id"])
 
 
+def recommender_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved model against one retrained with ``play_feed``; the better one stays saved."""
+    history, path = read_ratings(spark, data_dir), scratch_path(spark, "model")
+    fit_recommender(history).save(path)
+    return retrain(path, history, read_table(spark, data_dir, "play_feed"))
+
+
 def recommender_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training error and objective after each iteration, to see whether five are enough."""
     return convergence(read_ratings(spark, data_dir))

@@ -36,6 +36,16 @@ def holdout_error(model: FactorModel, test: DataFrame) -> DataFrame:
     return drop_cold_start(predict_ratings(model, test)).agg(*_error_measures(model, F.lit(True)))
 
 
+def overall_error(model: FactorModel, test: DataFrame) -> DataFrame:
+    """``test_rows``, ``holdout_error``, and ``overall_rmse`` with the mean for unscored rows."""
+    filled = F.coalesce("prediction", F.lit(model.mean_rating).cast("double"))
+    return predict_ratings(model, test).agg(
+        F.count("*").alias("test_rows"),
+        *_error_measures(model, F.col("prediction").isNotNull()),
+        root_mean_square_error(filled).alias("overall_rmse"),
+    )
+
+
 def error_by_activity(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """``holdout_error`` for ``all`` users and for ``light``, ``medium`` and ``heavy`` raters."""
     activity = F.col("count")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.vectors import dot
+from playlens.storage.files import names_descending
 from playlens.storage.scratch import literal_table
 
 PAIR = ("user_id", "song_id")
@@ -77,9 +78,20 @@ class FactorModel:
         text = literal_table(self.users.sparkSession, [(json.dumps(description),)], "value string")
         text.write.text(f"{path}/description")
 
+    def save_over(self, path: str) -> None:
+        """Take the place of the model saved at ``path``, as its next revision.
+
+        The earlier files stay, so jobs that have them open go on, and a failed write does no harm.
+        """
+        last = next(names_descending(self.users.sparkSession, f"{path}/revision-*"), "revision-0")
+        self.save(f"{path}/revision-{int(last.rpartition('-')[2]) + 1:06d}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
-        """Open a saved model; its factors stay on storage."""
+        """Open the latest complete revision of a saved model; its factors stay on storage."""
+        revisions = (f"{path}/{name}" for name in names_descending(spark, f"{path}/revision-*"))
+        described = (r for r in revisions if any(names_descending(spark, f"{r}/description/part*")))
+        path = next(described, path)
         description = json.loads(spark.read.text(f"{path}/description").first().value)
         users, songs = (
             spark.read.schema(f"{kind}_id bigint, features array<float>").parquet(f"{path}/{kind}s")
