@@ -1,8 +1,8 @@
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from playlens.session import temporary_settings
 from tests import awkward_tables
@@ -37,6 +37,30 @@ def configure(spark):
         yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """A block that drops all shuffle output and cached blocks before each write, and at its end."""
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    def write_after_a_loss(writer, path):
+        lose()
+        write(writer, path)
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+            yield
+        lose()
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

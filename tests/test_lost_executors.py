@@ -1,25 +1,11 @@
 """Jobs give the same result when everything that lives on executors vanishes along the way."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from playlens.plans import catalog, classification, images, play_log, plays, training
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture
-def lose_executor(spark):
-    """Drop all shuffle output and all cached blocks of the session's one executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -32,17 +18,8 @@ def lose_executor(spark):
         classification.article_type_classifier,
     ],
 )
-def test_a_loss_before_every_write_changes_nothing(
-    spark, tiny_dir, lose_executor, monkeypatch, query
-):
+def test_a_loss_around_every_write_changes_nothing(spark, tiny_dir, losing_executors, query):
     undisturbed = query(spark, tiny_dir).toArrow()
-    write = DataFrameWriter.parquet
-
-    def write_after_a_loss(writer, path):
-        lose_executor()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
-    result = query(spark, tiny_dir)
-    lose_executor()
+    with losing_executors():
+        result = query(spark, tiny_dir)
     assert_same_rows(result, undisturbed)

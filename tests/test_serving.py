@@ -24,7 +24,7 @@ def factors(trained, monkeypatch):
     return vectors_by_id(trained.users), vectors_by_id(trained.songs)
 
 
-def assert_best_lists(rows, queries, candidates, barred=frozenset()):
+def assert_best_lists(rows, queries, candidates, barred=frozenset(), tolerance=1e-9):
     """``(query, place, match, score)`` rows hold each query's ten best, ties in any order."""
     lists = defaultdict(list)
     for query, *entry in sorted(rows):
@@ -35,8 +35,9 @@ def assert_best_lists(rows, queries, candidates, barred=frozenset()):
         scores = {match: score for match, score in scores.items() if (query, match) not in barred}
         best = sorted(scores.values(), reverse=True)[:10]
         assert [place for place, _, _ in lists[query]] == list(range(1, len(best) + 1))
-        assert [score for _, _, score in lists[query]] == pytest.approx(best, abs=1e-9)
-        assert [scores.pop(match) for _, match, _ in lists[query]] == pytest.approx(best, abs=1e-9)
+        best = pytest.approx(best, abs=tolerance)
+        assert [score for _, _, score in lists[query]] == best
+        assert [scores.pop(match) for _, match, _ in lists[query]] == best
 
 
 def test_all_users_get_their_best_songs(spark, any_dir, factors):
@@ -130,6 +131,14 @@ def test_new_users_get_lists_from_their_first_ratings(spark, any_dir, factors):
     found = rows_of(plans.new_user_fold_in(spark, any_dir))
     expected = [(user, place, count) for user, count in used.items() for place in range(1, 11)]
     assert [row[:3] for row in found] == sorted(expected)
+    folded = {}
+    for newcomer, count in used.items():
+        rated = [(songs[s], rating) for _, u, s, rating in feed if u == newcomer and s in songs]
+        design, marks = map(np.array, zip(*rated))
+        ridge = design.T @ design + 0.01 * count * np.eye(10)
+        folded[newcomer] = np.linalg.solve(ridge, design.T @ marks)
+    lists = [(user, place, song, score) for user, place, _, song, score in found]
+    assert_best_lists(lists, folded, songs, tolerance=1e-4)
 
 
 def test_play_counts_find_held_out_songs_better_than_chance(spark, any_dir, data_dir):
