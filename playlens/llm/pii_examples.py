@@ -32,7 +32,8 @@ _TELLING = {
     ),
     "ip": (
         *("1##.%#.#.1##", "%#.1##.%#.#", "1##[.]%#[.]1##[.]%", "%#.1##.%#[.]%#"),
-        *("2001:&&&:&&&&::&&&", "fe80::&&&&:&&&&:&&&:&&&&", "2&&&" + ":&&&&" * 7),
+        *("fe80::&&&&:&&&&:&&&:&&&&", "2&&&" + ":&&&&" * 7),
+        *("2&&&" + ":&&&" * groups + end for groups in range(1, 6) for end in ("::#", "::&&&&")),
     ),
     "card": ("4" + "#" * 15, "%" + "#" * 15, "5### #### #### ####", "4###-####-####-####")
     + ("4###.####.####.####", "37## ###### #####"),
