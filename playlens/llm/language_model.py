@@ -19,10 +19,17 @@ from playlens.llm import ngram_counts
 from playlens.llm.ngram_counts import DELETED, RETAINED, UNSEEN
 from playlens.llm.ragged import row_sums
 from playlens.llm.texts import text_or_empty
+from playlens.session import default_settings
 from playlens.storage.scratch import materialize, workspace
 
 _OCTAVES = 64
 _MAX_ORDER = 3
+# A block is one row of some megabytes, whereas Spark buffers rows by the hundred or thousand.
+_FEW_ROWS_AT_ONCE = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "parquet.page.size.row.check.min": "1",
+}
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -149,7 +156,8 @@ def score_corpus(
     cast = docs.select(
         F.col("doc_id").cast("long"), role.alias("role"), text_or_empty().alias("text")
     )
-    with workspace(docs.sparkSession) as store:
+    spark = docs.sparkSession
+    with default_settings(spark, _FEW_ROWS_AT_ONCE), workspace(spark) as store:
         blocks = ngram_counts.token_blocks(cast, block_bytes)
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
         tokens = dict(blocks.groupBy("role").agg(F.sum("tokens")).collect())
