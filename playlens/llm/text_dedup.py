@@ -20,8 +20,9 @@ from playlens.functions.vectors import from_matrix
 from playlens.llm import text_links
 from playlens.llm.components import component_roots
 from playlens.llm.order_minhash import sketch, word_hashes
+from playlens.llm.prefilter import key_filter
 from playlens.llm.ragged import to_binary
-from playlens.llm.texts import column_named, map_texts, text_or_empty
+from playlens.llm.texts import SLICE_BYTES, column_named, map_texts, slices, text_or_empty
 from playlens.llm.tiles import deal_to_tiles
 from playlens.storage.scratch import materialize, workspace
 
@@ -89,12 +90,18 @@ def _candidate_words(
     best = store(members.groupBy("key").agg(F.max(F.struct("centrality", "node")).alias("best")))
     led = members.join(best, "key").groupBy("node").agg(F.max("best")["node"].alias("leader"))
     wanted = store(led.join(nodes.select("node", "identity"), "node"))
-    return map_texts(
-        docs.select(_identity(), "text").join(wanted, "identity"),
-        lambda texts: [to_binary(*word_hashes(texts))],
-        "words binary",
-        ["node", "leader"],
-    ).dropDuplicates(["node"])
+    slot, admits = key_filter(wanted, "identity")
+
+    def hashed(batches):
+        likely = (batch.filter(admits(batch["slot"].to_numpy())) for batch in batches)
+        for part in slices(likely, SLICE_BYTES):
+            words = to_binary(*word_hashes(part["text"]))
+            yield part.select(["identity"]).append_column("words", words)
+
+    texts = docs.select(_identity(), text_or_empty().alias("text"))
+    schema = texts.select("identity", F.lit(None).cast("binary").alias("words")).schema
+    words = texts.select("identity", slot.alias("slot"), "text").mapInArrow(hashed, schema)
+    return words.dropDuplicates(["identity"]).join(wanted, "identity").drop("identity")
 
 
 def _links_to_leaders(words: DataFrame, likeness: Likeness) -> DataFrame:
