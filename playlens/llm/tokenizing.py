@@ -1,6 +1,8 @@
 """Token ids by a ``tokenizers`` file, as the examples that ``packing`` takes."""
 
+from array import array
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from playlens.llm.splitting import TOKEN, spell_out, split_words
 from playlens.llm.texts import map_texts, text_or_empty
 
 # The text within which each distinct word is encoded once.
-_SHARED_BYTES = 12 << 20
+_SHARED_BYTES = 6 << 20
 
 
 def _splits_like_bpe(tokenizer: Tokenizer) -> bool:
@@ -38,9 +40,9 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.BinaryArray:
     words = split_words(texts)
     content, offsets = from_binary(words.distinct, np.uint8)
     spelled, tokens_of = str(_byte_alphabet()[content], "utf-32-le"), tokenizer.model.tokenize
-    ids, ends = [], [0]
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        ids += [token.id for token in tokens_of(spelled[start:stop])]
+    ids, ends = array("I"), array("q", [0])
+    for start, stop in pairwise(offsets.data):
+        ids.extend([token.id for token in tokens_of(spelled[start:stop])])
         ends.append(len(ids))
     return spell_out(words, to_binary(np.array(ids, TOKEN), ends))
 
