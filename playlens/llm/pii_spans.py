@@ -81,9 +81,11 @@ _AT = regex.compile(r"@|[\[(](?:at|AT)[\])]| (?:at|AT) ")
 _LOCAL_PART = regex.compile(r"(?r)[\w.%+-]{1,64} ?")
 _DOMAIN = regex.compile(r" ?[\w-]{1,63}(?:(?:\.| dot | DOT | ?[\[(]dot[\])] ?)[\w-]{1,63}){1,6}")
 _NUMBERS = regex.compile(r"[0-9]++(?:[ ()./-]{1,3}[0-9]++)*+")
+_HEXTET = "[0-9A-Fa-f]{1,4}"
+# Searching from a rare character is fast; a group named "lead" looks back for the true start.
 _LOOSE = [
     ("ip", regex.compile(r"[0-9](?<![0-9]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}")),
-    ("ip", regex.compile(r":(?<=(?<![\w:])(?<lead>[0-9A-Fa-f]{1,4}):)(?::?[0-9A-Fa-f]{1,4}+){2,7}")),
+    ("ip", regex.compile(rf":(?<=(?<![\w:])(?<lead>{_HEXTET}):)(?::?:?{_HEXTET}+){{1,7}}")),
     ("iban", regex.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3}\b)?")),
     ("secret", regex.compile(r"""[:=] ?["']?\K[^\s"',;]{5,}[^\s"',;.)]""")),
     ("secret", regex.compile(r"[0-9](?<=(?<lead>[A-Za-z_-]*)[0-9])[A-Za-z0-9_-]*+(?<=[\w-]{16})")),
@@ -107,7 +109,7 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def _number_spans(text: str) -> Iterator[Span]:
-    """Every stretch of up to six digit groups that has the digits of a phone, card or tax number."""
+    """Every run of up to six digit groups that has the digits of a phone, card or tax number."""
     for run in _NUMBERS.finditer(text):
         groups = deque(maxlen=6)
         for group in _GROUP.finditer(text, *run.span()):
