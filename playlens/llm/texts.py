@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from playlens.llm.ragged import cuts, from_binary, offsets_of
 
 SLICE_BYTES = 1 << 20
+_ROW_OVERHEAD = 64
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -28,10 +29,21 @@ def column_named(name: str) -> Column:
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the texts in the last column fit ``limit`` bytes."""
+    """Regroup rows so that the texts in the last column fill up to ``limit`` bytes.
+
+    A longer text is a slice by itself.
+    """
+    rest = []
     for batch in batches:
-        for rows in cuts(pc.binary_length(batch.columns[-1]).to_numpy(), limit):
-            yield batch[rows]
+        for rows in cuts(_row_bytes(batch), limit):
+            if rest and sum(_row_bytes(part).sum() for part in (*rest, batch[rows])) > limit:
+                yield rest.pop()
+            rest = [pa.concat_batches([*rest, batch[rows]]) if rest else batch[rows]]
+    yield from rest
+
+
+def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(batch.columns[-1]).to_numpy() + _ROW_OVERHEAD
 
 
 def map_texts(
@@ -87,7 +99,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: ``codes`` point into ``distinct``, and ``offsets`` part the texts."""
+    """The words of some texts: ``codes`` point into ``distinct``; ``offsets`` part the texts."""
 
     distinct: pa.Array
     codes: np.ndarray
