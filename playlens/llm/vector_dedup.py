@@ -91,8 +91,9 @@ def _describe(points: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
 def _tiled_lists(described: DataFrame, index: PivotIndex, store) -> DataFrame:
     """The inverted lists in tiles of bounded size.
 
-    A long list falls into ``parts`` by a second pivot, which any candidate pair also shares. What
-    is then still too long is a clump of near copies, and is compared block against block.
+    A long list is compared block against block, which sends a member to as many tiles as there
+    are blocks. Once those outnumber its other pivots, the list first falls into ``parts`` by a
+    second pivot, which any candidate pair also shares.
     """
 
     def with_size(rows, *key):
@@ -104,16 +105,16 @@ def _tiled_lists(described: DataFrame, index: PivotIndex, store) -> DataFrame:
         "pivot", F.explode(F.slice("nearest", 1, index.filed_under))
     )
     others = F.array_remove("nearest", F.col("pivot"))
-    parts = F.ceil(F.size(others) * F.col("size") / index.block_rows)
+    blocks = F.ceil(F.col("size") / index.block_rows)
+    parts = F.when(F.size(others).between(1, blocks - 1), F.size(others) * blocks).otherwise(1)
     own_parts = F.array_distinct(F.transform(others, lambda other: other % F.col("parts")))
     parted = (
         with_size(filed, "width", "pivot")
-        .withColumn("parts", F.when(F.col("size") > 1, F.greatest(parts, F.lit(1))).otherwise(1))
+        .withColumn("parts", parts)
         .withColumn("part", F.explode_outer(own_parts))
         .fillna({"part": 0})
         .drop("size")
     )
-    blocks = F.ceil(F.col("size") / index.block_rows)
     sized = with_size(parted, "width", "pivot", "part")
     return deal_to_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks)
 
