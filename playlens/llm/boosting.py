@@ -57,7 +57,8 @@ def fit_boosted_trees(
             feature, last = _best_splits(bins, node, 1 << level, derivatives)
             node = 2 * node + (bins[feature[node], np.arange(len(node))] > last[node])
             splits.append((feature, edges[feature, last]))
-        leaves = rate * leaf_value(np.array([np.bincount(node, d, 1 << depth) for d in derivatives]))
+        sums = np.array([np.bincount(node, d, 1 << depth) for d in derivatives])
+        leaves = rate * leaf_value(sums)
         logits += leaves[node]
         grown.append((*map(np.concatenate, zip(*splits)), leaves))
     return BoostedTrees(intercept, *map(np.array, zip(*grown)))

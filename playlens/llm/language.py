@@ -28,7 +28,7 @@ _BLANK = ord(" ")
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageProfiles:
     """Log-priors, and log-probabilities by language and bucket with a last column of zeros."""
 
     languages: list[str]
@@ -83,7 +83,7 @@ def _bucket_counts(examples: DataFrame, longest: int, buckets: int) -> DataFrame
 
 def fit_languages(
     docs: DataFrame, longest: int = 4, buckets: int = 1 << 17, smoothing: float = 0.1
-) -> LanguageModel:
+) -> LanguageProfiles:
     """Count the n-grams of all documents whose ``lang`` and ``text`` are not null."""
     examples = docs.select("lang", "text").dropna()
     sizes = dict(sorted(examples.groupBy("lang").count().collect()))
@@ -96,11 +96,11 @@ def fit_languages(
     counts[rows, found["bucket"].to_numpy()] += found["ngrams"].to_numpy()
     weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     priors = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
-    return LanguageModel(languages, priors, np.pad(weights, [(0, 0), (0, 1)]), longest)
+    return LanguageProfiles(languages, priors, np.pad(weights, [(0, 0), (0, 1)]), longest)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, model: LanguageProfiles, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its probability ``score``.
 

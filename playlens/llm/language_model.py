@@ -170,7 +170,8 @@ def score_corpus(
         kinds = by_order[0].agg(F.sum("kinds")).first()[0] or 0
         retained = _Corpus("retained", tokens.get(RETAINED, 0), kinds, order)
         trained = _Corpus("trained", retained.tokens + tokens.get(DELETED, 0), kinds, order)
-        weights = _bucket_weights(_held_out_counts(blocks, answers.drop("trained"), retained), order)
+        cells = _held_out_counts(blocks, answers.drop("trained"), retained)
+        weights = _bucket_weights(cells, order)
         return materialize(
             _per_block(
                 blocks,

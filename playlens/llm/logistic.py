@@ -23,7 +23,7 @@ def loss_derivatives(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray
 
 
 def leaf_value(sums: np.ndarray) -> np.ndarray:
-    """The Newton step of a leaf whose residuals and curvatures add up to ``sums[0]``, ``sums[1]``."""
+    """The Newton step of a leaf, from the ``sums`` of its residuals and of its curvatures."""
     return sums[0] / (sums[1] + _LEAF_PENALTY)
 
 

@@ -17,7 +17,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every ``size`` words in a row. A shorter text, even an empty one, is one shingle."""
+    """A hash of every ``size`` words in a row. A shorter or empty text is one shingle."""
     lengths = np.diff(offsets)
     counts = np.maximum(lengths - size + 1, 1)
     starts = offsets[:-1] + size * np.arange(len(lengths))

@@ -75,7 +75,8 @@ def _checked(kind: str, value: str, right: bool = True) -> str:
         return f"{value[:2]}{check:02}{value[4:]}"
     if kind == "card":
         body = "".join(filter(str.isdigit, value[:-1]))
-        return value[:-1] + next(d for d in "0123456789" if pii_spans.passes_luhn(body + d) == right)
+        endings = (d for d in string.digits if pii_spans.passes_luhn(body + d) == right)
+        return value[:-1] + next(endings)
     return value
 
 
@@ -113,7 +114,7 @@ def plant(passage: str, seed: int) -> dict:
 
 
 def planted_examples(docs: DataFrame, count: int = 4_000) -> DataFrame:
-    """``count`` to twice as many rows of ``text`` and ``spans``, from at most ``count`` documents."""
+    """Between ``count`` and twice as many ``text`` and ``spans``, from up to ``count`` texts."""
     text = text_or_empty()
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - 300, F.lit(1))).cast("int")
     passages = docs.select("doc_id", text.substr(start + 1, F.lit(300)).alias("passage"))

@@ -23,6 +23,7 @@ from playlens.sources.tables import table_path
 # The score from which a classifier predicts label 1.
 DECISION_SCORE = 0.7
 END_OF_DOCUMENT = 0
+PLACEMENT = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,10 +108,9 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return packing.cut_pieces(tokens).withColumn("ids_crc32", F.crc32("ids"))
 
 
-PLACEMENT = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     pieces = document_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
     return packing.place_pieces(pieces.drop("ids")).select(*PLACEMENT)
@@ -126,7 +126,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
 
     def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",

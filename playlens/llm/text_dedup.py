@@ -76,7 +76,7 @@ def _sketched_nodes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, store: Callable) -> DataFrame:
-    """``key``, ``node`` and ``centrality``, the total size of its buckets, where a key is shared."""
+    """``key``, ``node`` and ``centrality``, the total size of its buckets, for shared keys."""
     postings = nodes.select("node", F.explode("keys").alias("key"))
     shared = store(postings.groupBy("key").count().where(F.col("count") > 1))
     centrality = F.sum("count").over(Window.partitionBy("node"))
@@ -168,7 +168,8 @@ def _links_between_groups(
         listed = members.join(buckets, "key")
         hopeless = store(_hopeless(listed.where(crowded), words, likeness, store))
         hopeful = F.col("hopeless").isNull() | ~crowded
-        members = store(listed.join(hopeless, "node", "left").where(hopeful).select(members.columns))
+        remaining = listed.join(hopeless, "node", "left").where(hopeful)
+        members = store(remaining.select(members.columns))
         buckets = store(_mixed_buckets(members, likeness))
     in_main, draw = F.col("group") == F.col("main"), F.xxhash64("node")
     mains, others = F.col("main_blocks"), F.col("other_blocks")

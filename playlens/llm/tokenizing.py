@@ -74,7 +74,7 @@ def tokenize(
 
 
 def tokenize_instructions(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, the ``ids`` of ``prompt`` and ``response``, and the number of ``prompt_tokens``."""
+    """``doc_id``, the ``ids`` of ``prompt`` and then ``response``, and the ``prompt_tokens``."""
     asked = tokenize(rows, tokenizer_path, None, ["doc_id", "response"], "prompt")
     asked = asked.withColumnRenamed("ids", "asked")
     return tokenize(asked, tokenizer_path, end_id, ["doc_id", "asked"], "response").select(

@@ -70,7 +70,8 @@ def _merged(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
     best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     while shards > 1:
         shards = math.ceil(shards / fan_in)
-        lists = lists.groupBy("query", "query_id", (F.col("shard") % shards).alias("shard")).agg(best)
+        parent = (F.col("shard") % shards).alias("shard")
+        lists = lists.groupBy("query", "query_id", parent).agg(best)
     return lists
 
 

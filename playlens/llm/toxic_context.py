@@ -1,4 +1,4 @@
-"""Finding a lexicon's terms in texts, and judging from the words around each whether it is meant."""
+"""Finding a lexicon's terms in texts, and judging from nearby words whether each is meant."""
 
 import unicodedata
 from dataclasses import dataclass

@@ -35,7 +35,7 @@ def _document_weights(sample: DataFrame) -> DataFrame:
 
 
 def _word_use(sample: DataFrame) -> DataFrame:
-    """For each ``term``, a word, the weighted number of ``toxic`` and ``clean`` documents with it."""
+    """For each word, as ``term``, the weighted ``toxic`` and ``clean`` documents that use it."""
 
     def count(batches):
         for part in slices(batches, _COUNTED_BYTES):
