@@ -6,12 +6,15 @@ but the last return the columns that they were given, whatever their names, and
 passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm import language, packing, pii, quality, queries
 from playlens.llm.pii_examples import planted_examples
 from playlens.llm.text_dedup import drop_near_duplicates
+from playlens.session import session_builder
 from playlens.storage.scratch import materialize, release
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -37,9 +40,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are not clearly in one of the languages that ``lang`` names.
 
     A document's own ``lang`` may be null or wrong; only its text decides. Texts without letters
-    go, and so do all texts if no document has a ``lang``.
+    go. If no document has a ``lang`` there is nothing to judge by, and all others stay.
     """
-    found = language.identify_languages(_boxed(docs), language.fit_languages(docs), keep=["row"])
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(_boxed(docs), model, keep=["row"])
     return found.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
@@ -77,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main() -> None:
+    """Run the stages on a data folder and write the padded sequences as a new table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    pieces = run(session_builder().getOrCreate(), args.data_dir)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
