@@ -53,7 +53,7 @@ def top_matches(
     index, placed = build_index(candidates, size, metric, trial, k, task_rows)
 
     def search(routes: DataFrame) -> DataFrame:
-        return score_visits(routes, placed, index.bundle_sizes(), k, metric, task_rows, excluded)
+        return score_visits(routes, placed, index, k, metric, task_rows, excluded)
 
     opening = materialize(index.best_routes(queries, 1 + math.isqrt(len(index.sizes)) // 2))
     first = materialize(keep_best(search(opening), k))
@@ -87,7 +87,7 @@ def near_matches(
     release(distinct)
     cells = _cells_for_recall(trial, index, placed, k, metric, recall)
     routes = materialize(index.best_routes(queries, cells))
-    return keep_best(score_visits(routes, placed, index.bundle_sizes(), k, metric, task_rows), k)
+    return keep_best(score_visits(routes, placed, index, k, metric, task_rows), k)
 
 
 def _measure(candidates: DataFrame, task_rows: int) -> tuple[int, int]:

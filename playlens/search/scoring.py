@@ -29,6 +29,27 @@ def loosened(floors: np.ndarray) -> np.ndarray:
     return floors - 1e-9 * (1 + np.abs(floors))
 
 
+def within_reach(queries: pa.Table, candidates: pa.Table, axes: np.ndarray) -> pa.Table:
+    """The queries whose ``floor`` of minus a squared distance some candidate could reach.
+
+    Two vectors are at least as far apart as their outlines: their projections on a few orthonormal
+    ``axes``, and the length of what those leave out. Outlines are far cheaper to compare.
+    """
+    asked, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+    origin = offered.mean(axis=0)
+
+    def outline(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares, projected = np.einsum("ij,ij->i", vectors, vectors), vectors @ axes
+        rest = np.sqrt((squares - (projected**2).sum(axis=1)).clip(min=0))
+        # Slightly shorter lengths absorb the rounding of that root.
+        return np.c_[projected, rest], squares * (1 - 1e-6)
+
+    left, left_squares = outline(asked - origin)
+    right, right_squares = outline(offered - origin)
+    best = (left @ (2 * right.T) - right_squares).max(axis=1) - left_squares
+    return queries.filter(best >= loosened(queries["floor"].to_numpy()))
+
+
 def best_matches(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Each query's ``k`` best candidates, ties to the smaller id.
 

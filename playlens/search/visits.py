@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import top_rows
-from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches
+from playlens.search.index import Index
+from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches, within_reach
 from playlens.storage.scratch import literal_table
 
 # Below this many scores a task costs more to start than to run.
@@ -47,7 +48,7 @@ def score_broadcast(
 def score_visits(
     routes: DataFrame,
     candidates: DataFrame,
-    sizes: dict[int, int],
+    index: Index,
     k: int,
     metric: Metric,
     task_rows: int,
@@ -59,7 +60,7 @@ def score_visits(
     *lanes* of at most that many. A task scores one lane against one shard, so neither a crowded
     bundle nor a popular one can swamp it, and only winners leave it.
     """
-    spark = routes.sparkSession
+    spark, sizes, axes = routes.sparkSession, index.bundle_sizes(), index.cells.axes
     visits = routes.select("query_id", "vector", "floor", F.inline("route"))
     cores = spark.sparkContext.defaultParallelism
     demand = dict(visits.groupBy("bundle").count().collect())
@@ -90,9 +91,12 @@ def score_visits(
         return rows.toDF(*rows.columns).repartitionById(partitions, "task").groupBy("task")
 
     def score(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        meetings = _by_cell(lane, shard) if len(lane) and len(shard) else ()
-        found = [best_matches(visitors, members, k, metric) for visitors, members in meetings]
-        return pa.concat_tables(found or [best_matches(lane[:0], shard[:0], k, metric)])
+        found = [best_matches(lane[:0], shard[:0], k, metric)]
+        for visitors, members in _by_cell(lane, shard) if len(lane) and len(shard) else ():
+            if metric is Metric.DISTANCE:
+                visitors = within_reach(visitors, members, axes)
+            found.append(best_matches(visitors, members, k, metric))
+        return pa.concat_tables(found)
 
     visitors = by_task(visits, _part("query_id", "lanes"))
     shard_copies = by_task(candidates, _every_part("lanes"))
