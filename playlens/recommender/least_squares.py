@@ -27,6 +27,7 @@ from playlens.storage.scratch import materialize, release
 HOME_PAIRS = 1_000_000
 _FEWEST_PAIRS = 50_000
 _IDS_AT_ONCE = 8192
+_FIT_COLUMNS = ("rating_count", "features", "squared_error", "penalty")
 # Factors or partial sums of ``id`` on their way to a ``home``, or without one, the id's result.
 _MAIL = f"home int, sender int, id bigint, sums array<double>, {FIT}"
 
@@ -70,14 +71,14 @@ def alternate(
         mail = by_home(held[key]).cogroup(by_home(inbox)).applyInArrow(work, _MAIL)
         wanted = step > 0 and (trace or step >= steps - 1)
         if wanted or settings.implicit or step % 10 == 9:
-            mail = materialize(mail)
+            mail = materialize(mail if step < steps else mail.where("home IS NULL"))
             release(*superseded)
             superseded = [] if wanted else [mail]
-        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *schema.names[4:])
+        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *_FIT_COLUMNS)
         if wanted and key == "user_id":
             yield sides["user_id"], sides["song_id"]
         if step < steps:
-            inbox = mail.where("home IS NOT NULL").select(*schema.names[:4], "features")
+            inbox = mail.dropna(subset="home").select("home", "sender", "id", "sums", "features")
             work = _half_step(settings, _background(sides[key], settings), schema)
 
 
@@ -134,7 +135,8 @@ def _opening(settings: Settings, schema: pa.Schema) -> Callable:
 
 def _half_step(settings: Settings, background: np.ndarray | float, schema: pa.Schema) -> Callable:
     def refit_home(pairs: pa.Table, inbox: pa.Table) -> pa.Table:
-        pairs, inbox = pairs.take(np.lexsort((pairs["other"], pairs["id"]))), inbox.sort_by("id")
+        pairs = pairs.take(np.lexsort((pairs["other"], pairs["id"])))
+        inbox = inbox.sort_by([("id", "ascending"), ("sender", "ascending")])
         factors, partials = (inbox.filter(inbox[name].is_valid()) for name in ("features", "sums"))
         owners, helped = pairs["id"].to_numpy(), partials["id"].to_numpy()
         ids, fits = np.union1d(owners, helped), []
