@@ -1,4 +1,4 @@
-"""Play-log analytics, song recommendations and labelled image catalogs on Apache Spark."""
+"""Play logs, song recommendations, image catalogs and text corpora on Apache Spark."""
 
 import sys
 

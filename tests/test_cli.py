@@ -66,6 +66,20 @@ def test_from_a_raw_log_to_recommendations(spark, run, log):
     assert spark.read.parquet(run("recommend", model, "--heard", plays, output="new")).isEmpty()
 
 
+def test_retraining_reports_both_models(spark, run, awkward_dir):
+    plays, feed = (table_path(awkward_dir, name) for name in ("plays", "play_feed"))
+    model = run("train", plays, "--max-iter", 1, output="model")
+    comparison = spark.read.parquet(run("retrain", model, plays, feed))
+    assert rows_of(comparison.select("chosen")) == [(False,), (True,)]
+
+
+def test_one_dataset_takes_a_heading_and_transforms(spark, run, awkward_dir):
+    lines, files = (table_path(awkward_dir, name) for name in ("catalog_lines", "image_files"))
+    output = run("dataset", f"{lines}/train.csv", files, "imageId", "--transform=2x5")
+    first = spark.read.parquet(output).where("row_idx = 0").first()
+    assert (first.target, first.shape) == ("1", [2, 5, 3])
+
+
 def test_datasets_take_a_chain_of_transforms(spark, run, awkward_dir):
     inputs = [table_path(awkward_dir, name) for name in ("catalog_lines", "image_files")]
     steps = ("centre_square", "2x5", "numpy:flipud", "to_tensor")
