@@ -60,7 +60,10 @@ class _Corpus:
 
 
 def _per_block(blocks: DataFrame, answers: DataFrame, function, schema: str) -> DataFrame:
-    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    """``function`` of each block and its answers, with about one block to a task."""
+    tasks = max(blocks.count(), 1)
+    left, right = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, answers))
+    together = left.cogroup(right)
     return together.applyInArrow(lambda block, own: function(block.to_batches()[0], own), schema)
 
 

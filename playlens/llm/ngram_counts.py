@@ -26,8 +26,8 @@ _COUNTS = "struct<small: binary, large: binary>"
 _BLOCKS = (
     "role int, tokens long, doc_ids array<long>, lengths array<long>, words binary, codes binary"
 )
-_QUESTIONS = f"block long, role int, shard long, keys binary, counts {_COUNTS}"
-_ANSWERS = f"block long, role int, shard long, kinds long, trained {_COUNTS}, retained {_COUNTS}"
+_QUESTIONS = f"block long, role int, shard int, keys binary, counts {_COUNTS}"
+_ANSWERS = f"block long, role int, shard int, kinds long, trained {_COUNTS}, retained {_COUNTS}"
 
 
 def _packed(counts: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
@@ -96,7 +96,7 @@ def _ngram_keys(block: pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
 def _questions(block: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
     *_, keys = _ngram_keys(block, n)
     keys, counts = np.unique(keys, return_counts=True)
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
     row = {name: pa.repeat(block[name][0], len(offsets) - 1) for name in ("block", "role")}
     row["shard"], row["keys"] = owners[offsets[:-1]], to_binary(keys, offsets)
@@ -129,7 +129,7 @@ def count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
             for row in range(len(batch)):
                 yield _questions(batch.slice(row, 1), n, shards)
 
-    questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
+    questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS).repartitionById(shards, "shard")
     return questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
 
 
