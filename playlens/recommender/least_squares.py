@@ -7,29 +7,25 @@ whose homes send it partial sums instead. Ids may use all 64 bits.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlens.functions.vectors import from_matrix, to_matrix
+from playlens.functions.vectors import to_matrix
+from playlens.recommender.homes import MAIL, PARCELS, Homes, sort_pairs
 from playlens.recommender.model import PAIR, Settings
-from playlens.recommender.normal_equations import FIT, add_up, solve
+from playlens.recommender.normal_equations import FIT, solve
 from playlens.storage.scratch import materialize, release
 
 # A home holds about this many pairs, and fewer only to keep all cores busy.
 HOME_PAIRS = 1_000_000
 _FEWEST_PAIRS = 50_000
-_IDS_AT_ONCE = 8192
-_FIT_COLUMNS = ("rating_count", "features", "squared_error", "penalty")
-# Factors or partial sums of ``id`` on their way to a ``home``, or without one, the id's result.
-_MAIL = f"home int, sender int, id bigint, sums array<double>, {FIT}"
+_STEPS_PER_QUERY = 10
 
 
 def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
@@ -51,35 +47,41 @@ def alternate(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield the stored users and songs with their ``FIT`` at the end, or after each iteration.
 
-    ``pairs`` are stored ``weighted_pairs``. Up to ten half-steps make one query, which shuffles
-    the pairs only once for each side. ``home_pairs`` changes the result by rounding alone.
+    ``pairs`` are stored ``weighted_pairs``. Several half-steps make one query, which shuffles the
+    pairs only once for each side. ``home_pairs`` changes the result by rounding alone.
     """
     count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
-    homes = max(math.ceil(count / home_pairs), min(cores, count // _FEWEST_PAIRS), 1)
-    marked = _with_heat(pairs, count, home_pairs)
-    schema = to_arrow_schema(StructType.fromDDL(_MAIL))
-
-    def by_home(rows: DataFrame):
-        return rows.toDF(*rows.columns).repartitionById(homes, "home").groupBy("home")
-
-    held = {key: _held_pairs(marked, key, homes) for key in PAIR}
-    lent = held["song_id"].where("lent").select("other_home", "home", "other")
-    inbox, work = lent.toDF("home", "sender", "id").distinct(), _opening(settings, schema)
-    sides, superseded, steps = {}, [], 2 * settings.max_iter
+    home_count = max(math.ceil(count / home_pairs), min(cores, count // _FEWEST_PAIRS), 1)
+    homes = Homes(home_count, settings)
+
+    def by_home(rows: DataFrame, *within: str):
+        # New column identities let both sides of a cogroup come from one table.
+        return rows.toDF(*rows.columns).repartitionById(home_count, "home").groupBy("home", *within)
+
+    def visit(key: str, mail: DataFrame, work) -> DataFrame:
+        inbox = by_home(mail.where("home IS NOT NULL").select("home", "factors", "sums"))
+        return held[key].cogroup(inbox).applyInArrow(lambda own, sent: work(own, sent), schema)
+
+    dealt = _with_heat(pairs, count, home_pairs).mapInArrow(homes.deal, PARCELS)
+    parcels = materialize(by_home(dealt, "side").applyInArrow(sort_pairs, PARCELS), "side")
+    held = {key: by_home(parcels.where(F.col("side") == key).drop("side")) for key in PAIR}
+    schema, steps = from_arrow_schema(MAIL), 2 * settings.max_iter
+    # The songs' start serves only to tell the hot users which homes hold their pairs.
+    mail = held["song_id"].applyInArrow(lambda own: homes.start(own, MAIL.empty_table()), schema)
+    work, sides, superseded = homes.start, {}, []
     for step in range(steps + 1):
-        key = PAIR[step % 2]
-        mail = by_home(held[key]).cogroup(by_home(inbox)).applyInArrow(work, _MAIL)
-        wanted = step > 0 and (trace or step >= steps - 1)
-        if wanted or settings.implicit or step % 10 == 9:
+        key, wanted = PAIR[step % 2], step > 0 and (trace or step >= steps - 1)
+        mail = visit(key, mail, work)
+        if wanted or settings.implicit or (step + 1) % _STEPS_PER_QUERY == 0:
             mail = materialize(mail if step < steps else mail.where("home IS NULL"))
             release(*superseded)
             superseded = [] if wanted else [mail]
-        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *_FIT_COLUMNS)
+        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *FIT.names)
         if wanted and key == "user_id":
             yield sides["user_id"], sides["song_id"]
         if step < steps:
-            inbox = mail.dropna(subset="home").select("home", "sender", "id", "sums", "features")
-            work = _half_step(settings, _background(sides[key], settings), schema)
+            work = replace(homes, background=_background(sides[key], settings)).refit
+    release(parcels)
 
 
 def _with_heat(pairs: DataFrame, count: int, home_pairs: int) -> DataFrame:
@@ -92,20 +94,6 @@ def _with_heat(pairs: DataFrame, count: int, home_pairs: int) -> DataFrame:
     return marked
 
 
-def _held_pairs(marked: DataFrame, key: str, homes: int) -> DataFrame:
-    """The pairs that the homes of ``key`` hold; a ``lent`` one is not held by the other side."""
-    (other,) = set(PAIR) - {key}
-    hot, other_hot = F.col(f"hot_{key}"), F.col(f"hot_{other}")
-    return marked.where(other_hot | ~hot).select(
-        F.col(key).alias("id"),
-        F.col(other).alias("other"),
-        F.pmod(F.hash(key), F.lit(homes)).alias("home"),
-        F.pmod(F.hash(other), F.lit(homes)).alias("other_home"),
-        (other_hot & ~hot).alias("lent"),
-        *("weight", "target", "energy", "rating_count"),
-    )
-
-
 def _products(rank: int) -> list[str]:
     return [f"double(features[{i}]) * features[{j}]" for i, j in zip(*np.triu_indices(rank))]
 
@@ -118,69 +106,6 @@ def _background(fixed: DataFrame, settings: Settings) -> np.ndarray | float:
     return np.array(fixed.selectExpr(*sums).first())
 
 
-def _opening(settings: Settings, schema: pa.Schema) -> Callable:
-    """Users start with a constant factor, which picks up each song's mean, and hashed noise."""
-
-    def start(pairs: pa.Table, borrowers: pa.Table) -> pa.Table:
-        ids = np.union1d(pairs["id"], borrowers["id"])
-        salts = np.random.default_rng(abs(settings.seed)).integers(0, 2**63, settings.rank)
-        noise = pd.util.hash_array((ids[:, None] ^ salts).ravel()).view(np.int64) / 1e20
-        features = noise.reshape(len(ids), -1).astype(np.float32)
-        features[:, 0] = 1
-        fitted = pa.table({"id": ids, "features": from_matrix(features)})
-        return _outbox(pairs, fitted, borrowers, schema)
-
-    return start
-
-
-def _half_step(settings: Settings, background: np.ndarray | float, schema: pa.Schema) -> Callable:
-    def refit_home(pairs: pa.Table, inbox: pa.Table) -> pa.Table:
-        pairs = pairs.take(np.lexsort((pairs["other"], pairs["id"])))
-        inbox = inbox.sort_by([("id", "ascending"), ("sender", "ascending")])
-        factors, partials = (inbox.filter(inbox[name].is_valid()) for name in ("features", "sums"))
-        owners, helped = pairs["id"].to_numpy(), partials["id"].to_numpy()
-        ids, fits = np.union1d(owners, helped), []
-        known = pc.index_in(pairs["other"], factors["id"])
-        for start in range(0, len(ids), _IDS_AT_ONCE):
-            some = ids[start : start + _IDS_AT_ONCE]
-            own, sent = (_rows_of(some, column) for column in (owners, helped))
-            sums = np.zeros((len(some), len(_products(settings.rank)) + settings.rank + 2))
-            if own.start < own.stop:
-                present, starts = np.unique(owners[own], return_index=True)
-                features = to_matrix(factors["features"].take(known[own]))
-                sums[np.searchsorted(some, present)] = add_up(pairs[own], features, starts)
-            if sent.start < sent.stop:
-                places = np.searchsorted(some, helped[sent])
-                np.add.at(sums, places, to_matrix(partials["sums"][sent]))
-            fits.append(solve(sums, background, settings).append_column("id", pa.array(some)))
-        return _outbox(pairs, pa.concat_tables(fits), partials, schema)
-
-    return refit_home
-
-
-def _rows_of(ids: np.ndarray, ordered: np.ndarray) -> slice:
-    return slice(np.searchsorted(ordered, ids[0]), np.searchsorted(ordered, ids[-1], "right"))
-
-
-def _outbox(pairs: pa.Table, fitted: pa.Table, borrowers: pa.Table, schema: pa.Schema) -> pa.Table:
-    """A home's results, its factors for the homes that hold their pairs, and sums for hot ids."""
-
-    def features_of(rows: pa.Table) -> pa.ChunkedArray:
-        return fitted["features"].take(pc.index_in(rows["id"], fitted["id"]))
-
-    holders = pairs.select(["id", "other_home"]).filter(pc.invert(pairs["lent"]))
-    addresses = (holders, borrowers.select(["id", "sender"]))
-    letters = pa.concat_tables(pa.table(rows.columns, ["id", "home"]) for rows in addresses)
-    letters = letters.group_by(["id", "home"], use_threads=False).aggregate([])
-    mail = [schema.empty_table(), fitted, letters.append_column("features", features_of(letters))]
-    if len(lent := pairs.filter(pairs["lent"]).sort_by("other")):
-        starts = np.unique(lent["other"], return_index=True)[1]
-        sums = from_matrix(add_up(lent, to_matrix(features_of(lent)), starts))
-        heads = lent.select(["other", "other_home", "home"]).take(starts)
-        mail.append(heads.rename_columns(["id", "home", "sender"]).append_column("sums", sums))
-    return pa.concat_tables(mail, promote_options="default")
-
-
 def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
     """The ``FIT`` of every ``key`` in a single half-step against the ``fixed`` other side."""
     (other,) = set(PAIR) - {key}
@@ -188,7 +113,7 @@ def refit(key: str, pairs: DataFrame, fixed: DataFrame, settings: Settings) -> D
     terms += [*(f"target * features[{i}]" for i in range(settings.rank)), "energy", "rating_count"]
     background = _background(fixed, settings)
 
-    @F.arrow_udf(FIT)
+    @F.arrow_udf(from_arrow_schema(FIT))
     def solved(sums: pa.Array) -> pa.Array:
         return solve(to_matrix(sums), background, settings).to_struct_array().combine_chunks()
 

@@ -10,15 +10,27 @@ import pyarrow as pa
 from playlens.functions.vectors import from_matrix
 from playlens.recommender.model import Settings
 
-FIT = "rating_count bigint, features array<float>, squared_error double, penalty double"
+# What a pair of user and song holds about its ratings.
+TOTALS = ("weight", "target", "energy", "rating_count")
+FIT = pa.schema(
+    {
+        "rating_count": pa.int64(),
+        "features": pa.list_(pa.float32()),
+        "squared_error": pa.float64(),
+        "penalty": pa.float64(),
+    }
+)
+
+
+def sum_count(rank: int) -> int:
+    """The length of a row of sums."""
+    return rank * (rank + 1) // 2 + rank + 2
 
 
-def add_up(pairs: pa.Table, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def add_up(pairs: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A row of sums for each run of weighted ``pairs``, given the other side's ``features``."""
     columns = np.ascontiguousarray(features.T, np.float64)
-    weight, target, *totals = (
-        pairs[name].to_numpy() for name in ("weight", "target", "energy", "rating_count")
-    )
+    weight, target, *totals = (np.ascontiguousarray(pairs[name]) for name in TOTALS)
 
     def terms():
         for i, column in enumerate(columns):

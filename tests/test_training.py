@@ -4,8 +4,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playlens.plans import training as plans
-from playlens.recommender import least_squares
 from playlens.recommender.evaluation import holdout_error
+from playlens.recommender.homes import Homes
 from playlens.recommender.least_squares import alternate, refit, weighted_pairs
 from playlens.recommender.model import FactorModel, Settings, drop_cold_start, predict_ratings
 from playlens.recommender.training import convergence, fit_recommender, fold_in_users
@@ -57,13 +57,13 @@ def test_hot_users_and_songs_overload_no_home_and_change_nothing(spark, monkeypa
     train = spark.createDataFrame(ordinary + hit + addict, SCHEMAS["plays"])
     settings = Settings(rank=3, max_iter=2, reg_param=0.1)
     whole = fit_recommender(train, settings)
-    send = least_squares._outbox
+    send = Homes._outbox
 
-    def send_unless_overloaded(pairs, *others):
+    def send_unless_overloaded(homes, pairs, *others):
         assert len(pairs) < 900
-        return send(pairs, *others)
+        return send(homes, pairs, *others)
 
-    monkeypatch.setattr(least_squares, "_outbox", send_unless_overloaded)
+    monkeypatch.setattr(Homes, "_outbox", send_unless_overloaded)
     split = fit_recommender(train, settings, home_pairs=600)
     assert_same_vectors(vectors_by_id(split.users), vectors_by_id(whole.users))
     assert_same_vectors(vectors_by_id(split.songs), vectors_by_id(whole.songs))
