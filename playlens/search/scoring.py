@@ -124,11 +124,15 @@ class _Scorer:
         if width < self.k:
             return np.full(rows, -np.inf)
         groups = min(width, 32 * self.k)
-        maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
+        grouped = scores[:, : width - width % groups].reshape(rows, width // groups, groups)
+        maxima = grouped.max(axis=1)
         return np.partition(maxima, -self.k, axis=1)[:, -self.k]
 
     def _top(self, rows: np.ndarray, columns: np.ndarray | slice) -> tuple[np.ndarray, ...]:
         scores = self._scores(rows, columns)
+        if np.isfinite(self.floors[rows]).any():
+            hopeful = scores.max(axis=1, initial=-np.inf) >= self.floors[rows]
+            rows, scores = rows[hopeful], scores[hopeful]
         lowest = np.finfo(scores.dtype).min
         bar = np.maximum(self._assured(scores), self.floors[rows]).clip(min=lowest)[:, None]
         chosen = scores >= bar
