@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from playlens.llm.ragged import offsets_of, places_in_runs, ranges, row_numbers
 from playlens.llm.texts import Words, mix
@@ -12,7 +11,7 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 32-bit hash of each lower-cased word between white space, and the texts' offsets."""
-    words = Words.from_lists(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    words = Words.between_white_space(texts)
     return words.hashes().astype(np.uint32)[words.codes], words.offsets
 
 

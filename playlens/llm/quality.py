@@ -62,7 +62,7 @@ def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text; most are shares of its characters, words or lines."""
-    words = Words.from_lists(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    words = Words.between_white_space(texts)
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     word_count, line_count = np.diff(words.offsets), np.maximum(np.diff(lines.offsets), 1)
     lengths = pc.utf8_length(words.distinct).to_numpy()[words.codes]

@@ -119,6 +119,13 @@ class Words:
         offsets = offsets_of(filled)[offsets_of(lists.value_lengths().to_numpy())]
         return cls.of(words if filled.all() else words.filter(filled), offsets)
 
+    @classmethod
+    def between_white_space(cls, texts: pa.Array) -> "Words":
+        """The lower-cased words between any kind of white space."""
+        # Arrow's Unicode splitter can overlook white space at the very end of its input.
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\PZ ]|\x85", " ")
+        return cls.from_lists(pc.ascii_split_whitespace(spaced))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every task."""
         words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
