@@ -75,7 +75,6 @@ _CERTAIN = {
     "card": (r"[0-9]++(?:[ -][0-9]++)*+", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15),
 }
-_CERTAIN = {kind: (regex.compile(form), check) for kind, (form, check) in _CERTAIN.items()}
 
 _AT = regex.compile(r"@|[\[(](?:at|AT)[\])]| (?:at|AT) ")
 _LOCAL_PART = regex.compile(r"(?r)[\w.%+-]{1,64} ?")
@@ -103,7 +102,7 @@ def certain_spans(text: str) -> list[Span]:
         (kind, *match.span())
         for kind, (form, check) in _CERTAIN.items()
         if kind != "email" or "@" in text
-        for match in form.finditer(text)
+        for match in regex.finditer(form, text)
         if check(match[0])
     ]
 
