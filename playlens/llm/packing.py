@@ -91,8 +91,8 @@ def fill_sequences(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[i
         yield placed
 
 
-def _pack_pool(pool: pa.Table, limits: Limits) -> pa.Table:
-    pool = pool.sort_by("sequence_id")
+def _pack_pool(pieces: pa.ChunkedArray, limits: Limits) -> pa.Table:
+    pool = pa.Table.from_struct_array(pieces).sort_by("sequence_id")
     serials, lengths = pool["sequence_id"].to_numpy(), pool["length"].to_numpy()
     demands = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
@@ -107,7 +107,7 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     """Add each piece's ``sequence_id`` and its ``offset`` there; its other columns stay.
 
     A full piece is a sequence by itself and is not shuffled. The others are dealt at random into
-    pools of about ``pool_size``, however skewed their ids, and each pool is packed by one call.
+    pools of about ``pool_size``, however skewed their ids, and each pool is packed by one task.
     Sequence ids are unique but not consecutive. They are drawn once and stored, so a rerun task
     packs the same pieces in the same way.
     """
@@ -119,9 +119,12 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     full = (F.col("length") == limits.tokens) & (F.col("loss_tokens") <= limits.loss_tokens)
     partial = numbered.where(~full)
     pools = max(1, math.ceil(partial.count() / pool_size))
-    pooled = partial.withColumn("offset", F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
-    packed = pooled.groupBy("offset").applyInArrow(
-        lambda pool: _pack_pool(pool, limits), numbered.schema
+    packed = (
+        partial.select(F.struct("*").alias("piece"))
+        .withColumn("pool", F.pmod(F.hash("piece.sequence_id"), F.lit(pools)))
+        .repartitionById(pools, "pool")
+        .groupBy("pool")
+        .applyInArrow(lambda pool: _pack_pool(pool["piece"], limits), numbered.schema)
     )
     return numbered.where(full).union(packed)
 
