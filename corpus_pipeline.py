@@ -64,7 +64,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end token. ``packing.assemble_sequences`` joins the pieces.
     """
-    return packing.place_pieces(queries.document_pieces(docs)).select(*queries.PLACEMENT, "ids")
+    placed = packing.place_pieces(queries.document_pieces(docs))
+    return placed.select(*queries.PLACEMENT, "loss_tokens", "ids")
 
 
 STAGES = [
