@@ -55,6 +55,15 @@ def test_every_stage_takes_effect_even_if_executors_are_lost(spark, corpus, losi
     assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == survivors
 
 
+def test_the_script_writes_padded_sequences(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", corpus[1], str(tmp_path / "out")])
+    monkeypatch.setattr(corpus_pipeline, "session_builder", lambda: spark.builder)
+    corpus_pipeline.main()
+    sequences = pq.read_table(tmp_path / "out").to_pandas()
+    assert sequences.ids.map(len).max() == 4 * 1024
+    assert sequences.lengths.map(len).sum() == len(corpus[0])
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [("quality", 3), ("language", 6), ("near_duplicates", 3), ("personal_data", 0)],
