@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from playlens.llm.disguises import undisguised
 from playlens.llm.ragged import offsets_of, ranges, row_numbers
 from playlens.llm.texts import code_points, map_characters
 
@@ -27,7 +28,8 @@ class Lexicon:
     """Lower-case terms with a weight each, and ``innocent`` words that match nothing.
 
     A term that ends in ``*`` is a stem and matches every word that starts with it. Any other term
-    also matches its misspellings, at a discount for each edit.
+    also matches its misspellings, at a discount for each edit: a letter added, lost or replaced,
+    or two neighbours swapped. A word in disguise, such as ``l0o0ser``, is also tried without it.
     """
 
     def __init__(self, terms: Mapping[str, float], innocent: Iterable[str] = ()):
@@ -59,8 +61,17 @@ class Lexicon:
 
     def match(self, words: pa.Array) -> np.ndarray:
         """The weight of the best match of each lower-case word; 0 if it has none."""
+        weights = self._weights(words)
+        places, plain = undisguised(words)
+        weights[places] = np.maximum(weights[places], self._excused(plain, self._weights(plain)))
+        return self._excused(words, weights)
+
+    def _weights(self, words: pa.Array) -> np.ndarray:
         parts = range(0, len(words), _WORDS_AT_ONCE)
-        weights = np.concatenate([[], *(self._walk(words.slice(p, _WORDS_AT_ONCE)) for p in parts)])
+        return np.concatenate([[], *(self._walk(words.slice(p, _WORDS_AT_ONCE)) for p in parts)])
+
+    def _excused(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """The ``weights``, with those of innocent words set to 0."""
         found = np.flatnonzero(weights)
         excused = pc.is_in(words.take(found).cast(pa.string()), self.innocent)
         weights[found[excused.to_numpy(zero_copy_only=False)]] = 0
@@ -81,12 +92,14 @@ class Lexicon:
         """Run each word's automaton down the trie, level by level, dropping dead branches.
 
         Bit i of ``states[e]`` says that the path so far is within e edits of the word's first i
-        characters (Wu and Manber, 1992).
+        characters (Wu and Manber, 1992). ``halfway[e]`` holds the states of ``states[e + 1]`` that
+        the next symbol enters if it completes a swap (Hyyrö, 2003).
         """
         entered, final = self._transitions(words)
         best = np.zeros(len(words))
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         states = [np.full(len(words), (2 << e) - 1, np.uint64) for e in range(self._reach[0] + 1)]
+        halfway = [np.zeros_like(state) for state in states[1:]]
         while len(word):
             branches = self._children[node]
             word, node = word.repeat(branches), ranges(self._first_child[node], branches)
@@ -94,10 +107,12 @@ class Lexicon:
             readable = entered.take(word * entered.shape[1] + self._symbol[node])
             valid = (final[word] << _ONE) - _ONE
             states = [before[0] << _ONE & readable]
-            for fewer, same in zip(before, before[1:]):
-                edited = fewer | (fewer | states[-1]) << _ONE
+            for fewer, same, begun in zip(before, before[1:], halfway):
+                swapped = begun.repeat(branches) & readable << _ONE
+                edited = fewer | (fewer | states[-1]) << _ONE | swapped
                 states.append((same << _ONE & readable | edited) & valid)
             alive = np.flatnonzero(np.choose(self._reach[node], states))
+            halfway = [fewer[alive] << _ONE << _ONE & readable[alive] for fewer in before[:-1]]
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
             weights = self._stem_weight[node] * (states[0] != 0)
             for state, by_node in zip(states, self._word_weight):

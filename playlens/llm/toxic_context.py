@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from playlens.llm.disguises import is_mask
 from playlens.llm.lexicon import Lexicon
 from playlens.llm.logistic import sigmoid
 from playlens.llm.ragged import from_binary, to_binary
 from playlens.llm.texts import Words, code_points, map_characters
 
 EVIDENCE = ("abuse", "abuse_per_hundred_words", "abuse_in_worst_window", "quotation")
-_OTHER, _WORD, _QUOTE, _SPACE = range(4)
+_OTHER, _WORD, _MASK, _QUOTE, _SPACE = range(5)
 
 
 @dataclass(frozen=True)
@@ -37,17 +38,24 @@ class Context:
 def _kind(char: str) -> int:
     if unicodedata.category(char)[0] in "LMN":
         return _WORD
+    if is_mask(char):
+        return _MASK
     return _QUOTE if char in "\"'`“”„‘’«»" else _SPACE if char.isspace() else _OTHER
 
 
 class Tokens:
-    """The lower-case runs of letters and digits in some texts, and the quotation marks between."""
+    """The lower-case runs of letters and digits in some texts, and the quotation marks between.
+
+    One masking sign or invisible character between two letters, as in ``f*ol``, parts no word.
+    """
 
     def __init__(self, texts: pa.Array):
         spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
         codes, offsets = code_points(spaced)
         kinds = map_characters(codes, _kind, np.int8)
         lettered = kinds == _WORD
+        masks = np.flatnonzero(kinds == _MASK)
+        lettered[masks] = lettered[masks - 1] & lettered[masks + 1]
         borders = np.flatnonzero(lettered[1:] != lettered[:-1]) + 1
         content, _ = from_binary(spaced, np.uint8)
         byte_borders = np.flatnonzero((content & 0xC0) != 0x80)[borders]

@@ -59,13 +59,15 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
-def edit_distance(left, right) -> int:
-    """The Levenshtein distance by the full table."""
-    row = list(range(len(right) + 1))
+def edit_distance(left, right, swaps: bool = False) -> int:
+    """The Levenshtein distance by the full table; with ``swaps``, swapped neighbours cost one."""
+    above, row = None, list(range(len(right) + 1))
     for i, a in enumerate(left, 1):
-        above, row = row, [i]
+        higher, above, row = above, row, [i]
         for j, b in enumerate(right):
             row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+            if swaps and i > 1 and j and (a, b) == (right[j - 1], left[i - 2]):
+                row[-1] = min(row[-1], higher[j - 1] + 1)
     return row[-1]
 
 

@@ -1,6 +1,7 @@
 """The rude sentences here are made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -25,14 +26,38 @@ def test_the_automata_find_what_edit_distances_find(terms, tried):
     def weight(word, term):
         if term.endswith("*"):
             return terms[term] * word.startswith(term[:-1])
-        edits = edit_distance(word, term)
+        edits = edit_distance(word, term, swaps=True)
         return terms[term] * 0.7**edits * (edits <= edits_allowed(term))
 
     tried = tried + [term[1:] + "x" for term in terms] + [term[:3] + term[4:] for term in terms]
-    expected = [max([0, *(weight(word, term) for term in terms)]) for word in tried]
+    tried += [term[:i] + term[i : i + 2][::-1] + term[i + 2 :] for term in terms for i in (0, 3)]
+    readings = [(word, re.sub(r"([a-z])\1\1+", r"\1", word)) for word in tried]
+    expected = [max([0, *(weight(w, term) for w in own for term in terms)]) for own in readings]
     assert Lexicon(terms).match(pa.array(tried, pa.string())) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("word", "weight"),
+    [
+        ("n17w17", 1),
+        ("niiiitwiiit", 1),
+        ("ｎｉｔｗｉｔ", 1),
+        ("𝐧𝐢𝐭𝐰𝐢𝐭", 1),
+        ("n\u0456tw\u0456t", 1),
+        ("ni\u200btw\u00adit", 1),
+        ("nitwti", 0.7),
+        ("n1twt1", 0.7),
+        ("intwti", 0),
+        ("507", 0),
+        ("\u0441\u043e\u0440", 0),
+        ("d4nc3", 0),
+    ],
+)
+def test_disguises_are_seen_through_but_numbers_and_other_scripts_are_left(word, weight):
+    lexicon = Lexicon(dict.fromkeys([*INSULTS, "sot", "cop"], 1.0), innocent=["dance"])
+    assert lexicon.match(pa.array(["tea", word])) == pytest.approx([0, weight])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw, rows = random.Random(0), []
@@ -60,6 +85,7 @@ def scores_of(spark, model, texts):
 
 def test_misspelled_abuse_is_caught_wherever_it_stands(spark, model):
     texts = ["You n1twit!", "what a BLOKHED", "zzqnew###", "It's a dunce, isn't it", "an oaf"]
+    texts += ["you d*nce", "an 0@f", "bl0ckh3@d!", "ni\u200btw\u200bit", "*dunce*", "you dnuce"]
     texts.append(prose(3, 30_000) + " you nitwit, you blockhead, you dunce")
     assert min(scores_of(spark, model, texts)) > 0.7
 
