@@ -1,4 +1,4 @@
-"""Ready-made queries over the tables ``documents``, ``labels`` and ``embeddings`` of a folder.
+"""Ready-made queries over ``documents``, ``labels``, ``embeddings`` and ``conversations``.
 
 Each runs one operator on a whole table and reports in a form that is easy to check: digests in
 place of token ids, and a flag on the documents that a model did not learn from. A document without
@@ -15,7 +15,7 @@ from playlens.llm.pii_examples import planted_examples
 from playlens.llm.sampling import in_fold
 from playlens.llm.splitting import TOKEN
 from playlens.llm.text_dedup import near_duplicate_classes
-from playlens.llm.tokenizing import tokenize
+from playlens.llm.tokenizing import exchanges, tokenize, tokenize_instructions
 from playlens.llm.top_k import exact_top_k
 from playlens.llm.vector_dedup import near_duplicate_vectors
 from playlens.sources.tables import table_path
@@ -24,6 +24,7 @@ from playlens.sources.tables import table_path
 DECISION_SCORE = 0.7
 END_OF_DOCUMENT = 0
 PLACEMENT = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+INSTRUCTION_LIMITS = packing.Limits(tokens=1024, segments=6, loss_tokens=896)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,6 +117,22 @@ def packed_pieces(
     return packing.place_pieces(pieces.drop("ids")).select(*PLACEMENT)
 
 
+def packed_instructions(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    limits: packing.Limits = INSTRUCTION_LIMITS,
+) -> DataFrame:
+    """The exchanges of ``conversations`` as placed pieces, of which only responses bear loss."""
+    examples = tokenize_instructions(
+        exchanges(read(spark, data_dir, "conversations")),
+        tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+        END_OF_DOCUMENT,
+    )
+    placed = packing.place_pieces(packing.cut_pieces(examples, limits, "prompt_tokens"), limits)
+    return placed.select("doc_id.*", *placed.columns[1:])
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     docs = read(spark, data_dir, "documents")

@@ -73,6 +73,29 @@ def tokenize(
     return map_texts(docs, encode, "ids binary", keep, _SHARED_BYTES, text_or_empty(column))
 
 
+def exchanges(turns: DataFrame) -> DataFrame:
+    """Each assistant's turn as a ``response``, with the user's turn just before it as ``prompt``.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``doc_id`` is the response's first
+    two. A response that follows no user has a null prompt. Turns without an id or number are left
+    out, and of several texts for one turn and role the least is taken. No conversation is gathered
+    in one place, so it may be of any length.
+    """
+    asks, answers, text = F.col("role") == "user", F.col("role") == "assistant", F.col("text")
+    return (
+        turns.where(asks | answers)
+        .dropna(subset=["conv_id", "turn"])
+        .groupBy("conv_id", (F.col("turn") + asks.cast("long")).alias("turn"))
+        .agg(
+            F.min(F.when(asks, text)).alias("prompt"),
+            F.min(F.when(answers, text)).alias("response"),
+            F.max(answers).alias("answered"),
+        )
+        .where("answered")
+        .select(F.struct("conv_id", "turn").alias("doc_id"), "prompt", "response")
+    )
+
+
 def tokenize_instructions(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, the ``ids`` of ``prompt`` and then ``response``, and the ``prompt_tokens``."""
     asked = tokenize(rows, tokenizer_path, None, ["doc_id", "response"], "prompt")

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 from playlens.llm import packing, queries
 from playlens.llm.packing import Limits
 from playlens.llm.splitting import TOKEN
-from playlens.llm.tokenizing import tokenize, tokenize_instructions
+from playlens.llm.tokenizing import exchanges, tokenize, tokenize_instructions
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table
 
 
@@ -85,6 +86,31 @@ def test_instructions_are_packed_under_all_three_limits(spark):
     assert not sequences
 
 
+def test_each_response_gets_the_prompt_just_before_it(spark):
+    schema = "conv_id long, turn int, role string, text string"
+    # The turns are made up for the test.
+    rows = [
+        *[(1, 0, "system", "s"), (1, 1, "user", "q"), (1, 1, "user", "r"), (1, 3, "user", "last")],
+        *[(1, 2, "assistant", "a")] * 2,
+        *[(2, 0, "assistant", "b"), (2, 1, "user", ""), (2, 2, "assistant", None)],
+        *[(3, 0, None, "x"), (3, None, "assistant", "x"), (None, 1, "assistant", "x")],
+    ]
+    turns = spark.createDataFrame(rows, schema).selectExpr("*", "1 AS prompt", "2 AS doc_id")
+    expected = [((1, 2), "q", "a"), ((2, 0), None, "b"), ((2, 2), "", None)]
+    assert in_order(exchanges(turns).collect()) == expected
+    assert exchanges(turns.limit(0)).collect() == []
+
+
+def test_conversations_are_packed_whole_and_tightly(spark, data_dir):
+    sequences = sequences_of(queries.packed_instructions(spark, data_dir).collect())
+    demands = ([(p.length, 1, p.loss_tokens) for p in own] for own in sequences.values())
+    used = np.array([np.sum(own, axis=0) for own in demands])
+    responses = queries.read(spark, data_dir, "conversations").where("role = 'assistant'")
+    ids_of, capacity = encoder(), astuple(queries.INSTRUCTION_LIMITS)
+    assert used[:, 2].sum() == sum(len(ids_of(row.text)) + 1 for row in responses.collect())
+    assert (used <= capacity).all() and (used.mean(axis=0) / capacity).max() > 0.9
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS + [(9, "same")] * 300, []])
 def test_every_id_of_odd_documents_lies_in_one_piece(spark, rows):
     cut = queries.document_pieces(table(spark, rows))
