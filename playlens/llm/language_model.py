@@ -165,12 +165,13 @@ def score_corpus(
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
         tokens = dict(blocks.groupBy("role").agg(F.sum("tokens")).collect())
         shards = max(1, math.ceil(sum(tokens.values()) / shard_tokens))
-        by_order = [
-            store(ngram_counts.count_ngrams(blocks, n, shards)).withColumn("n", F.lit(n))
+        by_wave = [
+            store(ngram_counts.count_ngrams(blocks, n, shards, wave)).withColumn("n", F.lit(n))
             for n in range(1, order + 1)
+            for wave in ngram_counts.waves(n, shards)
         ]
-        answers = reduce(DataFrame.union, by_order)
-        kinds = by_order[0].agg(F.sum("kinds")).first()[0] or 0
+        answers = reduce(DataFrame.union, by_wave)
+        kinds = answers.where(F.col("n") == 1).agg(F.sum("kinds")).first()[0] or 0
         retained = _Corpus("retained", tokens.get(RETAINED, 0), kinds, order)
         trained = _Corpus("trained", retained.tokens + tokens.get(DELETED, 0), kinds, order)
         cells = _held_out_counts(blocks, answers.drop("trained"), retained)

@@ -3,9 +3,11 @@
 No table of counts is broadcast or pruned. Documents are stored as blocks of tokens. A block sends
 each of its distinct n-grams, with its own count, to the shard that owns the n-gram's hash. The
 shard adds up and answers in the order asked, so answers need no keys. However common an n-gram
-is, it travels once per block, and a common context is spread over all shards.
+is, it travels once per block, and a common context is spread over all shards. The shards are asked
+in waves, so that only a part of the questions is on disk at any time.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,10 +95,16 @@ def _ngram_keys(block: pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
         yield (keys := mix(contexts) + tokens)
 
 
-def _questions(block: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
+def _owners(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+
+
+def _questions(block: pa.RecordBatch, n: int, shards: int, wave: range) -> pa.RecordBatch:
     *_, keys = _ngram_keys(block, n)
-    keys, counts = np.unique(keys, return_counts=True)
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    owners = _owners(keys, shards)
+    asked = (wave.start <= owners) & (owners < wave.stop)
+    keys, counts = np.unique(keys[asked], return_counts=True)
+    owners = _owners(keys, shards)
     offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
     row = {name: pa.repeat(block[name][0], len(offsets) - 1) for name in ("block", "role")}
     row["shard"], row["keys"] = owners[offsets[:-1]], to_binary(keys, offsets)
@@ -117,8 +125,14 @@ def _answers(shard: pa.Table) -> pa.Table:
     return pa.table(row)
 
 
-def count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per block and shard, the counts of the block's distinct n-grams.
+def waves(n: int, shards: int) -> list[range]:
+    """The shards in up to ``n`` runs: longer n-grams repeat less, and so make more questions."""
+    step = math.ceil(shards / n)
+    return [range(shards)[start : start + step] for start in range(0, shards, step)]
+
+
+def count_ngrams(blocks: DataFrame, n: int, shards: int, wave: range) -> DataFrame:
+    """Per block and shard of the ``wave``, the counts of the block's distinct n-grams.
 
     ``trained`` counts in all training documents. ``retained`` leaves out the deleted ones, and is
     filled in for their blocks only. ``kinds`` adds up to the number of distinct training n-grams.
@@ -127,10 +141,11 @@ def count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     def ask(batches):
         for batch in batches:
             for row in range(len(batch)):
-                yield _questions(batch.slice(row, 1), n, shards)
+                yield _questions(batch.slice(row, 1), n, shards, wave)
 
-    questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS).repartitionById(shards, "shard")
-    return questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
+    by_shard = questions.repartitionById(len(wave), "shard").groupBy("shard")
+    return by_shard.applyInArrow(_answers, _ANSWERS)
 
 
 def counts_by_token(

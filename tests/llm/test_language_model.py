@@ -58,6 +58,13 @@ def test_scores_match_counting_by_hand_whatever_the_task_size(spark, monkeypatch
     assert whole == expected and in_parts == expected
 
 
+def test_a_block_may_have_no_question_for_a_wave(spark):
+    docs = table(spark, [(1, None), (2, "a a a a a a a a"), (3, "b")])
+    whole = in_order(score_corpus(docs, F.lit(True)).collect())
+    in_waves = score_corpus(docs, F.lit(True), block_bytes=1, shard_tokens=2)
+    assert in_order(in_waves.collect()) == [pytest.approx(row) for row in whole]
+
+
 def test_expectation_maximisation_recovers_planted_weights():
     components = np.array([[0.7, 0.1], [0.2, 0.1], [0.1, 0.8]])
     planted = np.array([[0.25, 0.75], [0.9, 0.1]])
