@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playlens.llm.ragged import cuts, from_binary, offsets_of
+from playlens.llm.ragged import from_binary, offsets_of
 
 SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD = 64
@@ -33,13 +33,24 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
 
     A longer text is a slice by itself.
     """
-    rest = []
+    held, room = [], limit
     for batch in batches:
-        for rows in cuts(_row_bytes(batch), limit):
-            if rest and sum(_row_bytes(part).sum() for part in (*rest, batch[rows])) > limit:
-                yield rest.pop()
-            rest = [pa.concat_batches([*rest, batch[rows]]) if rest else batch[rows]]
-    yield from rest
+        offsets, start = offsets_of(_row_bytes(batch)), 0
+        while start < len(batch):
+            fitting = int(np.searchsorted(offsets, offsets[start] + room, "right")) - 1
+            if held and fitting <= start:
+                yield _joined(held)
+                held, room = [], limit
+            else:
+                stop = max(fitting, start + 1)
+                held.append(batch[start:stop])
+                room, start = room - (offsets[stop] - offsets[start]), stop
+    if held:
+        yield _joined(held)
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.concat_batches(parts) if len(parts) > 1 else parts[0]
 
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
