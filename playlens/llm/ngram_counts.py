@@ -34,10 +34,10 @@ _ANSWERS = f"block long, role int, shard int, kinds long, trained {_COUNTS}, ret
 
 def _packed(counts: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
     """Rows of counts at a byte each, with the few large ones set aside."""
-    large = counts >= 255
+    large = np.flatnonzero(counts >= 255)
     parts = [
         to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
-        to_binary(counts[large].astype(np.int64), offsets_of(large)[offsets]),
+        to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
     ]
     return pa.StructArray.from_arrays(parts, ["small", "large"])
 
@@ -80,14 +80,19 @@ def document_offsets(block: pa.RecordBatch) -> np.ndarray:
     return offsets_of(from_lists(block["lengths"])[0])
 
 
+def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of one block's distinct words, and each token's place among them."""
+    planes = from_binary(block["codes"], np.uint8)[0].reshape(4, -1)
+    codes = np.stack(list(planes), axis=1).view(np.int32).ravel()
+    return from_binary(block["words"], np.uint64)[0].copy(), codes
+
+
 def _ngram_keys(block: pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
     """For n from 1 to ``order``, the hash of the n-gram that ends at each token of one block.
 
     End tokens stand in for whatever lies before a document.
     """
-    planes = from_binary(block["codes"], np.uint8)[0].reshape(4, -1)
-    words = from_binary(block["words"], np.uint64)[0].copy()
-    keys = tokens = words[np.ascontiguousarray(planes.T).view(np.int32).ravel()]
+    keys = tokens = np.take(*_tokens(block))
     yield keys
     for _ in range(1, order):
         contexts = np.roll(keys, 1)
@@ -99,11 +104,16 @@ def _owners(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
+def _first_key(shard: int, shards: int) -> int:
+    """The least key that ``_owners`` gives to this shard or a later one."""
+    return -((-shard << 32) // shards) << 32
+
+
 def _questions(block: pa.RecordBatch, n: int, shards: int, wave: range) -> pa.RecordBatch:
     *_, keys = _ngram_keys(block, n)
-    owners = _owners(keys, shards)
-    asked = (wave.start <= owners) & (owners < wave.stop)
-    keys, counts = np.unique(keys[asked], return_counts=True)
+    first, last = _first_key(wave.start, shards), _first_key(wave.stop, shards) - 1
+    asked = (keys >= np.uint64(first)) & (keys <= np.uint64(last))
+    keys, counts = np.unique(keys.compress(asked), return_counts=True)
     owners = _owners(keys, shards)
     offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
     row = {name: pa.repeat(block[name][0], len(offsets) - 1) for name in ("block", "role")}
@@ -148,12 +158,30 @@ def count_ngrams(blocks: DataFrame, n: int, shards: int, wave: range) -> DataFra
     return by_shard.applyInArrow(_answers, _ANSWERS)
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each unsigned 64-bit hash among the distinct ones, in rising order.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the
+    low bits of its key. A stable sort of the nearly sorted keys then mends the few near ties.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    ranks = np.zeros(len(keys), np.int32)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+    return ranks
+
+
 def counts_by_token(
     block: pa.RecordBatch, answers: pa.Table, column: str, order: int
 ) -> list[np.ndarray]:
     """For each n, the count of the n-gram that ends at each token, from the block's answers."""
-    counts = []
+    counts, (words, codes) = [], _tokens(block)
     for n, keys in enumerate(_ngram_keys(block, order), 1):
         own = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")
-        counts.append(_unpacked(own[column])[np.unique(keys, return_inverse=True)[1]])
+        places = dense_ranks(words).take(codes) if n == 1 else dense_ranks(keys)
+        counts.append(_unpacked(own[column]).take(places))
     return counts

@@ -5,10 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playlens.llm import language_model, queries
 from playlens.llm.language_model import mixture_weights, score_corpus
+from playlens.llm.ngram_counts import dense_ranks
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table
 
 ROWS = ODD_DOCUMENTS + [(i, prose(i % 70, i % 40).title() + " The END") for i in range(10, 400)]
@@ -65,6 +68,13 @@ def test_a_block_may_have_no_question_for_a_wave(spark):
     assert in_order(in_waves.collect()) == [pytest.approx(row) for row in whole]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ranked_exactly_even_if_only_their_low_bits_differ(hashes):
+    ranks = dense_ranks(np.array(hashes, np.uint64))
+    assert ranks.tolist() == [sorted(set(hashes)).index(each) for each in hashes]
+
+
 def test_expectation_maximisation_recovers_planted_weights():
     components = np.array([[0.7, 0.1], [0.2, 0.1], [0.1, 0.8]])
     planted = np.array([[0.25, 0.75], [0.9, 0.1]])
