@@ -1,72 +1,97 @@
-"""What one home of users or songs does inside a task.
+"""What the homes of users or songs do inside a task.
 
-Pairs, factors and partial sums travel as *parcels*, the bytes of many fixed-size records, so that
-Spark handles one row for each sender and receiver instead of one for each rating.
+A task serves one district. It keeps its pairs in parcels and unpacks one home's at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from playlens.functions.parcels import gathered, pair_order, positions_by_key
 from playlens.functions.vectors import from_matrix, to_matrix
 from playlens.recommender.model import PAIR, Settings
 from playlens.recommender.normal_equations import FIT, TOTALS, add_up, solve, sum_count
+from playlens.recommender.parcels import (
+    WEIGHTED_PAIR,
+    pack_factors,
+    pack_pairs,
+    unpack_factors,
+    unpack_pairs,
+)
 
-# A ``lent`` pair is held by this side alone, because its other id is hot.
-_PAIR = np.dtype([("id", "i8"), ("other", "i8"), ("lent", "?"), *((n, "f8") for n in TOTALS)])
-_PARCEL_PAIRS = 512
 _PAIRS_AT_ONCE = 16_384
 
 PARCELS = "side string, home int, number int, pairs binary"
-# A row is a parcel for a ``home``, or without one, the result of an ``id``.
-MAIL = pa.schema([("home", "i4"), ("factors", "binary"), ("sums", "binary"), ("id", "i8"), *FIT])
+# A row holds factors, partial sums, a part of the background, or the result of an ``id``. Without
+# a ``district`` it has arrived.
+MAIL = pa.schema(
+    [
+        ("district", "i4"),
+        *((name, "binary") for name in ("factors", "sums", "background")),
+        ("side", "string"),
+        ("id", "i8"),
+        *FIT,
+    ]
+)
 
+Lookup = Callable[[np.ndarray], np.ndarray]
 
-def _parcels(records: np.ndarray, starts: np.ndarray) -> pa.Array:
-    ends = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
+def _addressed(districts: np.ndarray, name: str, wrap: Callable[[np.ndarray], bytes]) -> pa.Table:
+    rows = [{"district": to, name: wrap(own)} for to, own in positions_by_key(districts)]
+    return pa.Table.from_pylist(rows, MAIL)
 
-def _addressed(records: np.ndarray, homes: np.ndarray, name: str) -> pa.Table:
-    order = np.argsort(homes, kind="stable")
-    receivers, starts = np.unique(homes[order], return_index=True)
-    content = _parcels(records.take(order), starts)
-    return pa.table({"home": receivers.astype(np.int32), name: content})
 
+def _records(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(values.drop_null().to_pylist()), dtype)
 
-def _records(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels.drop_null().to_pylist()), dtype)
 
-
-def _as_parcel_rows(side: str, homes, pairs: pa.Array) -> pa.Table:
-    columns = [[side] * len(pairs), homes, np.arange(len(pairs), dtype=np.int32), pairs]
+def _as_parcel_rows(side: str, homes: list[int], parcels: list[bytes]) -> pa.Table:
+    numbers = np.arange(len(homes), dtype=np.int32)
+    columns = [[side] * len(homes), np.array(homes, np.int32), numbers, parcels]
     return pa.table(columns, ["side", "home", "number", "pairs"])
 
 
+def _folded(pairs: np.ndarray) -> np.ndarray:
+    """The pairs by id, each once, with the totals of its repeats."""
+    order = pair_order(pairs["id"].copy(), pairs["other"].copy())
+    ids, others = pairs["id"][order], pairs["other"][order]
+    starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])))
+    folded = pairs.take(order[starts])
+    for name in TOTALS:
+        folded[name] = np.add.reduceat(pairs[name][order], starts)
+    return folded
+
+
 def sort_pairs(parcels: pa.Table) -> pa.Table:
-    """The pairs of one home and side by id, in numbered parcels."""
-    pairs = _records(parcels["pairs"], _PAIR)
-    pairs = pairs.take(np.lexsort((pairs["other"], pairs["id"])))
-    content = _parcels(pairs, np.arange(0, len(pairs), _PARCEL_PAIRS))
-    home = pa.repeat(parcels["home"][0], len(content))
-    return _as_parcel_rows(parcels["side"][0].as_py(), home, content)
+    """The pairs of one home and side by id, each once, in numbered parcels."""
+    pairs = _folded(unpack_pairs(parcels["pairs"]))
+    starts = range(0, len(pairs), _PAIRS_AT_ONCE)
+    content = [pack_pairs(pairs[start : start + _PAIRS_AT_ONCE]) for start in starts]
+    side, home = (parcels[name][0].as_py() for name in ("side", "home"))
+    return _as_parcel_rows(side, [home] * len(content), content)
+
+
+@dataclass(frozen=True)
+class Step:
+    """A half-step that refits one ``side``. Its results leave the task only if ``wanted``."""
+
+    side: str
+    first: bool
+    last: bool
+    wanted: bool
 
 
 @dataclass(frozen=True)
 class Homes:
-    """The work of each of ``count`` homes. ``background`` is added to every Gram matrix."""
+    """The work of ``count`` homes, which are dealt in turn to ``districts``."""
 
     count: int
+    districts: int
     settings: Settings
-    background: np.ndarray | float = 0.0
-
-    @property
-    def _factor(self) -> np.dtype:
-        return np.dtype([("id", "i8"), ("features", "f4", (self.settings.rank,))])
 
     @property
     def _partial(self) -> np.dtype:
@@ -78,67 +103,122 @@ class Homes:
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address each pair to the homes of both its ids, but not to that of the only hot one."""
-        for batch in batches:
+        for rows in gathered(batches):
             for key, other in (PAIR, PAIR[::-1]):
-                hot, other_hot = (np.asarray(batch[f"hot_{name}"]) for name in (key, other))
-                columns = [batch[key], batch[other], other_hot & ~hot, *(batch[n] for n in TOTALS)]
-                pairs = np.rec.fromarrays(columns, _PAIR)[other_hot | ~hot]
-                if len(pairs):
-                    rows = _addressed(pairs, self._home_of(pairs["id"]), "pairs")
-                    yield from _as_parcel_rows(key, *rows.columns).to_batches()
-
-    def start(self, parcels: pa.Table, inbox: pa.Table) -> pa.Table:
+                hot, other_hot = (np.asarray(rows[f"hot_{name}"]) for name in (key, other))
+                columns = [rows[key], rows[other], other_hot & ~hot, *(rows[n] for n in TOTALS)]
+                pairs = np.asarray(np.rec.fromarrays(columns, WEIGHTED_PAIR))
+                if len(pairs := pairs.compress(other_hot | ~hot)):
+                    pairs = _folded(pairs)
+                    homes = dict(positions_by_key(self._home_of(pairs["id"])))
+                    content = [pack_pairs(pairs.take(own)) for own in homes.values()]
+                    yield from _as_parcel_rows(key, list(homes), content).to_batches()
+
+    def start(self, district: int, parcels: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Send the sums over the starting factors, which themselves follow from the ids."""
+        mail, gram = [], np.zeros((self.settings.rank, self.settings.rank))
+        for pairs, partials in self._unpack(parcels, inbox):
+            ids = np.union1d(pd.unique(pairs["id"]), partials["id"])
+            features = self._starting(ids).astype(np.float64)
+            gram += features.T @ features
+            mail.append(self._lent_sums(pairs, self._starting))
+        return pa.concat_tables([*mail, self._background_part(district, gram)])
+
+    def refit(self, step: Step, district: int, parcels: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Fit each id to the other side's factors and to the partial sums that it was sent."""
+        fixed = self._starting if step.first else self._received(inbox)
+        background, rank = self._background(inbox), self.settings.rank
+        results = inbox.select(["side", "id", *FIT.names]).filter(inbox["id"].is_valid())
+        mail, gram = [MAIL.empty_table(), results], np.zeros((rank, rank))
+        for pairs, partials in self._unpack(parcels, inbox):
+            ids, fit = self._fit(pairs, partials, fixed, background)
+            features = to_matrix(fit["features"])
+            gram += features.T @ features
+            if not step.last:
+                mail.append(self._outbox(pairs, partials, ids, features))
+            if step.wanted:
+                fit = fit.append_column("id", pa.array(ids))
+                fit = fit.append_column("side", pa.repeat(step.side, len(ids)))
+                if step.side == "song_id":
+                    # They pass through the users' half-step, so that one query yields both sides.
+                    fit = fit.append_column("district", pa.repeat(np.int32(district), len(ids)))
+                mail.append(fit)
+        if not step.last:
+            mail.append(self._background_part(district, gram))
+        return pa.concat_tables(mail, promote_options="default")
+
+    def _starting(self, ids: np.ndarray) -> np.ndarray:
         """Give each id a constant factor, which picks up the other side's mean, and some noise."""
-        pairs, partials = self._unpack(parcels, inbox)
-        ids = np.union1d(pairs["id"], partials["id"])
         draws = np.random.default_rng(abs(self.settings.seed))
         salts = draws.integers(2**63, size=self.settings.rank)
         noise = pd.util.hash_array((ids[:, None] ^ salts).ravel()).view(np.int64) / 1e20
-        features = noise.reshape(len(ids), -1).astype(np.float32)
+        features = noise.reshape(len(ids), len(salts)).astype(np.float32)
         features[:, 0] = 1
-        results = pa.table({"id": ids, "features": from_matrix(features)})
-        return self._outbox(pairs, partials, results)
-
-    def refit(self, parcels: pa.Table, inbox: pa.Table) -> pa.Table:
-        """Fit each id to the other side's factors and to the partial sums that it was sent."""
-        pairs, partials = self._unpack(parcels, inbox)
-        factors = _records(inbox["factors"], self._factor)
-        ids = np.union1d(pairs["id"], partials["id"])
+        return features
+
+    def _received(self, inbox: pa.Table) -> Lookup:
+        ids, features = unpack_factors(inbox["factors"], self.settings.rank)
+        index = pd.Index(ids, copy=False)
+        return lambda wanted: features.take(index.get_indexer(wanted), axis=0)
+
+    def _background_part(self, district: int, gram: np.ndarray) -> pa.Table:
+        """With implicit feedback, the Gram matrix of a district's factors for every district."""
+        part = np.append(district, gram[np.triu_indices(len(gram))]).tobytes()
+        receivers = np.arange(self.districts if self.settings.implicit else 0)
+        return _addressed(receivers, "background", lambda _: part)
+
+    def _background(self, inbox: pa.Table) -> np.ndarray:
+        """What all absent pairs together add to a Gram matrix."""
+        width = self.settings.rank * (self.settings.rank + 1) // 2
+        parts = _records(inbox["background"], np.dtype(("f8", (1 + width,))))
+        return parts[np.argsort(parts[:, 0]), 1:].sum(axis=0)
+
+    def _unpack(
+        self, parcels: pa.Table, inbox: pa.Table
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs and the partial sums of one home after the other."""
+        partials = _records(inbox["sums"], self._partial)
+        partials = partials[np.lexsort((partials["sender"], partials["id"]))]
+        holders, helped = parcels["home"].to_numpy(), self._home_of(partials["id"])
+        for home in np.union1d(holders, helped):
+            own = parcels.filter(holders == home).sort_by("number")
+            yield unpack_pairs(own["pairs"]), partials[helped == home]
+
+    def _fit(
+        self, pairs: np.ndarray, partials: np.ndarray, fixed: Lookup, background: np.ndarray
+    ) -> tuple[np.ndarray, pa.Table]:
+        ids, fits = np.union1d(pd.unique(pairs["id"]), partials["id"]), []
         owners, helped = np.searchsorted(ids, pairs["id"]), np.searchsorted(ids, partials["id"])
-        others, fits = pd.Index(factors["id"]).get_indexer(pairs["other"]), []
         firsts = np.union1d(0, owners[::_PAIRS_AT_ONCE])
         for first, stop in zip(firsts, [*firsts[1:], len(ids)]):
             own, sent = (slice(*np.searchsorted(rows, [first, stop])) for rows in (owners, helped))
             present, starts = np.unique(owners[own], return_index=True)
             sums = np.zeros((stop - first, sum_count(self.settings.rank)))
-            sums[present - first] = add_up(pairs[own], factors["features"][others[own]], starts)
+            sums[present - first] = add_up(pairs[own], fixed(pairs["other"][own]), starts)
             np.add.at(sums, helped[sent] - first, partials["sums"][sent])
-            fits.append(solve(sums, self.background, self.settings))
-        results = pa.concat_tables(fits).append_column("id", pa.array(ids))
-        return self._outbox(pairs, partials, results)
-
-    def _unpack(self, parcels: pa.Table, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        partials = _records(inbox["sums"], self._partial)
-        in_order = partials[np.lexsort((partials["sender"], partials["id"]))]
-        return _records(parcels.sort_by("number")["pairs"], _PAIR), in_order
-
-    def _outbox(self, pairs: np.ndarray, partials: np.ndarray, results: pa.Table) -> pa.Table:
-        """The results, their factors for the homes that hold their pairs, and sums for hot ids."""
-        ids, features = results["id"].to_numpy(), to_matrix(results["features"])
-        shared, lent = ~pairs["lent"], pairs[pairs["lent"]]
+            fits.append(solve(sums, background, self.settings))
+        return ids, pa.concat_tables(fits).combine_chunks()
+
+    def _outbox(
+        self, pairs: np.ndarray, partials: np.ndarray, ids: np.ndarray, features: np.ndarray
+    ) -> pa.Table:
+        """A home's factors, once for each district that holds their pairs, and sums for hot ids."""
+        shared = ~pairs["lent"]
         rows = np.searchsorted(ids, np.append(pairs["id"][shared], partials["id"]))
-        receivers = np.append(self._home_of(pairs["other"][shared]), partials["sender"])
-        rows, receivers = np.divmod(pd.unique(rows * self.count + receivers), self.count)
-        factors = np.rec.fromarrays([ids[rows], features[rows]], self._factor)
-
-        lent = lent[np.argsort(lent["other"], kind="stable")]
+        homes = np.append(self._home_of(pairs["other"][shared]), partials["sender"])
+        routes = pd.unique(rows * self.districts + homes % self.districts)
+        rows, districts = np.divmod(routes, self.districts)
+        factors = _addressed(
+            districts, "factors", lambda own: pack_factors(ids[rows[own]], features[rows[own]])
+        )
+        sums = self._lent_sums(pairs, lambda wanted: features[np.searchsorted(ids, wanted)])
+        return pa.concat_tables([factors, sums])
+
+    def _lent_sums(self, pairs: np.ndarray, factors: Lookup) -> pa.Table:
+        lent = pairs.compress(pairs["lent"])
+        lent = lent.take(np.argsort(lent["other"], kind="stable"))
         hot, starts = np.unique(lent["other"], return_index=True)
-        sums = add_up(lent, features[np.searchsorted(ids, lent["id"])], starts)
+        sums = add_up(lent, factors(lent["id"]), starts)
         sums = np.rec.fromarrays([hot, self._home_of(lent["id"][starts]), sums], self._partial)
-        mail = [
-            MAIL.empty_table(),
-            _addressed(factors, receivers, "factors"),
-            _addressed(sums, self._home_of(hot), "sums"),
-            results,
-        ]
-        return pa.concat_tables(mail, promote_options="default")
+        districts = self._home_of(hot) % self.districts
+        return _addressed(districts, "sums", lambda own: sums.take(own).tobytes())

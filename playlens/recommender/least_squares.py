@@ -1,14 +1,15 @@
 """Alternating least squares with one shuffle per half-step and no broadcast, at any size.
 
 Every user and every song has a *home*, one of many groups of bounded size, which holds its pairs.
-In a half-step each home refits its ids and sends their factors to the homes of the other side that
-need them. A *hot* id, with more pairs than a home should hold, leaves them with the other side,
-whose homes send it partial sums instead. Ids may use all 64 bits.
+Homes are tied into a few *districts*, one for each task. In a half-step each district refits its
+ids and sends their factors to the districts of the other side that need them: once, however many
+homes there do. A *hot* id, with more pairs than a home should hold, leaves them with the other
+side, whose homes send it partial sums instead. Ids may use all 64 bits.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,79 +18,126 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlens.functions.vectors import to_matrix
-from playlens.recommender.homes import MAIL, PARCELS, Homes, sort_pairs
+from playlens.recommender.homes import MAIL, PARCELS, Homes, Step, sort_pairs
 from playlens.recommender.model import PAIR, Settings
-from playlens.recommender.normal_equations import FIT, solve
+from playlens.recommender.normal_equations import FIT, TOTALS, solve
 from playlens.storage.scratch import materialize, release
 
 # A home holds about this many pairs, and fewer only to keep all cores busy.
 HOME_PAIRS = 1_000_000
 _FEWEST_PAIRS = 50_000
-_STEPS_PER_QUERY = 10
+# A district holds at most this many homes, packed, and receives about this many bytes of factors.
+_DISTRICT_HOMES = 48
+_DISTRICT_FACTOR_BYTES = 160_000_000
+_ITERATIONS_PER_QUERY = 5
 
 
-def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
-    """Fold repeated ratings into one row per user and song."""
+def weighted_ratings(ratings: DataFrame, settings: Settings) -> DataFrame:
+    """What each rating adds to the totals of its user and song."""
     rating = F.col("rating").cast("double")
     # Implicit feedback as in Hu, Koren and Volinsky (2008): a preference of 1 held with a
     # confidence of 1 + rating. The 1 that every pair has, present or not, is the background.
     weight, target = (rating, 1 + rating) if settings.implicit else (F.lit(1.0), rating)
-    return ratings.groupBy(*[F.col(key).cast("bigint").alias(key) for key in PAIR]).agg(
-        F.count("*").alias("rating_count"),
-        F.sum(weight).alias("weight"),
-        F.sum(target).alias("target"),
-        F.sum(target if settings.implicit else rating * rating).alias("energy"),
+    return ratings.select(
+        *[F.col(key).cast("bigint").alias(key) for key in PAIR],
+        F.lit(1).alias("rating_count"),
+        weight.alias("weight"),
+        target.alias("target"),
+        (target if settings.implicit else rating * rating).alias("energy"),
     )
 
 
+def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
+    """Fold repeated ratings into one row per user and song."""
+    weighted = weighted_ratings(ratings, settings)
+    totals = [F.sum(name).alias(name) for name in weighted.columns if name in TOTALS]
+    return weighted.groupBy(*PAIR).agg(*totals)
+
+
+def plan_homes(pairs: int, ids: int, settings: Settings, home_pairs: int, cores: int) -> Homes:
+    """Homes for ``pairs`` whose larger side has ``ids``, in as few districts as will do.
+
+    Every district costs another copy of the factors, so only memory makes them outnumber the cores.
+    """
+    needed = max(math.ceil(pairs / home_pairs), min(cores, pairs // _FEWEST_PAIRS), 1)
+    districts = max(min(cores, needed), math.ceil(needed / _DISTRICT_HOMES))
+    room = _DISTRICT_FACTOR_BYTES / (8 + 4 * settings.rank)
+    if ids > room:
+        # An id with n pairs is needed in a given one of d districts with chance 1 - (1 - 1/d)^n.
+        share = -math.expm1(math.log1p(-room / ids) * ids / pairs)
+        districts = max(districts, math.ceil(1 / share))
+    return Homes(math.ceil(needed / districts) * districts, districts, settings)
+
+
 def alternate(
-    pairs: DataFrame, settings: Settings, trace: bool = False, home_pairs: int = HOME_PAIRS
+    pairs: DataFrame,
+    settings: Settings,
+    trace: bool = False,
+    home_pairs: int = HOME_PAIRS,
+    cores: int | None = None,
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield the stored users and songs with their ``FIT`` at the end, or after each iteration.
 
-    ``pairs`` are stored ``weighted_pairs``. Several half-steps make one query, which shuffles the
-    pairs only once for each side. ``home_pairs`` changes the result by rounding alone.
+    ``pairs`` are ``weighted_pairs`` or ``weighted_ratings`` and are read more than once. Several
+    iterations make one query, which shuffles the pairs only once for each side. ``home_pairs``
+    and the number of ``cores`` to keep busy change the result by rounding alone.
     """
-    count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
-    home_count = max(math.ceil(count / home_pairs), min(cores, count // _FEWEST_PAIRS), 1)
-    homes = Homes(home_count, settings)
+    sizes = [F.approx_count_distinct(key) for key in PAIR]
+    count, ids = pairs.agg(F.count("*"), F.greatest(*sizes)).first()
+    cores = cores or pairs.sparkSession.sparkContext.defaultParallelism
+    homes, schema = plan_homes(count, ids, settings, home_pairs, cores), from_arrow_schema(MAIL)
 
-    def by_home(rows: DataFrame, *within: str):
+    def by_district(rows: DataFrame):
         # New column identities let both sides of a cogroup come from one table.
-        return rows.toDF(*rows.columns).repartitionById(home_count, "home").groupBy("home", *within)
+        rows = rows.toDF(*rows.columns)
+        return rows.repartitionById(homes.districts, "district").groupBy("district")
 
     def visit(key: str, mail: DataFrame, work) -> DataFrame:
-        inbox = by_home(mail.where("home IS NOT NULL").select("home", "factors", "sums"))
-        return held[key].cogroup(inbox).applyInArrow(lambda own, sent: work(own, sent), schema)
-
-    dealt = _with_heat(pairs, count, home_pairs).mapInArrow(homes.deal, PARCELS)
-    parcels = materialize(by_home(dealt, "side").applyInArrow(sort_pairs, PARCELS), "side")
-    held = {key: by_home(parcels.where(F.col("side") == key).drop("side")) for key in PAIR}
-    schema, steps = from_arrow_schema(MAIL), 2 * settings.max_iter
-    # The songs' start serves only to tell the hot users which homes hold their pairs.
-    mail = held["song_id"].applyInArrow(lambda own: homes.start(own, MAIL.empty_table()), schema)
-    work, sides, superseded = homes.start, {}, []
-    for step in range(steps + 1):
-        key, wanted = PAIR[step % 2], step > 0 and (trace or step >= steps - 1)
-        mail = visit(key, mail, work)
-        if wanted or settings.implicit or (step + 1) % _STEPS_PER_QUERY == 0:
-            mail = materialize(mail if step < steps else mail.where("home IS NULL"))
+        both = held[key].cogroup(by_district(mail.where("district IS NOT NULL")))
+        return both.applyInArrow(lambda at, own, sent: work(at[0].as_py(), own, sent), schema)
+
+    def half_step(step: Step, mail: DataFrame) -> DataFrame:
+        return visit(step.side, mail, partial(homes.refit, step))
+
+    hot = {key: _hot_ids(pairs, key, home_pairs) for key in PAIR if count > home_pairs}
+    dealt = _with_heat(pairs, hot).mapInArrow(homes.deal, PARCELS)
+    by_home = dealt.repartitionById(homes.count, "home").groupBy("home", "side")
+    parcels = materialize(by_home.applyInArrow(sort_pairs, PARCELS), "side")
+    release(*hot.values())
+    placed = parcels.withColumn("district", F.col("home") % homes.districts)
+    held = {key: by_district(placed.where(F.col("side") == key).drop("side")) for key in PAIR}
+    # The songs' start serves only to tell the hot users' homes that those users exist.
+    mail = held["song_id"].applyInArrow(
+        lambda at, own: homes.start(at[0].as_py(), own, MAIL.empty_table()), schema
+    )
+    mail, superseded = visit("user_id", mail, homes.start), []
+    for iteration in range(1, settings.max_iter + 1):
+        first, last = iteration == 1, iteration == settings.max_iter
+        wanted = trace or last
+        mail = half_step(Step("song_id", first=first, last=False, wanted=wanted), mail)
+        mail = half_step(Step("user_id", first=False, last=last, wanted=wanted), mail)
+        if wanted or iteration % _ITERATIONS_PER_QUERY == 0:
+            mail = materialize(mail)
             release(*superseded)
             superseded = [] if wanted else [mail]
-        sides[key] = mail.where("home IS NULL").selectExpr(f"id AS {key}", *FIT.names)
-        if wanted and key == "user_id":
-            yield sides["user_id"], sides["song_id"]
-        if step < steps:
-            work = replace(homes, background=_background(sides[key], settings)).refit
+        if wanted:
+            yield _results(mail, "user_id"), _results(mail, "song_id")
     release(parcels)
 
 
-def _with_heat(pairs: DataFrame, count: int, home_pairs: int) -> DataFrame:
-    """Add ``hot_user_id`` and ``hot_song_id``: whether that id has more than ``home_pairs``."""
+def _results(mail: DataFrame, key: str) -> DataFrame:
+    return mail.where(F.col("side") == key).selectExpr(f"id AS {key}", *FIT.names)
+
+
+def _hot_ids(pairs: DataFrame, key: str, home_pairs: int) -> DataFrame:
+    return materialize(pairs.groupBy(key).count().where(F.col("count") > home_pairs))
+
+
+def _with_heat(pairs: DataFrame, hot: dict[str, DataFrame]) -> DataFrame:
+    """Add ``hot_user_id`` and ``hot_song_id``: whether that id is among the ``hot`` ones."""
     marked = pairs.withColumns({f"hot_{key}": F.lit(False) for key in PAIR})
-    for key in PAIR if count > home_pairs else ():
-        hot = materialize(pairs.groupBy(key).count().where(F.col("count") > home_pairs))
-        marked = marked.join(hot, key, "left").withColumn(f"hot_{key}", F.isnotnull("count"))
+    for key, ids in hot.items():
+        marked = marked.join(ids, key, "left").withColumn(f"hot_{key}", F.isnotnull("count"))
         marked = marked.drop("count")
     return marked
 

@@ -12,8 +12,8 @@ from playlens.operators.splits import BUCKETS, bucket
 from playlens.recommender.evaluation import holdout_error
 from playlens.recommender.model import PAIR, FactorModel, Settings
 from playlens.recommender.training import fit_recommender
-from playlens.session import concurrently
-from playlens.storage.scratch import literal_table, materialize
+from playlens.session import concurrently, cores_each
+from playlens.storage.scratch import literal_table, materialize, workspace
 
 GRID = tuple(Settings(rank=rank, reg_param=reg) for rank in (5, 10) for reg in (0.01, 0.1))
 
@@ -51,18 +51,22 @@ def cross_validate(
 ) -> DataFrame:
     """The error on each ``fold`` of a model fitted to the others."""
     spark = ratings.sparkSession
-    folded = materialize(ratings.withColumn("fold", F.floor(bucket(PAIR) * folds / BUCKETS)))
-    total = folded.count()
+    cores = cores_each(spark, folds)
 
     def evaluate(fold: int) -> tuple:
         held_out = F.col("fold") == fold
-        model, errors = _trial(folded.where(~held_out), folded.where(held_out), settings)
+        model, errors = _trial(folded.where(~held_out), folded.where(held_out), settings, cores)
         return fold, model.rating_count, total - model.rating_count, *errors
 
-    rows = concurrently(spark, evaluate, range(folds))
+    with workspace(spark) as store:
+        folded = store(ratings.withColumn("fold", F.floor(bucket(PAIR) * folds / BUCKETS)))
+        total = folded.count()
+        rows = concurrently(spark, evaluate, range(folds))
     return literal_table(spark, rows, f"fold int, train_rows bigint, test_rows bigint, {_ERRORS}")
 
 
-def _trial(train: DataFrame, test: DataFrame, settings: Settings) -> tuple[FactorModel, Row]:
-    model = fit_recommender(train, settings)
+def _trial(
+    train: DataFrame, test: DataFrame, settings: Settings, cores: int | None = None
+) -> tuple[FactorModel, Row]:
+    model = fit_recommender(train, settings, cores=cores)
     return model, holdout_error(model, test).first()

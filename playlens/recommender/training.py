@@ -6,23 +6,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.recommender.least_squares import HOME_PAIRS, alternate, refit, weighted_pairs
+from playlens.recommender.least_squares import (
+    HOME_PAIRS,
+    alternate,
+    refit,
+    weighted_pairs,
+    weighted_ratings,
+)
 from playlens.recommender.model import PAIR, FactorModel, Settings, complete_ratings
 from playlens.storage.scratch import materialize, release
 
 
+def _stored(ratings: DataFrame) -> DataFrame:
+    return materialize(complete_ratings(ratings).select(*PAIR, "rating"))
+
+
 def fit_recommender(
-    ratings: DataFrame, settings: Settings = Settings(), home_pairs: int = HOME_PAIRS
+    ratings: DataFrame,
+    settings: Settings = Settings(),
+    home_pairs: int = HOME_PAIRS,
+    cores: int | None = None,
 ) -> FactorModel:
     """Factorise the ratings that have no null by alternating least squares; repeats count.
 
-    The factors depend on the ratings and the settings, not on partitioning or cluster size.
+    The factors depend on the ratings and the settings, not on partitioning or cluster size. A fit
+    that runs beside others shuffles less when it is told its share of the ``cores``.
     """
-    pairs = materialize(weighted_pairs(complete_ratings(ratings), settings))
+    stored = _stored(ratings)
+    pairs = weighted_ratings(stored, settings)
     rating_sum = F.sum("weight" if settings.implicit else "target")
     count, mean = pairs.agg(F.sum("rating_count"), rating_sum / F.sum("rating_count")).first()
-    [sides] = alternate(pairs, settings, home_pairs=home_pairs)
-    release(pairs)
+    [sides] = alternate(pairs, settings, home_pairs=home_pairs, cores=cores)
+    release(stored)
     users, songs = (side.select(key, "features") for key, side in zip(PAIR, sides))
     return FactorModel(users, songs, settings, count or 0, mean)
 
@@ -52,14 +67,15 @@ def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFram
 
     ``objective`` is what training minimises: squared error plus penalty, per rating.
     """
-    pairs = materialize(weighted_pairs(complete_ratings(ratings), settings))
+    stored = _stored(ratings)
+    pairs = weighted_ratings(stored, settings)
     steps = [
         users.unionByName(songs.select("penalty"), allowMissingColumns=True).select(
             F.lit(iteration).alias("iteration"), "rating_count", "squared_error", "penalty"
         )
         for iteration, (users, songs) in enumerate(alternate(pairs, settings, trace=True), start=1)
     ]
-    release(pairs)
+    release(stored)
     count, error = F.sum("rating_count"), F.sum("squared_error")
     return (
         reduce(DataFrame.unionByName, steps)
