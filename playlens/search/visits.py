@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import top_rows
+from playlens.search.exclusions import on_routes
 from playlens.search.index import Index
 from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches, within_reach
 from playlens.storage.scratch import literal_table
@@ -80,7 +81,7 @@ def score_visits(
     candidates = candidates.join(layout, "bundle").withColumn("shard", _part("match_id", "shards"))
     visits = visits.join(layout, "bundle").withColumn("shard", _every_part("shards"))
     if excluded is not None:
-        relevant = excluded.join(candidates.select("match_id", "bundle", "shard"), "match_id")
+        relevant = on_routes(excluded, routes, candidates, index, task_rows)
         visits = _with_exclusions(visits, relevant, ["query_id", "bundle", "shard"])
 
     def by_task(rows: DataFrame, lane: Column):

@@ -99,6 +99,22 @@ def test_exclusions_may_cover_any_share_of_the_candidates(spark, frames, metric,
     assert rows_of(found) == brute_force(queries, candidates, 7, metric, excluded)
 
 
+def test_only_exclusions_in_visited_cells_reach_the_scoring_tasks(spark, frames, monkeypatch):
+    attach, counts = visits._with_exclusions, []
+
+    def counting(queries, pairs, key):
+        counts.append(pairs.count())
+        return attach(queries, pairs, key)
+
+    monkeypatch.setattr(visits, "_with_exclusions", counting)
+    queries, candidates = clustered(1, 60).round(), clustered(2, 2000).round()
+    excluded = {(query, match) for query in ids(60).tolist() for match in ids(2000)[::10].tolist()}
+    pairs = spark.createDataFrame(list(excluded), "query_id bigint, match_id bigint")
+    found = top_matches(*frames(queries, candidates), 5, Metric.DOT, pairs, task_rows=1900)
+    assert rows_of(found) == brute_force(queries, candidates, 5, Metric.DOT, excluded)
+    assert 0 < sum(counts) < 0.3 * len(excluded)
+
+
 @pytest.fixture
 def work(spark, monkeypatch):
     """Counts the pairs that reach the scoring tasks, and fails a task that is overloaded."""

@@ -85,6 +85,22 @@ def test_many_homes_do_not_multiply_the_factors_sent(ratings, shuffled_per_ratin
     assert 0 < shuffled_per_rating(lambda: fit_recommender(ratings, home_pairs=1000)) < 70
 
 
+def test_implicit_feedback_shuffles_the_pairs_only_once(ratings, shuffled_per_rating):
+    implicit = shuffled_per_rating(lambda: fit_recommender(ratings, Settings(implicit=True)))
+    assert 0 < implicit < 1.1 * shuffled_per_rating(lambda: fit_recommender(ratings))
+
+
+def test_implicit_factors_do_not_depend_on_homes_or_districts(spark, ratings):
+    hit = spark.range(3000).selectExpr("id", "0", "1")
+    settings = Settings(rank=3, max_iter=2, reg_param=0.1, implicit=True)
+    whole = fit_recommender(ratings.union(hit), settings)
+    split = fit_recommender(ratings.union(hit), settings, home_pairs=2000)
+    for one, other in ((split.users, whole.users), (split.songs, whole.songs)):
+        found, expected = vectors_by_id(one), vectors_by_id(other)
+        assert found.keys() == expected.keys()
+        assert all(found[key] == pytest.approx(expected[key], abs=1e-4) for key in found)
+
+
 def test_the_first_implicit_half_step_counts_absent_pairs(spark):
     rows = [(0, song, 2) for song in range(1, 9)] + [(user, 1, 2) for user in range(1, 4)]
     ratings = spark.createDataFrame(rows, "user_id bigint, song_id bigint, rating int")
