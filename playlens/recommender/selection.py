@@ -13,7 +13,7 @@ from playlens.recommender.evaluation import holdout_error
 from playlens.recommender.model import PAIR, FactorModel, Settings
 from playlens.recommender.training import fit_recommender
 from playlens.session import concurrently, cores_each
-from playlens.storage.scratch import literal_table, materialize, workspace
+from playlens.storage.scratch import literal_table, workspace
 
 GRID = tuple(Settings(rank=rank, reg_param=reg) for rank in (5, 10) for reg in (0.01, 0.1))
 
@@ -32,11 +32,12 @@ def tune(
     they remain fit for a final test.
     """
     spark = ratings.sparkSession
-    bucketed = materialize(ratings.withColumn("bucket", bucket(PAIR)))
-    train = bucketed.where(F.col("bucket") < train_percent)
-    last_bucket = train_percent + validation_percent - 1
-    validation = bucketed.where(F.col("bucket").between(train_percent, last_bucket))
-    trials = concurrently(spark, lambda settings: _trial(train, validation, settings), grid)
+    cores, last_bucket = cores_each(spark, len(grid)), train_percent + validation_percent - 1
+    with workspace(spark) as store:
+        bucketed = store(ratings.withColumn("bucket", bucket(PAIR)))
+        train = bucketed.where(F.col("bucket") < train_percent)
+        validation = bucketed.where(F.col("bucket").between(train_percent, last_bucket))
+        trials = concurrently(spark, lambda each: _trial(train, validation, each, cores), grid)
     best, _ = min(trials, key=lambda trial: trial[1].rmse or 0)
     rows = [
         (model.settings.rank, model.settings.reg_param, *errors, model is best)

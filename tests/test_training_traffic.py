@@ -113,3 +113,8 @@ def test_the_first_implicit_half_step_counts_absent_pairs(spark):
 def test_folds_share_the_cores(ratings, districts):
     selection.cross_validate(ratings, 3, Settings(rank=2, max_iter=1))
     assert districts == [1, 1, 1]
+
+
+def test_trial_settings_share_the_cores(ratings, districts):
+    selection.tune(ratings, [Settings(rank=rank, max_iter=1) for rank in (1, 2, 3)])
+    assert districts == [1, 1, 1]
