@@ -110,6 +110,13 @@ def test_the_first_implicit_half_step_counts_absent_pairs(spark):
     assert [songs[1][0], songs[2][0]] == pytest.approx([12 / 14, 3 / 6.5])
 
 
+def test_a_trace_stores_one_table_for_each_iteration(ratings):
+    settings = Settings(rank=2, max_iter=2)
+    sides = alternate(weighted_pairs(ratings, settings), settings, trace=True)
+    together = [set(users.inputFiles()) == set(songs.inputFiles()) for users, songs in sides]
+    assert together == [True, True]
+
+
 def test_folds_share_the_cores(ratings, districts):
     selection.cross_validate(ratings, 3, Settings(rank=2, max_iter=1))
     assert districts == [1, 1, 1]
