@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from playlens.storage.scratch import literal_table
 
 # Below this many scores a task costs more to start than to run.
 _MIN_TASK_SCORES = 500_000
+# A task collects about this many matches at most before it reduces them to each query's best.
+_MATCHES_AT_ONCE = 1_000_000
 
 
 def keep_best(matches: DataFrame, k: int) -> DataFrame:
@@ -55,7 +59,7 @@ def score_visits(
     task_rows: int,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """The best ``k`` matches of each query in each cell on its ``route``.
+    """The best ``k`` matches of each query in each shard, among the cells on its ``route``.
 
     A bundle with more than ``task_rows`` candidates is cut into *shards*, and its visitors into
     *lanes* of at most that many. A task scores one lane against one shard, so neither a crowded
@@ -93,10 +97,10 @@ def score_visits(
 
     def score(lane: pa.Table, shard: pa.Table) -> pa.Table:
         found = [best_matches(lane[:0], shard[:0], k, metric)]
-        for visitors, members in _by_cell(lane, shard) if len(lane) and len(shard) else ():
-            if metric is Metric.DISTANCE:
-                visitors = within_reach(visitors, members, axes)
-            found.append(best_matches(visitors, members, k, metric))
+        if len(lane) and len(shard):
+            shard, rows = shard.combine_chunks(), _by_cell(shard["cell"], np.arange(len(shard)))
+            members = {cell: shard.take(own) for cell, own in rows.items()}
+            found += [_tour(party, members, axes, k, metric) for party in _parties(lane, k)]
         return pa.concat_tables(found)
 
     visitors = by_task(visits, _part("query_id", "lanes"))
@@ -104,20 +108,47 @@ def score_visits(
     return visitors.cogroup(shard_copies).applyInArrow(score, MATCH_SCHEMA)
 
 
-def _by_cell(lane: pa.Table, shard: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """For each cell of a shard, its visitors and its members."""
-
-    def rows_by_cell(cells, rows: np.ndarray) -> dict[int, np.ndarray]:
-        order = np.argsort(cells := cells.to_numpy(), kind="stable")
-        present, starts = np.unique(cells[order], return_index=True)
-        return dict(zip(present, np.split(rows[order], starts[1:])))
-
-    wanted = lane["cells"].combine_chunks()
-    visitors = rows_by_cell(wanted.flatten(), np.arange(len(lane)).repeat(wanted.value_lengths()))
-    lane, shard = lane.drop_columns("cells").combine_chunks(), shard.combine_chunks()
-    for cell, members in rows_by_cell(shard["cell"], np.arange(len(shard))).items():
-        if cell in visitors:
-            yield lane.take(visitors[cell]), shard.take(members)
+def _by_cell(cells: pa.Array | pa.ChunkedArray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells := cells.to_numpy(), kind="stable")
+    present, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(present, np.split(rows[order], starts[1:])))
+
+
+def _parties(lane: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Runs of visitors whose matches in all their cells can be held at once."""
+    matches = pc.list_value_length(lane["cells"]).to_numpy().cumsum(dtype=np.int64) * k
+    _, starts = np.unique(matches // _MATCHES_AT_ONCE, return_index=True)
+    for start, stop in pairwise([*starts, len(lane)]):
+        yield lane[start:stop].combine_chunks()
+
+
+def _tour(
+    party: pa.Table, members: dict[int, pa.Table], axes: np.ndarray, k: int, metric: Metric
+) -> pa.Table:
+    """Each visitor's best ``k`` in all its cells. What one cell yields raises the next's floor."""
+    wanted, numbers = party["cells"].combine_chunks(), np.arange(len(party))
+    floors = party["floor"].to_numpy().copy()
+    numbered = party.drop_columns(["query_id", "cells", "floor"])
+    numbered = numbered.append_column("query_id", pa.array(numbers))
+    found = [best_matches(numbered[:0], numbered[:0], k, metric)]
+    # The last cells hold the longest vectors, which raise the floors of dot products most.
+    stops = _by_cell(wanted.flatten(), numbers.repeat(wanted.value_lengths()))
+    for cell in sorted(stops.keys() & members.keys(), reverse=True):
+        visitors = numbered.take(stops[cell]).append_column("floor", pa.array(floors[stops[cell]]))
+        if metric is Metric.DISTANCE:
+            visitors = within_reach(visitors, members[cell], axes)
+        found.append(best_matches(visitors, members[cell], k, metric))
+        rows, places, _, scores = (column.to_numpy() for column in found[-1].columns)
+        np.maximum.at(floors, rows[places == k], scores[places == k])
+
+    matches = pa.concat_tables(found)
+    matches = matches.filter(matches["score"].to_numpy() >= floors[matches["query_id"].to_numpy()])
+    rows, _, ids, scores = (column.to_numpy() for column in matches.columns)
+    order = np.lexsort((ids, -scores, rows))
+    rows = rows[order]
+    places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+    columns = [party["query_id"].to_numpy()[rows], places, ids[order], scores[order]]
+    return pa.table([column[places <= k] for column in columns], schema=matches.schema)
 
 
 def _with_exclusions(queries: DataFrame, pairs: DataFrame, key: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlens.functions.vectors import from_matrix
-from playlens.search import visits
+from playlens.search import matching, visits
 from playlens.search.cells import Directions, Neighbourhoods
 from playlens.search.matching import near_matches, top_matches
 from playlens.search.scoring import Metric, best_matches
@@ -145,6 +145,33 @@ def test_large_searches_skip_most_pairs(frames, work, metric, search, recall):
     assert 0 < work.value < 0.3 * len(queries) * len(candidates)
 
 
+@pytest.mark.parametrize("metric", Metric)
+def test_a_task_hands_on_only_the_best_matches_of_each_query(frames, monkeypatch, metric):
+    handed_on = []
+
+    def recording(*arguments):
+        handed_on.append(visits.score_visits(*arguments))
+        return handed_on[-1]
+
+    monkeypatch.setattr(matching, "score_visits", recording)
+    rng = np.random.default_rng(6)
+    near_matches(*frames(rng.normal(size=(200, 12)), rng.normal(size=(900, 12))), 5, metric)
+    assert [matches.count() for matches in handed_on] == [200 * 5]
+
+
+@pytest.mark.parametrize("metric", Metric)
+def test_a_crowd_of_queries_is_scored_in_small_parties(frames, monkeypatch, metric):
+    def few_at_once(queries, *others):
+        assert len(queries) <= 20
+        return best_matches(queries, *others)
+
+    monkeypatch.setattr(visits, "_MATCHES_AT_ONCE", 20 * 7)
+    monkeypatch.setattr(visits, "best_matches", few_at_once)
+    queries, candidates = vectors(1, 150), vectors(2, 700)
+    found = top_matches(*frames(queries, candidates), 7, metric, task_rows=300)
+    assert rows_of(found) == brute_force(queries, candidates, 7, metric)
+
+
 def test_approximate_search_keeps_its_recall_on_structureless_data(frames):
     rng = np.random.default_rng(5)
     queries, candidates = rng.normal(size=(600, 30)), rng.normal(size=(900, 30))
