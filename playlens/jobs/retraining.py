@@ -26,17 +26,21 @@ def split_by_time(feed: DataFrame, test_percent: int = 20) -> tuple[DataFrame, D
     return aged.where(~is_new).select(*_RATING), aged.where(is_new).select(*_RATING)
 
 
-def retrain(model_path: str, history: DataFrame, feed: DataFrame) -> DataFrame:
+def retrain(
+    model_path: str, history: DataFrame, feed: DataFrame, stored: bool = False
+) -> DataFrame:
     """Compare the saved, ``current`` model with a ``retrained`` one on the feed's newest ratings.
 
     The new model has the same settings and learns from the history and the rest of the feed. It is
     ``chosen``, and replaces the saved one, unless that has the lower ``overall_rmse``. That error
-    covers every test rating, so a model gains nothing by knowing fewer users.
+    covers every test rating, so a model gains nothing by knowing fewer users. A ``stored`` history
+    is read where it lies instead of being copied.
     """
     spark = history.sparkSession
     current = FactorModel.load(spark, model_path)
     earlier, newest = split_by_time(feed)
-    retrained = fit_recommender(history.select(*_RATING).union(earlier), current.settings)
+    ratings = history.select(*_RATING).union(earlier)
+    retrained = fit_recommender(ratings, current.settings, stored=stored)
     old, new = (overall_error(model, newest).first() for model in (current, retrained))
     errors = (old.overall_rmse, new.overall_rmse)
     keep = None not in errors and errors[0] < errors[1]

@@ -67,8 +67,8 @@ def recommender_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model against one retrained with ``play_feed``; the better one stays saved."""
     history, path = read_ratings(spark, data_dir), scratch_path(spark, "model")
-    fit_recommender(history).save(path)
-    return retrain(path, history, read_table(spark, data_dir, "play_feed"))
+    fit_recommender(history, stored=True).save(path)
+    return retrain(path, history, read_table(spark, data_dir, "play_feed"), stored=True)
 
 
 def recommender_convergence(spark: SparkSession, data_dir: str) -> DataFrame:

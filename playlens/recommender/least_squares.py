@@ -8,7 +8,7 @@ side, whose homes send it partial sums instead. Ids may use all 64 bits.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -54,18 +54,28 @@ def weighted_pairs(ratings: DataFrame, settings: Settings) -> DataFrame:
     return weighted.groupBy(*PAIR).agg(*totals)
 
 
-def plan_homes(pairs: int, ids: int, settings: Settings, home_pairs: int, cores: int) -> Homes:
+def plan_homes(
+    pairs: int,
+    ids: int,
+    settings: Settings,
+    home_pairs: int,
+    cores: int,
+    activity: Sequence[np.ndarray] = (),
+) -> Homes:
     """Homes for ``pairs`` whose larger side has ``ids``, in as few districts as will do.
 
     Every district costs another copy of the factors, so only memory makes them outnumber the cores.
+    The ``activity`` of each side has rows of a number of ids and the mean of their pairs. Without
+    it all ids count as equally active, which overstates what a district needs of a long tail.
     """
     needed = max(math.ceil(pairs / home_pairs), min(cores, pairs // _FEWEST_PAIRS), 1)
     districts = max(min(cores, needed), math.ceil(needed / _DISTRICT_HOMES))
     room = _DISTRICT_FACTOR_BYTES / (8 + 4 * settings.rank)
-    if ids > room:
+    for side in activity or [np.array([[ids, pairs / max(ids, 1)]])]:
+        members, each = side.T
         # An id with n pairs is needed in a given one of d districts with chance 1 - (1 - 1/d)^n.
-        share = -math.expm1(math.log1p(-room / ids) * ids / pairs)
-        districts = max(districts, math.ceil(1 / share))
+        while members @ (1 - (1 - 1 / districts) ** each) > room:
+            districts += 1
     return Homes(math.ceil(needed / districts) * districts, districts, settings)
 
 
@@ -82,10 +92,9 @@ def alternate(
     iterations make one query, which shuffles the pairs only once for each side. ``home_pairs``
     and the number of ``cores`` to keep busy change the result by rounding alone.
     """
-    sizes = [F.approx_count_distinct(key) for key in PAIR]
-    count, ids = pairs.agg(F.count("*"), F.greatest(*sizes)).first()
     cores = cores or pairs.sparkSession.sparkContext.defaultParallelism
-    homes, schema = plan_homes(count, ids, settings, home_pairs, cores), from_arrow_schema(MAIL)
+    homes, parcels = _settle(pairs, settings, home_pairs, cores)
+    schema = from_arrow_schema(MAIL)
 
     def by_district(rows: DataFrame):
         # New column identities let both sides of a cogroup come from one table.
@@ -99,11 +108,6 @@ def alternate(
     def half_step(step: Step, mail: DataFrame) -> DataFrame:
         return visit(step.side, mail, partial(homes.refit, step))
 
-    hot = {key: _hot_ids(pairs, key, home_pairs) for key in PAIR if count > home_pairs}
-    dealt = _with_heat(pairs, hot).mapInArrow(homes.deal, PARCELS)
-    by_home = dealt.repartitionById(homes.count, "home").groupBy("home", "side")
-    parcels = materialize(by_home.applyInArrow(sort_pairs, PARCELS), "side")
-    release(*hot.values())
     placed = parcels.withColumn("district", F.col("home") % homes.districts)
     held = {key: by_district(placed.where(F.col("side") == key).drop("side")) for key in PAIR}
     # The songs' start serves only to tell the hot users' homes that those users exist.
@@ -129,8 +133,28 @@ def _results(mail: DataFrame, key: str) -> DataFrame:
     return mail.where(F.col("side") == key).selectExpr(f"id AS {key}", *FIT.names)
 
 
-def _hot_ids(pairs: DataFrame, key: str, home_pairs: int) -> DataFrame:
-    return materialize(pairs.groupBy(key).count().where(F.col("count") > home_pairs))
+def _settle(
+    pairs: DataFrame, settings: Settings, home_pairs: int, cores: int
+) -> tuple[Homes, DataFrame]:
+    """Plan the homes by how many pairs each id has, and store the parcels that they hold."""
+    count = pairs.count()
+    counts = {key: materialize(pairs.groupBy(key).count()) for key in PAIR if count > home_pairs}
+    activity = [_activity(side) for side in counts.values()]
+    ids = max((int(side[:, 0].sum()) for side in activity), default=count)
+    homes = plan_homes(count, ids, settings, home_pairs, cores, activity)
+    crowded = {key: side.where(F.col("count") > home_pairs) for key, side in counts.items()}
+    hot = {key: materialize(side) for key, side in crowded.items() if not side.isEmpty()}
+    dealt = _with_heat(pairs, hot).mapInArrow(homes.deal, PARCELS)
+    by_home = dealt.repartitionById(homes.count, "home").groupBy("home", "side")
+    parcels = materialize(by_home.applyInArrow(sort_pairs, PARCELS), "side")
+    release(*counts.values(), *hot.values())
+    return homes, parcels
+
+
+def _activity(counts: DataFrame) -> np.ndarray:
+    """For each band of similar counts, how many ids lie in it and their mean count."""
+    bands = counts.groupBy(F.floor(4 * F.log2("count"))).agg(F.count("*"), F.avg("count"))
+    return np.array(sorted(bands.collect()), np.float64).reshape(-1, 3)[:, 1:]
 
 
 def _with_heat(pairs: DataFrame, hot: dict[str, DataFrame]) -> DataFrame:

@@ -17,8 +17,9 @@ from playlens.recommender.model import PAIR, FactorModel, Settings, complete_rat
 from playlens.storage.scratch import materialize, release
 
 
-def _stored(ratings: DataFrame) -> DataFrame:
-    return materialize(complete_ratings(ratings).select(*PAIR, "rating"))
+def _repeatable(ratings: DataFrame, stored: bool) -> DataFrame:
+    complete = complete_ratings(ratings).select(*PAIR, "rating")
+    return complete if stored else materialize(complete)
 
 
 def fit_recommender(
@@ -26,18 +27,21 @@ def fit_recommender(
     settings: Settings = Settings(),
     home_pairs: int = HOME_PAIRS,
     cores: int | None = None,
+    stored: bool = False,
 ) -> FactorModel:
     """Factorise the ratings that have no null by alternating least squares; repeats count.
 
     The factors depend on the ratings and the settings, not on partitioning or cluster size. A fit
-    that runs beside others shuffles less when it is told its share of the ``cores``.
+    that runs beside others shuffles less when it is told its share of the ``cores``. Ratings are
+    read several times, so they are copied first, unless they come from ``stored`` tables and are
+    the same at every reading.
     """
-    stored = _stored(ratings)
-    pairs = weighted_ratings(stored, settings)
+    ratings = _repeatable(ratings, stored)
+    pairs = weighted_ratings(ratings, settings)
     rating_sum = F.sum("weight" if settings.implicit else "target")
     count, mean = pairs.agg(F.sum("rating_count"), rating_sum / F.sum("rating_count")).first()
     [sides] = alternate(pairs, settings, home_pairs=home_pairs, cores=cores)
-    release(stored)
+    release(ratings)
     users, songs = (side.select(key, "features") for key, side in zip(PAIR, sides))
     return FactorModel(users, songs, settings, count or 0, mean)
 
@@ -67,7 +71,7 @@ def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFram
 
     ``objective`` is what training minimises: squared error plus penalty, per rating.
     """
-    stored = _stored(ratings)
+    stored = _repeatable(ratings, stored=False)
     pairs = weighted_ratings(stored, settings)
     steps = [
         users.unionByName(songs.select("penalty"), allowMissingColumns=True).select(

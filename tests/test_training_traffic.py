@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlens.recommender import least_squares, selection
+from playlens.plans import training as plans
+from playlens.recommender import least_squares, selection, training
 from playlens.recommender.least_squares import HOME_PAIRS, alternate, plan_homes, weighted_pairs
 from playlens.recommender.model import Settings
 from playlens.recommender.parcels import (
@@ -125,3 +126,34 @@ def test_folds_share_the_cores(ratings, districts):
 def test_trial_settings_share_the_cores(ratings, districts):
     selection.tune(ratings, [Settings(rank=rank, max_iter=1) for rank in (1, 2, 3)])
     assert districts == [1, 1, 1]
+
+
+def test_a_long_tail_of_light_users_does_not_multiply_the_districts():
+    def planned(*activity):
+        return plan_homes(380_000_000, 4_000_000, Settings(), HOME_PAIRS, 12, activity).districts
+
+    assert planned(np.array([[2_000_000, 5], [2_000_000, 185]])) == 12
+    assert planned(np.array([[4_000_000, 95]])) == planned() > 48
+
+
+def test_ratings_read_in_place_give_the_same_model(ratings):
+    settings = Settings(rank=2, max_iter=1)
+    copied, in_place = (fit_recommender(ratings, settings, stored=flag) for flag in (False, True))
+    assert sorted(in_place.factors().collect()) == sorted(copied.factors().collect())
+    assert (in_place.rating_count, in_place.mean_rating) == (RATINGS, copied.mean_rating)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.recommender_retrain,
+    ],
+)
+def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypatch, query):
+    def solver(*_, **__):
+        raise InterruptedError("the solver was reached")
+
+    monkeypatch.setattr(training, "alternate", solver)
+    monkeypatch.setattr(training, "materialize", lambda _: pytest.fail("the ratings were copied"))
+    with pytest.raises(InterruptedError, match="the solver was reached"):
+        query(spark, awkward_dir)
