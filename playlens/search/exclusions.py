@@ -1,8 +1,9 @@
 """Narrowing excluded pairs to those that a search would otherwise score.
 
 The pairs may be a whole play log, of which a query's cells hold a small part. A join would shuffle
-them all as rows, by candidate and again by query. They travel once instead, in parcels, to *tiles*
-that each know a slice of the candidates and the routes of a group of the queries.
+them all as rows, by candidate and again by query. They travel in parcels instead: once to a *slice*
+of the candidates, which knows their cells, and from there to a *group* of the queries, which knows
+their routes. No route is copied, and a slice only as often as its pairs fill a task.
 """
 
 import math
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.parcels import (
@@ -24,71 +25,135 @@ from playlens.functions.parcels import (
     unpack,
 )
 from playlens.search.index import Index
+from playlens.storage.scratch import materialize
 
-# A tile holds no vectors, so it takes so many times the rows of a scoring task.
-_TILE_CANDIDATES, _TILE_STOPS, _TILE_PAIRS = 5, 10, 100
+# These tasks hold no vectors, so they take so many times the rows of a scoring task.
+_TASK_CANDIDATES, _TASK_STOPS, _TASK_PAIRS = 5, 10, 100
+_PAIRS_AT_ONCE = 1_000_000
+_LOCATED = ("query_id", "match_id", "cell")
 
 
-def on_routes(
-    excluded: DataFrame, routes: DataFrame, candidates: DataFrame, index: Index, task_rows: int
-) -> DataFrame:
-    """The ``excluded`` pairs in a cell on the query's route, with their bundle and shard."""
-    query, match = (F.col(key).cast("bigint").alias(key) for key in ("query_id", "match_id"))
-    pairs = excluded.select(query, match).dropna()
-    visitors = routes.select(query, F.flatten("route.cells").alias("cells"))
-    members = candidates.select(match, "cell", "bundle", "shard")
+def locate(excluded: DataFrame, candidates: DataFrame, size: int, task_rows: int) -> DataFrame:
+    """Store the ``excluded`` pairs of ``size`` candidates with their cells, in counted parcels."""
+    query, match = (F.col(key).cast("bigint").alias(key) for key in _LOCATED[:2])
+    slices = math.ceil(size / (_TASK_CANDIDATES * task_rows))
+    copies = math.ceil(_tasks(excluded, excluded.count() / _TASK_PAIRS / task_rows) / slices)
+    first = F.pmod(F.hash("match_id"), F.lit(slices)) * copies
+    pairs = excluded.select(query, match).where("query_id IS NOT NULL AND match_id IS NOT NULL")
+    members = candidates.select(match, "cell")
+    members = members.withColumn("task", F.explode(F.sequence(first, first + copies - 1)))
+    return materialize(
+        pairs.withColumn("task", first + F.pmod(F.hash("query_id"), F.lit(copies)))
+        .mapInArrow(_packed, "task int, pairs binary")
+        .unionByName(members, allowMissingColumns=True)
+        .repartitionById(slices * copies, "task")
+        .groupBy("task")
+        .applyInArrow(_with_cells, "count bigint, pairs binary")
+    )
+
 
-    slices = math.ceil(index.sizes.sum() / (_TILE_CANDIDATES * task_rows))
+def on_routes(located: DataFrame, routes: DataFrame, index: Index, task_rows: int) -> DataFrame:
+    """The ``located`` pairs in a cell on the query's route, with their bundle."""
+    visitors = routes.selectExpr("bigint(query_id) AS query_id", "flatten(route.cells) AS cells")
     stops = visitors.agg(F.sum(F.size("cells"))).first()[0] or 0
-    load = max(stops / _TILE_STOPS, excluded.count() / slices / _TILE_PAIRS) / task_rows
-    groups = math.ceil(max(load, routes.sparkSession.sparkContext.defaultParallelism / slices))
-    own_group = F.pmod(F.hash("query_id"), F.lit(groups)) * slices
-    own_slice = F.pmod(F.hash("match_id"), F.lit(slices))
+    count = located.agg(F.sum("count")).first()[0] or 0
+    groups = _tasks(routes, max(stops / _TASK_STOPS, count / _TASK_PAIRS) / task_rows)
+    bundles = index.bundles
+
+    @F.arrow_udf("int")
+    def group(queries: pa.Array) -> pa.Array:
+        return pa.array(_group_of(queries.to_numpy(), groups))
 
-    def to_each(rows: DataFrame, first: Column, count: int, step: int) -> DataFrame:
-        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        return rows.withColumn("tile", F.explode(tiles))
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["pairs"]:
+                columns = _columns(parcel, len(_LOCATED))
+                yield _parcels(_group_of(columns[0], groups), *columns)
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sifted(pa.Table.from_batches(batches), bundles)
+
+    visitors = visitors.where(F.size("cells") > 0).withColumn("task", group("query_id"))
     return (
-        pairs.withColumn("tile", own_group + own_slice)
-        .mapInArrow(_packed, "tile int, pairs binary")
-        .unionByName(to_each(visitors, own_group, slices, 1), allowMissingColumns=True)
-        .unionByName(to_each(members, own_slice, groups, slices), allowMissingColumns=True)
-        .repartitionById(groups * slices, "tile")
-        .groupBy("tile")
-        .applyInArrow(_sifted, "query_id bigint, match_id bigint, bundle int, shard int")
+        located.mapInArrow(regroup, "task int, pairs binary")
+        .unionByName(visitors, allowMissingColumns=True)
+        .repartitionById(groups, "task")
+        .groupBy("task")
+        .applyInArrow(sift, "query_id bigint, match_id bigint, bundle int")
     )
 
 
+def _tasks(rows: DataFrame, load: float) -> int:
+    return max(math.ceil(load), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _group_of(queries: np.ndarray, groups: int) -> np.ndarray:
+    return (pd.util.hash_array(queries.copy()) % groups).astype(np.int32)
+
+
+def _columns(parcel: pa.BinaryScalar, count: int) -> list[np.ndarray]:
+    return [restored_ids(changes) for changes in unpack(parcel, *["i8"] * count)]
+
+
+def _parcels(tasks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    parcels = {
+        task: pack(*(id_changes(column[own]) for column in columns))
+        for task, own in positions_by_key(tasks)
+    }
+    content = [pa.array(list(parcels), pa.int32()), pa.array(list(parcels.values()))]
+    return pa.record_batch(content, ["task", "pairs"])
+
+
+def _distinct(queries: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """The positions that give each pair once, sorted."""
+    order = pair_order(queries, matches)
+    queries, matches = queries[order], matches[order]
+    return order[np.append(True, (queries[1:] != queries[:-1]) | (matches[1:] != matches[:-1]))]
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in gathered(batches):
-        order = pair_order(rows["query_id"].to_numpy(), rows["match_id"].to_numpy())
-        queries, matches, tiles = (column.to_numpy()[order] for column in rows.columns)
-        fresh = np.append(True, (queries[1:] != queries[:-1]) | (matches[1:] != matches[:-1]))
-        queries, matches = queries[fresh], matches[fresh]
-        parcels = {
-            tile: pack(id_changes(queries[own]), id_changes(matches[own]))
-            for tile, own in positions_by_key(tiles[fresh])
-        }
-        columns = [pa.array(list(parcels), pa.int32()), pa.array(list(parcels.values()))]
-        yield pa.record_batch(columns, ["tile", "pairs"])
-
-
-def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tile = pa.Table.from_batches(batches)
-    visitors = tile.select(["query_id", "cells"]).drop_null()
-    members = tile.select(["match_id", "cell", "bundle", "shard"]).drop_null()
-    if not len(visitors) or not len(members):
+        queries, matches, tasks = (column.to_numpy() for column in rows.columns)
+        kept = _distinct(queries, matches)
+        yield _parcels(tasks[kept], queries[kept], matches[kept])
+
+
+def _joined(parcels: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The queries and the matches of many small parcels at a time."""
+    waiting, count = [], 0
+    for parcel in parcels:
+        waiting.append(_columns(parcel, 2))
+        if (count := count + len(waiting[-1][0])) >= _PAIRS_AT_ONCE:
+            yield np.concatenate(waiting, axis=1)
+            waiting, count = [], 0
+    if count:
+        yield np.concatenate(waiting, axis=1)
+
+
+def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    members = rows.select(["match_id", "cell"]).drop_null()
+    offered, cells = pd.Index(members["match_id"].to_numpy()), members["cell"].to_numpy()
+    for queries, matches in _joined(rows["pairs"].drop_null()):
+        kept = _distinct(queries, matches)
+        slots = offered.get_indexer(matches[kept])
+        if len(kept := kept[slots >= 0]):
+            columns = queries[kept], matches[kept], cells[slots[slots >= 0]].astype(np.int64)
+            parcel = pack(*map(id_changes, columns))
+            yield pa.record_batch({"count": [len(kept)], "pairs": [parcel]})
+
+
+def _sifted(rows: pa.Table, bundles: np.ndarray) -> Iterator[pa.RecordBatch]:
+    visitors = rows.select(["query_id", "cells"]).drop_null()
+    if not len(visitors):
         return
-    ids, cells, bundles, shards = (column.to_numpy() for column in members.columns)
-    asking, offered = pd.Index(visitors["query_id"].to_numpy()), pd.Index(ids)
-    wanted = visitors["cells"].combine_chunks()
+    asking, wanted = pd.Index(visitors["query_id"].to_numpy()), visitors["cells"].combine_chunks()
     owners = np.arange(len(wanted)).repeat(wanted.value_lengths())
     stops = pd.Index(owners << 32 | wanted.flatten().to_numpy())
-    for parcel in tile["pairs"].drop_null():
-        queries, matches = map(restored_ids, unpack(parcel, "i8", "i8"))
-        rows, slots = asking.get_indexer(queries), offered.get_indexer(matches)
-        met = (rows >= 0) & (slots >= 0) & (stops.get_indexer(rows << 32 | cells[slots]) >= 0)
+    for parcel in rows["pairs"].drop_null():
+        queries, matches, cells = _columns(parcel, len(_LOCATED))
+        found = asking.get_indexer(queries)
+        met = (found >= 0) & (stops.get_indexer(found << 32 | cells) >= 0)
         if met.any():
-            columns = [queries[met], matches[met], bundles[slots[met]], shards[slots[met]]]
-            yield pa.record_batch(columns, ["query_id", "match_id", "bundle", "shard"])
+            columns = [queries[met], matches[met], bundles[cells[met]]]
+            yield pa.record_batch(columns, ["query_id", "match_id", "bundle"])

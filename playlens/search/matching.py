@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playlens.functions.vectors import to_matrix
 from playlens.operators.ordering import top_rows
 from playlens.search.cells import hashed_sample
+from playlens.search.exclusions import locate
 from playlens.search.index import Index, build_index
 from playlens.search.scoring import MATCH_SCHEMA, Metric, best_matches
 from playlens.search.visits import keep_best, score_broadcast, score_visits
@@ -51,9 +52,10 @@ def top_matches(
     if not len(trial := hashed_sample(queries, "query_id", _TRIAL_QUERIES)):
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
     index, placed = build_index(candidates, size, metric, trial, k, task_rows)
+    located = None if excluded is None else locate(excluded, placed, size, task_rows)
 
     def search(routes: DataFrame) -> DataFrame:
-        return score_visits(routes, placed, index, k, metric, task_rows, excluded)
+        return score_visits(routes, placed, index, k, metric, task_rows, located)
 
     opening = materialize(index.best_routes(queries, 1 + math.isqrt(len(index.sizes)) // 2))
     first = materialize(keep_best(search(opening), k))

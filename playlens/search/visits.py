@@ -57,13 +57,14 @@ def score_visits(
     k: int,
     metric: Metric,
     task_rows: int,
-    excluded: DataFrame | None = None,
+    located: DataFrame | None = None,
 ) -> DataFrame:
     """The best ``k`` matches of each query in each shard, among the cells on its ``route``.
 
     A bundle with more than ``task_rows`` candidates is cut into *shards*, and its visitors into
     *lanes* of at most that many. A task scores one lane against one shard, so neither a crowded
-    bundle nor a popular one can swamp it, and only winners leave it.
+    bundle nor a popular one can swamp it, and only winners leave it. ``located`` are the excluded
+    pairs as ``locate`` stores them.
     """
     spark, sizes, axes = routes.sparkSession, index.bundle_sizes(), index.cells.axes
     visits = routes.select("query_id", "vector", "floor", F.inline("route"))
@@ -84,8 +85,9 @@ def score_visits(
 
     candidates = candidates.join(layout, "bundle").withColumn("shard", _part("match_id", "shards"))
     visits = visits.join(layout, "bundle").withColumn("shard", _every_part("shards"))
-    if excluded is not None:
-        relevant = on_routes(excluded, routes, candidates, index, task_rows)
+    if located is not None:
+        relevant = on_routes(located, routes, index, task_rows).join(layout, "bundle")
+        relevant = relevant.withColumn("shard", _part("match_id", "shards"))
         visits = _with_exclusions(visits, relevant, ["query_id", "bundle", "shard"])
 
     def by_task(rows: DataFrame, lane: Column):
@@ -158,7 +160,7 @@ def _with_exclusions(queries: DataFrame, pairs: DataFrame, key: list[str]) -> Da
 
 
 def _part(id_column: str, parts: str) -> Column:
-    return F.pmod(F.hash(id_column), F.col(parts))
+    return F.pmod(F.hash(F.col(id_column).cast("bigint")), F.col(parts))
 
 
 def _every_part(parts: str) -> Column:

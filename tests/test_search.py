@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playlens.functions.vectors import from_matrix
 from playlens.search import matching, visits
@@ -178,3 +179,19 @@ def test_approximate_search_keeps_its_recall_on_structureless_data(frames):
     found = rows_of(near_matches(*frames(queries, candidates), 5, Metric.DISTANCE))
     truth = {row[::2] for row in brute_force(queries, candidates, 5, Metric.DISTANCE)}
     assert sum(row[::2] in truth for row in found) >= 0.9 * len(truth)
+
+
+def test_both_passes_share_one_reading_of_the_exclusions(spark, frames):
+    queries, candidates, read = vectors(3, 40), vectors(4, 700), spark.sparkContext.accumulator(0)
+    excluded = {(int(q), int(m)) for q, _, m, _ in brute_force(queries, candidates, 5, Metric.DOT)}
+
+    @F.arrow_udf("bigint")
+    def counted(ids: pa.Array) -> pa.Array:
+        read.add(len(ids))
+        return ids
+
+    pairs = spark.createDataFrame(list(excluded), "query_id bigint, match_id bigint")
+    pairs = pairs.withColumn("match_id", counted.asNondeterministic()("match_id"))
+    found = top_matches(*frames(queries, candidates), 7, Metric.DOT, pairs, task_rows=60)
+    assert rows_of(found) == brute_force(queries, candidates, 7, Metric.DOT, excluded)
+    assert read.value == len(excluded)
