@@ -73,7 +73,7 @@ def recommender_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training error and objective after each iteration, to see whether five are enough."""
-    return convergence(read_ratings(spark, data_dir))
+    return convergence(read_ratings(spark, data_dir), stored=True)
 
 
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:

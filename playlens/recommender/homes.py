@@ -77,12 +77,25 @@ def sort_pairs(parcels: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Step:
-    """A half-step that refits one ``side``. Its results leave the task only if ``wanted``."""
+    """A half-step that refits one ``side``. Its results leave the task only if ``wanted``.
+
+    With a ``tally``, each home's totals get that number as their id and stay in the mail.
+    """
 
     side: str
     first: bool
     last: bool
     wanted: bool
+    tally: int | None = None
+
+
+def _tally(step: Step, fit: pa.Table) -> pa.Table:
+    totals = {name: [fit[name].to_numpy().sum()] for name in FIT.names if name != "features"}
+    return pa.table({"side": [step.side], "id": [step.tally], **totals})
+
+
+def _staying(rows: pa.Table, district: int) -> pa.Table:
+    return rows.append_column("district", pa.repeat(np.int32(district), len(rows)))
 
 
 @dataclass(frozen=True)
@@ -129,23 +142,28 @@ class Homes:
         fixed = self._starting if step.first else self._received(inbox)
         background, rank = self._background(inbox), self.settings.rank
         results = inbox.select(["side", "id", *FIT.names]).filter(inbox["id"].is_valid())
-        mail, gram = [MAIL.empty_table(), results], np.zeros((rank, rank))
+        mail, tallies, gram = [MAIL.empty_table()], [], np.zeros((rank, rank))
         for pairs, partials in self._unpack(parcels, inbox):
             ids, fit = self._fit(pairs, partials, fixed, background)
             features = to_matrix(fit["features"])
             gram += features.T @ features
             if not step.last:
                 mail.append(self._outbox(pairs, partials, ids, features))
+            if step.tally:
+                tallies.append(_tally(step, fit))
             if step.wanted:
                 fit = fit.append_column("id", pa.array(ids))
                 fit = fit.append_column("side", pa.repeat(step.side, len(ids)))
                 if step.side == "song_id":
                     # They pass through the users' half-step, so that one query yields both sides.
-                    fit = fit.append_column("district", pa.repeat(np.int32(district), len(ids)))
+                    fit = _staying(fit, district)
                 mail.append(fit)
+        results = pa.concat_tables([results, *tallies], promote_options="default")
         if not step.last:
             mail.append(self._background_part(district, gram))
-        return pa.concat_tables(mail, promote_options="default")
+            if step.tally:
+                results = _staying(results, district)
+        return pa.concat_tables([*mail, results], promote_options="default")
 
     def _starting(self, ids: np.ndarray) -> np.ndarray:
         """Give each id a constant factor, which picks up the other side's mean, and some noise."""

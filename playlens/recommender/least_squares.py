@@ -85,12 +85,16 @@ def alternate(
     trace: bool = False,
     home_pairs: int = HOME_PAIRS,
     cores: int | None = None,
+    tally: bool = False,
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield the stored users and songs with their ``FIT`` at the end, or after each iteration.
 
     ``pairs`` are ``weighted_pairs`` or ``weighted_ratings`` and are read more than once. Several
     iterations make one query, which shuffles the pairs only once for each side. ``home_pairs``
     and the number of ``cores`` to keep busy change the result by rounding alone.
+
+    With ``tally`` no factors are kept. The rows are then parts of each iteration's totals, with the
+    iteration in place of the id.
     """
     cores = cores or pairs.sparkSession.sparkContext.defaultParallelism
     homes, parcels = _settle(pairs, settings, home_pairs, cores)
@@ -117,14 +121,15 @@ def alternate(
     mail, superseded = visit("user_id", mail, homes.start), []
     for iteration in range(1, settings.max_iter + 1):
         first, last = iteration == 1, iteration == settings.max_iter
-        wanted = trace or last
-        mail = half_step(Step("song_id", first=first, last=False, wanted=wanted), mail)
-        mail = half_step(Step("user_id", first=False, last=last, wanted=wanted), mail)
-        if wanted or iteration % _ITERATIONS_PER_QUERY == 0:
+        due = trace or last
+        step = partial(Step, wanted=due and not tally, tally=iteration if tally else None)
+        mail = half_step(step("song_id", first=first, last=False), mail)
+        mail = half_step(step("user_id", first=False, last=last), mail)
+        if due or iteration % _ITERATIONS_PER_QUERY == 0:
             mail = materialize(mail)
             release(*superseded)
-            superseded = [] if wanted else [mail]
-        if wanted:
+            superseded = [] if due else [mail]
+        if due:
             yield _results(mail, "user_id"), _results(mail, "song_id")
     release(parcels)
 

@@ -1,7 +1,6 @@
 """Fitting the recommender. Ratings are ``(user_id, song_id, rating)`` rows."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,24 +65,22 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return materialize(fitted.select("user_id", "rating_count", "features"))
 
 
-def convergence(ratings: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def convergence(
+    ratings: DataFrame, settings: Settings = Settings(), stored: bool = False
+) -> DataFrame:
     """``(iteration, rating_count, train_rmse, objective)`` after each iteration of one run.
 
-    ``objective`` is what training minimises: squared error plus penalty, per rating.
+    ``objective`` is what training minimises: squared error plus penalty, per rating. ``stored``
+    ratings are not copied, as in ``fit_recommender``.
     """
-    stored = _repeatable(ratings, stored=False)
-    pairs = weighted_ratings(stored, settings)
-    steps = [
-        users.unionByName(songs.select("penalty"), allowMissingColumns=True).select(
-            F.lit(iteration).alias("iteration"), "rating_count", "squared_error", "penalty"
-        )
-        for iteration, (users, songs) in enumerate(alternate(pairs, settings, trace=True), start=1)
-    ]
-    release(stored)
+    ratings = _repeatable(ratings, stored)
+    [(users, songs)] = alternate(weighted_ratings(ratings, settings), settings, tally=True)
+    release(ratings)
     count, error = F.sum("rating_count"), F.sum("squared_error")
     return (
-        reduce(DataFrame.unionByName, steps)
-        .groupBy("iteration")
+        users.withColumnRenamed("user_id", "iteration")
+        .unionByName(songs.selectExpr("song_id AS iteration", "penalty"), allowMissingColumns=True)
+        .groupBy(F.col("iteration").cast("int").alias("iteration"))
         .agg(
             count.alias("rating_count"),
             F.sqrt(error / count).alias("train_rmse"),

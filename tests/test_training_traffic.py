@@ -157,3 +157,18 @@ def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypa
     monkeypatch.setattr(training, "materialize", lambda _: pytest.fail("the ratings were copied"))
     with pytest.raises(InterruptedError, match="the solver was reached"):
         query(spark, awkward_dir)
+
+
+def test_convergence_stores_totals_once_and_no_factors(ratings, monkeypatch):
+    store, mail = least_squares.materialize, []
+
+    def recording(*arguments):
+        table = store(*arguments)
+        if "factors" in table.columns:
+            mail.append(tuple(table.selectExpr("count(factors)", "count(features)").first()))
+        return table
+
+    monkeypatch.setattr(least_squares, "materialize", recording)
+    trace = training.convergence(ratings, Settings(rank=2, max_iter=3)).collect()
+    assert sorted(row[:2] for row in trace) == [(1, RATINGS), (2, RATINGS), (3, RATINGS)]
+    assert mail == [(0, 0)]
