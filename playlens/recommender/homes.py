@@ -66,11 +66,20 @@ def _folded(pairs: np.ndarray) -> np.ndarray:
     return folded
 
 
+def _runs(pairs: np.ndarray) -> Iterator[np.ndarray]:
+    return (pairs[start : start + _PAIRS_AT_ONCE] for start in range(0, len(pairs), _PAIRS_AT_ONCE))
+
+
+def _residents(pairs: np.ndarray, partials: np.ndarray) -> np.ndarray:
+    """The ids of a home, rising."""
+    found = [pd.unique(run["id"]) for run in _runs(pairs)]
+    return np.unique(np.concatenate([*found, partials["id"]]))
+
+
 def sort_pairs(parcels: pa.Table) -> pa.Table:
     """The pairs of one home and side by id, each once, in numbered parcels."""
     pairs = _folded(unpack_pairs(parcels["pairs"]))
-    starts = range(0, len(pairs), _PAIRS_AT_ONCE)
-    content = [pack_pairs(pairs[start : start + _PAIRS_AT_ONCE]) for start in starts]
+    content = [pack_pairs(run) for run in _runs(pairs)]
     side, home = (parcels[name][0].as_py() for name in ("side", "home"))
     return _as_parcel_rows(side, [home] * len(content), content)
 
@@ -131,10 +140,11 @@ class Homes:
         """Send the sums over the starting factors, which themselves follow from the ids."""
         mail, gram = [], np.zeros((self.settings.rank, self.settings.rank))
         for pairs, partials in self._unpack(parcels, inbox):
-            ids = np.union1d(pd.unique(pairs["id"]), partials["id"])
+            ids = _residents(pairs, partials)
             features = self._starting(ids).astype(np.float64)
             gram += features.T @ features
             mail.append(self._lent_sums(pairs, self._starting))
+            del pairs
         return pa.concat_tables([*mail, self._background_part(district, gram)])
 
     def refit(self, step: Step, district: int, parcels: pa.Table, inbox: pa.Table) -> pa.Table:
@@ -158,6 +168,8 @@ class Homes:
                     # They pass through the users' half-step, so that one query yields both sides.
                     fit = _staying(fit, district)
                 mail.append(fit)
+            # The next home is unpacked only after this one has made room.
+            del pairs
         results = pa.concat_tables([results, *tallies], promote_options="default")
         if not step.last:
             mail.append(self._background_part(district, gram))
@@ -205,7 +217,7 @@ class Homes:
     def _fit(
         self, pairs: np.ndarray, partials: np.ndarray, fixed: Lookup, background: np.ndarray
     ) -> tuple[np.ndarray, pa.Table]:
-        ids, fits = np.union1d(pd.unique(pairs["id"]), partials["id"]), []
+        ids, fits = _residents(pairs, partials), []
         owners, helped = np.searchsorted(ids, pairs["id"]), np.searchsorted(ids, partials["id"])
         firsts = np.union1d(0, owners[::_PAIRS_AT_ONCE])
         for first, stop in zip(firsts, [*firsts[1:], len(ids)]):
@@ -221,11 +233,14 @@ class Homes:
         self, pairs: np.ndarray, partials: np.ndarray, ids: np.ndarray, features: np.ndarray
     ) -> pa.Table:
         """A home's factors, once for each district that holds their pairs, and sums for hot ids."""
-        shared = ~pairs["lent"]
-        rows = np.searchsorted(ids, np.append(pairs["id"][shared], partials["id"]))
-        homes = np.append(self._home_of(pairs["other"][shared]), partials["sender"])
-        routes = pd.unique(rows * self.districts + homes % self.districts)
-        rows, districts = np.divmod(routes, self.districts)
+
+        def routes(own: np.ndarray, homes: np.ndarray) -> np.ndarray:
+            return pd.unique(np.searchsorted(ids, own) * self.districts + homes % self.districts)
+
+        shared = (run.compress(~run["lent"]) for run in _runs(pairs))
+        found = [routes(run["id"], self._home_of(run["other"])) for run in shared]
+        found.append(routes(partials["id"], partials["sender"]))
+        rows, districts = np.divmod(pd.unique(np.concatenate(found)), self.districts)
         factors = _addressed(
             districts, "factors", lambda own: pack_factors(ids[rows[own]], features[rows[own]])
         )

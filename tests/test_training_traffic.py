@@ -1,11 +1,14 @@
 """Training moves few bytes for each rating, however many homes, fits or results there are."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from playlens.plans import training as plans
 from playlens.recommender import least_squares, selection, training
+from playlens.recommender.homes import MAIL, Homes, Step, sort_pairs
 from playlens.recommender.least_squares import HOME_PAIRS, alternate, plan_homes, weighted_pairs
 from playlens.recommender.model import Settings
 from playlens.recommender.parcels import (
@@ -172,3 +175,19 @@ def test_convergence_stores_totals_once_and_no_factors(ratings, monkeypatch):
     trace = training.convergence(ratings, Settings(rank=2, max_iter=3)).collect()
     assert sorted(row[:2] for row in trace) == [(1, RATINGS), (2, RATINGS), (3, RATINGS)]
     assert mail == [(0, 0)]
+
+
+def test_a_half_step_holds_little_more_than_the_pairs_of_one_home():
+    pairs, numbers, held = np.ones(400_000, WEIGHTED_PAIR), np.arange(400_000), []
+    for home in range(2):
+        pairs["id"], pairs["other"], pairs["lent"] = numbers // 100 * 2 + home, numbers % 997, False
+        dealt = pa.table({"side": ["song_id"], "home": [home], "pairs": [pack_pairs(pairs)]})
+        held.append(sort_pairs(dealt))
+    step = Step("song_id", first=True, last=False, wanted=False)
+    tracemalloc.start()
+    try:
+        Homes(2, 1, Settings(rank=2)).refit(step, 0, pa.concat_tables(held), MAIL.empty_table())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * pairs.nbytes
