@@ -10,6 +10,7 @@ from playlens.operators.songs import song_play_counts, with_song
 from playlens.recommender.model import FactorModel
 from playlens.search.matching import near_matches, top_matches
 from playlens.search.scoring import Metric
+from playlens.search.visits import keep_best
 from playlens.storage.scratch import materialize
 
 LIST_LENGTH = 10
@@ -112,10 +113,11 @@ def similar_songs(
     spare, zero = (F.col("length") == 0).cast("double"), F.lit(0.0)
     queries = songs.withColumn("features", F.concat(unit, F.array(spare, zero)))
     candidates = songs.withColumn("features", F.concat(unit, F.array(zero, spare)))
-    itself = songs.select(F.col("song_id").alias("query_id"), F.col("song_id").alias("match_id"))
+    # One more match than wanted leaves room for the song itself, at less cost than excluding it.
     matches = top_matches(
-        _queries(queries, "song_id"), _candidates(candidates, "song_id"), k, Metric.DISTANCE, itself
+        _queries(queries, "song_id"), _candidates(candidates, "song_id"), k + 1, Metric.DISTANCE
     )
+    matches = keep_best(matches.where(F.col("query_id") != F.col("match_id")), k)
     cosine = F.greatest(F.least(1 + F.col("score") / 2, F.lit(1.0)), F.lit(-1.0))
     return matches.withColumn("score", cosine).toDF(
         "song_id", "place", "similar_song_id", "similarity"
