@@ -1,5 +1,7 @@
 """Queries that train the recommender on ``plays`` and turn it into ranked lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,16 @@ from playlens.operators.deliveries import first_deliveries
 from playlens.operators.songs import pair_play_counts
 from playlens.operators.splits import train_test_split
 from playlens.plans.training import read_ratings
-from playlens.recommender import serving
+from playlens.recommender import serving, training
 from playlens.recommender.evaluation import exposure, mark_held_out
 from playlens.recommender.model import PAIR, FactorModel, complete_ratings
-from playlens.recommender.training import fit_from_play_counts, fit_recommender, fold_in_users
+from playlens.recommender.training import fit_from_play_counts, fold_in_users
 from playlens.sources.tables import read_table
 from playlens.storage.scratch import scratch_path, write_table
 
+# These queries all train on a stored table, which needs no copy.
+fit_recommender = partial(training.fit_recommender, stored=True)
+
 
 def _model(spark: SparkSession, data_dir: str) -> FactorModel:
     return fit_recommender(read_ratings(spark, data_dir))
