@@ -152,6 +152,7 @@ def test_ratings_read_in_place_give_the_same_model(ratings):
     [
         plans.recommender_retrain,
         recommendations.recommend_all_users,
+        recommendations.recommendation_exposure,
     ],
 )
 def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypatch, query):
