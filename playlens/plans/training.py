@@ -37,7 +37,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """A model trained on all ratings, saved, and opened again as another job would open it."""
     path = scratch_path(spark, "model")
-    fit_recommender(read_ratings(spark, data_dir)).save(path)
+    fit_recommender(read_ratings(spark, data_dir), stored=True).save(path)
     return FactorModel.load(spark, path)
 
 

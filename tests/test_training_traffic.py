@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlens.plans import recommendations
+from playlens.plans import recommendations, streams
 from playlens.plans import training as plans
 from playlens.recommender import least_squares, selection, training
 from playlens.recommender.homes import MAIL, Homes, Step, sort_pairs
@@ -153,6 +153,7 @@ def test_ratings_read_in_place_give_the_same_model(ratings):
         plans.recommender_retrain,
         recommendations.recommend_all_users,
         recommendations.recommendation_exposure,
+        streams.stream_prediction_error,
     ],
 )
 def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypatch, query):
