@@ -156,6 +156,7 @@ def test_ratings_read_in_place_give_the_same_model(ratings):
         streams.stream_prediction_error,
         recommendations.song_audiences,
         recommendations.new_user_fold_in,
+        recommendations.recommend_with_fallback,
     ],
 )
 def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypatch, query):
