@@ -116,7 +116,7 @@ def recommender_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating of a known user and song, beside its prediction."""
     train, test = _holdout(spark, data_dir)
-    return drop_cold_start(predict_ratings(fit_recommender(train), test))
+    return drop_cold_start(predict_ratings(fit_recommender(train, stored=True), test))
 
 
 def holdout_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
