@@ -138,7 +138,7 @@ FROM test GROUP BY 1
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error, overall and by how many training ratings the user has."""
     train, test = _holdout(spark, data_dir)
-    return evaluation.error_by_activity(fit_recommender(train), train, test)
+    return evaluation.error_by_activity(fit_recommender(train, stored=True), train, test)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,6 +160,7 @@ def test_ratings_read_in_place_give_the_same_model(ratings):
         recommendations.approx_recommend_all_users,
         plans.recommender_factors,
         plans.holdout_predictions,
+        plans.holdout_rmse,
     ],
 )
 def test_stored_ratings_are_not_copied_for_training(spark, awkward_dir, monkeypatch, query):
