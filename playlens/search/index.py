@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from playlens.functions.vectors import from_matrix, to_matrix
 from playlens.search.cells import CELLS_FOR, Cells, in_chunks
-from playlens.search.scoring import Metric, loosened
+from playlens.search.scoring import Metric, assured_products, loosened
 from playlens.storage.scratch import literal_table, materialize
 
+_ROUTE = "array<struct<bundle: int, cells: array<int>>>"
+
 
 @dataclass(frozen=True)
 class Index:
@@ -60,15 +62,37 @@ class Index:
 
         return self._routes(queries, choose, "vector", "floor", F.flatten("route.cells"))
 
+    def whole_routes(self, queries: DataFrame, favourites: np.ndarray, k: int) -> DataFrame:
+        """Add a ``floor``, and a ``route`` to all cells whose bound reaches it.
+
+        The floor is a dot product reached by ``k`` of the candidates' vectors in ``favourites``.
+        """
+        block = queries.sparkSession.sparkContext.broadcast(favourites)
+
+        def choose(vectors, floors):
+            return self.cells.bounds(vectors, self.extents) >= loosened(floors)[:, None]
+
+        @F.arrow_udf(f"struct<floor: double, route: {_ROUTE}>")
+        def plan(vectors: pa.Array) -> pa.Array:
+            matrix = to_matrix(vectors)
+            floors = assured_products(matrix, block.value, k)
+            routes = self._chosen(choose, matrix, floors)
+            return pa.StructArray.from_arrays([floors, routes], ["floor", "route"])
+
+        return queries.withColumn("plan", plan("vector")).select(*queries.columns, "plan.*")
+
     def _routes(self, queries: DataFrame, choose, *columns) -> DataFrame:
-        @F.arrow_udf("array<struct<bundle: int, cells: array<int>>>")
+        @F.arrow_udf(_ROUTE)
         def route(*arrays: pa.Array) -> pa.Array:
-            parts = in_chunks(len(arrays[0]), len(self.sizes))
-            wanted = (choose(*(array[part] for array in arrays)) for part in parts)
-            return pa.concat_arrays([self._by_bundle(each & (self.sizes > 0)) for each in wanted])
+            return self._chosen(choose, *arrays)
 
         return queries.withColumn("route", route(*columns))
 
+    def _chosen(self, choose, *arrays) -> pa.ListArray:
+        parts = in_chunks(len(arrays[0]), len(self.sizes))
+        wanted = (choose(*(array[part] for array in arrays)) for part in parts)
+        return pa.concat_arrays([self._by_bundle(each & (self.sizes > 0)) for each in wanted])
+
     def _by_bundle(self, wanted: np.ndarray) -> pa.ListArray:
         rows, cells = np.array(np.nonzero(wanted), np.int32)
         bundles = self.bundles[cells]

@@ -26,6 +26,8 @@ from playlens.storage.scratch import literal_table, materialize, release
 TASK_ROWS = 100_000
 _TASK_VALUES = 4_000_000
 _TRIAL_QUERIES = 400
+# A favourite is among so many times ``k`` best matches of some trial query.
+_FAVOURITE_DEPTH = 10
 
 
 def top_matches(
@@ -38,9 +40,10 @@ def top_matches(
 ) -> DataFrame:
     """Each query's exact ``k`` best candidates, apart from ``excluded`` ``(query_id, match_id)``.
 
-    Candidates that fit one task are broadcast. More are divided into cells. A query then visits
-    its few most promising cells, and afterwards only those whose bound reaches its ``floor``, the
-    k-th best score found so far.
+    Candidates that fit one task are broadcast. More are divided into cells, and a query visits
+    those whose bound reaches its ``floor``, a score that k candidates are known to reach. Dot
+    products have common favourites, which give that floor without moving the query. For distances,
+    or where favourites may be excluded, it comes from a first visit to the most promising cells.
     """
     size, task_rows = _measure(candidates, task_rows)
     if not size:
@@ -57,6 +60,9 @@ def top_matches(
     def search(routes: DataFrame) -> DataFrame:
         return score_visits(routes, placed, index, k, metric, task_rows, located)
 
+    if metric is Metric.DOT and excluded is None:
+        routes = index.whole_routes(queries, _favourites(trial, placed, k, task_rows), k)
+        return keep_best(search(materialize(routes)), k)
     opening = materialize(index.best_routes(queries, 1 + math.isqrt(len(index.sizes)) // 2))
     first = materialize(keep_best(search(opening), k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
@@ -105,19 +111,33 @@ def _without_spare_copies(candidates: DataFrame, k: int) -> tuple[DataFrame, int
     return kept, kept.count()
 
 
-def _cells_for_recall(
-    trial: pa.Table, index: Index, placed: DataFrame, k: int, metric: Metric, recall: float
-) -> int:
-    """How many cells the trial queries must visit to find the share ``recall`` of their matches."""
+def _trial_matches(trial: pa.Table, placed: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """The exact matches of the trial queries, numbered from 0, with the ``cell`` of each."""
     numbered = pa.table({"query_id": np.arange(len(trial)), "vector": trial["vector"]})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             candidates = pa.table(batch)
             matches = best_matches(numbered, candidates, k, metric)
-            homes = candidates.select(["match_id", "cell"])
+            homes = pa.table({"match_id": batch["match_id"].cast("int64"), "cell": batch["cell"]})
             yield from matches.join(homes, "match_id").to_batches()
 
-    truth = keep_best(placed.mapInArrow(answer, f"{MATCH_SCHEMA}, cell int"), k).toArrow()
+    return keep_best(placed.mapInArrow(answer, f"{MATCH_SCHEMA}, cell int"), k)
+
+
+def _favourites(trial: pa.Table, placed: DataFrame, k: int, task_rows: int) -> np.ndarray:
+    """The vectors of the candidates that trial queries rank highest, at most a task's worth."""
+    matches = _trial_matches(trial, placed, _FAVOURITE_DEPTH * k, Metric.DOT)
+    best = matches.groupBy("match_id").agg(F.min("place").alias("place"))
+    chosen = F.broadcast(best.orderBy("place", "match_id").limit(task_rows))
+    favourites = placed.join(chosen, "match_id", "left_semi").select("vector")
+    return to_matrix(favourites.toArrow()["vector"])
+
+
+def _cells_for_recall(
+    trial: pa.Table, index: Index, placed: DataFrame, k: int, metric: Metric, recall: float
+) -> int:
+    """How many cells the trial queries must visit to find the share ``recall`` of their matches."""
+    truth = _trial_matches(trial, placed, k, metric).toArrow()
     turns = np.argsort(index.ranked(to_matrix(trial["vector"])), axis=1)
     return int(np.quantile(turns[truth["query_id"], truth["cell"]], recall, method="higher")) + 1

@@ -6,7 +6,7 @@ from enum import Enum
 import numpy as np
 import pyarrow as pa
 
-from playlens.functions.vectors import to_matrix
+from playlens.functions.vectors import from_matrix, to_matrix
 
 MATCH_SCHEMA = "query_id bigint, place int, match_id bigint, score double"
 
@@ -64,6 +64,19 @@ def best_matches(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric
     return pa.table([np.concatenate(piece) for piece in pieces], schema=schema)
 
 
+def assured_products(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """Per query, a dot product that ``k`` of the candidates reach, however it is rounded."""
+    asked, offered = (
+        pa.table({key: np.arange(len(vectors)), "vector": from_matrix(vectors)})
+        for key, vectors in (("query_id", queries), ("match_id", candidates))
+    )
+    reached = np.full(len(queries), -np.inf)
+    for rows, places, _, scores in _Scorer(asked, offered, k, Metric.DOT).matches():
+        reached[rows[places == k]] = scores[places == k]
+    longest = np.linalg.norm(candidates, axis=1).max()
+    return reached - 1e-12 * longest * np.linalg.norm(queries, axis=1)
+
+
 class _Scorer:
     def __init__(self, queries: pa.Table, candidates: pa.Table, k: int, metric: Metric):
         self.k, self.metric = k, metric
