@@ -55,6 +55,9 @@ def top_matches(
     if not len(trial := hashed_sample(queries, "query_id", _TRIAL_QUERIES)):
         return literal_table(queries.sparkSession, [], MATCH_SCHEMA)
     index, placed = build_index(candidates, size, metric, trial, k, task_rows)
+    if excluded is None:
+        # This is the thinned copy made above, which the index supersedes.
+        release(candidates)
     located = None if excluded is None else locate(excluded, placed, size, task_rows)
 
     def search(routes: DataFrame) -> DataFrame:

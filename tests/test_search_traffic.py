@@ -51,3 +51,15 @@ def test_floors_lose_no_match_to_rounding_or_to_a_lack_of_favourites(spark, k):
     sides = map(spark.createDataFrame, (table(queries, "query_id"), table(candidates, "match_id")))
     found = rows_of(top_matches(*sides, k, Metric.DOT, task_rows=60).drop("score"))
     assert found == [row[:3] for row in brute_force(queries, candidates, k, Metric.DOT)]
+
+
+def test_audiences_take_one_pass_and_keep_one_copy_of_the_users(model, passes, monkeypatch):
+    remove, removed = matching.release, []
+
+    def recording(rows):
+        removed.append(rows.count())
+        remove(rows)
+
+    monkeypatch.setattr(matching, "release", recording)
+    assert rows_of(serving.song_audiences(model, 5)) == brute_force(SONGS, USERS, 5, Metric.DOT)
+    assert (len(passes), removed) == (1, [len(USERS)])
