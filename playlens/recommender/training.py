@@ -59,10 +59,13 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
     This is one least-squares step against the song factors; the model itself is only read.
     """
-    pairs = weighted_pairs(complete_ratings(ratings), model.settings)
-    newcomers = pairs.join(model.users, "user_id", "left_anti")
-    fitted = refit("user_id", newcomers, model.songs, model.settings)
-    return materialize(fitted.select("user_id", "rating_count", "features"))
+    # Known users gave most of the ratings, so theirs are dropped before any is folded.
+    ratings = complete_ratings(ratings).select(*PAIR, "rating")
+    fresh = materialize(ratings.join(model.users, "user_id", "left_anti"))
+    fitted = refit("user_id", weighted_pairs(fresh, model.settings), model.songs, model.settings)
+    newcomers = materialize(fitted.select("user_id", "rating_count", "features"))
+    release(fresh)
+    return newcomers
 
 
 def convergence(

@@ -5,13 +5,14 @@ from functools import partial
 import numpy as np
 import pytest
 
-from playlens.recommender import serving
+from playlens.recommender import serving, training
 from playlens.recommender.model import FactorModel, Settings
 from playlens.search import matching, visits
 from playlens.search.matching import top_matches
 from playlens.search.scoring import Metric
+from playlens.sources.tables import SCHEMAS
 from tests.comparing import rows_of
-from tests.test_search import brute_force, table
+from tests.test_search import brute_force, ids, table
 
 USERS, SONGS = (np.random.default_rng(n).integers(-99, 99, (n, 4)) / 4 for n in (900, 1200))
 
@@ -63,3 +64,17 @@ def test_audiences_take_one_pass_and_keep_one_copy_of_the_users(model, passes, m
     monkeypatch.setattr(matching, "release", recording)
     assert rows_of(serving.song_audiences(model, 5)) == brute_force(SONGS, USERS, 5, Metric.DOT)
     assert (len(passes), removed) == (1, [len(USERS)])
+
+
+def test_only_the_ratings_of_new_users_are_folded(spark, model, monkeypatch):
+    fold, folded = training.weighted_pairs, []
+
+    def recording(ratings, settings):
+        folded.append(ratings.count())
+        return fold(ratings, settings)
+
+    monkeypatch.setattr(training, "weighted_pairs", recording)
+    song = int(ids(len(SONGS))[0])
+    rows = [(user, song, 4) for user in [*ids(len(USERS)).tolist(), 1, 1, None]]
+    newcomers = training.fold_in_users(model, spark.createDataFrame(rows, SCHEMAS["plays"]))
+    assert (rows_of(newcomers.drop("features")), folded) == ([(1, 2)], [2])
