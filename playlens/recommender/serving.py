@@ -48,7 +48,8 @@ def recommend(
     """
     factors = model.users
     if users is not None:
-        factors = factors.join(users.select("user_id").distinct(), "user_id")
+        # A large search reads its queries twice, which would repeat the join.
+        factors = materialize(factors.join(users.select("user_id").distinct(), "user_id"))
     return best_songs(factors, model.songs, k, heard)
 
 

@@ -3,7 +3,9 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from playlens.recommender import serving, training
 from playlens.recommender.model import FactorModel, Settings
@@ -78,3 +80,19 @@ def test_only_the_ratings_of_new_users_are_folded(spark, model, monkeypatch):
     rows = [(user, song, 4) for user in [*ids(len(USERS)).tolist(), 1, 1, None]]
     newcomers = training.fold_in_users(model, spark.createDataFrame(rows, SCHEMAS["plays"]))
     assert (rows_of(newcomers.drop("features")), folded) == ([(1, 2)], [2])
+
+
+def test_requested_users_are_looked_up_once(spark, model):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(users: pa.Array) -> pa.Array:
+        read.add(len(users))
+        return users
+
+    asked = ids(len(USERS))[:20].tolist() * 2
+    requests = spark.createDataFrame(pa.table({"user_id": asked}))
+    requests = requests.withColumn("user_id", counted.asNondeterministic()("user_id"))
+    expected = [row for row in brute_force(USERS, SONGS, 5, Metric.DOT) if row[0] in asked]
+    assert rows_of(serving.recommend(model, requests, 5)) == expected
+    assert read.value == len(asked)
